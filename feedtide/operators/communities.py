@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from feedtide.operators.forests import contract, find_roots
 from feedtide.operators.frames import scalar, union_all
-from feedtide.operators.joins import lookup
-from feedtide.storage import WorkTable, checkpointed
+from feedtide.operators.joins import join_for
+from feedtide.storage import Passes, checkpointed
 
 MIN_GAIN = 0.005
 
@@ -19,7 +19,7 @@ def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     ``min_gain`` to the modularity. Weights are whole numbers and ties are broken by hash, so the
     result does not depend on how the rows are partitioned.
     """
-    work = WorkTable(edges.sparkSession)
+    passes = Passes(table_every=2)
     n_links = max(edges.count(), 1)
     graph = edges.select("a", "b", F.lit(1).cast("long").alias("weight"))
     merges = []
@@ -28,7 +28,7 @@ def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
         merges.append(merged.select("node", F.col("root").alias("parent")))
         if scalar(merged, F.sum("gain"), default=0) <= min_gain:
             return find_roots(union_all(*merges)).drop("depth")
-        graph = work.replace(
+        graph = passes.keep(
             contract(graph, merged)
             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .agg(F.sum("weight").alias("weight"))
@@ -42,9 +42,10 @@ def _best_merges(graph: DataFrame, n_links: int) -> DataFrame:
     """
     ends = graph.union(graph.select("b", "a", "weight"))
     volumes = checkpointed(ends.groupBy("a").agg(F.sum("weight")))
+    join = join_for(volumes)
     offers = ends.where(F.col("a") != F.col("b"))
     for end in ("a", "b"):
-        offers = lookup(offers, volumes.toDF(end, f"volume_{end}"), [end])
+        offers = join(offers, volumes.toDF(end, f"volume_{end}"), [end])
     by_chance = F.col("volume_a").cast("double") * F.col("volume_b") / (2 * n_links)
     offer = F.struct(
         ((F.col("weight") - by_chance) / n_links).alias("gain"),
@@ -59,4 +60,4 @@ def _best_merges(graph: DataFrame, n_links: int) -> DataFrame:
         .select("node", "best.root", "best.gain")
     )
     leaving = wishes.select(F.col("node").alias("root"), F.lit(True).alias("leaves"))
-    return lookup(wishes, leaving, ["root"], "left").where(F.col("leaves").isNull()).drop("leaves")
+    return join(wishes, leaving, ["root"], "left").where(F.col("leaves").isNull()).drop("leaves")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.operators.frames import union_all
-from feedtide.operators.joins import lookup
-from feedtide.storage import WorkTable
+from feedtide.operators.joins import join_for, lookup
+from feedtide.storage import Passes
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -14,8 +14,8 @@ def find_roots(links: DataFrame) -> DataFrame:
     There must be no cycle. Roots themselves get no row. In each pass a node adopts the ancestor of
     its ancestor, which doubles how far it sees.
     """
-    work = WorkTable(links.sparkSession)
-    paths = work.replace(
+    passes = Passes()
+    paths = passes.keep(
         links.select(
             "node",
             F.col("parent").alias("root"),
@@ -31,15 +31,16 @@ def find_roots(links: DataFrame) -> DataFrame:
             (F.col("depth") + F.zeroifnull("next_depth")).alias("depth"),
             F.coalesce("next_climbing", F.lit(False)).alias("climbing"),
         )
-        paths = work.replace(advanced.unionByName(paths.where(~F.col("climbing"))))
+        paths = passes.keep(advanced.unionByName(paths.where(~F.col("climbing"))))
     return paths.drop("climbing")
 
 
 def contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """Move the ends ``a`` and ``b`` of edges from each ``node`` of ``merged`` to its ``root``."""
+    join = join_for(merged)
     for end in ("a", "b"):
         roots = merged.select(F.col("node").alias(end), "root")
-        edges = lookup(edges, roots, [end], "left")
+        edges = join(edges, roots, [end], "left")
         edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")
     return edges
 
@@ -50,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves get no row. Each pass hooks every node to its least smaller neighbour and
     shrinks the resulting trees to points, which halves a component at least every other pass.
     """
-    work = WorkTable(edges.sparkSession)
+    passes = Passes(table_every=1)
     merges = []
     while not merges or not edges.isEmpty():
         hooks = edges.groupBy(F.greatest("a", "b").alias("node")).agg(
@@ -58,5 +59,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         merged = find_roots(hooks.where(F.col("node") != F.col("parent")))
         merges.append(merged.select("node", F.col("root").alias("parent")))
-        edges = work.replace(contract(edges, merged).where(F.col("a") != F.col("b")).distinct())
+        edges = passes.keep(contract(edges, merged).where(F.col("a") != F.col("b")).distinct())
     return find_roots(union_all(*merges)).drop("depth")

@@ -1,26 +1,32 @@
 """Joins that hold up when a side is huge or one key is."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-MAX_BROADCAST_ROWS = 1_000_000
+from feedtide.operators.frames import scalar
+
+MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_LANE = 100_000
 MAX_LANES = 2_000
 MAX_HOT_KEYS = 10_000
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if a count shows them to be few; else leave them be."""
+    """Mark ``rows`` for broadcast if they are measured to be small; else leave them be."""
     return F.broadcast(rows) if _is_small(rows) else rows
 
 
 def lookup(many: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join against a narrow ``table``: by broadcast if it is small, else with hot keys salted."""
-    if _is_small(table):
-        return many.join(F.broadcast(table), list(keys), how)
-    return salted_join(many, table, keys, how)
+    """Join a stored ``table``: by broadcast if it is measured to be small, else with salting."""
+    return join_for(table)(many, table, keys, how)
+
+
+def join_for(table: DataFrame) -> Callable[..., DataFrame]:
+    """The join that :func:`lookup` would choose, to use a table several times on one measuring."""
+    return _broadcast_join if _is_small(table) else salted_join
 
 
 def salted_join(
@@ -67,5 +73,21 @@ def every_lane() -> Column:
     return F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
 
 
+def _broadcast_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    return many.join(F.broadcast(few), list(keys), how)
+
+
 def _is_small(rows: DataFrame) -> bool:
-    return rows.count() <= MAX_BROADCAST_ROWS
+    width = sum((_width(field) for field in rows.schema), F.lit(8))
+    return scalar(rows, F.sum(width), default=0) <= MAX_BROADCAST_BYTES
+
+
+def _width(field: StructField) -> Column | int:
+    """About how many bytes a value takes in a row."""
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return 8 + F.zeroifnull(F.octet_length(field.name))
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return 8 + F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return 8

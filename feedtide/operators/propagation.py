@@ -12,7 +12,7 @@ from feedtide.operators.joins import every_lane, hot_keys, lane_of
 from feedtide.storage import cached, checkpointed
 
 TOLERANCE = 1e-9
-STEPS_PER_CYCLE = 6
+STEPS_PER_CYCLE = 9
 MAX_CYCLES = 200
 
 Spread = Callable[[DataFrame], DataFrame]
@@ -59,15 +59,7 @@ def settle(base: DataFrame, spread: Spread, tolerance: float = TOLERANCE) -> Dat
     for _ in range(MAX_CYCLES):
         if scalar(state, F.max(F.abs("residual")), default=0) <= tolerance:
             return state.drop("residual")
-        residuals = [state.select("node", F.col("residual").alias("value"))]
-        for _ in range(STEPS_PER_CYCLE):
-            residuals.append(spread(residuals[-1]))
-        parts = [residual.toDF("node", name) for residual, name in zip(residuals, names)]
-        trail = checkpointed(
-            union_all(state.drop("residual"), *parts)
-            .groupBy("node")
-            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ["value", *names]))
-        )
+        trail = checkpointed(_trail(state, spread, names))
         mix = _best_mix(trail, names)
         # Iterate k is the value plus the residuals before k.
         state = trail.select(
@@ -78,6 +70,19 @@ def settle(base: DataFrame, spread: Spread, tolerance: float = TOLERANCE) -> Dat
     raise RuntimeError(f"values did not settle in {MAX_CYCLES * STEPS_PER_CYCLE} steps")
 
 
+def _trail(state: DataFrame, spread: Spread, names: list[str]) -> DataFrame:
+    """Each node's value, and its residual after 0, 1, 2, ... plain steps in the columns ``names``."""
+    parts = [state.select("node", "value"), state.select("node", F.col("residual").alias("value"))]
+    for _ in names[1:]:
+        parts.append(checkpointed(spread(parts[-1])))
+    numbered = [part.withColumn("part", F.lit(number)) for number, part in enumerate(parts)]
+    columns = [
+        F.expr(f"sum(if(part = {number}, value, 0)) AS {name}")
+        for number, name in enumerate(["value", *names])
+    ]
+    return union_all(*numbered).groupBy("node").agg(*columns)
+
+
 def _best_mix(trail: DataFrame, names: list[str]) -> np.ndarray:
     """Weights, summing to 1, that make the mixed residual smallest; or else just the last step."""
     last_step = np.eye(len(names))[-1]

@@ -37,7 +37,7 @@ def rank_by_mentions(deliveries: DataFrame, damping: float = 0.85) -> DataFrame:
     shares = lookup(links, handles.withColumnRenamed("node", "source"), ["source"]).select(
         "source", "target", (damping * F.col("count") / F.col("out_weight")).alias("weight")
     )
-    with flow_along(shares) as spread:
+    with flow_along(checkpointed(shares)) as spread:
         ranks = settle(handles.select("node", F.lit(1.0).alias("value")), spread)
     influence = F.col("value") / scalar(ranks, F.sum("value"), default=1)
     return handles.join(ranks, "node").select(

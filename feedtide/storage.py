@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,24 +109,21 @@ def stored(rows: DataFrame, location: Location) -> DataFrame:
     return location.spark.read.schema(rows.schema).parquet(location.path)
 
 
-class WorkTable:
-    """The table that an iterative algorithm replaces in each pass, kept in scratch space.
+class Passes:
+    """Cuts the lineage after each pass of an iterative algorithm.
 
-    Written tables have true sizes. Checkpoints keep estimated ones, which a self-join squares in
-    every pass until planning takes longer than the work.
+    A checkpoint is the cheaper way, but it keeps Spark's estimate of its size. A self-join squares
+    that estimate in every pass, until planning takes longer than the work. So now and then a pass is
+    written as a table, whose size is known.
     """
 
-    def __init__(self, spark: SparkSession):
-        self._folder = scratch(spark, "work")
-        self._current: Location | None = None
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` and remove the table of the pass before."""
-        previous, self._current = self._current, self._folder.fresh("pass")
-        table = stored(rows, self._current)
-        if previous is not None:
-            previous.discard()
-        return table
+    def __init__(self, table_every: int = 8):
+        self._as_table = cycle([False] * (table_every - 1) + [True])
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        if next(self._as_table):
+            return stored(rows, scratch(rows.sparkSession, "pass"))
+        return checkpointed(rows)
 
 
 @contextmanager
