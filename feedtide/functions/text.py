@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 ENGLISH = "en"
 
-# Character classes of the tokenizers: what is deleted anywhere in a word, what is stripped from
-# its ends, and what separates the pieces that tracks are matched on.
+# Character classes of the tokenizers: what is deleted anywhere in a word, and what separates the
+# pieces that tracks are matched on.
 PUNCTUATION = r'[.,!?"\n]'
-EDGE = r"[^a-z0-9_ ]"
 WHITE_SPACE = r"[ \t\n\x0B\f\r]"
 
 # Each pattern starts with its marker and looks behind only then, which is much faster than
 # looking behind at every character.
 _HASHTAG = r"#(?<![^ ]#)[^ ]*"
 _MENTION = r"@(?<![A-Za-z0-9_]@)([A-Za-z0-9_]+)"
+_PLAIN_WORD = r" ([a-z]++)(?![^ ])"
+# After a space: skip a symbol, take the rest of the piece, and give back a symbol that ends it.
+_STRIPPED_WORD = r" [^\w ]?+(\w*[^ ]*)(?:(?<=\w)|[^ ])"
 _TOPIC = r"\A#*([\p{L}\p{M}\p{Nd}_]*)"
 _LINK = r"https?://\S++"
 _TOKEN = r"[#@]?[\p{L}\p{N}][\p{L}\p{M}\p{N}_]*+(?:['-]\p{L}++)*+|[:;][()]|\p{So}"
@@ -81,19 +83,17 @@ def spaced_pieces(text: Column | str) -> Column:
 
 def plain_words(text: Column | str) -> Column:
     """The strict tokenizer: pieces made of a to z only, so ``good!`` is thrown away."""
-    return F.regexp_extract_all(_lowered(text), F.lit(r"(?<![^ ])[a-z]++(?![^ ])"), 0)
+    return _after_spaces(_lowered(text), _PLAIN_WORD)
 
 
 def stripped_words(text: Column | str) -> Column:
     """The forgiving tokenizer: ``good!`` and ``(good).`` both become ``good``.
 
     Sentence punctuation and line feeds go wherever they stand. Then each piece loses one symbol at
-    either end, so ``##a`` becomes ``#a``. The whole text is rewritten at once rather than piece
-    by piece, which keeps the work in generated code.
+    either end, so ``##a`` becomes ``#a``.
     """
-    padded = F.concat(F.lit(" "), F.regexp_replace(_lowered(text), PUNCTUATION, ""), F.lit(" "))
-    trimmed = F.regexp_replace(F.regexp_replace(padded, f" {EDGE}", " "), f"{EDGE} ", " ")
-    return F.array_remove(F.split(trimmed, " "), "")
+    bare = F.regexp_replace(_lowered(text), PUNCTUATION, "")
+    return F.array_remove(_after_spaces(bare, _STRIPPED_WORD), "")
 
 
 def model_tokens(text: Column | str) -> Column:
@@ -112,6 +112,11 @@ def text_digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _after_spaces(text: Column, pattern: str) -> Column:
+    """The first group of each match of a pattern that begins with the space before a piece."""
+    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(pattern), 1)
+
+
 def _or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

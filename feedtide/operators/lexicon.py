@@ -54,27 +54,26 @@ class Lexicon:
         return self._word_set(F.col("polarity") != 0)
 
     @cached_property
-    def _by_sign(self) -> tuple[WordSet, WordSet]:
-        return tuple(self._word_set(F.col("polarity") == sign) for sign in (1, -1))
+    def _plain_feeling_words(self) -> WordSet:
+        return self._word_set(F.col("is_plain") & (F.col("polarity") != 0))
 
     @cached_property
-    def _plain_by_sign(self) -> tuple[WordSet, WordSet]:
-        plain = F.col("is_plain")
-        return tuple(self._word_set(plain & (F.col("polarity") == sign)) for sign in (1, -1))
+    def _positive_words(self) -> WordSet:
+        return self._word_set(F.col("polarity") > 0)
 
     def _word_set(self, condition: Column) -> WordSet:
         return WordSet(self.entries.where(condition).select("word"))
 
     def tally(self, rows: DataFrame, words: Column) -> DataFrame:
         """Add ``n_positive`` and ``n_negative``: how many of ``words`` pull each way."""
-        return _tally(rows, words, *self._by_sign)
+        return self._tally(rows, words, self.feeling_words)
 
     def score(self, rows: DataFrame, text: Column | str = "text") -> DataFrame:
         """Add ``score``: positive less negative occurrences among the text's plain words.
 
         Only plain entries are looked up, so the pieces need no check of their own.
         """
-        return _net(_tally(rows, spaced_pieces(text), *self._plain_by_sign))
+        return _net(self._tally(rows, spaced_pieces(text), self._plain_feeling_words))
 
     def forgiving_score(self, rows: DataFrame, text: Column | str = "text") -> DataFrame:
         """Add the ``score`` behind a label, which reads words with their punctuation stripped."""
@@ -110,6 +109,13 @@ class Lexicon:
             .where(is_plain_word("word") & (F.col("change") != 0))
         )
 
+    def _tally(self, rows: DataFrame, words: Column, counted: WordSet) -> DataFrame:
+        """Every word is looked up once. Only the few hits are looked up again, for their sign."""
+        found = self._positive_words.listed(counted.listed(rows, words, "hits"), "hits", "praise")
+        n_hits, n_positive = F.size("hits"), F.size("praise")
+        tallied = evaluated_once(found, n_positive=n_positive, n_negative=n_hits - n_positive)
+        return tallied.drop("hits", "praise")
+
     def _history(self, edits: DataFrame) -> DataFrame:
         """Each edited word's flags from each of its edit times on, and its unedited polarity."""
         valid = F.col("edit_kind").isin("add", "remove") & F.col("list_name").isin(*LISTS)
@@ -142,16 +148,6 @@ def _polarity() -> Column:
     )
 
 
-def _tally(rows: DataFrame, words: Column, positive: WordSet, negative: WordSet) -> DataFrame:
-    found = rows.withColumn("tallied", words)
-    found = positive.listed(found, "tallied", "positive_hits")
-    found = negative.listed(found, "tallied", "negative_hits")
-    counted = evaluated_once(
-        found, n_positive=F.size("positive_hits"), n_negative=F.size("negative_hits")
-    )
-    return counted.drop("tallied", "positive_hits", "negative_hits")
-
-
 def _net(tallied: DataFrame) -> DataFrame:
     score = F.col("n_positive") - F.col("n_negative")
     return tallied.withColumn("score", score).drop("n_positive", "n_negative")

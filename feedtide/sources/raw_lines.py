@@ -41,7 +41,11 @@ NOTICE_FIELDS = {
 
 _FIELDS = POST_FIELDS | NOTICE_FIELDS
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -76,12 +80,14 @@ def _document(payload: Column) -> Column:
     """
     parents = ", ".join(sorted({f"`{field.parent}`: VARIANT" for field in _FIELDS.values()}))
     sealed = F.format_string('{"values":[%s],"seal":%s}', payload, F.xxhash64(payload))
-    schema = f"values ARRAY<STRUCT<{parents}>>, seal BIGINT"
+    schema = f"values ARRAY<STRUCT<{parents}>>, seal BIGINT, damaged STRING"
     return F.from_json(sealed, schema, _STRICT_JSON)
 
 
 def _is_whole(document: Column) -> Column:
-    return document["seal"].eqNullSafe(F.xxhash64("payload")) & (F.size(document["values"]) == 1)
+    """The parser reads on after some faults, so reaching the seal is not enough."""
+    is_sealed = document["seal"].eqNullSafe(F.xxhash64("payload"))
+    return is_sealed & document["damaged"].isNull() & (F.size(document["values"]) == 1)
 
 
 def _is_given(value: Column) -> Column:
