@@ -12,7 +12,9 @@ WITH polarities AS (
 cut_rows AS (
     SELECT
         *,
-        list_filter(string_split(coalesce(text, ''), ' '), lambda p: starts_with(p, '#')) AS hashtags,
+        list_filter(
+            string_split(coalesce(text, ''), ' '), lambda p: starts_with(p, '#')
+        ) AS hashtags,
         regexp_split_to_array(lower(coalesce(text, '')), '[ \t\n\x0B\f\r]') AS pieces,
         list_filter(
             string_split(lower(coalesce(text, '')), ' '), lambda p: regexp_full_match(p, '[a-z]+')
@@ -61,7 +63,7 @@ deliveries AS (
         coalesce(total, 0)::INTEGER AS score,
         coalesce(n_up, 0)::INTEGER AS n_up,
         coalesce(n_down, 0)::INTEGER AS n_down,
-        CASE WHEN n_up > n_down THEN 'Positive' WHEN n_up < n_down THEN 'Negative' ELSE 'Neutral' END
+        CASE sign(n_up - n_down) WHEN 1 THEN 'Positive' WHEN -1 THEN 'Negative' ELSE 'Neutral' END
             AS sentiment
     FROM cut_rows
     LEFT JOIN plain_scores USING (post_id, arrived_at)
@@ -69,7 +71,8 @@ deliveries AS (
 ),
 -- One row a post: its earliest delivery.
 first_posts AS (
-    SELECT * FROM deliveries QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY arrived_at) = 1
+    SELECT * FROM deliveries
+    QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY arrived_at) = 1
 ),
 -- Each post once for each of its different hashtags.
 post_tags AS (

@@ -21,8 +21,12 @@ def score_line(score: Column, text: Column) -> Column:
     number = F.format_string(SCORE, score)
     colour = F.when(score > 0, GREEN).when(score < 0, RED)
     coloured = F.coalesce(F.concat(colour, number, F.lit(RESET)), number)
-    opening = F.substring(F.substring_index(text, "\n", 1), 1, SHOWN_CHARACTERS)
-    return F.format_string(SCORE_LINE, coloured, opening)
+    return F.format_string(SCORE_LINE, coloured, opening(text))
+
+
+def opening(text: Column | str) -> Column:
+    """As much of a text as its line shows."""
+    return F.substring(F.substring_index(text, "\n", 1), 1, SHOWN_CHARACTERS)
 
 
 def pair_line(key: Column | str, value: Column | str) -> Column:

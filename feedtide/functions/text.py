@@ -73,12 +73,17 @@ def mentions(text: Column | str) -> Column:
 
 def match_pieces(text: Column | str) -> Column:
     """Lower-cased pieces between ASCII white space; a track's terms are compared with these."""
-    return F.array_remove(F.split(_lowered(text), WHITE_SPACE), "")
+    return split_at_white_space(_lowered(text))
+
+
+def split_at_white_space(text: Column | str) -> Column:
+    """The pieces between ASCII white space as they stand, empty ones included."""
+    return F.split(_or_empty(text), WHITE_SPACE)
 
 
 def spaced_pieces(text: Column | str) -> Column:
-    """Lower-cased pieces between plain spaces. Tabs and line feeds stay inside a piece."""
-    return F.array_remove(F.split(_lowered(text), " "), "")
+    """Lower-cased pieces between plain spaces, empty ones included. Tabs stay inside a piece."""
+    return F.split(_lowered(text), " ")
 
 
 def plain_words(text: Column | str) -> Column:

@@ -12,27 +12,28 @@ def find_roots(links: DataFrame) -> DataFrame:
     """``node``, ``root`` and ``depth`` for links from ``node`` to its one ``parent``.
 
     There must be no cycle. Roots themselves get no row. In each pass a node adopts the ancestor of
-    its ancestor, which doubles how far it sees.
+    its ancestor, which doubles how far it sees. Nodes that have arrived are not written again.
     """
-    passes = Passes()
-    paths = passes.keep(
-        links.select(
-            "node",
-            F.col("parent").alias("root"),
-            F.lit(1).alias("depth"),
-            F.lit(True).alias("climbing"),
-        )
+    passes = Passes(table_every=4)
+    climbing = passes.keep(
+        links.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth"))
     )
-    while not paths.where("climbing").isEmpty():
-        onward = paths.toDF("root", "next_root", "next_depth", "next_climbing")
-        advanced = lookup(paths.where("climbing"), onward, ["root"], "left").select(
-            "node",
-            F.coalesce("next_root", "root").alias("root"),
-            (F.col("depth") + F.zeroifnull("next_depth")).alias("depth"),
-            F.coalesce("next_climbing", F.lit(False)).alias("climbing"),
+    arrived = [climbing.limit(0)]
+    sight = 1
+    while not climbing.isEmpty():
+        onward = union_all(climbing, *arrived).toDF("root", "next_root", "next_depth")
+        advanced = passes.keep(
+            lookup(climbing, onward, ["root"], "left").select(
+                "node",
+                F.coalesce("next_root", "root").alias("root"),
+                (F.col("depth") + F.zeroifnull("next_depth")).alias("depth"),
+            )
         )
-        paths = passes.keep(advanced.unionByName(paths.where(~F.col("climbing"))))
-    return paths.drop("climbing")
+        # A node that went less far than it could see has run out of ancestors.
+        sight *= 2
+        arrived.append(advanced.where(F.col("depth") < sight))
+        climbing = advanced.where(F.col("depth") == sight)
+    return union_all(*arrived)
 
 
 def contract(edges: DataFrame, merged: DataFrame) -> DataFrame:

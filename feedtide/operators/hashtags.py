@@ -15,6 +15,15 @@ def every_use(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
     return deliveries.select(F.explode(hashtags("text")).alias("hashtag"), *columns)
 
 
+def uses_or_ticks(deliveries: DataFrame, time: str) -> DataFrame:
+    """``time``, ``hashtag`` and a count ``n`` of 1 for each occurrence.
+
+    A delivery without one gives a tick, a null hashtag that counts 0. It still moves a watermark.
+    """
+    rows = deliveries.select(time, F.explode_outer(hashtags("text")).alias("hashtag"))
+    return rows.withColumn("n", F.col("hashtag").isNotNull().cast("int"))
+
+
 def posts_with_hashtags(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
     """One row a post, with ``columns`` and its different ``hashtags``, which may be none."""
     return first_deliveries(deliveries, distinct_hashtags("text").alias("hashtags"), *columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from feedtide.operators.frames import scalar
+from feedtide.storage import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_LANE = 100_000
@@ -34,16 +35,41 @@ def salted_join(
 ) -> DataFrame:
     """Inner or left join in which no key of ``many`` ends up in a single task.
 
-    The rows of a hot key are dealt into lanes, and its partners in ``few`` are copied to each lane.
-    Other keys have one lane and cost nothing extra. Adaptive execution does the same only when both
-    sides come straight from a shuffle, which an aggregated side does not. ``many`` is read twice,
-    so it should be stored or cheap.
+    Adaptive execution splits a hot key only when both sides come straight from a shuffle, which an
+    aggregated side does not. ``many`` is read twice, so it should be stored or cheap.
     """
-    hot = F.broadcast(hot_keys(many, keys))
+    lanes = Lanes(many, keys)
     # A retried task sees the same partition, so it deals its rows into the same lanes.
-    dealt = many.join(hot, list(keys), "left").withColumn("lane", lane_of(F.spark_partition_id()))
-    copied = few.join(hot, list(keys), "left").withColumn("lane", every_lane())
-    return dealt.drop("lanes").join(copied.drop("lanes"), [*keys, "lane"], how).drop("lane")
+    dealt = lanes.deal(many, F.spark_partition_id())
+    return dealt.join(lanes.copy(few), lanes.keys, how).drop("lane")
+
+
+class Lanes:
+    """Splits the hot keys of a join: their rows are dealt into lanes, their partners copied to all.
+
+    Other keys have one lane, and if no key is hot, nothing is added to the plan.
+    """
+
+    def __init__(self, many: DataFrame, keys: Sequence[str]):
+        hot = checkpointed(hot_keys(many, keys))
+        self._hot = None if hot.isEmpty() else F.broadcast(hot)
+        self._plain_keys = list(keys)
+        #: The columns to join on.
+        self.keys = self._plain_keys if self._hot is None else [*keys, "lane"]
+
+    def deal(self, rows: DataFrame, salt: Column) -> DataFrame:
+        """Put each row into the one of its key's lanes that ``salt`` picks."""
+        return self._with_lane(rows, F.pmod(salt, F.col("lanes")).cast("int"))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every lane of its key."""
+        return self._with_lane(rows, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+
+    def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
+        if self._hot is None:
+            return rows
+        counted = rows.join(self._hot, self._plain_keys, "left").fillna(1, "lanes")
+        return counted.withColumn("lane", lane).drop("lanes")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,16 +89,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def lane_of(salt: Column) -> Column:
-    """The lane that ``salt`` picks among a row's ``lanes``; null ``lanes`` means one."""
-    return F.pmod(salt, F.coalesce("lanes", F.lit(1))).cast("int")
-
-
-def every_lane() -> Column:
-    """A generator of one row for each of a row's ``lanes``; null ``lanes`` means one."""
-    return F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
-
-
 def _broadcast_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

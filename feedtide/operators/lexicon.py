@@ -33,7 +33,10 @@ class Lexicon:
         """``memberships`` has one row a word, with the three ``is_...`` flags."""
         self.entries = checkpointed(
             memberships.select(
-                "word", *FLAGS, _polarity().alias("polarity"), is_plain_word("word").alias("is_plain")
+                "word",
+                *FLAGS,
+                _polarity().alias("polarity"),
+                is_plain_word("word").alias("is_plain"),
             )
         )
 
@@ -41,7 +44,7 @@ class Lexicon:
     def from_lists(cls, stop: DataFrame, positive: DataFrame, negative: DataFrame) -> Lexicon:
         """Combine three tables of ``word``. Entries are neither trimmed nor lower-cased."""
         lists = zip(LISTS, (stop, positive, negative))
-        lines = union_all(*(words.select("word", F.lit(name).alias("list")) for name, words in lists))
+        lines = union_all(*(words.withColumn("list", F.lit(name)) for name, words in lists))
         flags = [F.bool_or(F.col("list") == name).alias(f"is_{name}") for name in LISTS]
         return cls(lines.groupBy("word").agg(*flags))
 

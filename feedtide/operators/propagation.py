@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.operators.frames import scalar, union_all
-from feedtide.operators.joins import every_lane, hot_keys, lane_of
+from feedtide.operators.joins import Lanes
 from feedtide.storage import cached, checkpointed
 
 TOLERANCE = 1e-9
@@ -25,24 +25,17 @@ def flow_along(links: DataFrame) -> Iterator[Spread]:
     ``links`` has ``source``, ``target`` and ``weight``. They are partitioned once, with the links
     of a hub dealt into lanes, so each step shuffles values only.
     """
-    hubs = checkpointed(hot_keys(links, ["source"]))
-    has_hubs = not hubs.isEmpty()
-    keys = ["source", "lane"] if has_hubs else ["source"]
-
-    def with_lane(rows: DataFrame, lane: Column) -> DataFrame:
-        if not has_hubs:
-            return rows
-        return rows.join(F.broadcast(hubs), "source", "left").withColumn("lane", lane).drop("lanes")
+    lanes = Lanes(links, ["source"])
 
     def spread(values: DataFrame) -> DataFrame:
-        senders = with_lane(values.withColumnRenamed("node", "source"), every_lane())
+        senders = lanes.copy(values.withColumnRenamed("node", "source"))
         return (
-            placed.join(senders.hint("shuffle_hash"), keys)
+            placed.join(senders.hint("shuffle_hash"), lanes.keys)
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
         )
 
-    with cached(with_lane(links, lane_of(F.xxhash64("target"))).repartition(*keys)) as placed:
+    with cached(lanes.deal(links, F.xxhash64("target")).repartition(*lanes.keys)) as placed:
         placed.count()
         yield spread
 
@@ -71,7 +64,7 @@ def settle(base: DataFrame, spread: Spread, tolerance: float = TOLERANCE) -> Dat
 
 
 def _trail(state: DataFrame, spread: Spread, names: list[str]) -> DataFrame:
-    """Each node's value, and its residual after 0, 1, 2, ... plain steps in the columns ``names``."""
+    """Each node's value, and its residual after 0, 1, 2, ... steps in the columns ``names``."""
     parts = [state.select("node", "value"), state.select("node", F.col("residual").alias("value"))]
     for _ in names[1:]:
         parts.append(checkpointed(spread(parts[-1])))

@@ -9,7 +9,8 @@ from feedtide.functions.labels import LABELS
 def majority_verdicts(ratings: DataFrame) -> DataFrame:
     """``post_id`` and ``truth``, where more than half of a post's decided ratings agree."""
     verdict = F.col("verdict")
-    majorities = [F.when(2 * F.count_if(verdict == label) > F.count("*"), label) for label in LABELS]
+    half = F.count("*") / 2
+    majorities = [F.when(F.count_if(verdict == label) > half, label) for label in LABELS]
     return (
         ratings.where(verdict.isin(*LABELS))
         .groupBy("post_id")

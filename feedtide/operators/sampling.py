@@ -14,8 +14,9 @@ def draw_sample(
     """Draw ``size`` rows of each group, uniformly and without replacement.
 
     Rows with the same ``identity`` are copies. The result has ``group``, ``identity`` and
-    ``n_drawn``, the number of that row's copies in the sample. Each copy waits a random time that is
-    hashed from its identity, and the earliest are drawn, so the layout of the data does not matter.
+    ``n_drawn``, the number of that row's copies in the sample. Each copy waits a random time that
+    is hashed from its identity, and the earliest are drawn, so the layout of the data does not
+    matter.
     """
     row = [*group, *identity]
     uniform = (F.shiftrightunsigned(F.xxhash64(*row, "copy", F.lit(seed)), 11) + 1) / 2.0**53

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtide.functions.clock import end_second
+from feedtide.functions.clock import HOUR, end_second
 from feedtide.operators.ranking import TOP, most_first, top_k
 
 SLIDE_SECONDS = 2
@@ -35,17 +35,19 @@ def steps(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Dat
     """Sum ``measures`` per key into stretches of windows over which none of them changes.
 
     Stretches in which the first measure is zero are left out. ``spans`` should be aggregated by
-    pane already; a key then has a few rows a pane however hot it is.
+    pane already. Keys are summed an hour at a time, so no task has to sort more than a few rows
+    for each pane of an hour, however hot the key and however long the feed.
     """
 
     def change(at: str, sign: int) -> Column:
         return F.struct(F.col(at).alias("since"), *((F.col(m) * sign).alias(m) for m in measures))
 
-    in_time = Window.partitionBy(*keys).orderBy("since")
+    in_time = Window.partitionBy(*keys, "hour").orderBy("since")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        spans.repartition(*keys)
-        .select(*keys, F.inline(F.array(change("since", 1), change("until", -1))))
+        _cut_at_hours(spans)
+        .repartition(*keys, "hour")
+        .select(*keys, "hour", F.inline(F.array(change("since", 1), change("until", -1))))
         .select(
             *keys,
             "since",
@@ -56,6 +58,15 @@ def steps(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Dat
     )
 
 
+def _cut_at_hours(spans: DataFrame) -> DataFrame:
+    """One row for each part of a span that lies within one ``hour``."""
+    since, hour = F.col("since"), F.col("hour")
+    hours = F.sequence(since - F.pmod(since, F.lit(HOUR)), F.col("until") - 1, F.lit(HOUR))
+    return spans.withColumn("hour", F.explode(hours)).withColumns(
+        {"since": F.greatest(since, hour), "until": F.least("until", hour + HOUR)}
+    )
+
+
 def each_window(spans: DataFrame) -> DataFrame:
     """Replace ``since`` and ``until`` by one row for each ``window_end`` between them."""
     ends = F.sequence("since", F.col("until") - SLIDE_SECONDS, F.lit(SLIDE_SECONDS))
@@ -81,7 +92,8 @@ def top_per_window(
 def top_hashtags(stretches: DataFrame, group: Sequence[str] = (), k: int = TOP) -> DataFrame:
     """Each window's most used hashtags, and ``total_tags``: how many different ones it has."""
     alike = stretches.groupBy(*group, "since", "until").count()
-    totals = each_window(alike).groupBy(*group, "window_end").agg(F.sum("count").alias("total_tags"))
+    total_tags = F.sum("count").alias("total_tags")
+    totals = each_window(alike).groupBy(*group, "window_end").agg(total_tags)
     return (
         top_per_window(stretches, most_first("n", "hashtag"), group, k)
         .join(totals, [*group, "window_end"])

@@ -6,7 +6,7 @@ Case does not matter, but everything else does: ``abc`` matches neither ``#abc``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.text import match_pieces
+from feedtide.functions.text import match_pieces, split_at_white_space
 from feedtide.operators.frames import evaluated_once
 from feedtide.operators.joins import salted_join
 from feedtide.operators.word_set import WordSet
@@ -17,8 +17,8 @@ class Track:
     """One subscription out of a table of ``track_name`` and ``term``."""
 
     def __init__(self, track_terms: DataFrame, name: str):
-        own = track_terms.where(F.col("track_name") == name)
-        self._terms = WordSet(own.select(F.lower("term")))
+        own = _lowered_terms(track_terms).where(F.col("track_name") == name)
+        self._terms = WordSet(own.select("term"))
 
     def matching(self, posts: DataFrame) -> DataFrame:
         """The posts that match."""
@@ -33,7 +33,11 @@ class Track:
         return evaluated_once(self._with_found(posts), text=text).drop("found")
 
     def _with_found(self, posts: DataFrame) -> DataFrame:
-        return self._terms.listed(posts, match_pieces("text"), "found")
+        """Most posts hold no term even as a substring, and those are never cut into pieces."""
+        lowered = F.col("lowered")
+        pieces = split_at_white_space(F.when(self._terms.may_occur_in(lowered), lowered))
+        posts = evaluated_once(posts, lowered=F.lower("text"))
+        return self._terms.listed(posts, pieces, "found").drop("lowered")
 
 
 class Tracks:
@@ -44,8 +48,7 @@ class Tracks:
     """
 
     def __init__(self, track_terms: DataFrame):
-        lowered = track_terms.select("track_name", F.lower("term").alias("term"))
-        self.terms = checkpointed(lowered.where(F.col("term") != "").distinct())
+        self.terms = checkpointed(_lowered_terms(track_terms).distinct())
         self._any_term = WordSet(self.terms.select("term"))
 
     def find_terms(self, posts: DataFrame, text: Column | str = "text") -> DataFrame:
@@ -83,3 +86,9 @@ class Tracks:
             .agg(F.sort_array(F.collect_set("term")).alias("terms"))
         )
         return salted_join(rows, tracks, ["found"])
+
+
+def _lowered_terms(track_terms: DataFrame) -> DataFrame:
+    """Null and empty terms are left out: they match nothing."""
+    lowered = track_terms.select("track_name", F.lower("term").alias("term"))
+    return lowered.where(F.col("term") != "")

@@ -1,6 +1,8 @@
 """Membership of a row's words in a list."""
 
+import operator
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from feedtide.storage import checkpointed
 
 MAX_INLINED_WORDS = 50_000
 MAX_INLINED_CHARACTERS = 2_000_000
+# Up to this many substring searches cost less than cutting the text into words.
+MAX_SEARCHED_WORDS = 8
 
 
 class WordSet:
@@ -28,10 +32,17 @@ class WordSet:
             len(head) <= MAX_INLINED_WORDS and sum(map(len, head)) <= MAX_INLINED_CHARACTERS
         )
         if self.is_inlined:
-            self._is_listed = _sql_membership("word", set(head))
+            self._literals = sorted(set(head))
+            self._is_listed = _sql_membership("word", self._literals)
         else:
             self._words = checkpointed(words.distinct())
 
+    def may_occur_in(self, text: Column) -> Column:
+        """A quick test that is false only for a text without any of the words."""
+        if not self.is_inlined or len(self._literals) > MAX_SEARCHED_WORDS:
+            return F.lit(True)
+        return reduce(operator.or_, map(text.contains, self._literals), F.lit(False))
+
     def listed(self, rows: DataFrame, words: Column | str, into: str) -> DataFrame:
         """Add ``into``: those of ``words`` that are on the list, in order and with repeats."""
         return self._filter(rows, words, into, wanted=True)
@@ -50,7 +61,8 @@ class WordSet:
         return self._filter_by_join(rows.withColumn("asked", words), into, wanted)
 
     def _filter_by_join(self, rows: DataFrame, into: str, wanted: bool) -> DataFrame:
-        rows = rows.withColumn("digest", text_digest(F.to_json("asked")))
+        """Rows with the same words share one look-up."""
+        rows = checkpointed(rows.withColumn("digest", text_digest(F.to_json("asked"))))
         asked = rows.select("digest", F.explode("asked").alias("word")).distinct()
         found = (
             salted_join(asked, self._words, ["word"])
@@ -67,11 +79,11 @@ class WordSet:
         )
 
 
-def _sql_membership(variable: str, words: set[str]) -> str:
-    """``variable IN (...)`` as SQL text; ``Column.isin`` would call into the JVM for every word."""
+def _sql_membership(variable: str, words: list[str]) -> str:
+    """``variable IN (...)`` as SQL text; ``Column.isin`` would call the JVM for every word."""
     if not words:
         return "false"
-    return f"{variable} IN ({', '.join(map(_sql_string, sorted(words)))})"
+    return f"{variable} IN ({', '.join(map(_sql_string, words))})"
 
 
 def _sql_string(word: str) -> str:

@@ -35,7 +35,7 @@ def compact_capture(
         run = unfinished.path.rpartition("-")[2]
         for hour, n_rows in sorted(expected.items()):
             if written.get(hour) != n_rows:
-                raise RuntimeError(f"{hour} has {n_rows} rows, but {written.get(hour)} were written")
+                raise RuntimeError(f"{hour} has {n_rows} rows, but {written.get(hour)} were copied")
             (unfinished / hour).publish_as(table / hour / f"run={run}")
         unfinished.discard()
     return summarize_hours(read_compacted(table))

@@ -56,9 +56,10 @@ def find_pushed(
 def _witnesses(posts: DataFrame, min_accounts: int, slot_seconds: int) -> DataFrame:
     """For each text and time slot, a few uses that settle whether any of its posts is pasted.
 
-    The span around a post covers its own slot, the end of the slot before and the start of the next.
-    So the last few accounts of the one before, the first few of the next and any few of its own are
-    enough: where one of these lists is cut short within the span, it alone reaches the minimum.
+    The span around a post covers its own slot, the end of the slot before and the start of the
+    next. So the last few accounts of the one before, the first few of the next and any few of its
+    own are enough: where one of these lists is cut short within the span, it alone reaches the
+    minimum.
     """
     slot = ["digest", "slot"]
     accounts = posts.groupBy(*slot, "user_id").agg(

@@ -20,7 +20,7 @@ from feedtide.storage import checkpointed
 
 
 def pairs_with_lift(deliveries: DataFrame, min_posts: int = 2) -> DataFrame:
-    """Pairs of hashtags that share posts; ``lift`` is how many times more than chance would give."""
+    """Pairs of hashtags that share posts; ``lift`` is how many times more than by chance."""
     sets = checkpointed(hashtag_sets(posts_with_hashtags(deliveries)))
     tagged_posts = float(scalar(sets, F.sum("n_posts"), default=0))
     lift = F.col("n_both") * tagged_posts / (F.col("n_a").cast("double") * F.col("n_b"))

@@ -24,7 +24,8 @@ def top_per_cell(deliveries: DataFrame) -> DataFrame:
         with_running(useful, ["user_id"], ["ts", "post_id"], fix=max_before(fix))
         .withColumn("fix", F.coalesce(fix, "fix"))
         .where(F.col("fix").isNotNull())
-        .select(period_start("ts", HOUR).alias("hour_start"), "fix.cell_lat", "fix.cell_lon", "hashtags")
+        .select("ts", "fix.cell_lat", "fix.cell_lon", "hashtags")
+        .withColumn("hour_start", period_start("ts", HOUR))
     )
     cell_hour = ["hour_start", "cell_lat", "cell_lon"]
     counts = each_hashtag(placed).groupBy(*cell_hour, "hashtag").agg(F.count("*").alias("n"))

@@ -49,7 +49,9 @@ def rising_phrases(
     followers = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", followers, lambda word, after: F.concat(word, F.lit(" "), after))
     just_before = (
-        Window.partitionBy("phrase").orderBy("window").rangeBetween(-window_seconds, -window_seconds)
+        Window.partitionBy("phrase")
+        .orderBy("window")
+        .rangeBetween(-window_seconds, -window_seconds)
     )
     gains = (
         stop_words.unlisted(posts, stripped_words("text"), "words")

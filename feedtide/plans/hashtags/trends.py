@@ -19,7 +19,9 @@ from feedtide.operators.sliding import (
 from feedtide.sources.tables import Tables
 
 
-def spells_in_top_ten(deliveries: DataFrame, window_seconds: int = LONG_WINDOW_SECONDS) -> DataFrame:
+def spells_in_top_ten(
+    deliveries: DataFrame, window_seconds: int = LONG_WINDOW_SECONDS
+) -> DataFrame:
     """Each unbroken stay of a hashtag in the top ten, with its best place and highest count."""
     panes = (
         every_use(deliveries, first_window("arrived_at"))

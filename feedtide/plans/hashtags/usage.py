@@ -50,7 +50,7 @@ def rank_by_hour(deliveries: DataFrame) -> DataFrame:
 
 
 def gather_spellings(deliveries: DataFrame) -> DataFrame:
-    """Per topic: its uses under all spellings, such as ``#Abc`` and ``#abc!``, and the commonest."""
+    """Per topic: its uses in all spellings, such as ``#Abc`` and ``#abc!``, and the commonest."""
     commonest = F.min_by("hashtag", F.struct(-F.col("count"), "hashtag"))
     return (
         every_use(deliveries)

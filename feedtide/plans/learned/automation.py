@@ -1,7 +1,7 @@
 """Accounts that behave like machines.
 
-Nobody has labelled any, so the model is the crowd itself: it learns what is usual for an account and
-scores how far each one departs from that in the directions that automation takes.
+Nobody has labelled any, so the model is the crowd itself: it learns what is usual for an account
+and scores how far each one departs from that in the directions that automation takes.
 """
 
 import math

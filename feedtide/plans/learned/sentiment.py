@@ -1,7 +1,5 @@
 """Sentiment learned from data: a classifier from readers' verdicts, and new words for the lists."""
 
-import logging
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
@@ -14,15 +12,13 @@ from feedtide.operators.deliveries import first_english_deliveries
 from feedtide.operators.frames import scalar
 from feedtide.operators.lexicon import Lexicon
 from feedtide.operators.ratings import majority_verdicts
-from feedtide.plans.learned.training import is_held_out, vocabulary_size
+from feedtide.plans.learned.training import is_held_out, report, vocabulary_size
 from feedtide.sources.tables import Tables
-from feedtide.storage import checkpointed, scratch
-
-_log = logging.getLogger(__name__)
+from feedtide.storage import Location, checkpointed, scratch
 
 
 def rated_posts(deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each English post's ``tokens``, its ``truth`` if readers agree, and what it is ``used_for``."""
+    """Each English post's ``tokens``, its ``truth`` if it has one, and what it is ``used_for``."""
     used_for = F.when(F.col("truth").isNull(), "unrated").when(is_held_out(), "test")
     return (
         first_english_deliveries(deliveries, english_text().alias("text"))
@@ -58,6 +54,16 @@ def held_out_accuracy(predictions: DataFrame) -> float | None:
     return scalar(predictions.where(F.col("used_for") == "test"), F.avg(is_right.cast("int")))
 
 
+def train_and_label(deliveries: DataFrame, ratings: DataFrame, folder: Location) -> DataFrame:
+    """Save a classifier and its test accuracy in ``folder``; label all English posts with it."""
+    posts = checkpointed(rated_posts(deliveries, ratings))
+    model_path = (folder / "model").path
+    fit_classifier(posts.where(F.col("used_for") == "train")).save(model_path)
+    predictions = PipelineModel.load(model_path).transform(posts)
+    report(folder, test_accuracy=held_out_accuracy(predictions))
+    return predictions.select("post_id", "truth", "used_for", "predicted")
+
+
 def leaning_words(deliveries: DataFrame, lexicon: Lexicon, min_posts: int = 5) -> DataFrame:
     """Unlisted words, with the number of positive and negative English posts that hold them.
 
@@ -90,14 +96,10 @@ def leaning_words(deliveries: DataFrame, lexicon: Lexicon, min_posts: int = 5) -
 
 
 def learned_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the classifier, label all English posts with it and log its test accuracy."""
+    """Every English post's label according to a model of readers' verdicts."""
     tables = Tables(spark, data_dir)
-    posts = checkpointed(rated_posts(tables.posts(), tables.read("post_ratings")))
-    model_path = scratch(spark, "sentiment-model").path
-    fit_classifier(posts.where(F.col("used_for") == "train")).save(model_path)
-    predictions = PipelineModel.load(model_path).transform(posts)
-    _log.info("model %s has a test accuracy of %s", model_path, held_out_accuracy(predictions))
-    return predictions.select("post_id", "truth", "used_for", "predicted")
+    folder = scratch(spark, "sentiment-model")
+    return train_and_label(tables.posts(), tables.read("post_ratings"), folder)
 
 
 def learned_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:

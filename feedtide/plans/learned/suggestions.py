@@ -1,27 +1,23 @@
 """Hashtags suggested from a post's other words, by rules of the form "word, so hashtag"."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.text import distinct_hashtags, model_tokens, without_hashtags
 from feedtide.operators.deliveries import first_deliveries
-from feedtide.operators.frames import scalar, union_all
+from feedtide.operators.frames import scalar
 from feedtide.operators.hashtags import each_hashtag
 from feedtide.operators.joins import lookup
 from feedtide.operators.ranking import most_first, top_k
-from feedtide.plans.learned.training import is_held_out
+from feedtide.plans.learned.training import is_held_out, report
 from feedtide.sources.tables import Tables
-from feedtide.storage import checkpointed, scratch, stored
+from feedtide.storage import Location, checkpointed, scratch, stored
 
 SUGGESTIONS = 5
 
 # A word that every post is taken to hold. Its rules are the most used hashtags.
 _ANY_POST = ""
 
-_log = logging.getLogger(__name__)
-
 
 def split_posts(deliveries: DataFrame) -> DataFrame:
     """Each post with text: its ``hashtags``, its other ``words`` and whether it ``is_training``."""
@@ -63,7 +59,7 @@ def suggest(posts: DataFrame, rules: DataFrame, k: int = SUGGESTIONS) -> DataFra
     words = posts.select("post_id", F.explode("words").alias("word"))
     fired = F.flatten(F.collect_list("rules"))
     ranked = F.sort_array(
-        F.transform(fired, lambda rule: F.struct(-rule["confidence"], rule["hashtag"].alias("hashtag")))
+        F.transform(fired, lambda rule: rule.withField("confidence", -rule["confidence"]))
     )
     suggestions = (
         lookup(words, rules, ["word"])
@@ -82,11 +78,15 @@ def hit_share(suggestions: DataFrame) -> float | None:
     return scalar(suggestions.where(F.size("hashtags") > 0), F.avg(is_hit.cast("int")))
 
 
-def learned_hashtag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the rules, suggest hashtags for all other posts and log how often they hit."""
-    posts = checkpointed(split_posts(Tables(spark, data_dir).posts()))
-    model = scratch(spark, "hashtag-rules")
-    rules = stored(fit_rules(posts.where("is_training")), model)
+def train_and_suggest(deliveries: DataFrame, folder: Location) -> DataFrame:
+    """Save rules and their hit share in ``folder``; make suggestions for all other posts."""
+    posts = checkpointed(split_posts(deliveries))
+    rules = stored(fit_rules(posts.where("is_training")), folder / "model")
     suggestions = checkpointed(suggest(posts.where(~F.col("is_training")), rules).drop("words"))
-    _log.info("model %s hits a share of %s of the test posts", model.path, hit_share(suggestions))
+    report(folder, test_hit_share=hit_share(suggestions))
     return suggestions.select("post_id", (F.size("hashtags") > 0).alias("is_test"), "suggested")
+
+
+def learned_hashtag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five likely hashtags for each post that the model did not learn from."""
+    return train_and_suggest(Tables(spark, data_dir).posts(), scratch(spark, "hashtag-rules"))

@@ -15,7 +15,7 @@ from feedtide.operators.frames import conformed, evaluated_once, no_rows
 from feedtide.operators.lexicon import Lexicon
 from feedtide.plans.learned.training import vocabulary_size
 from feedtide.sources.tables import Tables
-from feedtide.storage import checkpointed, scratch
+from feedtide.storage import Location, checkpointed, scratch
 
 TIMELINE_SCHEMA = """
     topic INT, window_start TIMESTAMP, leading_words ARRAY<STRING>, n_posts BIGINT,
@@ -31,7 +31,8 @@ def subject_words(deliveries: DataFrame, lexicon: Lexicon) -> DataFrame:
     posts = lexicon.label(first_english_deliveries(deliveries, "ts", english_text().alias("text")))
     words = F.filter(model_tokens("text"), lambda token: token.rlike(r"\A#?\p{L}"))
     posts = lexicon.stop_words.unlisted(posts, words, "words")
-    return lexicon.feeling_words.unlisted(posts, "words", "words").select("ts", "sentiment", "words")
+    posts = lexicon.feeling_words.unlisted(posts, "words", "words")
+    return posts.select("ts", "sentiment", "words")
 
 
 def fit_topics(
@@ -44,9 +45,12 @@ def fit_topics(
     """
     cores = posts.sparkSession.sparkContext.defaultParallelism
     # Fitting is bound by computation, so the wordings are spread evenly whatever their size.
-    wordings = checkpointed(posts.select("words").distinct().repartition(cores, F.xxhash64("words")))
+    different = posts.select("words").distinct()
+    wordings = checkpointed(different.repartition(cores, F.xxhash64("words")))
     max_posts = max(max_share * wordings.count(), 10 * min_posts)
-    counter = CountVectorizer(inputCol="words", outputCol="features", minDF=min_posts, maxDF=max_posts)
+    counter = CountVectorizer(
+        inputCol="words", outputCol="features", minDF=min_posts, maxDF=max_posts
+    )
     features = counter.fit(wordings)
     if vocabulary_size(features, wordings) == 0:
         return None
@@ -82,12 +86,17 @@ def topic_timeline(
     )
 
 
-def learned_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a topic model, and follow each topic's volume and mood through time."""
-    tables = Tables(spark, data_dir)
-    posts = checkpointed(subject_words(tables.posts(), tables.lexicon()))
+def train_and_follow(deliveries: DataFrame, lexicon: Lexicon, folder: Location) -> DataFrame:
+    """Save a topic model in ``folder`` and return the timeline of its topics."""
+    posts = checkpointed(subject_words(deliveries, lexicon))
     model = fit_topics(posts)
     if model is None:
-        return no_rows(spark, TIMELINE_SCHEMA)
-    model.save(scratch(spark, "topic-model").path)
+        return no_rows(folder.spark, TIMELINE_SCHEMA)
+    model.save((folder / "model").path)
     return topic_timeline(posts, model)
+
+
+def learned_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics of English posts, each with its leading words, its volume and its mood."""
+    tables = Tables(spark, data_dir)
+    return train_and_follow(tables.posts(), tables.lexicon(), scratch(spark, "topic-model"))

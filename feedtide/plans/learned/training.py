@@ -1,17 +1,31 @@
 """What the models' training has in common."""
 
+import json
+import logging
+
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtide.storage import Location
+
 TEST_ONE_IN = 5
 
+_log = logging.getLogger(__name__)
+
 
 def is_held_out() -> Column:
     """Whether a post is kept for testing. It goes by id, so a post never changes sides."""
     return F.col("post_id") % TEST_ONE_IN == 0
 
 
+def report(folder: Location, **figures: float | None) -> None:
+    """Log how well the model in ``folder`` did, and save that beside it as ``report.json``."""
+    text = json.dumps(figures)
+    (folder / "report.json").write_text(text)
+    _log.info("model in %s: %s", folder.path, text)
+
+
 def vocabulary_size(model: CountVectorizerModel, rows: DataFrame) -> int:
     """The number of words that ``model`` knows, without fetching them from the JVM one by one."""
     column = model.transform(rows).schema[model.getOutputCol()]

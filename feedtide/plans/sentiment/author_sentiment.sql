@@ -6,7 +6,8 @@ WITH authors AS (
         count(*) FILTER (score < 0) AS n_negative,
         sum(score)::BIGINT AS total_score,
         string_agg(
-            CASE WHEN score > 0 THEN 'p' WHEN score < 0 THEN 'n' ELSE '' END, '' ORDER BY ts, post_id
+            CASE WHEN score > 0 THEN 'p' WHEN score < 0 THEN 'n' ELSE '' END, ''
+            ORDER BY ts, post_id
         ) AS signs
     FROM first_posts
     GROUP BY ALL

@@ -57,7 +57,8 @@ def mood_per_author(deliveries: DataFrame, lexicon: Lexicon) -> DataFrame:
     # Negative posts form a streak if the same number of positive posts came before them.
     positives_before = sum_before((score > 0).cast("int"))
     streaks = (
-        with_running(posts.where(score != 0), ["user_id"], ["ts", "post_id"], streak=positives_before)
+        posts.where(score != 0)
+        .transform(with_running, ["user_id"], ["ts", "post_id"], streak=positives_before)
         .where(score < 0)
         .groupBy("user_id", "streak")
         .count()

@@ -15,8 +15,8 @@ class LabelCountTable:
     """English posts by minute of writing and label.
 
     A load covers a period of arrival, and adds each post that first arrived in it to the minute in
-    which it was written, however long ago. The table's version is the end of the last finished load,
-    as an epoch second, so a load and the record of it are committed together.
+    which it was written, however long ago. The table's version is the end of the last finished
+    load, as an epoch second, so a load and the record of it are committed together.
     """
 
     def __init__(self, location: Location, lexicon: Lexicon, load_seconds: int = 30 * MINUTE):
@@ -29,6 +29,7 @@ class LabelCountTable:
             last_load_end TIMESTAMP
             """,
             keys=["minute_start", "sentiment"],
+            combine=_add_up,
         )
 
     def load(
@@ -45,7 +46,7 @@ class LabelCountTable:
         increments = checkpointed(self._increments(deliveries, self.table.version()))
         ends = sorted(end for (end,) in increments.select("load_end").distinct().collect())
         for end in ends[:max_loads]:
-            self.table.merge(increments.where(F.col("load_end") == end), end, _add_up)
+            self.table.merge(increments.where(F.col("load_end") == end), end)
         return ends[:max_loads]
 
     def _increments(self, deliveries: DataFrame, loaded_until: int | None) -> DataFrame:

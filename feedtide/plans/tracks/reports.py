@@ -78,7 +78,8 @@ def suggest_terms(deliveries: DataFrame, tracks: Tracks, min_posts: int = 2) ->
     ``overlap`` is the Jaccard index, which does not favour hashtags that are simply everywhere.
     Hashtags are read the way terms are matched, so each can be added to the track as it stands.
     """
-    candidates = F.array_distinct(F.filter(match_pieces("text"), lambda piece: piece.startswith("#")))
+    marked = F.filter(match_pieces("text"), lambda piece: piece.startswith("#"))
+    candidates = F.array_distinct(marked)
     posts = checkpointed(
         first_deliveries(tracks.find_terms(deliveries), "found", candidates.alias("hashtags"))
         .select("found", "hashtags")

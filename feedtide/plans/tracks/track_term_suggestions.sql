@@ -12,7 +12,8 @@ shared AS (
     SELECT track_name, hashtag, n_track, n_hashtag, count(*) AS n_both
     FROM matches
     JOIN candidates USING (post_id)
-    ANTI JOIN (SELECT track_name, lower(term) AS hashtag FROM track_terms) USING (track_name, hashtag)
+    ANTI JOIN (SELECT track_name, lower(term) AS hashtag FROM track_terms)
+        USING (track_name, hashtag)
     GROUP BY ALL
 )
 SELECT

@@ -11,16 +11,25 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 STREAM_DEFAULTS = {
     # Open windows live off the heap, and a commit uploads only what changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Without this, every row of a hot key is shuffled to the one task that owns its sessions.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a local disk Hadoop keeps checksums of its own, and its other file API starts a process for
+# every rename.
+LOCAL_STREAM_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(app_name: str = "feedtide") -> SparkSession:
     """Return the session of this process; master and resources come from ``spark-submit``."""
@@ -39,6 +48,7 @@ def stream_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the stream defaults while queries start. A query copies its settings at the start."""
     defaults = dict(STREAM_DEFAULTS)
     if is_local(spark):
+        defaults |= LOCAL_STREAM_DEFAULTS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     added = _set_missing(spark, defaults)
     try:

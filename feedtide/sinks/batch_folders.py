@@ -1,5 +1,6 @@
 """Append-only outputs with one folder for each micro-batch."""
 
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ class BatchFolders:
         self.location = location
         self.schema = schema
         self._partition_by = list(partition_by)
+        self._own_ids: deque[int] = deque()
 
     def folder(self, batch_id: int) -> Location:
         return self.location / f"{_PREFIX}{batch_id:012d}"
@@ -44,8 +46,14 @@ class BatchFolders:
         unfinished = self.location.fresh("_unfinished")
         rows.write.format(self.file_format).partitionBy(self._partition_by).save(unfinished.path)
         unfinished.publish_as(target)
+        self._own_ids.append(batch_id)
         return True
 
+    def discard_own(self, before: int) -> None:
+        """Remove the micro-batches with a smaller id, as far as this very object wrote them."""
+        while self._own_ids and self._own_ids[0] < before:
+            self.folder(self._own_ids.popleft()).discard()
+
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one micro-batch, or of all."""
         spark = self.location.spark

@@ -1,93 +1,72 @@
-"""Upserts into plain Parquet."""
+"""Upserts into plain Parquet, in two ways: cheap to read, or cheap to write.
 
-import json
-import time
-from collections import deque
-from collections.abc import Callable, Iterable, Sequence
+Merges are numbered, and a table ignores one whose number it has reached. So a micro-batch that
+Spark repeats after a failure is applied once.
+"""
+
+from collections.abc import Callable, Sequence
+from itertools import groupby
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.operators.frames import conformed, no_rows
+from feedtide.operators.frames import conformed
 from feedtide.operators.joins import broadcast_if_small
+from feedtide.sinks.versioned_files import VersionedFiles
 from feedtide.storage import Location, cached
 
 SMALL_FILE_BYTES = 1 << 20
-RETENTION_SECONDS = 30 * 60
+# A layer is folded once the layers after it are this many times its size.
+FOLD_RATIO = 3
 
+# Reduces stored and new rows together to one row a key.
 Combine = Callable[[DataFrame], DataFrame]
 
 
-class KeyedTable:
-    """A table with one row for each key, changed by numbered merges from a single writer.
-
-    ``versions/<n>`` lists the data files that make up the table after merge ``n``. A merge rewrites
-    only the files that hold a changed key, and takes effect when its list is renamed into place, so
-    readers never see half of it. Files are clustered by key: where keys rise with time, as post ids
-    do, old files are seldom touched.
+class KeyedTable(VersionedFiles):
+    """Copy on write: a merge rewrites the files that hold a changed key, and only those.
 
-    Files that this object wrote and later replaced are removed once readers have had
-    ``RETENTION_SECONDS`` to finish with them. Files of earlier runs are never removed.
+    The current files have exactly one row a key and nothing that was overwritten. That suits
+    tables whose changes fall on recent keys, and tables from which content has to be erased.
     """
 
-    def __init__(self, location: Location, schema: str, keys: Sequence[str]):
-        self._spark = location.spark
-        self._data = location / "data"
-        self._versions = location / "versions"
-        self._schema = schema
+    def __init__(
+        self, location: Location, schema: str, keys: Sequence[str], combine: Combine | None = None
+    ):
+        """Without ``combine``, changes must have one row a key, which replaces the stored one."""
+        super().__init__(location, schema)
         self._keys = list(keys)
-        self._own_paths: set[str] = set()
-        self._replaced: deque[tuple[float, Location]] = deque()
-
-    def version(self) -> int | None:
-        """The number of the last merge, or None for a new table."""
-        return max(map(int, self._versions.names()), default=None)
+        self._combine = combine
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._scan(self._files(self.version()))
+        return self.scan(self.files())
 
-    def merge(self, changes: DataFrame, version: int, combine: Combine | None = None) -> None:
-        """Apply ``changes``, unless the table has reached ``version`` already.
-
-        ``combine`` reduces stored and new rows together to one row a key. Without it, ``changes``
-        must have one row a key, which replaces the stored one.
-        """
-        current = self.version()
-        if current is not None and current >= version:
+    def merge(self, changes: DataFrame, version: int) -> None:
+        """Apply ``changes``, unless the table has reached ``version`` already."""
+        if self.has_reached(version):
             return
-        files = self._files(current)
-        with cached(conformed(changes, self._schema)) as changes:
-            outdated = self._files_to_rewrite(files, changes)
-            old = self._scan(outdated)
-            if combine is None:
-                merged = old.join(changes, self._keys, "left_anti").unionByName(changes)
+        with cached(conformed(changes, self.schema)) as changes:
+            outdated = self._files_to_rewrite(changes)
+            old = self.scan(outdated)
+            if self._combine is None:
+                untouched = old.join(changes, self._keys, "left_anti")
+                merged = untouched.unionByName(changes).hint("rebalance")
             else:
-                merged = combine(old.unionByName(changes))
-            written = self._write(merged)
-        kept = {name: size for name, size in files.items() if name not in outdated}
-        self._commit(version, kept | written)
-        self._retire([self._versions / str(current), *(self._data / name for name in outdated)])
-
-    def _files(self, version: int | None) -> dict[str, int]:
-        """Sizes of a version's files, by their paths below the data folder."""
-        return {} if version is None else json.loads((self._versions / str(version)).read_text())
-
-    def _scan(self, names: Iterable[str]) -> DataFrame:
-        paths = [(self._data / name).path for name in names]
-        if not paths:
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _files_to_rewrite(self, files: dict[str, int], changes: DataFrame) -> set[str]:
+                merged = self._combine(old.unionByName(changes))
+            self.replace(outdated, merged.sortWithinPartitions(*self._keys), version)
+
+    def _files_to_rewrite(self, changes: DataFrame) -> set[str]:
         """Files with a changed key, and small files, which would otherwise pile up."""
+        files = self.files()
         small = {name for name, size in files.items() if size < SMALL_FILE_BYTES}
-        large = {name.rpartition("/")[2]: name for name in files.keys() - small}
+        large = {basename(name): name for name in files.keys() - small}
         if not large:
             return small
         changed_keys = changes.select(*self._keys).distinct()
         touched = (
-            self._scan(large.values())
+            self.scan(large.values())
             .select(*self._keys, F.col("_metadata.file_name"))
             .join(broadcast_if_small(changed_keys), self._keys, "left_semi")
             .select("file_name")
@@ -95,24 +74,47 @@ class KeyedTable:
         )
         return small | {large[file_name] for (file_name,) in touched.collect()}
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        folder = self._data.fresh("merge")
-        clustered = conformed(rows, self._schema).repartitionByRange(*self._keys)
-        clustered.sortWithinPartitions(*self._keys).write.parquet(folder.path)
-        files = [folder / name for name in folder.names()]
-        self._own_paths.update(file.path for file in files)
-        return {file.path.removeprefix(f"{self._data.path}/"): file.size() for file in files}
-
-    def _commit(self, version: int, files: dict[str, int]) -> None:
-        unfinished, target = self._versions.fresh("_unfinished"), self._versions / str(version)
-        unfinished.write_text(json.dumps(files))
-        unfinished.publish_as(target)
-        self._own_paths.add(target.path)
-
-    def _retire(self, replaced: Iterable[Location]) -> None:
-        now = time.monotonic()
-        self._replaced.extend((now, file) for file in replaced if file.path in self._own_paths)
-        while self._replaced and now - self._replaced[0][0] >= RETENTION_SECONDS:
-            _, file = self._replaced.popleft()
-            self._own_paths.remove(file.path)
-            file.discard()
+
+class LayeredTable(VersionedFiles):
+    """Merge on read: a merge stores only its own keys, as a new layer on top of the others.
+
+    Where changes are scattered over all keys, copying on write would rewrite the whole table every
+    time. Here layers are folded together only as newer ones outgrow them. Both their number and
+    the times a row is rewritten grow with the logarithm of the table's size.
+    """
+
+    def __init__(self, location: Location, schema: str, combine: Combine):
+        """``combine`` must give the same result whether rows meet at once or in stages."""
+        super().__init__(location, schema)
+        self._combine = combine
+
+    def read(self) -> DataFrame:
+        """The current rows, one a key. Filters on the key reach the files."""
+        files = self.files()
+        rows = self.scan(files)
+        return conformed(self._combine(rows), self.schema) if len(_layers(files)) > 1 else rows
+
+    def merge(self, changes: DataFrame, version: int) -> None:
+        """Apply ``changes``, unless the table has reached ``version`` already."""
+        if self.has_reached(version):
+            return
+        outgrown = _outgrown(self.files())
+        rows = self.scan(outgrown).unionByName(conformed(changes, self.schema))
+        self.replace(outgrown, self._combine(rows), version)
+
+
+def _layers(files: dict[str, int]) -> list[list[str]]:
+    """The files of each merge, oldest first."""
+    return [list(names) for _, names in groupby(files, dirname)]
+
+
+def _outgrown(files: dict[str, int]) -> set[str]:
+    """The files of the oldest layer that is due to be folded, and of all layers after it."""
+    remaining, later_bytes = set(files), sum(files.values())
+    for layer in _layers(files):
+        own_bytes = sum(files[name] for name in layer)
+        later_bytes -= own_bytes
+        if later_bytes >= FOLD_RATIO * own_bytes:
+            break
+        remaining -= set(layer)
+    return remaining

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions.text import is_blank
-from feedtide.operators.frames import evaluated_once
+from feedtide.operators.frames import conformed, evaluated_once
+from feedtide.sources.schemas import SCHEMAS
 
 POST = "post"
 KEEP_ALIVE = "keep_alive"
@@ -39,7 +40,18 @@ NOTICE_FIELDS = {
     "missed": Field("limit", "$.missed", "BIGINT"),
 }
 
-_FIELDS = POST_FIELDS | NOTICE_FIELDS
+# How the members of a line's object are parsed. Both types accept any JSON value, so a mistyped
+# field does not make its line malformed.
+_MEMBERS = {
+    "post_id": "VARIANT",
+    "ts": "STRING",
+    "user": "VARIANT",
+    "geo": "VARIANT",
+    "lang": "STRING",
+    "text": "STRING",
+    "delete": "VARIANT",
+    "limit": "VARIANT",
+}
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -54,12 +66,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The kind is the first that fits: ``keep_alive``, ``malformed``, ``delete``, ``limit``,
     ``bad_id``, ``bad_user``, ``bad_time``, ``no_text`` or ``post``. No payload raises an error.
     """
-    parsed = evaluated_once(lines, document=_document(F.col("payload")))
-    body = F.get("document.values", 0)
-    is_object = F.col("payload").rlike(r"\A\s*+\{") & _is_whole(F.col("document"))
+    body = F.col("body")
     kind = (
-        F.when(is_blank("payload"), KEEP_ALIVE)
-        .when(~is_object, "malformed")
+        F.when(body.isNull(), F.when(is_blank("payload"), KEEP_ALIVE).otherwise("malformed"))
         .when(_is_given(body["delete"]), "delete")
         .when(_is_given(body["limit"]), "limit")
         .when(F.col("post_id").isNull(), "bad_id")
@@ -68,26 +77,49 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("text").isNull(), "no_text")
         .otherwise(POST)
     )
-    fields = {name: F.when(is_object, _typed(body, field)) for name, field in _FIELDS.items()}
-    return parsed.withColumns(fields).withColumn("kind", kind).drop("document")
+    fields = {name: _typed(body, field) for name, field in (POST_FIELDS | NOTICE_FIELDS).items()}
+    return (
+        evaluated_once(lines, document=_document(F.col("payload")))
+        .withColumn("body", _only_object(F.col("document"), F.col("payload")))
+        .withColumns(fields)
+        .withColumn("kind", kind)
+        .drop("document", "body")
+    )
+
+
+def posts_of_lines(lines: DataFrame) -> DataFrame:
+    """The valid posts among raw lines, in the shape of the ``posts`` table."""
+    has_geo = F.coalesce("lat", "lon").isNotNull()
+    nested = {
+        "author": F.struct("screen_name", "followers", "verified"),
+        "geo": F.when(has_geo, F.struct("lat", "lon")),
+        "reply_to_id": F.lit(None),
+        "repost_of_id": F.lit(None),
+    }
+    posts = parse_lines(lines).where(F.col("kind") == POST)
+    return conformed(posts.withColumns(nested), SCHEMAS["posts"])
 
 
 def _document(payload: Column) -> Column:
     """Parse the payload as a member of an outer object, with a seal behind it.
 
-    Spark's parser stops after the first value and ignores the rest. Inside an outer object, anything
-    after the first value breaks the parse or keeps it from reaching the seal.
+    Spark's parser stops after the first value and ignores the rest. Inside an outer object,
+    anything after the first value breaks the parse or keeps it from reaching the seal.
     """
-    parents = ", ".join(sorted({f"`{field.parent}`: VARIANT" for field in _FIELDS.values()}))
+    members = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in _MEMBERS.items())
     sealed = F.format_string('{"values":[%s],"seal":%s}', payload, F.xxhash64(payload))
-    schema = f"values ARRAY<STRUCT<{parents}>>, seal BIGINT, damaged STRING"
+    schema = f"values ARRAY<STRUCT<{members}>>, seal BIGINT, damaged STRING"
     return F.from_json(sealed, schema, _STRICT_JSON)
 
 
-def _is_whole(document: Column) -> Column:
-    """The parser reads on after some faults, so reaching the seal is not enough."""
-    is_sealed = document["seal"].eqNullSafe(F.xxhash64("payload"))
-    return is_sealed & document["damaged"].isNull() & (F.size(document["values"]) == 1)
+def _only_object(document: Column, payload: Column) -> Column:
+    """The payload's members if it is one well-formed object, else null.
+
+    The parser reads on after some faults, so reaching the seal is not enough.
+    """
+    is_sound = (document["seal"] == F.xxhash64(payload)) & document["damaged"].isNull()
+    is_one_object = (F.size(document["values"]) == 1) & payload.rlike(r"\A\s*+\{")
+    return F.when(is_sound & is_one_object, F.get(document["values"], 0))
 
 
 def _is_given(value: Column) -> Column:
@@ -95,11 +127,12 @@ def _is_given(value: Column) -> Column:
 
 
 def _typed(body: Column, field: Field) -> Column:
-    """The field's value, or null. Ids and times are not coerced: ``"7"`` and ``7.0`` are no ids."""
+    """The field's value, or null. Ids are not coerced: neither ``"7"`` nor ``7.0`` is one."""
     parent = body[field.parent]
     if field.sql_type == "TIMESTAMP":
-        written = F.try_variant_get(parent, field.path, "STRING")
-        return F.when(written.rlike(_INSTANT), written.try_cast("TIMESTAMP"))
+        return F.when(parent.rlike(_INSTANT), parent.try_cast("TIMESTAMP"))
+    if _MEMBERS[field.parent] == field.sql_type:
+        return parent
     value = F.try_variant_get(parent, field.path, field.sql_type)
     if field.sql_type == "BIGINT":
         json_type = F.schema_of_variant(F.try_variant_get(parent, field.path, "VARIANT"))

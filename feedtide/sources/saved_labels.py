@@ -38,7 +38,7 @@ def read_saved_labels(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _join_up(pieces: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Join each run of pieces up to one that ends a record; ``position`` numbers the runs from 0."""
+    """Join each run of pieces up to one that ends a record; ``position`` numbers them from 0."""
     earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     in_order = F.sort_array(F.collect_list(F.struct(*order, "value")))["value"]
     return (

@@ -2,18 +2,23 @@
 
 import math
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedtide.operators.running import max_before, with_running
 from feedtide.storage import Location, scratch
 
+# The session setting for how many bytes of a backlog go into one micro-batch.
+BATCH_BYTES_SETTING = "spark.feedtide.batchBytes"
+
 MEBIBYTE = 1 << 20
 FILE_BYTES = 128 * MEBIBYTE
 FILES_PER_CORE = 4
-MIN_REPLAY_BATCHES = 3
+MIN_PORTIONS = 3
 
 
 def read_stream(
@@ -25,12 +30,12 @@ def read_stream(
 ) -> DataFrame:
     """Follow the files in a folder, oldest first, or read a single file.
 
-    A backlog is cut into micro-batches of ``files_per_batch`` files, or else of as many bytes as
-    keep every core busy for a few tasks.
+    A backlog is cut into micro-batches of ``files_per_batch`` files, or else of
+    :func:`batch_bytes`.
     """
     reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch is None:
-        reader = reader.option("maxBytesPerTrigger", _files_per_wave(spark) * FILE_BYTES)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_file():
@@ -40,37 +45,82 @@ def read_stream(
     return reader.load(path)
 
 
-@contextmanager
-def replayed(rows: DataFrame, clock: str, size_bytes: int) -> Iterator[DataFrame]:
-    """Stream a stored table in the order of ``clock``, over several micro-batches.
+def batch_bytes(spark: SparkSession) -> int:
+    """The size of a full micro-batch: as set, or enough to give every core a few tasks."""
+    default = FILES_PER_CORE * spark.sparkContext.defaultParallelism * FILE_BYTES
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+
 
-    No row is added, dropped or changed. A table keeps no order, so it is sorted into scratch files
-    of about ``size_bytes`` in all, which last as long as the context. A folder that filled up in
-    arrival order needs none of this: follow it with :func:`read_stream`.
+class Recording:
+    """A stored Parquet table, played back as a stream. No row is added, dropped or changed.
+
+    ``clock`` is the column that says when a row was received. The streams are context managers,
+    because some of them read a working copy that is removed afterwards.
     """
-    spark = rows.sparkSession
-    folder = scratch(spark, "replay")
-    try:
-        rows.repartitionByRange(_file_count(spark, size_bytes), clock).write.parquet(folder.path)
-        names = sorted(folder.names(), key=_part_number)
-        first_second = int(time.time()) - len(names)
-        for position, name in enumerate(names):
-            (folder / name).set_modified((first_second + position) * 1000)
-        per_batch = min(max(len(names) // MIN_REPLAY_BATCHES, 1), _files_per_wave(spark))
-        yield read_stream(spark, folder.path, rows.schema, files_per_batch=per_batch)
-    finally:
-        folder.discard()
-
-
-def _file_count(spark: SparkSession, size_bytes: int) -> int:
-    """Enough files to keep each near ``FILE_BYTES``, and to share a small table among cores."""
-    batch_bytes = size_bytes / MIN_REPLAY_BATCHES
-    useful_cores = min(spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / MEBIBYTE))
-    return MIN_REPLAY_BATCHES * max(math.ceil(batch_bytes / FILE_BYTES), useful_cores, 1)
-
-
-def _files_per_wave(spark: SparkSession) -> int:
-    return FILES_PER_CORE * spark.sparkContext.defaultParallelism
+
+    def __init__(self, table: Location, schema: str, clock: str):
+        self._spark = table.spark
+        self._table = table
+        self._schema = schema
+        self._clock = clock
+        self._rows = self._spark.read.schema(schema).parquet(table.path)
+        self._bytes = table.size()
+        self._n_batches = math.ceil(self._bytes / batch_bytes(self._spark))
+
+    def in_order(self, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
+        """A stream in which no row was received before a row of an earlier micro-batch.
+
+        A table that fits one micro-batch, or whose files were written in arrival order, is read
+        where it lies. Any other is sorted first.
+        """
+        if self._n_batches <= 1 or self._files_are_in_order():
+            return self._in_place(columns)
+        return self._sorted_copy(columns, self._n_batches)
+
+    def in_portions(self, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
+        """A stream of several micro-batches in any order. Only a small table has to be cut up."""
+        if self._n_batches >= MIN_PORTIONS and not self._table.is_file():
+            return self._in_place(columns)
+        return self._sorted_copy(columns, max(self._n_batches, MIN_PORTIONS))
+
+    def _files_are_in_order(self) -> bool:
+        """Files are streamed by modification time; where that ties, the worst order is assumed."""
+        modified = F.col("_metadata.file_modification_time").alias("modified")
+        files = self._rows.groupBy(modified, "_metadata.file_path").agg(
+            F.min(self._clock).alias("earliest"), F.max(self._clock).alias("latest")
+        )
+        order = ["modified", F.desc("latest"), F.desc("earliest"), "file_path"]
+        streamed = with_running(files, [], order, reached=max_before(F.col("latest")))
+        return streamed.where(F.col("earliest") < F.col("reached")).isEmpty()
+
+    def _in_place(self, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
+        stream = read_stream(self._spark, self._table.path, self._schema)
+        return nullcontext(stream.select(*columns))
+
+    @contextmanager
+    def _sorted_copy(self, columns: Sequence[str], n_batches: int) -> Iterator[DataFrame]:
+        per_batch = self._files_per_batch(self._bytes / n_batches)
+        # The task number lets even the rows of one instant be cut into several files.
+        rows = (
+            self._rows.select(*columns, F.spark_partition_id().alias("task"))
+            .repartitionByRange(n_batches * per_batch, self._clock, "task")
+            .drop("task")
+        )
+        folder = scratch(self._spark, "replay")
+        try:
+            rows.write.parquet(folder.path)
+            names = sorted(folder.names(), key=_part_number)
+            first_second = int(time.time()) - len(names)
+            for position, name in enumerate(names):
+                (folder / name).set_modified((first_second + position) * 1000)
+            yield read_stream(self._spark, folder.path, rows.schema, files_per_batch=per_batch)
+        finally:
+            folder.discard()
+
+    def _files_per_batch(self, n_bytes: float) -> int:
+        """Enough files to keep each near ``FILE_BYTES``, and to share a small batch among cores."""
+        cores = self._spark.sparkContext.defaultParallelism
+        return max(math.ceil(n_bytes / FILE_BYTES), min(cores, math.ceil(n_bytes / MEBIBYTE)), 1)
 
 
 def _part_number(file_name: str) -> int:

@@ -1,18 +1,20 @@
 """A data folder: one ``NAME.parquet`` file or folder for each input table."""
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.operators.lexicon import LISTS, Lexicon
 from feedtide.operators.tracks import Tracks
 from feedtide.sources.schemas import CLOCKS, SCHEMAS
-from feedtide.sources.streams import read_stream, replayed
+from feedtide.sources.streams import Recording, read_stream
 from feedtide.sources.word_lists import read_lexicon
 from feedtide.storage import Location
 
 
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The Parquet data at ``path``, with the declared schema of the table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 class Tables:
     """The tables of one data folder. Only those that are asked for need to exist."""
 
@@ -25,7 +27,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The table, with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).path)
+        return read_table(self.spark, name, self.location(name).path)
 
     def posts(self) -> DataFrame:
         """One row for each delivery of a post."""
@@ -43,6 +45,6 @@ class Tables:
         """The table as a stream, read in place, for jobs to which order does not matter."""
         return read_stream(self.spark, self.location(name).path, SCHEMAS[name])
 
-    def replay(self, name: str, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
-        """``columns`` of the table as a stream in the order in which the rows were received."""
-        return replayed(self.read(name).select(*columns), CLOCKS[name], self.location(name).size())
+    def recording(self, name: str) -> Recording:
+        """The table, ready to be played back in arrival order or in portions."""
+        return Recording(self.location(name), SCHEMAS[name], CLOCKS[name])

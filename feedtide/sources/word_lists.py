@@ -22,9 +22,7 @@ def read_lexicon(spark: SparkSession, stop: str, positive: str, negative: str) -
     return Lexicon.from_lists(*(read_word_list(spark, path) for path in (stop, positive, negative)))
 
 
-def keywords_as_tracks(
-    spark: SparkSession, keywords: Sequence[str], track_names: Sequence[str]
-) -> DataFrame:
-    """A table of track terms in which each of ``track_names`` follows ``keywords``."""
-    tracks = spark.range(1).select(F.explode(F.lit(list(track_names))).alias("track_name"))
-    return tracks.withColumn("term", F.explode(F.lit(list(keywords))))
+def keywords_as_track(spark: SparkSession, keywords: Sequence[str], name: str) -> DataFrame:
+    """A table of track terms in which the one track ``name`` follows ``keywords``."""
+    terms = F.explode(F.lit(list(keywords)))
+    return spark.range(1).select(F.lit(name).alias("track_name"), terms.alias("term"))

@@ -113,8 +113,8 @@ class Passes:
     """Cuts the lineage after each pass of an iterative algorithm.
 
     A checkpoint is the cheaper way, but it keeps Spark's estimate of its size. A self-join squares
-    that estimate in every pass, until planning takes longer than the work. So now and then a pass is
-    written as a table, whose size is known.
+    that estimate in every pass, until planning takes longer than the work. So now and then a pass
+    is written as a table, whose size is known.
     """
 
     def __init__(self, table_every: int = 8):

@@ -7,7 +7,6 @@ their working set as a table instead, and treat it with the same operators as a
 
 from pyspark.sql import DataFrame
 
-from feedtide.operators.frames import no_rows
 from feedtide.sinks.batch_folders import BatchFolders
 from feedtide.storage import Location
 
@@ -17,22 +16,19 @@ class Carry:
 
     def __init__(self, location: Location, schema: str):
         self._saved = BatchFolders(location, schema)
-        self._own_ids: list[int] = []
 
     def before(self, batch_id: int) -> DataFrame:
         """What the last micro-batch before ``batch_id`` left."""
-        earlier = [saved for saved in self._saved.batch_ids() if saved < batch_id]
-        if not earlier:
-            return no_rows(self._saved.location.spark, self._saved.schema)
-        return self._saved.read(earlier[-1])
+        return self._saved.read(self._previous(batch_id))
 
     def leave(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Save ``rows`` for the next micro-batch and return them as saved.
 
-        Only the newest micro-batch can be repeated, so of what this object saved, two tables stay.
+        Only the newest micro-batch can be repeated, so nothing before the previous one is needed.
         """
-        if self._saved.write(rows, batch_id):
-            self._own_ids.append(batch_id)
-        while len(self._own_ids) > 2:
-            self._saved.folder(self._own_ids.pop(0)).discard()
+        self._saved.write(rows, batch_id)
+        self._saved.discard_own(before=self._previous(batch_id))
         return self._saved.read(batch_id)
+
+    def _previous(self, batch_id: int) -> int:
+        return max((saved for saved in self._saved.batch_ids() if saved < batch_id), default=-1)

@@ -18,6 +18,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,15 @@ from pyspark.sql.types import StructType
 from feedtide.session import stream_settings
 from feedtide.sources.tables import Tables
 from feedtide.storage import Location, cached, scratch
+from feedtide.streaming.supervision import side_by_side, supervise
 
 # The id under which a finished job puts out what it still held. It sorts after all real ids.
 FINAL_BATCH = 999_999_999_999
 
-# How far a live feed's files may overlap in arrival time before rows miss their window.
-ARRIVAL_GRACE = "2 seconds"
+# The session setting for how far micro-batches may overlap in arrival time before rows miss their
+# window.
+GRACE_SETTING = "spark.feedtide.arrivalGrace"
+DEFAULT_GRACE = "2 seconds"
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -69,6 +73,12 @@ class Stage:
     close: Callable[[Location], None] | None = None
 
 
+def with_arrival_watermark(rows: DataFrame) -> DataFrame:
+    """Let a window of ``arrived_at`` close once the feed has passed its end by the grace period."""
+    grace = rows.sparkSession.conf.get(GRACE_SETTING, DEFAULT_GRACE)
+    return rows.withWatermark("arrived_at", grace)
+
+
 def stateful(write: BatchWriter) -> BatchWriter:
     """Guard the writer of an aggregating stream, and spare it empty micro-batches.
 
@@ -142,14 +152,17 @@ class StreamJob(ABC):
         if not self._ended.exists():
             self._drain(stages)
             self._ended.write_text("")
-        for stage in stages:
-            if stage.close is not None:
-                stage.close(self.folders.checkpoint / stage.name)
+        closings = [
+            partial(stage.close, self.folders.checkpoint / stage.name)
+            for stage in stages
+            if stage.close is not None
+        ]
+        side_by_side(feed.sparkSession, closings)
         return self.result()
 
     def replay(self, tables: Tables) -> DataFrame:
         """:meth:`finish` on a stored table of posts, played back in the order of arrival."""
-        with tables.replay("posts", self.columns) as feed:
+        with tables.recording("posts").in_order(self.columns) as feed:
             return self.finish(feed)
 
     @property
@@ -159,7 +172,7 @@ class StreamJob(ABC):
     def _drain(self, stages: list[Stage]) -> None:
         self._claim_folders()
         for stage in stages:
-            self._start(stage, availableNow=True).awaitTermination()
+            supervise([self._start(stage, availableNow=True)])
 
     def _claim_folders(self) -> None:
         """Refuse the two ways of reusing folders that would silently give wrong output."""

@@ -17,15 +17,6 @@ from feedtide.storage import Location
 from feedtide.streaming.carry import Carry
 
 
-def count_in_panes(uses: DataFrame, time: str) -> DataFrame:
-    """Sum ``n`` per pane and ``hashtag`` on a stream with a watermark on ``time``.
-
-    A null hashtag marks a pane as having had rows, so that quiet stretches are reported too.
-    """
-    pane = F.window(time, f"{SLIDE_SECONDS} seconds")
-    return uses.groupBy(pane, "hashtag").agg(F.sum("n").alias("n"))
-
-
 @dataclass(frozen=True)
 class Advance:
     """The panes behind the windows not yet put out. Times are epoch seconds."""
@@ -40,7 +31,9 @@ class Advance:
         """The top hashtags of the windows that end from ``first_end`` to ``through``."""
         lengths = F.explode(F.lit(list(window_lengths)))
         spans = (
-            lasting(self.panes.dropna().withColumn("window_seconds", lengths), F.col("window_seconds"))
+            self.panes.dropna()
+            .withColumn("window_seconds", lengths)
+            .transform(lasting, F.col("window_seconds"))
             .withColumn("since", F.greatest("since", F.lit(self.first_end)))
             .withColumn("until", F.least("until", F.lit(through + SLIDE_SECONDS)))
             .where(F.col("since") < F.col("until"))
@@ -56,7 +49,10 @@ class RecentPanes:
         self._longest_window = longest_window
 
     def advance(self, closed: DataFrame, batch_id: int) -> Advance | None:
-        """Take in newly closed rows of :func:`count_in_panes`. None if there never were any."""
+        """Take in newly closed panes: ``window``, ``hashtag``, ``n``. None if there never were any.
+
+        A null hashtag marks a pane as having had posts, so that quiet stretches are reported too.
+        """
         panes = closed.select(F.unix_seconds("window.end").alias("since"), "hashtag", "n")
         earlier = self._carry.before(batch_id)
         done = scalar(earlier, F.max("since"))

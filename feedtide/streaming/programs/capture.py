@@ -5,52 +5,60 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.clock import period_end, shifted
 from feedtide.functions.lines import pair_line, stamped
-from feedtide.functions.text import english_text, hashtags, is_english
+from feedtide.functions.text import english_text, is_english
+from feedtide.operators.hashtags import uses_or_ticks
 from feedtide.operators.ranking import most_first, rank_all
 from feedtide.operators.tracks import Track
 from feedtide.sinks.batch_folders import BatchFolders, TextFolders
 from feedtide.sources.tables import Tables
-from feedtide.streaming.job import ARRIVAL_GRACE, JobFolders, Stage, StreamJob, windowed_stage
+from feedtide.streaming.job import JobFolders, Stage, StreamJob
 from feedtide.streaming.programs.program import BATCH_SECONDS, Program
+from feedtide.streaming.tallies import Tallies
 
 TRACK = "capture"
 
 
 class CaptureJob(Program):
-    """Saves the English posts of a track: their bare text in ``text``, and with ids in ``posts``."""
+    """Saves a track's English posts: their bare text in ``text``, and with ids in ``posts``."""
 
-    interval = BATCH_SECONDS
     columns = ("post_id", "arrived_at", "lang", "text")
 
-    def __init__(self, folders: JobFolders, terms: DataFrame, track: str = TRACK):
+    def __init__(
+        self,
+        folders: JobFolders,
+        terms: DataFrame,
+        track: str = TRACK,
+        batch_seconds: int = BATCH_SECONDS,
+    ):
         super().__init__(folders)
+        self.interval = batch_seconds
         self._track = Track(terms, track)
         self.text = TextFolders(folders.output / "text")
         self.posts = BatchFolders(
-            folders.output / "posts", "batch_end TIMESTAMP, post_id BIGINT, text STRING"
+            folders.output / "posts",
+            "batch_end TIMESTAMP, post_id BIGINT, arrived_at TIMESTAMP, text STRING",
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return super().prepare(feed).where(is_english())
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch_end = period_end("arrived_at", BATCH_SECONDS)
+        batch_end = period_end("arrived_at", self.interval)
         self.posts.write(self._track.matching(batch).withColumn("batch_end", batch_end), batch_id)
         self.text.write_lines(self.posts.read(batch_id), "text", batch_id)
 
     def result(self) -> DataFrame:
-        return self.posts.read()
+        return self.posts.read().drop("arrived_at")
 
-    def handled(self) -> DataFrame:
-        batch_start = shifted("batch_end", -BATCH_SECONDS)
-        return self.result().select(batch_start.alias("arrived_at"), F.lit(1).alias("n"))
+    def handled(self, batch_id: int) -> DataFrame:
+        return self.posts.read(batch_id).select("arrived_at", F.lit(1).alias("n"))
 
 
 class GappedHashtagsJob(StreamJob):
-    """Every ``every_seconds``, ranks all hashtags of a track's English posts of the last few.
+    """Ranks all hashtags of a track's English posts in short windows with gaps between them.
 
-    The windows are shorter than their spacing, so posts between them count nowhere. ``counts`` holds
-    the ranking as a table and ``text`` as ``(hashtag,n)`` lines in order of place.
+    A window of ``window_seconds`` ends every ``every_seconds``, and posts in a gap count nowhere.
+    ``counts`` holds the ranking as a table and ``text`` as ``(hashtag,n)`` lines in order of place.
     """
 
     interval = BATCH_SECONDS
@@ -70,29 +78,26 @@ class GappedHashtagsJob(StreamJob):
         self._track = Track(terms, track)
         self._window_seconds = window_seconds
         self._every_seconds = every_seconds
+        self._tallies = Tallies(folders.checkpoint / "tallies", every_seconds, "hashtag")
         self.text = TextFolders(folders.output / "text")
         self.counts = BatchFolders(
-            folders.output / "counts", "window_end TIMESTAMP, hashtag STRING, n BIGINT, place BIGINT"
+            folders.output / "counts",
+            "window_end TIMESTAMP, hashtag STRING, n BIGINT, place BIGINT",
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        """Rows that count for nothing keep a null hashtag and still move the watermark."""
         opens = shifted(period_end("arrived_at", self._every_seconds), -self._window_seconds)
         text = F.when(F.col("arrived_at") >= opens, english_text())
-        posts = self._track.blanking_others(feed.select("arrived_at", text.alias("text")))
-        return posts.select("arrived_at", F.explode_outer(hashtags("text")).alias("hashtag"))
+        return feed.select("arrived_at", text.alias("text"))
 
     def stages(self, feed: DataFrame) -> list[Stage]:
-        windows = (
-            self.prepare(feed)
-            .withWatermark("arrived_at", ARRIVAL_GRACE)
-            .groupBy(F.window("arrived_at", f"{self._every_seconds} seconds"), "hashtag")
-            .agg(F.count("*").alias("n"))
-        )
-        return [windowed_stage("windows", windows, self.write)]
+        return [*super().stages(feed), self._tallies.stage("windows", self._rank)]
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.select(F.col("window.end").alias("window_end"), "hashtag", "n").dropna()
+        self._tallies.add(uses_or_ticks(self._track.blanking_others(batch), "arrived_at"), batch_id)
+
+    def _rank(self, windows: DataFrame, batch_id: int) -> None:
+        counts = windows.select(F.col("window.end").alias("window_end"), "hashtag", "n").dropna()
         self.counts.write(rank_all(counts, ["window_end"], most_first("n", "hashtag")), batch_id)
         line = stamped("window_end", pair_line("hashtag", "n"))
         self.text.write_lines(self.counts.read(batch_id), line, batch_id, ["window_end", "place"])
@@ -109,6 +114,7 @@ def english_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gapped_hashtags_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stored feed through :class:`GappedHashtagsJob` and return its rankings."""
+    """Stream the stored feed through :class:`GappedHashtagsJob` and return its rankings."""
     tables = Tables(spark, data_dir)
-    return GappedHashtagsJob(JobFolders.in_scratch(spark), tables.read("track_terms")).replay(tables)
+    job = GappedHashtagsJob(JobFolders.in_scratch(spark), tables.read("track_terms"))
+    return job.finish(tables.stream("posts"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.functions.clock import period_end, shifted
+from feedtide.functions.clock import shifted
 from feedtide.functions.lines import pair_line, stamped
 from feedtide.functions.text import english_text
 from feedtide.operators.lexicon import Lexicon
@@ -11,8 +11,9 @@ from feedtide.operators.tracks import Track
 from feedtide.sinks.batch_folders import BatchFolders, TextFolders
 from feedtide.sources.tables import Tables
 from feedtide.storage import cached
-from feedtide.streaming.job import ARRIVAL_GRACE, JobFolders, Stage, windowed_stage
+from feedtide.streaming.job import JobFolders, Stage
 from feedtide.streaming.programs.program import Program
+from feedtide.streaming.tallies import Tallies
 
 TRACK = "monitor"
 
@@ -22,9 +23,6 @@ class MonitorJob(Program):
 
     ``labels`` gets a ``(text,Label)`` record for each post. ``counts_10s`` and ``counts_30s`` get
     ``(Label,n)`` lines as the tumbling windows close, and ``counts`` has both as a table.
-
-    The first stage reads and labels the feed, once. It leaves a few tallies a window, and the second
-    stage follows those with a watermark.
     """
 
     columns = ("arrived_at", "lang", "text")
@@ -44,9 +42,7 @@ class MonitorJob(Program):
         self._track = Track(terms, track)
         self._lexicon = lexicon
         self._short, self._long = short_seconds, long_seconds
-        self._tallies = BatchFolders(
-            folders.checkpoint / "tallies", "arrived_at TIMESTAMP, sentiment STRING, n BIGINT"
-        )
+        self._tallies = Tallies(folders.checkpoint / "tallies", short_seconds, "sentiment")
         self.labels = TextFolders(folders.output / "labels")
         self.counts = BatchFolders(
             folders.output / "counts",
@@ -61,31 +57,21 @@ class MonitorJob(Program):
         return feed.select("arrived_at", english_text().alias("text"))
 
     def stages(self, feed: DataFrame) -> list[Stage]:
-        return [*super().stages(feed), windowed_stage("windows", self._windows(), self._publish)]
+        """One aggregation serves both lengths: a long window ends with every short one."""
+        in_short = F.col("arrived_at") >= shifted("window.end", -self._short)
+        n_short = F.sum(F.when(in_short, F.col("n"))).alias("n_short")
+        windows = self._tallies.stage("label-windows", self._publish, self._long, n_short)
+        return [*super().stages(feed), windows]
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Posts off the track are tallied as 0, so that windows close while the track is quiet."""
+        is_tracked = F.col("text").isNotNull()
         with cached(self._lexicon.label(self._track.blanking_others(batch))) as labelled:
-            self.labels.write_lines(labelled.dropna(), pair_line("text", "sentiment"), batch_id)
-            tallies = labelled.groupBy(period_end("arrived_at", self._short), "sentiment").agg(
-                F.max("arrived_at").alias("arrived_at"), F.count("text").alias("n")
-            )
-            self._tallies.write(tallies, batch_id)
-
-    def _windows(self) -> DataFrame:
-        """One aggregation for both lengths: a long window ends with every short one."""
-        window = F.window("arrived_at", f"{self._long} seconds", f"{self._short} seconds")
-        in_short = F.col("arrived_at") >= shifted("window.end", -self._short)
-        return (
-            self._tallies.follow()
-            .withWatermark("arrived_at", ARRIVAL_GRACE)
-            .withColumn("window", window)
-            .groupBy("window", "sentiment")
-            .agg(F.sum(F.when(in_short, F.col("n"))).alias("n_short"), F.sum("n").alias("n_long"))
-        )
+            record = pair_line("text", "sentiment")
+            self.labels.write_lines(labelled.where(is_tracked), record, batch_id)
+            self._tallies.add(labelled.withColumn("n", is_tracked.cast("int")), batch_id)
 
     def _publish(self, windows: DataFrame, batch_id: int) -> None:
-        both = F.create_map(F.lit(self._short), "n_short", F.lit(self._long), "n_long")
+        both = F.create_map(F.lit(self._short), "n_short", F.lit(self._long), "n")
         tumbles = F.unix_seconds("window_end") % F.col("window_seconds") == 0
         counts = windows.select(
             F.col("window.end").alias("window_end"),
@@ -101,8 +87,8 @@ class MonitorJob(Program):
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def handled(self) -> DataFrame:
-        return self._tallies.read().select("arrived_at", "n")
+    def handled(self, batch_id: int) -> DataFrame:
+        return self._tallies.read(batch_id).select("arrived_at", "n")
 
 
 def sentiment_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,5 +14,5 @@ class Program(StreamJob):
     """A job that can run alone or on a reading of the feed that it shares with the others."""
 
     @abstractmethod
-    def handled(self) -> DataFrame:
-        """Counts ``n`` of the records handled, each with an ``arrived_at`` in the right minute."""
+    def handled(self, batch_id: int) -> DataFrame:
+        """Counts ``n`` of the records just handled, each with an ``arrived_at`` in their minute."""

@@ -10,6 +10,14 @@ from feedtide.sources.tables import Tables
 from feedtide.streaming.job import JobFolders, StreamJob
 from feedtide.streaming.programs.monitor import TRACK
 
+# The messages in SQL, without their ids, whose values are arbitrary.
+MESSAGES_SQL = """
+SELECT post_id, arrived_at, text AS body, strlen(text)::INTEGER AS n_bytes
+FROM posts
+JOIN track_matches USING (post_id, arrived_at)
+WHERE track_name = 'monitor' AND lang = 'en'
+"""
+
 
 class PublishJob(StreamJob):
     """Puts one message into the folder ``outbox`` for each English delivery that matches a track.

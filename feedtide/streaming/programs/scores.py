@@ -5,8 +5,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.functions.clock import period_end, shifted
-from feedtide.functions.lines import batch_header, score_line
+from feedtide.functions.clock import period_end
+from feedtide.functions.lines import batch_header, opening, score_line
 from feedtide.operators.frames import scalar, union_all
 from feedtide.operators.lexicon import Lexicon
 from feedtide.operators.ranking import TOP, top_k
@@ -21,65 +21,79 @@ from feedtide.streaming.programs.program import BATCH_SECONDS, Program
 TRACK = "scores"
 
 
-def scored_lines(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The posts whose score is not 0, each with its batch and its readable ``line``."""
+def not_neutral(posts: DataFrame, lexicon: Lexicon, batch_seconds: int) -> DataFrame:
+    """The posts whose whole text scores other than 0, each with its batch and its ``opening``."""
     return (
         lexicon.score(posts)
         .where(F.col("score") != 0)
         .select(
-            period_end("arrived_at", BATCH_SECONDS).alias("batch_end"),
+            period_end("arrived_at", batch_seconds).alias("batch_end"),
             "arrived_at",
             "post_id",
             "score",
-            score_line(F.col("score"), F.col("text")).alias("line"),
+            opening("text").alias("opening"),
         )
     )
 
 
 class TrackedScoresJob(Program):
-    """Saves a track's posts that are not neutral: as lines in ``text``, as a table in ``scores``."""
+    """Saves a track's posts that are not neutral: as lines in ``text``, as rows in ``scores``."""
 
-    interval = BATCH_SECONDS
     columns = ("post_id", "arrived_at", "text")
 
-    def __init__(self, folders: JobFolders, terms: DataFrame, lexicon: Lexicon, track: str = TRACK):
+    def __init__(
+        self,
+        folders: JobFolders,
+        terms: DataFrame,
+        lexicon: Lexicon,
+        track: str = TRACK,
+        batch_seconds: int = BATCH_SECONDS,
+    ):
         super().__init__(folders)
+        self.interval = batch_seconds
         self._track = Track(terms, track)
         self._lexicon = lexicon
         self.text = TextFolders(folders.output / "text")
         self.scores = BatchFolders(
-            folders.output / "scores", "batch_end TIMESTAMP, post_id BIGINT, score INT, line STRING"
+            folders.output / "scores",
+            "batch_end TIMESTAMP, post_id BIGINT, arrived_at TIMESTAMP, score INT, line STRING",
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.scores.write(scored_lines(self._track.matching(batch), self._lexicon), batch_id)
+        scored = not_neutral(self._track.matching(batch), self._lexicon, self.interval)
+        self.scores.write(scored.withColumn("line", _line()), batch_id)
         self.text.write_lines(self.scores.read(batch_id), "line", batch_id)
 
     def result(self) -> DataFrame:
-        return self.scores.read()
+        return self.scores.read().drop("arrived_at")
 
-    def handled(self) -> DataFrame:
-        batch_start = shifted("batch_end", -BATCH_SECONDS)
-        return self.result().select(batch_start.alias("arrived_at"), F.lit(1).alias("n"))
+    def handled(self, batch_id: int) -> DataFrame:
+        return self.scores.read(batch_id).select("arrived_at", F.lit(1).alias("n"))
 
 
 class ConsoleScoresJob(Program):
-    """Shows the first ten posts that are not neutral for every 5 seconds of the whole feed.
+    """Shows the first ten posts that are not neutral for every few seconds of the whole feed.
 
     Each batch is printed under its time, and ``...`` marks that it had more. The same goes to
     ``transcript`` as text and to ``shown`` as a table. The feed must come in arrival order: the
     newest batch may go on in the next micro-batch, so it is held back until a later one begins.
     """
 
-    interval = BATCH_SECONDS
     columns = ("post_id", "arrived_at", "text")
 
-    def __init__(self, folders: JobFolders, lexicon: Lexicon, echo: bool = True):
+    def __init__(
+        self,
+        folders: JobFolders,
+        lexicon: Lexicon,
+        batch_seconds: int = BATCH_SECONDS,
+        echo: bool = True,
+    ):
         super().__init__(folders)
+        self.interval = batch_seconds
         self._lexicon = lexicon
         self._echo = echo
         schema = """
-            batch_end TIMESTAMP, place INT, post_id BIGINT, score INT, line STRING,
+            batch_end TIMESTAMP, place INT, post_id BIGINT, score INT, opening STRING,
             arrived_at TIMESTAMP, n_scored BIGINT
         """
         self._ranked = Carry(folders.checkpoint / "ranked", schema)
@@ -94,7 +108,7 @@ class ConsoleScoresJob(Program):
         # The first of the held rows stands for all that its batch has had so far.
         counts_for = F.when(F.col("place") == 1, F.col("n_scored"))
         held = self._held(batch_id).withColumn("n", counts_for).drop("place", "n_scored")
-        fresh = scored_lines(batch, self._lexicon).withColumn("n", F.lit(1))
+        fresh = not_neutral(batch, self._lexicon, self.interval).withColumn("n", F.lit(1))
         with cached(union_all(fresh, held)) as scored:
             first = top_k(scored, ["batch_end"], ["arrived_at", "post_id"])
             sizes = scored.groupBy("batch_end").agg(F.sum("n").alias("n_scored"))
@@ -111,7 +125,7 @@ class ConsoleScoresJob(Program):
         block = F.concat_ws(
             "\n",
             F.when(place == 1, batch_header("batch_end")),
-            "line",
+            _line(),
             F.when(is_last & (n_scored > TOP), "..."),
             F.when(is_last, ""),
         )
@@ -120,13 +134,17 @@ class ConsoleScoresJob(Program):
 
     def result(self) -> DataFrame:
         has_more = (F.col("n_scored") > TOP).alias("has_more")
-        return self.shown.read().select("batch_end", "place", "post_id", "score", "line", has_more)
+        return self.shown.read().select("batch_end", "place", "post_id", "score", _line(), has_more)
 
-    def handled(self) -> DataFrame:
-        first_rows = self.shown.read().where(F.col("place") == 1)
+    def handled(self, batch_id: int) -> DataFrame:
+        first_rows = self.shown.read(batch_id).where(F.col("place") == 1)
         return first_rows.select("arrived_at", F.col("n_scored").alias("n"))
 
 
+def _line() -> Column:
+    return score_line(F.col("score"), F.col("opening")).alias("line")
+
+
 def _in_newest_batch(ranked: DataFrame) -> Column:
     batch_end = F.unix_seconds("batch_end")
     return batch_end == scalar(ranked, F.max(batch_end))

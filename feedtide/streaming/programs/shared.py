@@ -1,6 +1,7 @@
 """Several programs on one reading of the feed."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +9,16 @@ from pyspark.sql import functions as F
 from feedtide.functions.clock import MINUTE, period_start
 from feedtide.operators.frames import union_all
 from feedtide.operators.lexicon import Lexicon
-from feedtide.operators.sliding import first_window
 from feedtide.sinks.batch_folders import BatchFolders
 from feedtide.sources.tables import Tables
 from feedtide.storage import Location, cached
-from feedtide.streaming.job import JobFolders, Stage, StreamJob
+from feedtide.streaming.job import FINAL_BATCH, JobFolders, Stage, StreamJob
 from feedtide.streaming.programs.capture import CaptureJob
 from feedtide.streaming.programs.monitor import MonitorJob
 from feedtide.streaming.programs.program import Program
 from feedtide.streaming.programs.scores import ConsoleScoresJob, TrackedScoresJob
 from feedtide.streaming.programs.trending import TrendingJob
+from feedtide.streaming.supervision import side_by_side
 
 PROGRAMS = ("monitor", "trending", "scores", "console", "capture")
 
@@ -25,9 +26,9 @@ PROGRAMS = ("monitor", "trending", "scores", "console", "capture")
 class SharedFeedJob(StreamJob):
     """Reads each micro-batch once and hands it to the chosen programs.
 
-    Each program writes its usual outputs to a folder of its name. One checkpoint records how far the
-    feed has been read, so after a stop they all go on from the same place. The result is the number
-    of records that each program handled in each minute.
+    Each program writes its usual outputs to a folder of its name. One checkpoint records how far
+    the feed has been read, so after a stop they all go on from the same place. ``handled`` accounts
+    for the records of each program by minute of arrival.
     """
 
     columns = ("post_id", "arrived_at", "lang", "text")
@@ -38,19 +39,24 @@ class SharedFeedJob(StreamJob):
         terms: DataFrame,
         lexicon: Lexicon,
         programs: Sequence[str] = PROGRAMS,
-        echo: bool = False,
+        echo: bool = True,
     ):
         super().__init__(folders)
         builders = {
             "monitor": lambda own: MonitorJob(own, terms, lexicon),
-            "trending": lambda own: TalliedTrending(own, TrendingJob(own, terms, echo=echo)),
+            "trending": lambda own: TrendingJob(own, terms, echo=echo),
             "scores": lambda own: TrackedScoresJob(own, terms, lexicon),
             "console": lambda own: ConsoleScoresJob(own, lexicon, echo=echo),
             "capture": lambda own: CaptureJob(own, terms),
         }
         if not programs or set(programs) - set(builders):
             raise ValueError(f"choose one or more of {', '.join(PROGRAMS)}")
-        self.programs: dict[str, Program] = {name: builders[name](folders / name) for name in programs}
+        self.programs: dict[str, Program] = {
+            name: builders[name](folders / name) for name in programs
+        }
+        self.handled = BatchFolders(
+            folders.output / "handled", "program STRING, minute_start TIMESTAMP, n BIGINT"
+        )
 
     def stages(self, feed: DataFrame) -> list[Stage]:
         """One stage in place of the programs' first ones, followed by their other stages."""
@@ -60,60 +66,39 @@ class SharedFeedJob(StreamJob):
             for first, *_ in own_stages:
                 if first.close is not None:
                     first.close(checkpoint)
+            self._account(FINAL_BATCH)
 
         shared = Stage("feed", self.prepare(feed), self.write, close=close)
         return [shared, *(stage for _, *others in own_stages for stage in others)]
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            for program in self.programs.values():
-                program.write(program.prepare(batch), batch_id)
-
-    def result(self) -> DataFrame:
+            writes = [
+                partial(program.write, program.prepare(batch), batch_id)
+                for program in self.programs.values()
+            ]
+            side_by_side(batch.sparkSession, writes)
+        self._account(batch_id)
+
+    def _account(self, batch_id: int) -> None:
+        minute = period_start("arrived_at", MINUTE)
         handled = [
-            program.handled().withColumn("program", F.lit(name))
+            program.handled(batch_id).withColumns({"program": F.lit(name), "minute_start": minute})
             for name, program in self.programs.items()
         ]
-        return (
-            union_all(*handled)
-            .groupBy("program", period_start("arrived_at", MINUTE).alias("minute_start"))
-            .agg(F.sum("n").alias("n"))
-            .where(F.col("n") > 0)
-        )
-
-
-class TalliedTrending(Program):
-    """Lets the trending job follow per-pane tallies of a shared feed instead of the feed itself."""
-
-    columns = TrendingJob.columns
-
-    def __init__(self, folders: JobFolders, trending: TrendingJob):
-        super().__init__(folders)
-        self.trending = trending
-        self._tallies = BatchFolders(
-            folders.checkpoint / "tallies", "arrived_at TIMESTAMP, hashtag STRING, n BIGINT"
-        )
-
-    def stages(self, feed: DataFrame) -> list[Stage]:
-        return [*super().stages(feed), self.trending.pane_stage(self._tallies.follow())]
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        tallies = (
-            self.trending.prepare(batch)
-            .groupBy(first_window("arrived_at"), "hashtag")
-            .agg(F.max("arrived_at").alias("arrived_at"), F.count("hashtag").alias("n"))
-        )
-        self._tallies.write(tallies, batch_id)
+        self.handled.write(_per_minute(union_all(*handled).where(F.col("n") > 0)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.trending.result()
+        return _per_minute(self.handled.read())
+
 
-    def handled(self) -> DataFrame:
-        return self._tallies.read().select("arrived_at", "n")
+def _per_minute(handled: DataFrame) -> DataFrame:
+    return handled.groupBy("program", "minute_start").agg(F.sum("n").alias("n"))
 
 
 def shared_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored feed through all five programs and return what each one handled."""
     tables = Tables(spark, data_dir)
-    job = SharedFeedJob(JobFolders.in_scratch(spark), tables.read("track_terms"), tables.lexicon())
+    folders = JobFolders.in_scratch(spark)
+    job = SharedFeedJob(folders, tables.read("track_terms"), tables.lexicon(), echo=False)
     return job.replay(tables)

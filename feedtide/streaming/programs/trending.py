@@ -6,20 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.lines import report_entry, report_header
-from feedtide.functions.text import hashtags
+from feedtide.operators.hashtags import uses_or_ticks
 from feedtide.operators.sliding import LONG_WINDOW_SECONDS, SHORT_WINDOW_SECONDS, SLIDE_SECONDS
 from feedtide.operators.tracks import Track
 from feedtide.sinks.batch_folders import BatchFolders, TextFolders
 from feedtide.sources.tables import Tables
-from feedtide.streaming.job import (
-    ARRIVAL_GRACE,
-    FINAL_BATCH,
-    JobFolders,
-    Stage,
-    StreamJob,
-    windowed_stage,
-)
-from feedtide.streaming.panes import Advance, RecentPanes, count_in_panes
+from feedtide.streaming.job import FINAL_BATCH, JobFolders, Stage
+from feedtide.streaming.panes import Advance, RecentPanes
+from feedtide.streaming.programs.program import Program
+from feedtide.streaming.tallies import Tallies
 
 TRACK = "trending"
 
@@ -27,12 +22,12 @@ _WINDOW = ["window_seconds", "window_end"]
 _WINDOW_SCHEMA = "window_seconds INT, window_end TIMESTAMP"
 
 
-class TrendingJob(StreamJob):
+class TrendingJob(Program):
     """Puts out the top ten hashtags of a track for windows of arrival that end every 2 seconds.
 
     ``top_lists`` is a table of the windows that have hashtags. With ``report``, every window up to
     the last arrival also gets a header and its lines, as a table in ``report`` and in reading order
-    in ``report_text``; ``echo`` prints that too. The feed must come in arrival order.
+    in ``report_text``; ``echo`` prints that too.
     """
 
     columns = ("arrived_at", "text")
@@ -52,6 +47,7 @@ class TrendingJob(StreamJob):
         self._track = Track(terms, track)
         self._lengths = list(window_lengths)
         self._reports, self._echo = report, echo
+        self._tallies = Tallies(folders.checkpoint / "tallies", SLIDE_SECONDS, "hashtag")
         self._recent = RecentPanes(folders.checkpoint / "recent", max(window_lengths))
         self.top_lists = BatchFolders(
             folders.output / "top_lists",
@@ -62,22 +58,14 @@ class TrendingJob(StreamJob):
         )
         self.report_text = TextFolders(folders.output / "report_text")
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        """One row for each use of a hashtag, and one with a null hashtag for each other post."""
-        hashtag = F.explode_outer(hashtags("text")).alias("hashtag")
-        posts = self._track.blanking_others(super().prepare(feed))
-        return posts.select("arrived_at", hashtag, F.lit(1).alias("n"))
-
     def stages(self, feed: DataFrame) -> list[Stage]:
-        return [self.pane_stage(self.prepare(feed))]
-
-    def pane_stage(self, uses: DataFrame) -> Stage:
-        """The stage that turns a stream of prepared rows, or of sums of them, into the outputs."""
-        panes = count_in_panes(uses.withWatermark("arrived_at", ARRIVAL_GRACE), "arrived_at")
-        return windowed_stage("panes", panes, self.write)
+        return [*super().stages(feed), self._tallies.stage("hashtag-panes", self._publish)]
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        advance = self._recent.advance(batch, batch_id)
+        self._tallies.add(uses_or_ticks(self._track.blanking_others(batch), "arrived_at"), batch_id)
+
+    def _publish(self, panes: DataFrame, batch_id: int) -> None:
+        advance = self._recent.advance(panes, batch_id)
         if advance is None:
             return
         # Once the feed has ended, the windows that its last posts slide out of are final too.
@@ -111,17 +99,20 @@ class TrendingJob(StreamJob):
     def result(self) -> DataFrame:
         return self.top_lists.read()
 
+    def handled(self, batch_id: int) -> DataFrame:
+        return self._tallies.read(batch_id).select("arrived_at", "n")
+
 
 def trending_hashtags_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stored feed through :class:`TrendingJob` and return its top lists."""
+    """Stream the stored feed through :class:`TrendingJob` and return its top lists."""
     tables = Tables(spark, data_dir)
     job = TrendingJob(JobFolders.in_scratch(spark), tables.read("track_terms"), report=False)
-    return job.replay(tables)
+    return job.finish(tables.stream("posts"))
 
 
 def trending_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stored feed through :class:`TrendingJob` and return the lines of its report."""
+    """Stream the stored feed through :class:`TrendingJob` and return the lines of its report."""
     tables = Tables(spark, data_dir)
     job = TrendingJob(JobFolders.in_scratch(spark), tables.read("track_terms"), echo=False)
-    job.replay(tables)
+    job.finish(tables.stream("posts"))
     return job.report.read()

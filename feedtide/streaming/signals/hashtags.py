@@ -9,15 +9,15 @@ from feedtide.functions.clock import HOUR, MICROS, MINUTE, micros_between, perio
 from feedtide.functions.text import distinct_hashtags
 from feedtide.operators.hashtags import every_use
 from feedtide.sinks.batch_folders import BatchFolders
-from feedtide.sinks.keyed_table import KeyedTable
+from feedtide.sinks.keyed_table import KeyedTable, LayeredTable
 from feedtide.sources.tables import Tables
 from feedtide.streaming.job import (
-    ARRIVAL_GRACE,
     JobFolders,
     Stage,
     StreamJob,
     stateful,
     windowed_stage,
+    with_arrival_watermark,
 )
 
 
@@ -34,13 +34,13 @@ class HashtagTotalsJob(StreamJob):
     def __init__(self, folders: JobFolders, half_life_seconds: int = MINUTE):
         super().__init__(folders)
         self._half_life_seconds = half_life_seconds
-        self.totals = KeyedTable(
+        self.totals = LayeredTable(
             folders.output / "totals",
             """
             hashtag STRING, n BIGINT, first_arrived_at TIMESTAMP, last_arrived_at TIMESTAMP,
             heat DOUBLE
             """,
-            keys=["hashtag"],
+            self._add_up,
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ class HashtagTotalsJob(StreamJob):
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.merge(batch, batch_id, self._add_up)
+        self.totals.merge(batch, batch_id)
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         """Heats can be added once they refer to one time, but the last use is not known up front.
@@ -107,7 +107,7 @@ class HashtagWavesJob(StreamJob):
     def stages(self, feed: DataFrame) -> list[Stage]:
         waves = (
             self.prepare(feed)
-            .withWatermark("arrived_at", ARRIVAL_GRACE)
+            .transform(with_arrival_watermark)
             .withColumn("hashtag", F.explode(distinct_hashtags("text")))
             .groupBy("hashtag", F.session_window("arrived_at", f"{self._quiet_seconds} seconds"))
             .agg(
@@ -143,7 +143,10 @@ class HeavyHashtagsJob(StreamJob):
         self._counters = counters
         self.hours = KeyedTable(
             folders.output / "hours",
-            "hour_start TIMESTAMP, top ARRAY<STRUCT<hashtag: STRING, approx_n: BIGINT>>, n_total BIGINT",
+            """
+            hour_start TIMESTAMP, top ARRAY<STRUCT<hashtag: STRING, approx_n: BIGINT>>,
+            n_total BIGINT
+            """,
             keys=["hour_start"],
         )
 

@@ -9,8 +9,7 @@ from feedtide.operators.joins import lookup, salted_join
 from feedtide.operators.lexicon import Lexicon
 from feedtide.operators.word_set import WordSet
 from feedtide.sinks.batch_folders import BatchFolders
-from feedtide.sources.schemas import SCHEMAS
-from feedtide.sources.tables import Tables
+from feedtide.sources.tables import Tables, read_table
 from feedtide.storage import Location, cached
 from feedtide.streaming.job import JobFolders, StreamJob
 
@@ -20,9 +19,9 @@ _DELIVERY = ["post_id", "arrived_at"]
 class LiveScoresJob(StreamJob):
     """Appends to ``scores`` each delivery that is not neutral under the lists of its arrival time.
 
-    ``lexicon`` holds the lists before any edit. The Parquet table at ``edits`` is read anew for each
-    micro-batch, so an edit takes effect without a restart. A post is scored against the unedited
-    lists; only if it holds an edited word does it go through a shuffle to be corrected.
+    ``lexicon`` holds the lists before any edit. The Parquet table at ``edits`` is read anew for
+    each micro-batch, so an edit takes effect without a restart. A post is scored against the
+    unedited lists; only if it holds an edited word does it go through a shuffle to be corrected.
     """
 
     interval = 10
@@ -37,10 +36,11 @@ class LiveScoresJob(StreamJob):
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        edits = self._edits.spark.read.schema(SCHEMAS["word_edits"]).parquet(self._edits.path)
+        edits = read_table(self._edits.spark, "word_edits", self._edits.path)
         with cached(self._lexicon.score_changes(edits)) as changes:
             edited_words = WordSet(changes.select("word"))
-            marked = edited_words.listed(self._lexicon.score(batch), spaced_pieces("text"), "edited")
+            unedited = self._lexicon.score(batch)
+            marked = edited_words.listed(unedited, spaced_pieces("text"), "edited")
             with cached(marked.drop("text")) as scored:
                 is_affected = F.size("edited") > 0
                 corrected = _corrected(scored.where(is_affected), changes)

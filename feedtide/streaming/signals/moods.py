@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedtide.functions.clock import MINUTE, period_start
+from feedtide.functions.clock import MINUTE
 from feedtide.functions.text import is_english
 from feedtide.operators.frames import union_all
 from feedtide.operators.lexicon import Lexicon
 from feedtide.operators.tracks import Tracks
-from feedtide.sinks.batch_folders import BatchFolders
 from feedtide.sinks.keyed_table import KeyedTable
 from feedtide.sources.tables import Tables
-from feedtide.streaming.job import ARRIVAL_GRACE, JobFolders, Stage, StreamJob, windowed_stage
+from feedtide.streaming.job import JobFolders, Stage, StreamJob
+from feedtide.streaming.tallies import Tallies
 
 
 class MoodAlarmsJob(StreamJob):
     """Keeps one row in ``alarms`` for each time a track's English posts turned negative.
 
     Only minutes with ``min_posts`` of a track's posts are judged. An alarm is raised when the share
-    that scores below 0 reaches ``raise_share``, and is cleared when it falls to ``clear_share``. The
-    distance between the two keeps a wavering track from raising alarm after alarm.
+    that scores below 0 reaches ``raise_share``, and is cleared when it falls to ``clear_share``.
+    The distance between the two keeps a wavering track from raising alarm after alarm.
     """
 
     interval = 10
@@ -41,9 +41,8 @@ class MoodAlarmsJob(StreamJob):
         self._lexicon = lexicon
         self._min_posts = min_posts
         self._raise_share, self._clear_share = raise_share, clear_share
-        self._tallies = BatchFolders(
-            folders.checkpoint / "tallies",
-            "arrived_at TIMESTAMP, track_name STRING, n BIGINT, n_negative BIGINT",
+        self._tallies = Tallies(
+            folders.checkpoint / "tallies", MINUTE, "track_name", counts=("n", "n_negative")
         )
         self.alarms = KeyedTable(
             folders.output / "alarms",
@@ -55,26 +54,13 @@ class MoodAlarmsJob(StreamJob):
         return super().prepare(feed).where(is_english())
 
     def stages(self, feed: DataFrame) -> list[Stage]:
-        minutes = (
-            self._tallies.follow()
-            .withWatermark("arrived_at", ARRIVAL_GRACE)
-            .groupBy(F.window("arrived_at", "1 minute"), "track_name")
-            .agg(F.sum("n").alias("n"), F.sum("n_negative").alias("n_negative"))
-        )
-        return [*super().stages(feed), windowed_stage("minutes", minutes, self._judge)]
+        return [*super().stages(feed), self._tallies.stage("minutes", self._judge)]
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         tracked = self._tracks.find_terms(batch).where(F.size("found") > 0)
-        tallies = (
-            self._tracks.route(self._lexicon.score(tracked))
-            .groupBy("track_name", period_start("arrived_at", MINUTE))
-            .agg(
-                F.max("arrived_at").alias("arrived_at"),
-                F.count("*").alias("n"),
-                F.count_if(F.col("score") < 0).alias("n_negative"),
-            )
-        )
-        self._tallies.write(tallies, batch_id)
+        matches = self._tracks.route(self._lexicon.score(tracked))
+        counts = {"n": F.lit(1), "n_negative": (F.col("score") < 0).cast("int")}
+        self._tallies.add(matches.withColumns(counts), batch_id)
 
     def _judge(self, minutes: DataFrame, batch_id: int) -> None:
         """Of the minutes that call for raising or clearing, those that differ from the last act."""
@@ -88,7 +74,8 @@ class MoodAlarmsJob(StreamJob):
         standing = (
             self.alarms.read()
             .where(F.col("cleared_minute").isNull())
-            .select("track_name", F.col("raised_minute").alias("minute"), F.lit(True).alias("raises"))
+            .select("track_name", F.col("raised_minute").alias("minute"))
+            .withColumn("raises", F.lit(True))
         )
         in_time = Window.partitionBy("track_name").orderBy("minute")
         alarms = (
@@ -106,7 +93,7 @@ class MoodAlarmsJob(StreamJob):
 
 
 def stream_mood_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stored feed through :class:`MoodAlarmsJob` and return its alarms."""
+    """Stream the stored feed through :class:`MoodAlarmsJob` and return its alarms."""
     tables = Tables(spark, data_dir)
     job = MoodAlarmsJob(JobFolders.in_scratch(spark), tables.read("track_terms"), tables.lexicon())
-    return job.replay(tables)
+    return job.finish(tables.stream("posts"))

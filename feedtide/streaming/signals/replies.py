@@ -8,9 +8,9 @@ from feedtide.operators.frames import scalar
 from feedtide.operators.joins import salted_join
 from feedtide.operators.lexicon import Lexicon
 from feedtide.sinks.batch_folders import BatchFolders
-from feedtide.sinks.keyed_table import KeyedTable
 from feedtide.sources.tables import Tables
 from feedtide.streaming.job import JobFolders, StreamJob
+from feedtide.streaming.ledger import Ledger
 
 
 class ReplyPairsJob(StreamJob):
@@ -19,7 +19,7 @@ class ReplyPairsJob(StreamJob):
     The reply must be written within ``max_delay_seconds`` of its parent, and the two must arrive
     within ``max_wait_seconds`` of each other, in either order. Only a post's first delivery counts,
     however much later another comes. A stream-stream join would forget that, so a few numbers for
-    each post are kept in a table. The feed must come in arrival order.
+    each post are kept in a ledger. The feed must come in arrival order.
     """
 
     interval = MINUTE
@@ -36,12 +36,9 @@ class ReplyPairsJob(StreamJob):
         self._lexicon = lexicon
         self._max_delay_seconds = max_delay_seconds
         self._max_wait_seconds = max_wait_seconds
-        self._seen = KeyedTable(
+        self._seen = Ledger(
             folders.checkpoint / "seen",
-            """
-            post_id BIGINT, ts TIMESTAMP, arrived_at TIMESTAMP, reply_to_id BIGINT, score INT,
-            batch_id BIGINT
-            """,
+            "post_id BIGINT, ts TIMESTAMP, arrived_at TIMESTAMP, reply_to_id BIGINT, score INT",
             keys=["post_id"],
         )
         self.pairs = BatchFolders(
@@ -50,15 +47,16 @@ class ReplyPairsJob(StreamJob):
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        scored = self._lexicon.score(batch).withColumn("batch_id", F.lit(batch_id))
-        self._seen.merge(scored, batch_id, _first_seen)
-        seen = self._seen.read()
-        is_new = F.col("batch_id") == batch_id
-        earliest_new = scalar(seen.where(is_new), F.unix_micros(F.min("arrived_at")))
+        new = self._seen.admit(self._lexicon.scored_posts(batch, "ts", "reply_to_id"), batch_id)
+        earliest_new = scalar(new, F.unix_micros(F.min("arrived_at")))
         if earliest_new is None:
             return
         horizon = shifted(F.timestamp_micros(F.lit(earliest_new)), -self._max_wait_seconds)
-        recent = seen.where(F.col("arrived_at") >= horizon).withColumn("is_new", is_new)
+        recent = (
+            self._seen.read()
+            .where(F.col("arrived_at") >= horizon)
+            .withColumn("is_new", F.col("batch_id") == batch_id)
+        )
         self.pairs.write(self._new_pairs(recent), batch_id)
 
     def _new_pairs(self, recent: DataFrame) -> DataFrame:
@@ -87,13 +85,6 @@ class ReplyPairsJob(StreamJob):
         return self.pairs.read()
 
 
-def _first_seen(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("post_id").agg(
-        *(F.min_by(name, "arrived_at").alias(name) for name in ("ts", "reply_to_id", "score")),
-        *(F.min(name).alias(name) for name in ("arrived_at", "batch_id")),
-    )
-
-
 def stream_reply_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored feed through :class:`ReplyPairsJob` and return its pairs."""
     tables = Tables(spark, data_dir)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.clock import MICROS, micros_between, period_end, shifted
-from feedtide.functions.text import hashtags, is_english
+from feedtide.functions.text import is_english
 from feedtide.operators.deliveries import text_only_where
 from feedtide.operators.frames import union_all
+from feedtide.operators.hashtags import uses_or_ticks
 from feedtide.operators.lexicon import Lexicon
 from feedtide.operators.sliding import LONG_WINDOW_SECONDS, SLIDE_SECONDS
 from feedtide.sinks.batch_folders import BatchFolders
@@ -14,22 +15,26 @@ from feedtide.sinks.keyed_table import KeyedTable
 from feedtide.sources.tables import Tables
 from feedtide.storage import cached
 from feedtide.streaming.job import FINAL_BATCH, JobFolders, Stage, StreamJob, windowed_stage
-from feedtide.streaming.panes import RecentPanes, count_in_panes
+from feedtide.streaming.panes import RecentPanes
 
 
 class LateSentimentJob(StreamJob):
     """Counts the labels of English posts per window of writing, and sets late posts aside.
 
     A post is late if it arrives ``limit_seconds`` or more after its window's end. That is read off
-    the row itself. A watermark would judge by the rows around it, and drop the post without a trace.
-    ``on_time`` holds the counts and ``late`` the posts left out of them.
+    the row itself. A watermark would judge by the rows around it, and drop the post without a
+    trace. ``on_time`` holds the counts and ``late`` the posts left out of them.
     """
 
     interval = 10
     columns = ("post_id", "ts", "arrived_at", "lang", "text")
 
     def __init__(
-        self, folders: JobFolders, lexicon: Lexicon, window_seconds: int = 10, limit_seconds: int = 30
+        self,
+        folders: JobFolders,
+        lexicon: Lexicon,
+        window_seconds: int = 10,
+        limit_seconds: int = 30,
     ):
         super().__init__(folders)
         self._lexicon = lexicon
@@ -37,7 +42,7 @@ class LateSentimentJob(StreamJob):
         self._limit_seconds = limit_seconds
         window = "window_end TIMESTAMP, sentiment STRING"
         self.on_time = KeyedTable(
-            folders.output / "on_time", f"{window}, n BIGINT", keys=["window_end", "sentiment"]
+            folders.output / "on_time", f"{window}, n BIGINT", ["window_end", "sentiment"], _summed
         )
         self.late = BatchFolders(
             folders.output / "late",
@@ -54,7 +59,7 @@ class LateSentimentJob(StreamJob):
         is_late = F.col("is_late")
         with cached(text_only_where(self._lexicon.label(batch), is_late)) as labelled:
             self.late.write(labelled.where(is_late), batch_id)
-            self.on_time.merge(labelled.where(~is_late).withColumn("n", F.lit(1)), batch_id, _summed)
+            self.on_time.merge(labelled.where(~is_late).withColumn("n", F.lit(1)), batch_id)
 
     def result(self) -> DataFrame:
         return (
@@ -71,15 +76,18 @@ def _summed(counts: DataFrame) -> DataFrame:
 class ClosedTrendsJob(StreamJob):
     """Appends the top ten hashtags of each sliding window of writing to ``top_lists``, for good.
 
-    Posts whose arrival is more than ``max_lag_seconds`` from their writing are ignored. On a feed in
-    arrival order the others are never more than twice that behind, so a watermark of that length
+    Posts whose arrival is more than ``max_lag_seconds`` from their writing are ignored. On a feed
+    in arrival order the others are never more than twice that behind, so a watermark of that length
     closes windows without losing a row. Windows still open when the feed ends are not put out.
     """
 
     columns = ("ts", "arrived_at", "text")
 
     def __init__(
-        self, folders: JobFolders, window_seconds: int = LONG_WINDOW_SECONDS, max_lag_seconds: int = 30
+        self,
+        folders: JobFolders,
+        window_seconds: int = LONG_WINDOW_SECONDS,
+        max_lag_seconds: int = 30,
     ):
         super().__init__(folders)
         self._window_seconds = window_seconds
@@ -92,12 +100,16 @@ class ClosedTrendsJob(StreamJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         in_time = F.abs(micros_between("ts", "arrived_at")) <= self._max_lag_seconds * MICROS
-        hashtag = F.explode_outer(hashtags("text")).alias("hashtag")
-        return feed.where(in_time).select("ts", hashtag, F.lit(1).alias("n"))
+        return uses_or_ticks(feed.where(in_time), "ts")
 
     def stages(self, feed: DataFrame) -> list[Stage]:
-        uses = self.prepare(feed).withWatermark("ts", f"{2 * self._max_lag_seconds} seconds")
-        return [windowed_stage("panes", count_in_panes(uses, "ts"), self.write)]
+        panes = (
+            self.prepare(feed)
+            .withWatermark("ts", f"{2 * self._max_lag_seconds} seconds")
+            .groupBy(F.window("ts", f"{SLIDE_SECONDS} seconds"), "hashtag")
+            .agg(F.sum("n").alias("n"))
+        )
+        return [windowed_stage("panes", panes, self.write)]
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         advance = self._recent.advance(batch, batch_id)

@@ -1,0 +1,83 @@
+"""Windows that are fed from ``foreachBatch``.
+
+A streaming query has one sink, so a job that both saves posts and counts them in windows would read
+and tokenize the feed twice. Instead its first stage leaves a few tallies for each micro-batch, and
+a second stage sums those with a watermark.
+
+When a backlog is worked off, the second stage takes all its tallies at once. So a backlog may be in
+any order, and only a live feed has to come in the order of arrival.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedtide.functions.clock import start_second
+from feedtide.operators.frames import scalar
+from feedtide.sinks.batch_folders import BatchFolders
+from feedtide.storage import Location
+from feedtide.streaming.job import (
+    FINAL_BATCH,
+    BatchWriter,
+    Stage,
+    windowed_stage,
+    with_arrival_watermark,
+)
+
+
+class Tallies:
+    """Sums of ``counts`` for each value of the string ``key`` and period of ``seconds``."""
+
+    def __init__(self, location: Location, seconds: int, key: str, counts: Sequence[str] = ("n",)):
+        self._seconds = seconds
+        self._key = key
+        self._sums = [F.sum(name).alias(name) for name in counts]
+        declared = ", ".join(f"{name} BIGINT" for name in (*counts, "batch_id"))
+        self._folders = BatchFolders(location, f"arrived_at TIMESTAMP, {key} STRING, {declared}")
+        self._summed_up_to = 0
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Tally a micro-batch of rows with ``arrived_at``, the key and the counts.
+
+        Rows that count 0 matter too: they show that time has moved on, which closes windows.
+        """
+        tallies = rows.groupBy(start_second("arrived_at", self._seconds), self._key).agg(
+            F.max("arrived_at").alias("arrived_at"), *self._sums, F.lit(batch_id).alias("batch_id")
+        )
+        self._folders.write(tallies, batch_id)
+
+    def read(self, batch_id: int) -> DataFrame:
+        """The tallies of the micro-batch that the first stage is working on."""
+        return self._folders.read(batch_id)
+
+    def stage(
+        self, name: str, write: BatchWriter, window_seconds: int | None = None, *extra: Column
+    ) -> Stage:
+        """The second stage: hands ``write`` each ``window`` with its key, sums and ``extra``.
+
+        A window ends with every period, and is one period long unless ``window_seconds`` is given.
+        """
+        length = window_seconds or self._seconds
+        window = F.window("arrived_at", f"{length} seconds", f"{self._seconds} seconds")
+        windows = (
+            with_arrival_watermark(self._folders.follow())
+            .withColumn("window", window)
+            .groupBy("window", self._key)
+            .agg(*self._sums, *extra, F.max("batch_id").alias("batch_id"))
+        )
+
+        def write_and_tidy(closed: DataFrame, batch_id: int) -> None:
+            write(closed.drop("batch_id"), batch_id)
+            if batch_id != FINAL_BATCH:
+                self._tidy(closed)
+
+        return windowed_stage(name, windows, write_and_tidy)
+
+    def _tidy(self, closed: DataFrame) -> None:
+        """Drop the tallies behind earlier windows, or every trigger would list more folders.
+
+        Those behind ``closed`` stay for now, because this micro-batch may still be repeated.
+        """
+        self._folders.discard_own(before=self._summed_up_to)
+        self._summed_up_to = scalar(closed, F.max("batch_id"))

@@ -5,52 +5,45 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.clock import MINUTE
 from feedtide.operators.frames import union_all
-from feedtide.operators.joins import lookup
-from feedtide.sinks.keyed_table import KeyedTable
+from feedtide.sinks.keyed_table import KeyedTable, LayeredTable
 from feedtide.sources.tables import Tables
-from feedtide.storage import cached
 from feedtide.streaming.job import JobFolders, StreamJob
+from feedtide.streaming.ledger import Ledger
+
+_CONTENT = ("ts", "user_id", "lang", "text")
 
 
 class ArchiveJob(StreamJob):
     """Keeps the latest delivery of every post in ``archive``, with when and how often it came.
 
     A copy of a delivery may turn up at any later time and must not be counted again. A post's
-    arrival times can be too many for one row, so they are a table of their own, ``deliveries``.
-    The order of the feed does not matter.
+    arrival times can be too many for one row, so they are kept in a ledger of their own. The order
+    of the feed does not matter.
     """
 
     interval = MINUTE
-    columns = ("post_id", "arrived_at", "ts", "user_id", "lang", "text")
+    columns = ("post_id", "arrived_at", *_CONTENT)
 
     def __init__(self, folders: JobFolders):
         super().__init__(folders)
-        self.deliveries = KeyedTable(
-            folders.output / "deliveries",
-            "post_id BIGINT, arrived_at TIMESTAMP",
-            keys=["post_id", "arrived_at"],
+        self._deliveries = Ledger(
+            folders.checkpoint / "deliveries", "at BIGINT, post_id BIGINT", keys=["at", "post_id"]
         )
-        self.archive = KeyedTable(
+        self.archive = LayeredTable(
             folders.output / "archive",
             """
             post_id BIGINT, ts TIMESTAMP, user_id BIGINT, lang STRING, text STRING,
             first_arrived_at TIMESTAMP, last_arrived_at TIMESTAMP, n_deliveries BIGINT
             """,
-            keys=["post_id"],
+            _latest_delivery,
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.deliveries.merge(batch, batch_id, lambda rows: rows.distinct())
-            posts = batch.select("post_id").distinct()
-            counts = (
-                lookup(self.deliveries.read(), posts, ["post_id"])
-                .groupBy("post_id")
-                .agg(F.count("*").alias("n_deliveries"))
-            )
-            arrival = F.col("arrived_at")
-            rows = batch.withColumns({"first_arrived_at": arrival, "last_arrived_at": arrival})
-            self.archive.merge(union_all(rows, counts), batch_id, _latest_delivery)
+        arrival = F.col("arrived_at")
+        deliveries = batch.select(F.unix_micros(arrival).alias("at"), "post_id").distinct()
+        new = self._deliveries.admit(deliveries, batch_id).withColumn("n_deliveries", F.lit(1))
+        rows = batch.withColumns({"first_arrived_at": arrival, "last_arrived_at": arrival})
+        self.archive.merge(union_all(rows, new), batch_id)
 
     def result(self) -> DataFrame:
         return self.archive.read()
@@ -58,10 +51,10 @@ class ArchiveJob(StreamJob):
 
 def _latest_delivery(rows: DataFrame) -> DataFrame:
     return rows.groupBy("post_id").agg(
-        *(F.max_by(name, "last_arrived_at").alias(name) for name in ("ts", "user_id", "lang", "text")),
+        *(F.max_by(name, "last_arrived_at").alias(name) for name in _CONTENT),
         F.min("first_arrived_at").alias("first_arrived_at"),
         F.max("last_arrived_at").alias("last_arrived_at"),
-        F.max("n_deliveries").alias("n_deliveries"),
+        F.sum("n_deliveries").alias("n_deliveries"),
     )
 
 
@@ -86,13 +79,14 @@ class WithdrawalsJob(StreamJob):
             deleted_at TIMESTAMP
             """,
             keys=["post_id"],
+            combine=_first_unless_withdrawn,
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return union_all(super().prepare(feed), self._tombstones)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.archive.merge(batch, batch_id, _first_unless_withdrawn)
+        self.archive.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.archive.read().drop("arrived_at")
@@ -108,12 +102,16 @@ def _first_unless_withdrawn(rows: DataFrame) -> DataFrame:
 
 
 def post_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stored feed through :class:`ArchiveJob` and return the archive."""
-    return ArchiveJob(JobFolders.in_scratch(spark)).replay(Tables(spark, data_dir))
+    """Stream the stored feed through :class:`ArchiveJob` in portions and return the archive."""
+    with Tables(spark, data_dir).recording("posts").in_portions(ArchiveJob.columns) as feed:
+        return ArchiveJob(JobFolders.in_scratch(spark)).finish(feed)
 
 
 def archive_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay posts and notices through :class:`WithdrawalsJob` and return the archive."""
+    """Stream posts and notices through :class:`WithdrawalsJob` and return the archive."""
     tables = Tables(spark, data_dir)
-    with tables.replay("delete_notices", WithdrawalsJob.notice_columns) as notices:
-        return WithdrawalsJob(JobFolders.in_scratch(spark), notices).replay(tables)
+    with (
+        tables.recording("posts").in_portions(WithdrawalsJob.columns) as feed,
+        tables.recording("delete_notices").in_portions(WithdrawalsJob.notice_columns) as notices,
+    ):
+        return WithdrawalsJob(JobFolders.in_scratch(spark), notices).finish(feed)

@@ -39,7 +39,8 @@ class IngestJob(StreamJob):
         )
         self.notices = BatchFolders(
             folders.output / "notices",
-            f"{_LINE}, connection_id BIGINT, kind STRING, {_declared(NOTICE_FIELDS)}, payload STRING",
+            f"{_LINE}, connection_id BIGINT, kind STRING, payload STRING, "
+            f"{_declared(NOTICE_FIELDS)}",
         )
         self.quarantine = BatchFolders(
             folders.output / "quarantine", f"{_LINE}, payload STRING, reason STRING"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.clock import MINUTE
 from feedtide.functions.geo import is_valid_position
-from feedtide.sinks.keyed_table import KeyedTable
+from feedtide.sinks.keyed_table import LayeredTable
 from feedtide.sources.tables import Tables
 from feedtide.streaming.job import JobFolders, StreamJob
 
@@ -16,8 +16,9 @@ _AGE_FIELDS = "ts: TIMESTAMP, post_id: BIGINT, arrived_at: TIMESTAMP"
 class ProfilesJob(StreamJob):
     """Keeps each account's newest profile and newest valid position in ``accounts``.
 
-    Both are stored behind the time of the post they came from, so the newest is simply the greatest.
-    An old post that arrives late changes neither, and the order of the feed does not matter.
+    Both are stored behind the time of the post they came from, so the newest is simply the
+    greatest. An old post that arrives late changes neither, and the order of the feed does not
+    matter.
     """
 
     interval = MINUTE
@@ -25,16 +26,18 @@ class ProfilesJob(StreamJob):
 
     def __init__(self, folders: JobFolders):
         super().__init__(folders)
-        self.accounts = KeyedTable(
+        self.accounts = LayeredTable(
             folders.output / "accounts",
             f"""
             user_id BIGINT,
-            profile STRUCT<{_AGE_FIELDS}, screen_name: STRING, followers: BIGINT, verified: BOOLEAN>,
+            profile STRUCT<
+                {_AGE_FIELDS}, screen_name: STRING, followers: BIGINT, verified: BOOLEAN
+            >,
             position STRUCT<{_AGE_FIELDS}, lat: DOUBLE, lon: DOUBLE>,
             first_ts TIMESTAMP,
             last_ts TIMESTAMP
             """,
-            keys=["user_id"],
+            _newest,
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ class ProfilesJob(StreamJob):
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.accounts.merge(batch, batch_id, _newest)
+        self.accounts.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.accounts.read().select(
@@ -71,5 +74,6 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 
 def author_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stored feed through :class:`ProfilesJob` and return the account table."""
-    return ProfilesJob(JobFolders.in_scratch(spark)).replay(Tables(spark, data_dir))
+    """Stream the stored feed through :class:`ProfilesJob` in portions and return the accounts."""
+    with Tables(spark, data_dir).recording("posts").in_portions(ProfilesJob.columns) as feed:
+        return ProfilesJob(JobFolders.in_scratch(spark)).finish(feed)

@@ -18,8 +18,8 @@ class RedeliveryFilterJob(StreamJob):
     """Passes a delivery on to ``passed`` unless its post was last seen within ``memory_seconds``.
 
     Every delivery renews the memory, passed or not, and posts not seen for that long are forgotten.
-    ``dropDuplicatesWithinWatermark`` does neither this nor keep a post's earliest row. The feed must
-    come in arrival order.
+    ``dropDuplicatesWithinWatermark`` does neither this nor keep a post's earliest row. The feed
+    must come in arrival order.
     """
 
     interval = 10
