@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.text import distinct_hashtags, hashtags, text_digest
+from feedtide.functions.text import distinct_hashtags, hashtags
 from feedtide.operators.deliveries import first_deliveries
 from feedtide.operators.joins import salted_join
+from feedtide.storage import with_ids
 
 TILE = 64
 
@@ -35,7 +36,7 @@ def each_hashtag(posts: DataFrame) -> DataFrame:
 
 
 def hashtag_sets(posts: DataFrame, *totals: Column) -> DataFrame:
-    """Each different set of ``hashtags``, with ``set_id``, ``n_posts`` and ``totals``.
+    """Store each different set of ``hashtags``, with ``set_id``, ``n_posts`` and ``totals``.
 
     Reposts and pasted texts collapse into one row here, before any work that is done per set.
     """
@@ -43,7 +44,7 @@ def hashtag_sets(posts: DataFrame, *totals: Column) -> DataFrame:
         posts.where(F.size("hashtags") > 0)
         .groupBy(F.sort_array("hashtags").alias("hashtags"))
         .agg(F.count("*").alias("n_posts"), *totals)
-        .withColumn("set_id", text_digest(F.array_join("hashtags", " ")))
+        .transform(with_ids, "set_id")
     )
 
 

@@ -16,12 +16,12 @@ from feedtide.operators.joins import lookup, salted_join
 from feedtide.operators.lexicon import Lexicon
 from feedtide.operators.propagation import flow_along, settle
 from feedtide.sources.tables import Tables
-from feedtide.storage import checkpointed
+from feedtide.storage import checkpointed, with_ids
 
 
 def pairs_with_lift(deliveries: DataFrame, min_posts: int = 2) -> DataFrame:
     """Pairs of hashtags that share posts; ``lift`` is how many times more than by chance."""
-    sets = checkpointed(hashtag_sets(posts_with_hashtags(deliveries)))
+    sets = hashtag_sets(posts_with_hashtags(deliveries))
     tagged_posts = float(scalar(sets, F.sum("n_posts"), default=0))
     lift = F.col("n_both") * tagged_posts / (F.col("n_a").cast("double") * F.col("n_b"))
     return frequent_pairs(sets, min_posts).select(
@@ -35,7 +35,7 @@ def story_clusters(deliveries: DataFrame, min_posts: int = 2, one_in: int = 20)
     A pair is close if it shares ``min_posts`` posts and at least one in ``one_in`` of the posts
     with either, so a hashtag that goes with everything joins nothing.
     """
-    sets = checkpointed(hashtag_sets(posts_with_hashtags(deliveries)))
+    sets = hashtag_sets(posts_with_hashtags(deliveries))
     with_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
     links = checkpointed(
         frequent_pairs(sets, min_posts).where(F.col("n_both") * one_in >= with_either)
@@ -65,9 +65,7 @@ def spread_moods(deliveries: DataFrame, lexicon: Lexicon) -> DataFrame:
     posts = lexicon.scored_posts(deliveries, distinct_hashtags("text").alias("hashtags"))
     score = F.col("score")
     signs = [F.count_if(score > 0).alias("n_above"), F.count_if(score != 0).alias("n_scored")]
-    uses = each_hashtag(
-        checkpointed(hashtag_sets(posts, *signs)).withColumn("n_others", F.size("hashtags") - 1)
-    )
+    uses = each_hashtag(hashtag_sets(posts, *signs).withColumn("n_others", F.size("hashtags") - 1))
     in_company = F.col("n_others") > 0
 
     # A set hands back the sum of its moods, the hashtag's own among them. With w the weight of its
@@ -75,26 +73,27 @@ def spread_moods(deliveries: DataFrame, lexicon: Lexicon) -> DataFrame:
     weight = F.sum(F.col("n_posts") * F.col("n_others"))
     divisor = 2 * weight + F.sum(F.when(in_company, F.col("n_posts")))
     own_mood = (F.sum("n_above") + 1) / (F.sum("n_scored") + 2)
-    tags = checkpointed(
+    tags = with_ids(
         uses.groupBy("hashtag").agg(
             own_mood.alias("own_mood"),
             F.coalesce(own_mood * weight / divisor, own_mood).alias("base"),
             divisor.alias("divisor"),
-        )
+        ),
+        "node",
     )
     members = checkpointed(
         lookup(uses.where(in_company), tags, ["hashtag"]).select(
-            "set_id", "hashtag", (F.col("n_posts") / F.col("divisor")).alias("weight")
+            "set_id", "node", (F.col("n_posts") / F.col("divisor")).alias("weight")
         )
     )
     link = ("source", "target", "weight")
     with (
-        flow_along(members.select("hashtag", "set_id", F.lit(1.0)).toDF(*link)) as into_sets,
+        flow_along(members.select("node", "set_id", F.lit(1.0)).toDF(*link)) as into_sets,
         flow_along(members.toDF(*link)) as back_to_tags,
     ):
-        base = tags.select("hashtag", "base").toDF("node", "value")
+        base = tags.select("node", F.col("base").alias("value"))
         moods = settle(base, lambda values: back_to_tags(into_sets(values)))
-    return tags.select("hashtag", "own_mood").join(moods.toDF("hashtag", "mood"), "hashtag")
+    return tags.join(moods.toDF("node", "mood"), "node").select("hashtag", "own_mood", "mood")
 
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,10 @@ def estimate_window_totals(
             _sketch("user_id").alias("authors"),
         )
     )
+    # Neighbouring panes share most of their windows, so in one task they are united on the spot.
+    neighbours = panes.repartition(F.floor(F.col("since") / (5 * window_seconds)))
     return (
-        each_window(lasting(panes, window_seconds))
+        each_window(lasting(neighbours, window_seconds))
         .groupBy("window_end")
         .agg(
             F.sum("n").alias("n"),

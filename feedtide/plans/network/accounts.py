@@ -7,10 +7,10 @@ from feedtide.functions.text import mentions
 from feedtide.operators.communities import find_communities
 from feedtide.operators.deliveries import first_deliveries
 from feedtide.operators.frames import scalar
-from feedtide.operators.joins import lookup, salted_join
+from feedtide.operators.joins import join_for, salted_join
 from feedtide.operators.propagation import flow_along, settle
 from feedtide.sources.tables import Tables
-from feedtide.storage import checkpointed
+from feedtide.storage import checkpointed, with_ids
 
 
 def rank_by_mentions(deliveries: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -27,22 +27,26 @@ def rank_by_mentions(deliveries: DataFrame, damping: float = 0.85) -> DataFrame:
         .groupBy("source", "target")
         .count()
     )
-    handles = checkpointed(
+    handles = (
         links.select("source", "count", F.lit(0))
         .union(links.select("target", F.lit(0), "count"))
-        .toDF("node", "out_weight", "in_weight")
-        .groupBy("node")
+        .toDF("handle", "out_weight", "in_weight")
+        .groupBy("handle")
         .agg(F.sum("out_weight").alias("out_weight"), F.sum("in_weight").alias("in_weight"))
+        .transform(with_ids, "node")
     )
-    shares = lookup(links, handles.withColumnRenamed("node", "source"), ["source"]).select(
-        "source", "target", (damping * F.col("count") / F.col("out_weight")).alias("weight")
+    join = join_for(handles)
+    senders = handles.select("handle", "node", "out_weight").toDF("source", "sender", "total")
+    receivers = handles.select("handle", "node").toDF("target", "receiver")
+    shares = (
+        join(join(links, senders, ["source"]), receivers, ["target"])
+        .select("sender", "receiver", damping * F.col("count") / F.col("total"))
+        .toDF("source", "target", "weight")
     )
     with flow_along(checkpointed(shares)) as spread:
         ranks = settle(handles.select("node", F.lit(1.0).alias("value")), spread)
     influence = F.col("value") / scalar(ranks, F.sum("value"), default=1)
-    return handles.join(ranks, "node").select(
-        F.col("node").alias("handle"), "in_weight", influence.alias("influence")
-    )
+    return handles.join(ranks, "node").select("handle", "in_weight", influence.alias("influence"))
 
 
 def reaction_links(deliveries: DataFrame) -> DataFrame:

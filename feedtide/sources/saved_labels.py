@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedtide.functions.labels import LABELS
+from feedtide.storage import checkpointed
 
-_ENDING = rf",({'|'.join(LABELS)})\)\z"
+# Records are put together in blocks of 2 ** 12 consecutive lines.
+LOG_BLOCK_LINES = 12
+
+_IN_FILE_ORDER = ["split", "position"]
 
 
 def read_saved_labels(spark: SparkSession, path: str) -> DataFrame:
@@ -17,33 +21,63 @@ def read_saved_labels(spark: SparkSession, path: str) -> DataFrame:
     with such a line of its own comes back as two records; the format cannot tell them apart. Lines
     after a file's last label are no record.
 
-    Records are put together within each input split. Only the fragments at the edges of splits meet
-    by file, so a file may be of any size.
+    Only the few lines at the edges of blocks meet by file, so a file may be of any size.
     """
+    block = ["file", "split", "block"]
+    n_records = F.count("sentiment").over(Window.partitionBy(*block))
+    run = F.col("run")
+    begins_run = run != F.lag("run").over(Window.partitionBy(*block).orderBy(*_IN_FILE_ORDER))
+    lines = checkpointed(
+        _number_runs(_read_lines(spark, path), block).withColumns(
+            {
+                "at_edge": (run == 0) | (run == n_records),
+                "is_record": begins_run & F.col("sentiment").isNotNull(),
+            }
+        )
+    )
+    inside = lines.where(~F.col("at_edge"))
+    records = (
+        inside.where("is_record")
+        .select("value", "sentiment", F.lit(1).alias("n_lines"))
+        .union(_join_runs(inside.where(~F.col("is_record")), block))
+        .union(_join_runs(_number_runs(lines.where("at_edge"), ["file"]), ["file"]))
+    )
+    skipped = F.col("value").startswith("(").cast("int")
+    length = F.length("value") - skipped - F.length("sentiment") - len(",)")
+    text = F.substr("value", skipped + 1, length).alias("text")
+    return records.select(text, "sentiment", "n_lines")
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line, its place in its file, and its ``sentiment`` if it ends a record."""
+    endings = [F.when(F.col("value").endswith(f",{label})"), label) for label in LABELS]
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         "value",
+        F.coalesce(*endings).alias("sentiment"),
     )
-    pieces = _join_up(lines, ["file", "split"], ["position"])
-    is_whole = (F.col("position") > 0) & F.col("value").rlike(_ENDING)
-    mended = _join_up(pieces.where(~is_whole), ["file"], ["split", "position"])
-    records = pieces.where(is_whole).select("value").union(mended.select("value"))
-    return records.where(F.col("value").rlike(_ENDING)).select(
-        F.regexp_replace("value", rf"\A\(|{_ENDING}", "").alias("text"),
-        F.regexp_extract("value", _ENDING, 1).alias("sentiment"),
-        (F.regexp_count("value", F.lit("\n")) + 1).alias("n_lines"),
-    )
+    return lines.withColumn("block", F.shiftright("position", LOG_BLOCK_LINES))
+
+
+def _number_runs(lines: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Set ``run``, the number of records that ended before each line."""
+    in_order = Window.partitionBy(*within).orderBy(*_IN_FILE_ORDER)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return lines.withColumn("run", F.count("sentiment").over(earlier))
 
 
-def _join_up(pieces: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Join each run of pieces up to one that ends a record; ``position`` numbers them from 0."""
-    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "value")))["value"]
+def _join_runs(lines: DataFrame, within: Sequence[str]) -> DataFrame:
+    """One row for each run of lines that ends in a label."""
+    values = F.sort_array(F.collect_list(F.struct(*_IN_FILE_ORDER, "value")))["value"]
     return (
-        pieces.withColumn("run", F.count_if(F.col("value").rlike(_ENDING)).over(earlier))
-        .groupBy(*within, "run")
-        .agg(F.array_join(in_order, "\n").alias("value"))
-        .withColumnRenamed("run", "position")
+        lines.groupBy(*within, "run")
+        .agg(
+            F.array_join(values, "\n").alias("value"),
+            F.max("sentiment").alias("sentiment"),
+            F.count("*").cast("int").alias("n_lines"),
+        )
+        .where(F.col("sentiment").isNotNull())
+        .select("value", "sentiment", "n_lines")
     )

@@ -10,6 +10,7 @@ from functools import cached_property
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedtide.session import is_local
 
@@ -103,6 +104,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a number of its own. They are checkpointed, so that it never changes."""
+    return checkpointed(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def stored(rows: DataFrame, location: Location) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return the table."""
     rows.write.parquet(location.path)
