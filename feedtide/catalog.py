@@ -23,7 +23,7 @@ from feedtide.plans.hashtags.usage import (
     hashtag_lifecycle,
     hashtag_spellings,
 )
-from feedtide.plans.learned.automation import learned_automated_accounts
+from feedtide.plans.learned.automation import learned_automated_accounts, trending_without_automated
 from feedtide.plans.learned.forecast import learned_track_forecast
 from feedtide.plans.learned.sentiment import learned_sentiment, learned_word_polarity
 from feedtide.plans.learned.suggestions import learned_hashtag_suggestions
@@ -37,6 +37,7 @@ from feedtide.plans.sentiment.breakdowns import (
     sentiment_map,
 )
 from feedtide.plans.sentiment.evaluation import (
+    entries_against_ratings,
     labels_against_ratings,
     scorer_agreement,
     word_list_coverage,
@@ -49,6 +50,7 @@ from feedtide.plans.tracks.reports import (
     extreme_posts,
     track_sentiment_timeline,
     track_term_suggestions,
+    track_term_yield,
 )
 from feedtide.streaming.programs.capture import english_capture_job, gapped_hashtags_job
 from feedtide.streaming.programs.monitor import sentiment_monitor_job
@@ -90,6 +92,7 @@ QUERIES: dict[str, Query] = {
         clean_words,
         console_scores_job,
         english_capture_job,
+        entries_against_ratings,
         extreme_posts,
         feed_ingest,
         feed_line_audit,
@@ -142,6 +145,7 @@ QUERIES: dict[str, Query] = {
         track_routing,
         track_sentiment_timeline,
         track_term_suggestions,
+        track_term_yield,
         tracked_scores_job,
         trending_by_authors,
         trending_hashtags_job,
@@ -149,6 +153,7 @@ QUERIES: dict[str, Query] = {
         trending_report_job,
         trending_spells,
         trending_with_sentiment,
+        trending_without_automated,
         word_list_coverage,
         word_list_load,
     )

@@ -1,5 +1,6 @@
 """Values that flow along weighted links until they settle: ``value = base + spread(value)``."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -14,6 +15,7 @@ from feedtide.storage import cached, checkpointed
 TOLERANCE = 1e-9
 STEPS_PER_CYCLE = 9
 MAX_CYCLES = 200
+MIN_LINKS_PER_TASK = 50_000
 
 Spread = Callable[[DataFrame], DataFrame]
 
@@ -35,11 +37,18 @@ def flow_along(links: DataFrame) -> Iterator[Spread]:
             .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
         )
 
-    with cached(lanes.deal(links, F.xxhash64("target")).repartition(*lanes.keys)) as placed:
+    dealt = lanes.deal(links, F.xxhash64("target"))
+    with cached(dealt.repartition(_task_count(links), *lanes.keys)) as placed:
         placed.count()
         yield spread
 
 
+def _task_count(links: DataFrame) -> int:
+    """Adaptive execution leaves cached partitions alone, and every step would pay for too many."""
+    configured = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(math.ceil(links.count() / MIN_LINKS_PER_TASK), configured), 1)
+
+
 def settle(base: DataFrame, spread: Spread, tolerance: float = TOLERANCE) -> DataFrame:
     """Solve ``value = base + spread(value)`` for rows of ``node`` and ``value``.
 

@@ -1,33 +1,30 @@
 """Repeatable samples of a fixed size."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtide.operators.joins import lookup
 from feedtide.operators.ranking import top_k
+from feedtide.storage import checkpointed
 
 
 def draw_sample(
-    rows: DataFrame, group: Sequence[str], identity: Sequence[str], size: int, seed: int = 0
+    rows: DataFrame, group: Sequence[str], identity: Sequence[Column | str], size: int
 ) -> DataFrame:
-    """Draw ``size`` rows of each group, uniformly and without replacement.
+    """Draw ``size`` rows of each group, uniformly and without replacement; add its ``n_rows``.
 
-    Rows with the same ``identity`` are copies. The result has ``group``, ``identity`` and
-    ``n_drawn``, the number of that row's copies in the sample. Each copy waits a random time that
-    is hashed from its identity, and the earliest are drawn, so the layout of the data does not
-    matter.
+    Each row gets a ticket hashed from ``identity``, which must tell even copies apart, and the
+    lowest tickets win. A group's size tells how low a winning ticket has to be, so all but a few
+    more than ``size`` rows are dropped before any shuffle (after Meng, ICML 2013).
     """
-    row = [*group, *identity]
-    uniform = (F.shiftrightunsigned(F.xxhash64(*row, "copy", F.lit(seed)), 11) + 1) / 2.0**53
-    # Of n exponential waits the first comes n times sooner, the next n - 1 times, and so on. That
-    # gives the earliest waits of a row with a billion copies without making a billion.
-    after_previous = -F.log(uniform) / (F.col("count") - F.col("copy") + 1)
-    waits = (
-        rows.groupBy(*row)
-        .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(size)))))
-        .withColumn("wait", F.sum(after_previous).over(Window.partitionBy(*row).orderBy("copy")))
+    sizes = checkpointed(rows.groupBy(*group).agg(F.count("*").alias("n_rows")))
+    ticket = F.shiftrightunsigned(F.xxhash64(*identity), 11) / 2.0**53
+    # With this margin, the chance that fewer than size rows stay is below 1e-20.
+    expected = size + 10 * math.sqrt(size) + 100
+    contenders = lookup(rows.withColumn("ticket", ticket), sizes, group).where(
+        F.col("ticket") * F.col("n_rows") < expected
     )
-    drawn = top_k(waits, group, ["wait", *identity], size)
-    return drawn.groupBy(*row).agg(F.count("*").alias("n_drawn"))
+    return top_k(contenders, group, ["ticket"], size).drop("ticket", "place")

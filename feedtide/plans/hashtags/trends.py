@@ -19,20 +19,27 @@ from feedtide.operators.sliding import (
 from feedtide.sources.tables import Tables
 
 
-def spells_in_top_ten(
-    deliveries: DataFrame, window_seconds: int = LONG_WINDOW_SECONDS
-) -> DataFrame:
-    """Each unbroken stay of a hashtag in the top ten, with its best place and highest count."""
+def top_by_uses(deliveries: DataFrame, window_seconds: int = LONG_WINDOW_SECONDS) -> DataFrame:
+    """The ten most used hashtags of every window."""
     panes = (
         every_use(deliveries, first_window("arrived_at"))
         .groupBy("hashtag", "since")
         .agg(F.count("*").alias("n"))
     )
     counts = steps(lasting(panes, window_seconds), ["hashtag"], ["n"])
+    return top_per_window(counts, most_first("n", "hashtag")).select(
+        "window_end", "place", "hashtag", "n"
+    )
+
+
+def spells_in_top_ten(
+    deliveries: DataFrame, window_seconds: int = LONG_WINDOW_SECONDS
+) -> DataFrame:
+    """Each unbroken stay of a hashtag in the top ten, with its best place and highest count."""
     # Along consecutive windows, the window's end and the row's number rise in step.
     number = F.row_number().over(Window.partitionBy("hashtag").orderBy("window_end"))
     return (
-        top_per_window(counts, most_first("n", "hashtag"))
+        top_by_uses(deliveries, window_seconds)
         .withColumn("spell", F.unix_seconds("window_end") - SLIDE_SECONDS * number)
         .groupBy("hashtag", "spell")
         .agg(

@@ -14,6 +14,7 @@ from feedtide.functions.text import has_link, text_digest
 from feedtide.operators.hashtags import each_hashtag, posts_with_hashtags
 from feedtide.operators.joins import lookup
 from feedtide.operators.running import max_before, with_running
+from feedtide.plans.hashtags.trends import top_by_uses
 from feedtide.sources.tables import Tables
 from feedtide.storage import checkpointed
 
@@ -108,3 +109,9 @@ def _share(condition: Column) -> Column:
 def learned_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's habits, and how much they look like a machine's."""
     return score_accounts(checkpointed(account_habits(Tables(spark, data_dir).posts())))
+
+
+def trending_without_automated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sliding top ten of the accounts that do not look automated."""
+    accounts = learned_automated_accounts(spark, data_dir)
+    return top_by_uses(without_automated(Tables(spark, data_dir).posts(), accounts))

@@ -1,11 +1,11 @@
 """How far the word lists reach, and how often they are right."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.labels import LABELS, label_of
-from feedtide.functions.text import english_text, plain_words
-from feedtide.operators.deliveries import first_deliveries
+from feedtide.functions.text import english_text, plain_words, stripped_words
+from feedtide.operators.deliveries import first_deliveries, first_english_deliveries
 from feedtide.operators.frames import scalar
 from feedtide.operators.lexicon import Lexicon
 from feedtide.operators.ratings import majority_verdicts
@@ -77,6 +77,30 @@ def judge_labels(deliveries: DataFrame, ratings: DataFrame, lexicon: Lexicon) ->
     return precision_and_recall(posts.join(majority_verdicts(ratings), "post_id"))
 
 
+def judge_entries(deliveries: DataFrame, ratings: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """For each listed word, the rated English posts that hold it, and which way readers went."""
+    hits = lexicon.feeling_words.listed(deliveries, stripped_words(english_text()), "hits")
+    polarity, truth = F.col("polarity"), F.col("truth")
+
+    def posts_rated(label: Column) -> Column:
+        return F.sum(F.when(truth == label, F.col("count")).otherwise(0))
+
+    return (
+        first_english_deliveries(hits, "hits")
+        .join(majority_verdicts(ratings), "post_id")
+        .withColumn("word", F.explode(F.array_distinct("hits")))
+        .groupBy("word", "truth")
+        .count()
+        .join(lexicon.entries, "word")
+        .groupBy("word", "polarity")
+        .agg(
+            F.sum("count").alias("n_rated"),
+            posts_rated(label_of(polarity)).alias("n_confirmed"),
+            posts_rated(label_of(-polarity)).alias("n_contradicted"),
+        )
+    )
+
+
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the choice of tokenizer matters to a post's label."""
     tables = Tables(spark, data_dir)
@@ -93,3 +117,9 @@ def labels_against_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the word-list labels, measured against readers."""
     tables = Tables(spark, data_dir)
     return judge_labels(tables.posts(), tables.read("post_ratings"), tables.lexicon())
+
+
+def entries_against_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often readers side with each list entry, to find the entries that mislead."""
+    tables = Tables(spark, data_dir)
+    return judge_entries(tables.posts(), tables.read("post_ratings"), tables.lexicon())

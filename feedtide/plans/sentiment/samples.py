@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from feedtide.functions.clock import HOUR, period_start
 from feedtide.functions.labels import LABELS
 from feedtide.functions.text import is_english
-from feedtide.operators.joins import lookup
 from feedtide.operators.lexicon import Lexicon
 from feedtide.operators.sampling import draw_sample
 from feedtide.sources.tables import Tables
-from feedtide.storage import checkpointed, scratch, stored
+from feedtide.storage import scratch, stored
 
 # A share of this many rows has a standard error of at most 0.011.
 SAMPLE_SIZE = 2_000
@@ -19,21 +18,21 @@ SAMPLE_SIZE = 2_000
 def label_sample(deliveries: DataFrame, lexicon: Lexicon, size: int = SAMPLE_SIZE) -> DataFrame:
     """``size`` English deliveries of each hour of arrival, with their text and ``sentiment``.
 
-    The draw is made on ids. Only the texts that were drawn are fetched and labelled.
+    ``deliveries`` must come from Parquet files: only its place in a file sets a copy apart.
     """
-    english = _english_by_hour(deliveries)
-    identity = ["post_id", "arrived_at"]
-    drawn = checkpointed(draw_sample(english, ["hour_start"], identity, size))
-    texts = lookup(english.select(*identity, "text"), drawn, identity).distinct()
-    return (
-        lexicon.label(texts)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "n_drawn")))
-        .select("hour_start", *identity, "text", "sentiment")
+    english = deliveries.where(is_english()).select(
+        period_start("arrived_at", HOUR).alias("hour_start"),
+        "post_id",
+        "arrived_at",
+        "text",
+        F.struct("_metadata.file_name", "_metadata.row_index").alias("origin"),
     )
+    drawn = draw_sample(english, ["hour_start"], ["post_id", "arrived_at", "origin"], size)
+    return lexicon.label(drawn)
 
 
-def estimate_shares(deliveries: DataFrame, sample: DataFrame) -> DataFrame:
-    """Each label's share of every hour's ``sample``, beside the sizes of sample and hour."""
+def estimate_shares(sample: DataFrame) -> DataFrame:
+    """Each label's share of every hour's ``sample``, beside the sizes of hour and sample."""
     shares = [
         F.struct(
             F.lit(label).alias("sentiment"),
@@ -41,22 +40,16 @@ def estimate_shares(deliveries: DataFrame, sample: DataFrame) -> DataFrame:
         )
         for label in LABELS
     ]
-    hours = _english_by_hour(deliveries).groupBy("hour_start").agg(F.count("*").alias("n_rows"))
     return (
-        sample.groupBy("hour_start")
+        sample.groupBy("hour_start", "n_rows")
         .agg(F.count("*").alias("n_sampled"), F.array(*shares).alias("shares"))
-        .join(hours, "hour_start")
         .select("*", F.inline("shares"))
         .select("hour_start", "sentiment", "n_rows", "n_sampled", "approx_share")
     )
 
 
-def _english_by_hour(deliveries: DataFrame) -> DataFrame:
-    return deliveries.where(is_english()).withColumn("hour_start", period_start("arrived_at", HOUR))
-
-
 def approx_label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly label shares from a sample of 2,000 posts, which is stored for people to read."""
     tables = Tables(spark, data_dir)
     sample = label_sample(tables.posts(), tables.lexicon())
-    return estimate_shares(tables.posts(), stored(sample, scratch(spark, "label-sample")))
+    return estimate_shares(stored(sample, scratch(spark, "label-sample")))

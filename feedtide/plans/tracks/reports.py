@@ -104,6 +104,21 @@ def suggest_terms(deliveries: DataFrame, tracks: Tracks, min_posts: int = 2) ->
     )
 
 
+def yield_per_term(deliveries: DataFrame, tracks: Tracks) -> DataFrame:
+    """Each term's ``n_posts``, and ``n_alone``: those that its track would lose without it."""
+    posts = first_deliveries(tracks.find_terms(deliveries), "found")
+    # Few different combinations of terms occur, so they are routed in place of the posts.
+    combinations = posts.groupBy("found").count()
+    alone = F.when(F.size("terms") == 1, F.col("count"))
+    hits = (
+        tracks.route(combinations)
+        .withColumn("term", F.explode("terms"))
+        .groupBy("track_name", "term")
+        .agg(F.sum("count").alias("n_posts"), F.sum(alone).alias("n_alone"))
+    )
+    return tracks.terms.join(hits, ["track_name", "term"], "left").fillna(0)
+
+
 def track_sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, share of voice and mood of every track, minute by minute."""
     tables = Tables(spark, data_dir)
@@ -120,3 +135,9 @@ def track_term_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtags worth adding to each track."""
     tables = Tables(spark, data_dir)
     return suggest_terms(tables.posts(), tables.tracks())
+
+
+def track_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each term of each track brings in, to find the dead and the redundant ones."""
+    tables = Tables(spark, data_dir)
+    return yield_per_term(tables.posts(), tables.tracks())

@@ -1,4 +1,4 @@
-"""Spark settings that the jobs prefer. A value chosen by the user or the cluster always wins."""
+"""Spark settings that the jobs prefer. A value set by the user or the cluster beats a default."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -32,8 +32,15 @@ LOCAL_STREAM_DEFAULTS = {
 
 
 def build_session(app_name: str = "feedtide") -> SparkSession:
-    """Return the session of this process; master and resources come from ``spark-submit``."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    """Return the session of this process; master and resources come from ``spark-submit``.
+
+    Some jobs checkpoint in every micro-batch, so Spark is told to clear away what is out of use.
+    """
+    spark = SparkSession.getActiveSession() or (
+        SparkSession.builder.appName(app_name)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     _set_missing(spark, SESSION_DEFAULTS)
     return spark
 

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from feedtide.definitions import with_common_tables
 from feedtide.functions.labels import LABELS, NEUTRAL
-from feedtide.plans.learned.automation import account_habits, score_accounts, without_automated
+from feedtide.plans.hashtags.trends import top_by_uses
+from feedtide.plans.learned.automation import learned_automated_accounts, trending_without_automated
 from feedtide.plans.learned.forecast import backtest, learned_track_forecast
 from feedtide.plans.learned.sentiment import train_and_label
 from feedtide.plans.learned.suggestions import train_and_suggest
 from feedtide.plans.learned.topics import train_and_follow
 from feedtide.sources.tables import Tables
-from feedtide.storage import Location, checkpointed
+from feedtide.storage import Location
 from tests.support.compare import run_sql, tuples
-from tests.support.feeds import frame, post
+from tests.support.feeds import frame, post, write_tables
 
 
 def saved_report(folder):
@@ -116,7 +117,7 @@ def test_topics_separate_planted_subjects(spark, odd_data, tmp_path):
     assert sum(purities) / 1600 >= 0.8
 
 
-def test_a_machine_stands_out_and_a_busy_person_does_not(spark):
+def test_a_machine_stands_out_and_a_busy_person_does_not(spark, tmp_path):
     chance = random.Random(0)
     machine, busy_person = 1, 2
     posts = [
@@ -128,7 +129,8 @@ def test_a_machine_stands_out_and_a_busy_person_does_not(spark):
         user_id = busy_person if n < 300 else chance.randrange(3, 100)
         answered = chance.choice([None, n - 1])
         posts.append(post(n, chance.uniform(0, 1000), text, user_id=user_id, reply_to_id=answered))
-    deliveries = frame(spark, posts)
-    accounts = score_accounts(checkpointed(account_habits(deliveries)))
+    data = write_tables(tmp_path, {"posts": posts})
+    accounts = learned_automated_accounts(spark, data)
     assert tuples(accounts.where("is_automated").select("user_id")) == [(machine,)]
-    assert without_automated(deliveries, accounts).count() == 800
+    by_people = top_by_uses(frame(spark, posts[100:]))
+    assert tuples(trending_without_automated(spark, data)) == tuples(by_people)

@@ -117,15 +117,13 @@ def test_frequent_pairs_equal_counting_by_hand(spark, monkeypatch):
     assert tuples(pairs) == sorted(expected)
 
 
-def test_sample_is_repeatable_and_gives_copies_their_share(spark):
-    is_copy = F.col("id") % 3 == 0
-    rows = spark.range(9010).select(
-        (F.col("id") < 9000).alias("is_large"),
-        F.when(is_copy, -1).otherwise(F.col("id")).alias("id"),
+def test_sample_is_repeatable_even_and_of_the_right_size(spark):
+    rows = spark.range(90_010).withColumn("is_large", F.col("id") < 90_000)
+    drawn, again = (
+        tuples(draw_sample(layout, ["is_large"], ["id"], 900).select("id", "n_rows"))
+        for layout in (rows, rows.repartition(3))
     )
-    drawn = tuples(draw_sample(rows, ["is_large"], ["id"], 900))
-    assert drawn == tuples(draw_sample(rows.repartition(3), ["is_large"], ["id"], 900))
-    large = {row_id: n for is_large, row_id, n in drawn if is_large}
-    assert sum(large.values()) == 900
-    assert sum(n for is_large, _, n in drawn if not is_large) == 10
-    assert large[-1] == pytest.approx(300, abs=45)
+    assert drawn == again
+    assert Counter(dict(drawn).values()) == {90_000: 900, 10: 10}
+    thirds = Counter(row_id // 30_000 for row_id, _ in drawn)
+    assert [thirds[third] for third in range(3)] == pytest.approx([300] * 3, abs=45)
