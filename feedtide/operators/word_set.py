@@ -1,7 +1,7 @@
 """Membership of a row's words in a list."""
 
+import json
 import operator
-import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,9 @@ from feedtide.functions.text import text_digest
 from feedtide.operators.joins import salted_join
 from feedtide.storage import checkpointed
 
-MAX_INLINED_WORDS = 50_000
+MAX_INLINED_WORDS = 100_000
 MAX_INLINED_CHARACTERS = 2_000_000
+WORDS_PER_BUCKET = 2
 # Up to this many substring searches cost less than cutting the text into words.
 MAX_SEARCHED_WORDS = 8
 
@@ -20,28 +21,33 @@ MAX_SEARCHED_WORDS = 8
 class WordSet:
     """A list of words, read once and matched verbatim.
 
-    A list within the size limits travels in the plan as a hash set, so matching needs no shuffle
-    and works on streams. A longer list stays distributed and is joined.
+    A list within the size limits travels in the plan, so matching needs no shuffle and works on
+    streams. A longer list stays distributed and is joined.
+
+    ``isin`` would match as fast, but it makes each word a node of the plan, and planning thousands
+    of those costs seconds in every micro-batch. So the list is one constant, bucketed by hash.
     """
 
     def __init__(self, words: DataFrame):
         """``words`` has one string column."""
         words = words.toDF("word").dropna()
-        head = [word for (word,) in words.take(MAX_INLINED_WORDS + 1)]
+        head = words.select("word", F.hash("word")).take(MAX_INLINED_WORDS + 1)
         self.is_inlined = (
-            len(head) <= MAX_INLINED_WORDS and sum(map(len, head)) <= MAX_INLINED_CHARACTERS
+            len(head) <= MAX_INLINED_WORDS
+            and sum(len(word) for word, _ in head) <= MAX_INLINED_CHARACTERS
         )
         if self.is_inlined:
-            self._literals = sorted(set(head))
-            self._is_listed = _sql_membership("word", self._literals)
+            self._hashes: dict[str, int] = dict(sorted(head))
+            self._n_buckets = len(self._hashes) // WORDS_PER_BUCKET + 1
+            self._buckets = _bucketed(self._hashes, self._n_buckets)
         else:
             self._words = checkpointed(words.distinct())
 
     def may_occur_in(self, text: Column) -> Column:
         """A quick test that is false only for a text without any of the words."""
-        if not self.is_inlined or len(self._literals) > MAX_SEARCHED_WORDS:
+        if not self.is_inlined or len(self._hashes) > MAX_SEARCHED_WORDS:
             return F.lit(True)
-        return reduce(operator.or_, map(text.contains, self._literals), F.lit(False))
+        return reduce(operator.or_, map(text.contains, self._hashes), F.lit(False))
 
     def listed(self, rows: DataFrame, words: Column | str, into: str) -> DataFrame:
         """Add ``into``: those of ``words`` that are on the list, in order and with repeats."""
@@ -54,12 +60,14 @@ class WordSet:
     def _filter(self, rows: DataFrame, words: Column | str, into: str, wanted: bool) -> DataFrame:
         words = F.col(words) if isinstance(words, str) else words
         if self.is_inlined:
-            test = F.expr(f"word -> {'' if wanted else 'NOT '}{self._is_listed}")
-            return rows.withColumn(into, F.call_function("filter", words, test))
+            return rows.withColumn(into, F.filter(words, lambda word: self._has(word) == wanted))
         if rows.isStreaming:
             raise ValueError("a list this long has to be matched inside foreachBatch")
         return self._filter_by_join(rows.withColumn("asked", words), into, wanted)
 
+    def _has(self, word: Column) -> Column:
+        return F.array_contains(self._buckets[F.pmod(F.hash(word), self._n_buckets)], word)
+
     def _filter_by_join(self, rows: DataFrame, into: str, wanted: bool) -> DataFrame:
         """Rows with the same words share one look-up."""
         rows = checkpointed(rows.withColumn("digest", text_digest(F.to_json("asked"))))
@@ -79,15 +87,9 @@ class WordSet:
         )
 
 
-def _sql_membership(variable: str, words: list[str]) -> str:
-    """``variable IN (...)`` as SQL text; ``Column.isin`` would call the JVM for every word."""
-    if not words:
-        return "false"
-    return f"{variable} IN ({', '.join(map(_sql_string, words))})"
-
-
-def _sql_string(word: str) -> str:
-    """A literal that means ``word`` under any escaping rules and variable substitution."""
-    if re.fullmatch(r"[\w#@ -]*", word):
-        return f"'{word}'"
-    return f"CAST(X'{word.encode().hex()}' AS STRING)"
+def _bucketed(hashes: dict[str, int], n_buckets: int) -> Column:
+    """An array of arrays of words. The optimizer parses the JSON, once."""
+    buckets = [[] for _ in range(n_buckets)]
+    for word, hashed in hashes.items():
+        buckets[hashed % n_buckets].append(word)
+    return F.from_json(F.lit(json.dumps(buckets, separators=",:")), "ARRAY<ARRAY<STRING>>")

@@ -5,6 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Fixed when a session starts, so they apply only to a session that the command line creates.
+STARTUP_SETTINGS = {
+    # Some jobs checkpoint in every micro-batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every micro-batch builds the same plans: compile them once, and do not trace each call.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike INT96, this encoding has statistics, so filters on time skip row groups.
@@ -32,15 +42,10 @@ LOCAL_STREAM_DEFAULTS = {
 
 
 def build_session(app_name: str = "feedtide") -> SparkSession:
-    """Return the session of this process; master and resources come from ``spark-submit``.
-
-    Some jobs checkpoint in every micro-batch, so Spark is told to clear away what is out of use.
-    """
-    spark = SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(app_name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    """Return the session of this process; master and resources come from ``spark-submit``."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
     _set_missing(spark, SESSION_DEFAULTS)
     return spark
 

@@ -4,6 +4,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from feedtide.session import STARTUP_SETTINGS
+
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
@@ -11,6 +13,7 @@ def start_session(folder: Path) -> SparkSession:
     """A local session that keeps all its files in ``folder``."""
     spark = (
         SparkSession.builder.master("local[*]")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -19,11 +22,8 @@ def start_session(folder: Path) -> SparkSession:
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         # Hours and dates are those of UTC. An odd offset shows any result that uses local ones.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        # On inputs this small, compiling and planning take longer than the work.
+        # On inputs this small, the JVM's optimizing compiler costs more than it saves.
         .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.retainedExecutions", "10")
         .getOrCreate()
     )
