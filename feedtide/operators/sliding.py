@@ -19,6 +19,8 @@ from feedtide.operators.ranking import TOP, most_first, top_k
 SLIDE_SECONDS = 2
 LONG_WINDOW_SECONDS = 60
 SHORT_WINDOW_SECONDS = 10
+# Top lists are worked out for the windows that end within this many seconds together.
+RANKED_TOGETHER_SECONDS = 20
 
 
 def first_window(time: Column | str) -> Column:
@@ -42,12 +44,12 @@ def steps(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Dat
     def change(at: str, sign: int) -> Column:
         return F.struct(F.col(at).alias("since"), *((F.col(m) * sign).alias(m) for m in measures))
 
-    in_time = Window.partitionBy(*keys, "hour").orderBy("since")
+    in_time = Window.partitionBy(*keys, "block").orderBy("since")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        _cut_at_hours(spans)
-        .repartition(*keys, "hour")
-        .select(*keys, "hour", F.inline(F.array(change("since", 1), change("until", -1))))
+        _cut_into_blocks(spans, HOUR)
+        .repartition(*keys, "block")
+        .select(*keys, "block", F.inline(F.array(change("since", 1), change("until", -1))))
         .select(
             *keys,
             "since",
@@ -58,12 +60,12 @@ def steps(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Dat
     )
 
 
-def _cut_at_hours(spans: DataFrame) -> DataFrame:
-    """One row for each part of a span that lies within one ``hour``."""
-    since, hour = F.col("since"), F.col("hour")
-    hours = F.sequence(since - F.pmod(since, F.lit(HOUR)), F.col("until") - 1, F.lit(HOUR))
-    return spans.withColumn("hour", F.explode(hours)).withColumns(
-        {"since": F.greatest(since, hour), "until": F.least("until", hour + HOUR)}
+def _cut_into_blocks(spans: DataFrame, seconds: int) -> DataFrame:
+    """One row for each part of a span that lies within one epoch-aligned ``block``."""
+    since, block, length = F.col("since"), F.col("block"), F.lit(seconds)
+    blocks = F.sequence(since - F.pmod(since, length), F.col("until") - 1, length)
+    return spans.withColumn("block", F.explode(blocks)).withColumns(
+        {"since": F.greatest(since, block), "until": F.least("until", block + length)}
     )
 
 
@@ -82,11 +84,22 @@ def top_per_window(
 ) -> DataFrame:
     """The first ``k`` keys of every window, with ``window_end`` and ``place``.
 
-    Stretches with the same ends compete in the same windows, so all but their first ``k`` are
-    beaten everywhere and are dropped before windows are made.
+    Two cuts drop what cannot place before windows are made. Stretches with the same ends compete in
+    the same windows, so only their first ``k`` stay; that bounds the rows of a block of windows.
+    And within a block, a stretch is out if ``k`` better ones last through all of it.
     """
     contenders = top_k(stretches, [*group, "since", "until"], order, k).drop("place")
-    return top_k(each_window(contenders), [*group, "window_end"], order, k)
+    in_block = Window.partitionBy(*group, "block").orderBy(*order)
+    lasts = F.col("until") - F.col("since") == RANKED_TOGETHER_SECONDS
+    always_ahead = F.count_if(lasts).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    finalists = (
+        _cut_into_blocks(contenders, RANKED_TOGETHER_SECONDS)
+        .withColumn("always_ahead", always_ahead)
+        .where(F.col("always_ahead") < k)
+        .drop("always_ahead")
+    )
+    # Grouping by block as well lets this ranking use the partitions of the last.
+    return top_k(each_window(finalists), [*group, "block", "window_end"], order, k).drop("block")
 
 
 def top_hashtags(stretches: DataFrame, group: Sequence[str] = (), k: int = TOP) -> DataFrame:

@@ -1,11 +1,12 @@
 """Spark settings that the jobs prefer. A value set by the user or the cluster beats a default."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Fixed when a session starts, so they apply only to a session that the command line creates.
+# Fixed when a session starts, so they apply only to a session that build_session creates.
 STARTUP_SETTINGS = {
     # Some jobs checkpoint in every micro-batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -42,10 +43,16 @@ LOCAL_STREAM_DEFAULTS = {
 
 
 def build_session(app_name: str = "feedtide") -> SparkSession:
-    """Return the session of this process; master and resources come from ``spark-submit``."""
+    """Return the session of this process; master and resources come from ``spark-submit``.
+
+    Started without ``spark-submit``, it runs on this machine and serves no web page.
+    """
     spark = SparkSession.getActiveSession()
     if spark is None:
-        spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
+        builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+        if "PYSPARK_GATEWAY_PORT" not in os.environ:
+            builder = builder.config("spark.ui.enabled", "false")
+        spark = builder.getOrCreate()
     _set_missing(spark, SESSION_DEFAULTS)
     return spark
 

@@ -120,7 +120,8 @@ class ClosedTrendsJob(StreamJob):
             # These are the open panes. The newest tells where the watermark stands, and with that
             # which windows have closed during a silence.
             through -= 2 * self._max_lag_seconds + SLIDE_SECONDS
-        self.top_lists.write(advance.top_lists([self._window_seconds], through), batch_id)
+        if through >= advance.first_end:
+            self.top_lists.write(advance.top_lists([self._window_seconds], through), batch_id)
 
     def result(self) -> DataFrame:
         return self.top_lists.read()

@@ -10,7 +10,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-POLL_SECONDS = 5
+POLL_SECONDS = 1
+REVIEW_SECONDS = 60
+PATIENCE_SECONDS = 30
 
 _log = logging.getLogger(__name__)
 
@@ -23,16 +25,14 @@ def supervise(queries: Sequence[StreamingQuery], seconds: float = math.inf) -> N
     """
     deadline = time.monotonic() + seconds
     checked = dict.fromkeys(queries, -1)
+    have_ended = False
     try:
-        while checked and time.monotonic() < deadline:
-            for query in list(checked):
-                has_ended = query.awaitTermination(POLL_SECONDS / len(checked))
-                checked[query] = _warn_of_late_rows(query, checked[query])
-                if has_ended:
-                    del checked[query]
+        while not have_ended and time.monotonic() < deadline:
+            have_ended = _wait(queries, min(time.monotonic() + REVIEW_SECONDS, deadline))
+            checked = {query: _warn_of_late_rows(query, last) for query, last in checked.items()}
     finally:
         for query in queries:
-            query.stop()
+            _stop_between_batches(query)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
@@ -46,6 +46,23 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
         future.result()
 
 
+def _wait(queries: Sequence[StreamingQuery], until: float) -> bool:
+    """Whether all queries end in time. Each is asked in turn, so that any failure is raised."""
+    while time.monotonic() < until:
+        ended = [query.awaitTermination(POLL_SECONDS) for query in queries]
+        if all(ended):
+            return True
+    return False
+
+
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """Give a running micro-batch a while to end, or it would have to be repeated."""
+    deadline = time.monotonic() + PATIENCE_SECONDS
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.05)
+    query.stop()
+
+
 def _warn_of_late_rows(query: StreamingQuery, checked: int) -> int:
     """Look at the micro-batches after ``checked``, and return the last one that had input."""
     for progress in query.recentProgress:
