@@ -65,12 +65,11 @@ class KeyedTable(VersionedFiles):
         if not large:
             return small
         changed_keys = changes.select(*self._keys).distinct()
-        # The range reaches the scan, which then skips the files that lie outside it.
+        # The lower bound reaches the scan, which then skips the files of older keys.
         leading = F.col(self._keys[0])
-        least, greatest = (changes.agg(end(leading)).scalar() for end in (F.min, F.max))
         touched = (
             self.scan(large.values())
-            .where(leading.between(least, greatest))
+            .where(leading >= changes.agg(F.min(leading)).scalar())
             .select(*self._keys, F.col("_metadata.file_name"))
             .join(broadcast_if_small(changed_keys), self._keys, "left_semi")
             .select("file_name")
