@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,13 +62,18 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-@contextmanager
-def stream_settings(spark: SparkSession) -> Iterator[None]:
+def stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Apply the stream defaults while queries start. A query copies its settings at the start."""
     defaults = dict(STREAM_DEFAULTS)
     if is_local(spark):
         defaults |= LOCAL_STREAM_DEFAULTS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, defaults)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of ``defaults`` that the session has no value for."""
     added = _set_missing(spark, defaults)
     try:
         yield

@@ -74,10 +74,13 @@ class Location:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file; it must not exist yet."""
         stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
