@@ -31,8 +31,18 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The ``values`` between neighbouring ``bounds``, as lists."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def flat_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all ``lists`` in a row, and the bounds of each list. Null counts as empty."""
+    return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
 def as_list(values: pa.Array) -> list:
-    """Strings or bytes as Python objects; many times faster than ``to_pylist``."""
+    """The values as Python objects; many times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()
 
 

@@ -100,6 +100,11 @@ class LanguageIdentifier:
         return language(whole_text())
 
 
+def is_held_out() -> Column:
+    """A fixed quarter of the documents, to be kept out of training and measured on."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
 def _sample(labelled: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
     """Distinct ``lang`` and ``text``, chosen by a hash, with the ``draw`` that orders them."""
     rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))

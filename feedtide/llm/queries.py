@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from feedtide.llm.chat import rotate_perspectives
 from feedtide.llm.corpus import read_table
 from feedtide.llm.decontamination import find_contamination
-from feedtide.llm.language_id import LanguageIdentifier
+from feedtide.llm.jaccard_join import JaccardJoin
+from feedtide.llm.language_id import LanguageIdentifier, is_held_out
+from feedtide.llm.line_dedup import LineDedup
 from feedtide.llm.packing import pack
+from feedtide.llm.pii import find_personal_data
+from feedtide.llm.pii_labelers import PROPOSERS
+from feedtide.llm.suffix_dedup import remove_repeats
 from feedtide.llm.url_filter import ALLOW, BLOCK, judge_urls
 
 # Host, path and verdict of the rules for crawled pages.
@@ -18,6 +23,26 @@ URL_RULES = (
     ("org", "/fr/", ALLOW),
 )
 
+# What url_verdicts returns, in plain SQL for DuckDB.
+URL_VERDICTS_SQL = f"""
+WITH rules(rule_host, rule_path, verdict) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+parsed AS (
+    SELECT
+        page_id,
+        translate(
+            regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+            'abcdefghijklmnopqrstuvwxyz'
+        ) AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM parsed
+LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum."""
@@ -26,6 +51,11 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group under links of at least 0.75 similarity in 5-word shingles."""
+    return JaccardJoin().components(read_table(spark, sf_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
@@ -34,16 +64,29 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document the number and a digest of its base spans, and all its spans."""
+    found = find_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long")
+
+    return found.withColumn("base", F.filter("spans", lambda span: span.is_base)).select(
+        "doc_id",
+        *(count(each.kind).alias(f"n_{each.kind}") for each in PROPOSERS if each.is_base),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def chat_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each conversation rendered for each of its participants, with the spans to learn from."""
     return rotate_perspectives(read_table(spark, sf_dir, "conversations"))
 
 
-def is_held_out() -> Column:
-    """The quarter of the documents that the language identifier never learns from."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
-
-
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, by a model that has learned from those not held out."""
     docs = read_table(spark, sf_dir, "documents")
@@ -51,6 +94,13 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one is connected to, and how many went."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    n_removed = F.size("removed_lines").cast("long").alias("n_lines_removed")
+    return LineDedup().dedup(docs).select("doc_id", n_removed, "text")
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the benchmark items that it holds and the fewest edits of any."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -61,3 +111,15 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
         F.array_min("matches.distance").alias("min_distance"),
     )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 200 bytes, and a digest of the rest."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
+    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
