@@ -63,7 +63,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the bounds of each text's ids."""
         data, bounds = flat_bytes(texts)
-        is_cut = _word_edges(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _word_edges(data, bounds) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -93,7 +93,9 @@ class Encoder:
     def _tokenized(self, words: list[bytes]) -> Iterator[bytes]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         for start in range(0, len(words), _WORDS_AT_ONCE):
-            texts = [word.decode(errors="replace") for word in words[start : start + _WORDS_AT_ONCE]]
+            texts = [
+                word.decode(errors="replace") for word in words[start : start + _WORDS_AT_ONCE]
+            ]
             if not self._by_word:
                 yield from (np.array(encode([text])[0].ids, TOKEN).tobytes() for text in texts)
                 continue
@@ -119,7 +121,7 @@ def with_separator(
     return np.insert(ids, bounds[1:], separator), bounds_of(np.diff(bounds) + 1)
 
 
-def _word_edges(data: np.ndarray) -> np.ndarray:
+def _word_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Positions at which the byte-level pattern starts a new match, whatever comes before or after.
 
     They are the end of a run of ASCII letters, the space before a word, and both sides of a line
@@ -128,7 +130,9 @@ def _word_edges(data: np.ndarray) -> np.ndarray:
     is_edge = np.zeros(len(data) + 1, bool)
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_edge[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    follows_blank = np.append(False, (data == ord(" ")) | (data == ord("\n")))
+    follows_blank[bounds] = False
+    blanks = np.flatnonzero(follows_blank) - 1
     blanks = blanks[~_MAY_BEGIN_BLANK[data[blanks + 1]]]
     is_edge[blanks] = True
     is_edge[blanks[data[blanks] == ord("\n")] + 1] = True
