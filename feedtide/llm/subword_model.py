@@ -77,8 +77,9 @@ class SubwordModel:
         return cls(np.hstack([embeddings @ layer, seen]))
 
     def calibrated(self, bags: Sequence[Bag], classes: Sequence[int]) -> SubwordModel:
-        """The model with the scaling under which these examples are most likely.
+        """The model with the scaling that gives these examples the best Brier score.
 
+        Unlike the likelihood, that score is not dominated by a few wrongly labelled examples.
         Targets are smoothed as in Platt scaling, so a few easy examples do not make it certain.
         """
         sizes = np.array([[bag.counts.sum()] for bag in bags])
@@ -87,13 +88,13 @@ class SubwordModel:
         targets = (np.eye(n_classes)[list(classes)] * len(bags) + 1) / (len(bags) + n_classes)
 
         def loss(model: SubwordModel) -> float:
-            return -(targets * np.log(model._probabilities(means, sizes) + 1e-300)).sum()
+            return np.square(model._probabilities(means, sizes) - targets).sum()
 
         scalings = product(_SHARPNESSES.tolist(), _HALF_WEIGHTS)
         return min((replace(self, sharpness=s, half_weight=h) for s, h in scalings), key=loss)
 
     def predict(self, buckets: np.ndarray) -> tuple[int, float, float]:
-        """The likeliest class of some subwords, its probability, and the share of known subwords."""
+        """The likeliest class of some subwords, its probability, and the share of known ones."""
         total = np.zeros(self.logits.shape[1])
         for start in range(0, len(buckets), _ROWS_AT_ONCE):
             rows = self.logits.take(buckets[start : start + _ROWS_AT_ONCE], axis=0)
