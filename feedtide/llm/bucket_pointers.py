@@ -15,9 +15,9 @@ def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
     are equal, and buckets are in lexicographic order.
 
     Suffixes start in the buckets of their q-grams. A bucket whose members agree on ``offset`` bytes
-    is then sorted by the pointers of the suffixes ``offset`` bytes on, and split. Those pointers have
-    been refined themselves, so each level sees twice as far as the one before. All buckets of a level
-    are sorted in one call, and a bucket with a single suffix is never touched again.
+    is then sorted by the pointers of the suffixes ``offset`` bytes on, and split. Those pointers
+    have been refined themselves, so each level sees twice as far as the one before. All buckets of
+    a level are sorted in one call, and a bucket with a single suffix is never touched again.
     """
     sorted_to = min(Q, depth)
     keys = eight_bytes(data, ">").astype(np.uint64) >> 8 * (8 - sorted_to)

@@ -41,10 +41,10 @@ def rotate_perspectives(
     """Render each conversation once for every participant, who is the assistant in it.
 
     ``turns`` has ``conv_id``, ``turn``, ``text`` and the column ``speaker``. The other participants
-    appear as ``user name=<speaker>``; turns of ``system`` stay what they are and get no rendering of
-    their own. A row has ``conv_id``, ``part``, ``perspective``, ``n_turns``, ``n_own_turns``, the
-    rendered ``text`` and ``loss_spans``: ``start`` and ``end``, in code points, of what the assistant
-    says, with the end marker. Everything outside them is masked.
+    appear as ``user name=<speaker>``; turns of ``system`` stay what they are and get no rendering
+    of their own. A row has ``conv_id``, ``part``, ``perspective``, ``n_turns``, ``n_own_turns``,
+    the rendered ``text`` and ``loss_spans``: ``start`` and ``end``, in code points, of what the
+    assistant says, with the end marker. Everything outside them is masked.
 
     A conversation continues in a new ``part`` after each ``part_chars`` characters, between turns,
     and a part is rendered for those who speak in it. So no conversation has to fit into one task.
@@ -82,14 +82,16 @@ def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
         return turns.withColumn("part", F.lit(0).cast("long"))
     marked = join_for(long_ones)(turns, long_ones, ["conv_id"], "left")
     is_long = F.col("n_chars").isNotNull()
-    counted = with_running(marked.where(is_long), ["conv_id"], _turn_order(), before=sum_before(size))
+    counted = with_running(
+        marked.where(is_long), ["conv_id"], _turn_order(), before=sum_before(size)
+    )
     return counted.unionByName(marked.where(~is_long), allowMissingColumns=True).select(
         *turns.columns, F.floor(F.zeroifnull("before") / part_chars).alias("part")
     )
 
 
 def _rendered(turns: DataFrame, template: Template) -> DataFrame:
-    """Each turn as a ``line`` that has its ``end`` somewhere in a rendering, and its loss ``span``."""
+    """Each turn's ``line``, the position of its ``end`` in the rendering, and its loss ``span``."""
     is_own = F.col("speaker") == F.col("perspective")
     name = F.regexp_replace(template.defused(F.col("speaker")), r"(?U)\s", "_")
     role = (

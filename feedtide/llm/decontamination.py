@@ -29,7 +29,7 @@ def find_contamination(
     block_bytes: int = BLOCK_BYTES,
     name: str = "matches",
 ) -> DataFrame:
-    """Add the column ``name``: each ``item_id`` of ``benchmark`` in the text, with its ``distance``.
+    """Add ``name``: each ``item_id`` of ``benchmark`` in the text, with its ``distance``.
 
     An item is in a text if some substring is at most ``error_rate`` edits for each of the item's
     characters away from it. Both are compared case-folded, with one space for any white space.

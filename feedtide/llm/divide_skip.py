@@ -32,7 +32,7 @@ class InvertedIndex:
     def search(
         self, query: np.ndarray, required: np.ndarray, wanted: np.ndarray
     ) -> Iterator[tuple[int, int]]:
-        """Each ``wanted`` set that shares its ``required`` number of tokens, and how many it shares.
+        """Each ``wanted`` set that shares its ``required`` number of tokens, and the overlap.
 
         With T the least of these numbers, the L longest lists are set aside. A result is then on at
         least T - L of the short ones, which are merged. Only those sets are probed for in the long.
@@ -57,21 +57,26 @@ class InvertedIndex:
                     yield candidate, int(overlap)
 
     def _lists(self, lists: np.ndarray, wanted: np.ndarray) -> Counter[tuple[int, ...]]:
-        """What is ``wanted`` of each list. The tokens of one passage have equal lists: count those."""
+        """What is ``wanted`` of each list. Equal lists, as those of one passage, are counted."""
         lengths = self._lengths[lists]
         postings = self._postings[ranges(self._bounds[lists], lengths)]
         postings, bounds = keep_where(postings, bounds_of(lengths), wanted[postings])
         entries = tuple(postings.tolist())
-        return Counter(entries[start:end] for start, end in pairwise(bounds.tolist()) if start < end)
+        return Counter(
+            entries[start:end] for start, end in pairwise(bounds.tolist()) if start < end
+        )
 
 
 def merge_skip(lists: Mapping[tuple[int, ...], int], threshold: int) -> Iterator[tuple[int, int]]:
     """The values on at least ``threshold`` of the ascending lists, and on how many they are.
 
     ``lists`` says how many times each list counts. When the least value falls short, as many lists
-    as cannot reach the threshold on their own leave the heap and jump to the value that is then least.
+    as cannot reach the threshold on their own leave the heap and jump to the value that is then
+    least.
     """
-    heap = [(values[0], number, values, times) for number, (values, times) in enumerate(lists.items())]
+    heap = [
+        (values[0], number, values, times) for number, (values, times) in enumerate(lists.items())
+    ]
     heapify(heap)
     while heap:
         least, popped, count = heap[0][0], [], 0

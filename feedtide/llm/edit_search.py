@@ -65,7 +65,7 @@ class _Stretch(Pattern):
 
 
 class EditSearch:
-    """Searches for non-empty ``patterns``, with ``error_rate`` edits for each of their characters."""
+    """Searches for non-empty ``patterns``, with ``error_rate`` edits for each character."""
 
     def __init__(self, patterns: Sequence[str], error_rate: float):
         pieces = defaultdict(list)
@@ -80,7 +80,7 @@ class EditSearch:
         self._automaton.make_automaton()
 
     def find(self, text: str) -> dict[int, int]:
-        """For each pattern that ``text`` holds within its budget, the fewest edits that it takes."""
+        """For each pattern that ``text`` holds within its budget, the fewest edits it takes."""
         found: dict[int, int] = {}
         tried = set()
         for last, uses in self._automaton.iter(text) if len(self._automaton) else ():
@@ -93,7 +93,9 @@ class EditSearch:
                         break
                     tried.add((stretch, origin))
                     start = max(origin + stretch.start - stretch.budget, 0)
-                    distance = stretch.distance_in(text[start : origin + stretch.end + stretch.budget])
+                    distance = stretch.distance_in(
+                        text[start : origin + stretch.end + stretch.budget]
+                    )
                     if distance > stretch.budget:
                         break
                 else:

@@ -1,7 +1,7 @@
 """I-Match fingerprints with randomised lexicons (Kołcz, Chowdhury and Alspector, 2004).
 
-A text is reduced to its distinct terms that are neither very common nor very rare in the corpus, and
-the sorted terms are hashed. One changed term changes that hash, so it is also taken over random
+A text is reduced to its distinct terms that are neither very common nor very rare in the corpus,
+and the sorted terms are hashed. One changed term changes that hash, so it is also taken over random
 subsets of the lexicon, some of which lack the term.
 """
 
@@ -69,15 +69,17 @@ class IMatch:
             .groupBy("term")
             .agg(F.sum("n_docs").alias("n_docs"))
         )
-        return cls(lasting(frequencies.where(F.col("n_docs").between(least, most)), "lexicon"), shares)
+        return cls(
+            lasting(frequencies.where(F.col("n_docs").between(least, most)), "lexicon"), shares
+        )
 
     def fingerprint(
         self, rows: DataFrame, column: str = "text", name: str = "fingerprint"
     ) -> DataFrame:
         """Add ``name``: for each subset the hash of the text's terms in it, or null if it has none.
 
-        Every row is kept, and equal texts get equal fingerprints. That of a null or empty text is all
-        nulls. A lexicon too large to broadcast is joined, with the same result.
+        Every row is kept, and equal texts get equal fingerprints. That of a null or empty text is
+        all nulls. A lexicon too large to broadcast is joined, with the same result.
         """
         shared, shares = self._shared, self._shares
 
@@ -100,11 +102,15 @@ class IMatch:
 
         @F.arrow_udf("array<long>")
         def terms(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([list_array(*term_sets(texts[some])) for some in text_slices(texts)])
+            return pa.concat_arrays(
+                [list_array(*term_sets(texts[some])) for some in text_slices(texts)]
+            )
 
         listed = texts.select(F.sha2("text", 256).alias("digest"), terms("text").alias("terms"))
         found = listed.select("digest", F.explode("terms").alias("term")).join(self.lexicon, "term")
-        return lasting(found.groupBy("digest").agg(F.collect_set("term").alias("terms")), "known-terms")
+        return lasting(
+            found.groupBy("digest").agg(F.collect_set("term").alias("terms")), "known-terms"
+        )
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -112,9 +118,13 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
     It is 1 for equal fingerprints, also for those of two texts without terms.
     """
-    agreement = F.zip_with(left, right, lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b)))
+    agreement = F.zip_with(
+        left, right, lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b))
+    )
     judged = F.array_compact(agreement)
-    return F.coalesce(F.try_divide(F.size(F.array_remove(judged, False)), F.size(judged)), F.lit(1.0))
+    return F.coalesce(
+        F.try_divide(F.size(F.array_remove(judged, False)), F.size(judged)), F.lit(1.0)
+    )
 
 
 def term_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +136,9 @@ def term_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        terms = np.concatenate([term_sets(batch["text"][some])[0] for some in text_slices(batch["text"])])
+        terms = np.concatenate(
+            [term_sets(batch["text"][some])[0] for some in text_slices(batch["text"])]
+        )
         yield pa.record_batch(list(np.unique(terms, return_counts=True)), ["term", "n_docs"])
 
 
@@ -136,7 +148,9 @@ def _fingerprints(texts: pa.Array, lexicon: np.ndarray, shares: Sequence[float])
     if len(lexicon):
         is_known = lexicon.take(lexicon.searchsorted(terms), mode="clip") == terms
     too_few = np.diff(keep_where(terms, bounds, is_known)[1]) < MIN_TERMS
-    terms, bounds = keep_where(terms.view(np.uint64), bounds, is_known | too_few.repeat(np.diff(bounds)))
+    terms, bounds = keep_where(
+        terms.view(np.uint64), bounds, is_known | too_few.repeat(np.diff(bounds))
+    )
     hashes = np.zeros((len(texts), len(shares)), np.uint64)
     seeds = mix(np.arange(1, len(shares) + 1, dtype=np.uint64) * GOLDEN) | 1
     for subset, (seed, share) in enumerate(zip(seeds, shares)):

@@ -6,9 +6,10 @@
    passage lead to the same group and a set is sent to few.
 3. A group is indexed in *lanes* of bounded size, and its sets are searched for with DivideSkip.
 
-For components, not every link has to be found. Each lane is given the most typical set of its group,
-the *pivot*. What hangs together with it in the lane is done, and only the other sets, the *strays*,
-are searched for in all lanes. So a group of a million near copies takes about a million comparisons.
+For components, not every link has to be found. Each lane is given the most typical set of its
+group, the *pivot*. What hangs together with it in the lane is done, and only the other sets, the
+*strays*, are searched for in all lanes. So a group of a million near copies takes about a million
+comparisons.
 """
 
 from collections.abc import Iterator
@@ -47,9 +48,10 @@ class JaccardJoin:
     """Links documents whose sets of ``n_words``-word shingles are at least ``threshold`` similar.
 
     Words are parted by ASCII white space, and A to Z count as a to z. A text of fewer words is one
-    shingle. A null text or one without words has none and links with nothing. Rows without an id are
-    left out; of rows that share one, only the greatest text counts. Shingles are compared by 64-bit
-    hashes. ``lane_shingles`` bounds what a task indexes at once and has no effect on the result.
+    shingle. A null text or one without words has none and links with nothing. Rows without an id
+    are left out; of rows that share one, only the greatest text counts. Shingles are compared by
+    64-bit hashes. ``lane_shingles`` bounds what a task indexes at once and has no effect on the
+    result.
     """
 
     threshold: Fraction = Fraction(3, 4)
@@ -97,10 +99,14 @@ class JaccardJoin:
         sets = work.keep(shingle_sets(docs, self.n_words, self.threshold))
         may_link = F.col("digest").isNotNull()
         alike = [F.first(name).alias(name) for name in ("n_shingles", "shingles")]
-        classes = sets.where(may_link).groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
+        classes = sets.where(may_link).groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"), *alike
+        )
         classes = work.keep(classes)
         names = classes.select("digest", F.col("doc_id").alias("class_id"))
-        named = sets.where(may_link).join(names, "digest").select("doc_id", "n_shingles", "class_id")
+        named = sets.where(may_link).join(names, "digest").select(
+            "doc_id", "n_shingles", "class_id"
+        )
         return named.union(sets.where(~may_link).select("doc_id", "n_shingles", "doc_id")), classes
 
     def _seats(self, classes: DataFrame, work: Workspace) -> DataFrame:
@@ -209,7 +215,9 @@ def _reach(lane: pa.Table, threshold: Fraction) -> pa.Table:
         frontier = [root] if unreached[root] else []
         unreached[root] = False
         while frontier and unreached.any():
-            found = [other for other, _ in _similar(index, sets[frontier.pop()], threshold, unreached)]
+            found = [
+                other for other, _ in _similar(index, sets[frontier.pop()], threshold, unreached)
+            ]
             roots[found], unreached[found] = doc_ids[root], False
             frontier += found
     is_stray = (roots != pivot) & (lane["n_lanes"][0].as_py() > 1)
@@ -227,7 +235,9 @@ def _search(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
         trees = np.arange(len(lane))
         for query_id, query in zip(queries["doc_id"].to_pylist(), _sets(queries)):
             wanted = doc_ids != query_id if spanning else doc_ids > query_id
-            found = {trees[other]: (other, n) for other, n in _similar(index, query, threshold, wanted)}
+            found = {
+                trees[other]: (other, n) for other, n in _similar(index, query, threshold, wanted)
+            }
             links += [(query_id, doc_ids[other], overlap) for other, overlap in found.values()]
             if spanning and found:
                 trees[np.isin(trees, list(found))] = min(found)

@@ -23,7 +23,9 @@ MAX_LANGUAGES = 500
 # One example in so many is kept out of the descent, for calibration.
 _CALIBRATE_EVERY = 5
 _EXCERPT_WORDS = (1, 2, 4, 8, 16, 32)
-_VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
+_VERDICT = pa.struct(
+    [("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())]
+)
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,9 @@ class LanguageIdentifier:
         """
         supply_code(labelled.sparkSession)
         sample = _sample(labelled, max_examples, max_bytes)
-        rows = sample.mapInArrow(_examples, "lang string, draw double, bags array<binary>").collect()
+        rows = sample.mapInArrow(
+            _examples, "lang string, draw double, bags array<binary>"
+        ).collect()
         rows.sort()
         languages = tuple(sorted({row.lang for row in rows}))
         if not languages:
@@ -109,7 +113,9 @@ def _sample(labelled: DataFrame, max_examples: int, max_bytes: int) -> DataFrame
     """Distinct ``lang`` and ``text``, chosen by a hash, with the ``draw`` that orders them."""
     rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    distinct = rows.select("lang", F.xxhash64("text"), F.octet_length("text").alias("size")).distinct()
+    distinct = rows.select(
+        "lang", F.xxhash64("text"), F.octet_length("text").alias("size")
+    ).distinct()
     totals = distinct.groupBy("lang").agg(F.count("*"), F.sum("size")).take(MAX_LANGUAGES + 1)
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
@@ -118,7 +124,8 @@ def _sample(labelled: DataFrame, max_examples: int, max_bytes: int) -> DataFrame
         for lang, n_texts, n_bytes in totals
     }
     share = F.map_from_arrays(
-        F.lit(list(shares)).cast("array<string>"), F.lit(list(shares.values())).cast("array<double>")
+        F.lit(list(shares)).cast("array<string>"),
+        F.lit(list(shares.values())).cast("array<double>"),
     )[F.col("lang")]
     uniform = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
     drawn = rows.withColumn("draw", uniform / share).where(F.col("draw") < 1).distinct()

@@ -35,8 +35,9 @@ class LineDedup:
       ``block_bits``, as they must if they differ in fewer bits than there are blocks, and
     * their edit distance in words is at most ``1 - min_similarity`` of the longer one's words.
 
-    Shorter blocks find more, but unrelated lines then meet more often: keep ``2 ** block_bits`` above
-    the number of lines. ``lane_lines`` bounds a task's share of one block and does not affect results.
+    Shorter blocks find more, but unrelated lines then meet more often: keep ``2 ** block_bits``
+    above the number of lines. ``lane_lines`` bounds a task's share of one block and does not affect
+    results.
 
     Lines end at line feeds. Those without a word always stay, and a null text stays null. Rows
     without an id are left out; of rows that share one, only that with the greatest text is kept.
@@ -48,7 +49,7 @@ class LineDedup:
     lane_lines: int = 1_000
 
     def dedup(self, docs: DataFrame, name: str = "removed_lines") -> DataFrame:
-        """``docs`` with the shortened ``text``, and the numbers of the removed lines as ``name``."""
+        """``docs`` with the shortened ``text``, and the removed lines' numbers as ``name``."""
         removed = self._removed_lines(docs).withColumnRenamed("line_numbers", name)
         lines = unused_name(docs, "lines")
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), name)
@@ -95,7 +96,10 @@ class LineDedup:
         lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
         words = evaluated_once(lines, words=_words(F.col("text")))
         words = evaluated_once(words, wording=F.xxhash64("words")).select(
-            "doc_id", "number", "wording", F.posexplode(F.array_distinct("words")).alias("at", "word")
+            "doc_id",
+            "number",
+            "wording",
+            F.posexplode(F.array_distinct("words")).alias("at", "word"),
         )
         hashed = words.withColumns(
             {name: F.xxhash64(F.lit(seed), "word") for seed, name in enumerate(self._names)}
@@ -112,11 +116,14 @@ class LineDedup:
         shifts = range(0, 65 - self.block_bits, self.block_bits)
         blocks = [F.shiftrightunsigned(name, shift) for name in self._names for shift in shifts]
         return F.array(
-            *(block.bitwiseAND(mask).bitwiseXOR(number << 56) for number, block in enumerate(blocks))
+            *(
+                block.bitwiseAND(mask).bitwiseXOR(number << 56)
+                for number, block in enumerate(blocks)
+            )
         )
 
     def _meeting(self, wordings: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
-        """Each ``block`` of two or more wordings, with the first ``line`` and ``symbols`` of each."""
+        """Each ``block`` of several wordings, with the first ``line`` and ``symbols`` of each."""
         listed = wordings.select(
             F.explode(self._blocks()).alias("block"), F.col("first").alias("line")
         )
@@ -124,9 +131,12 @@ class LineDedup:
         members = work.keep(listed.join(shared, "block"))
         wanted = members.groupBy("line.doc_id").agg(F.collect_set("line.number").alias("numbers"))
         split = evaluated_once(texts.join(wanted, "doc_id"), lines=F.split("text", "\n"))
-        picked = F.transform("numbers", lambda n: F.struct(n.alias("number"), F.get("lines", n).alias("text")))
+        picked = F.transform(
+            "numbers", lambda n: F.struct(n.alias("number"), F.get("lines", n).alias("text"))
+        )
         spelled = split.select("doc_id", F.inline(picked)).select(
-            F.struct("doc_id", "number").alias("line"), _symbols(_words(F.col("text"))).alias("symbols")
+            F.struct("doc_id", "number").alias("line"),
+            _symbols(_words(F.col("text"))).alias("symbols"),
         )
         return work.keep(members.join(spelled, "line"))
 
@@ -154,7 +164,9 @@ class LineDedup:
             compared.withColumn("lane", F.pmod(F.xxhash64("line"), F.col("n_lanes")))
             .join(strays, ["block", "lane"])
             .where(F.when(is_new_pair, self._is_similar(F.col("symbols"), F.col("stray.symbols"))))
-            .select("stray.line", F.when(F.col("is_attached"), F.col("pivot")).otherwise(F.col("line")))
+            .select(
+                "stray.line", F.when(F.col("is_attached"), F.col("pivot")).otherwise(F.col("line"))
+            )
         )
         attached = compared.where("is_attached").select("line", "pivot")
         return attached.union(further).toDF("a", "b").distinct()
@@ -185,6 +197,10 @@ def _majority_bits(hashes: str) -> Column:
     if it is above half.
     """
     bias = (0x3FFF - F.shiftright(F.count("*"), 1)) * _ONES
-    counters = (F.sum(F.shiftrightunsigned(hashes, bit).bitwiseAND(_ONES)) for bit in range(_COUNTER_BITS))
+    counters = (
+        F.sum(F.shiftrightunsigned(hashes, bit).bitwiseAND(_ONES)) for bit in range(_COUNTER_BITS)
+    )
     votes = (F.shiftrightunsigned(total + bias, 14).bitwiseAND(_ONES) for total in counters)
-    return reduce(lambda a, b: a.bitwiseOR(b), (F.shiftleft(vote, bit) for bit, vote in enumerate(votes)))
+    return reduce(
+        lambda a, b: a.bitwiseOR(b), (F.shiftleft(vote, bit) for bit, vote in enumerate(votes))
+    )

@@ -1,8 +1,8 @@
 """Packing documents into training sequences, in the order of their ids.
 
 The ids of consecutive documents form one long row that has to be cut into windows. A dynamic
-program chooses the cuts with the least padding plus penalties. The corpus is packed in runs of a few
-megabytes, each on its own, which costs one partly filled window for each run.
+program chooses the cuts with the least padding plus penalties. The corpus is packed in runs of a
+few megabytes, each on its own, which costs one partly filled window for each run.
 """
 
 from collections import deque
@@ -60,9 +60,9 @@ def pack(
     """One row for each piece of a document that lies in one sequence.
 
     A document has ``doc_tokens`` ids, the last of which is the separator. A piece is ``length`` of
-    them from ``start`` on; ``token_ids`` holds them as little-endian unsigned 32-bit numbers. It lies
-    at ``offset`` in the sequence ``sequence_id``. Sequence ids rise with the documents' ids, with
-    gaps, and are the same in every run.
+    them from ``start`` on; ``token_ids`` holds them as little-endian unsigned 32-bit numbers. It
+    lies at ``offset`` in the sequence ``sequence_id``. Sequence ids rise with the documents' ids,
+    with gaps, and are the same in every run.
 
     A null or empty text is the separator alone, and a long one spans as many sequences as it needs.
     Rows without an id are left out; of rows that share one, the greatest text is packed.

@@ -21,12 +21,12 @@ CONTEXT = 40
 def find_personal_data(
     docs: DataFrame, min_probability: float = 0.5, name: str = "spans"
 ) -> DataFrame:
-    """Add the column ``name``: ``kind``, ``start``, ``end`` and ``is_base`` of each span of the text.
+    """Add ``name``: ``kind``, ``start``, ``end`` and ``is_base`` of each span of the text.
 
     Positions count code points from 0, the end is exclusive, and spans are ordered by kind as in
-    ``KINDS``, then by start. Base spans are the leftmost matches for e-mail addresses, IP addresses,
-    card numbers and international phone numbers that pass their tests; they always stay. The
-    classifier adds other spans where they overlap no base span.
+    ``KINDS``, then by start. Base spans are the leftmost matches for e-mail addresses, IP
+    addresses, card numbers and international phone numbers that pass their tests; they always stay.
+    The classifier adds other spans where they overlap no base span.
 
     Every row is kept, also a repeated one or one without an id. A null or empty text has no spans.
     """
@@ -51,20 +51,28 @@ def find_personal_data(
 
 def redacted(text: Column | str, spans: Column | str) -> Column:
     """The text with ``<KIND>`` in place of each span. Overlapping spans become one."""
-    in_order = F.sort_array(F.transform(spans, lambda span: F.struct(span.start, span.end, span.kind)))
+    in_order = F.sort_array(
+        F.transform(spans, lambda span: F.struct(span.start, span.end, span.kind))
+    )
 
     def step(done: Column, span: Column) -> Column:
         clear = F.substring(text, done.end + 1, span.col1 - done.end)
-        added = F.when(span.col1 >= done.end, F.concat(clear, F.format_string("<%s>", F.upper(span.col3))))
+        added = F.when(
+            span.col1 >= done.end, F.concat(clear, F.format_string("<%s>", F.upper(span.col3)))
+        )
         return F.struct(
-            F.concat_ws("", done.head, added).alias("head"), F.greatest(done.end, span.col2).alias("end")
+            F.concat_ws("", done.head, added).alias("head"), F.greatest(
+                done.end, span.col2
+            ).alias("end")
         )
 
     def finish(done: Column) -> Column:
         return F.concat(done.head, F.substr(text, done.end + 1))
 
     named = in_order.cast("array<struct<col1: int, col2: int, col3: string>>")
-    return F.aggregate(named, F.struct(F.lit("").alias("head"), F.lit(0).alias("end")), step, finish)
+    return F.aggregate(
+        named, F.struct(F.lit("").alias("head"), F.lit(0).alias("end")), step, finish
+    )
 
 
 def _doc_key() -> Column:
@@ -86,12 +94,18 @@ def _candidates(docs: DataFrame) -> DataFrame:
             F.lit(each.kind).alias("kind"),
             F.lit(each.is_base).alias("from_base"),
             F.lit(each.pattern).alias("pattern"),
-            F.when(F.col(triggers[each.trigger]), F.regexp_extract_all(text, F.lit(each.pattern), 0)).alias("match"),
+            F.when(
+                F.col(triggers[each.trigger]), F.regexp_extract_all(text, F.lit(each.pattern), 0)
+            ).alias("match"),
         )
         for each in PROPOSERS
     ]
-    searched = texts.select("doc_id", "text", F.inline(F.array(*searches))).where(F.size("match") > 0)
-    searched = evaluated_once(searched, text_hash=F.xxhash64(text), gaps=F.split(text, F.col("pattern")))
+    searched = texts.select("doc_id", "text", F.inline(F.array(*searches))).where(
+        F.size("match") > 0
+    )
+    searched = evaluated_once(
+        searched, text_hash=F.xxhash64(text), gaps=F.split(text, F.col("pattern"))
+    )
     source = ["doc_id", "text_hash", "kind", "from_base"]
     before = F.slice("gaps", 1, F.size("match")).alias("before")
     after = F.slice("gaps", 2, F.size("match")).alias("after")
@@ -117,7 +131,9 @@ def _per_row(spans: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``spans``, without the added ones that overlap a base span."""
     of_text = Window.partitionBy("doc_id", "text_hash")
     base_reaches = F.max(F.when(F.col("is_base"), F.col("end"))).over(of_text.orderBy("start"))
-    base_resumes = F.min(F.when(F.col("is_base"), F.col("start"))).over(of_text.orderBy(F.desc("start")))
+    base_resumes = F.min(F.when(F.col("is_base"), F.col("start"))).over(
+        of_text.orderBy(F.desc("start"))
+    )
     overlaps = (base_reaches > F.col("start")) | (base_resumes < F.col("end"))
     span = F.struct("kind", "start", "end", "is_base").alias("span")
     ranked = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), span)

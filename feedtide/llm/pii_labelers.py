@@ -1,7 +1,7 @@
 """The patterns that propose spans of personal data, and the labelers that vote on them.
 
-A labeler is a column over a candidate's ``kind``, its ``match`` and the text ``before`` and ``after``
-it. It is 1 for personal data, -1 against and 0 to abstain.
+A labeler is a column over a candidate's ``kind``, its ``match`` and the text ``before`` and
+``after`` it. It is 1 for personal data, -1 against and 0 to abstain.
 """
 
 from typing import NamedTuple
@@ -25,8 +25,8 @@ KINDS = ("email", "ip", "card", "phone", "national_id", "address", "name")
 _TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Dear|Hello|Hi|Herr|Frau|Madame|Monsieur|Señor|Señora"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 
-# Quantifiers are possessive and matches start at the beginning of a run, so that a text of any shape
-# is read in linear time and without recursion.
+# Quantifiers are possessive and matches start at the beginning of a run, so that a text of any
+# shape is read in linear time and without recursion.
 PROPOSERS = (
     Proposer(
         "email",
@@ -46,7 +46,12 @@ PROPOSERS = (
     Proposer("phone", False, "[0-9]", r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"),
     Proposer("national_id", False, "[0-9]", r"[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     Proposer("address", False, "[0-9]", rf"(?<![0-9.-])[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}"),
-    Proposer("name", False, r"\p{Lu}", rf"(?=\p{{Lu}})(?!(?:{_TITLES}) ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}"),
+    Proposer(
+        "name",
+        False,
+        r"\p{Lu}",
+        rf"(?=\p{{Lu}})(?!(?:{_TITLES}) ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}",
+    ),
 )
 
 # Gazetteers: common given names and surnames, words in the names of things, kinds of street,
@@ -101,7 +106,9 @@ def is_valid_base() -> Column:
 def labelers() -> dict[str, Column]:
     """The vote of each labeler, by name."""
     cued = F.coalesce(*(F.when(F.col("kind") == kind, _follows(cue)) for kind, cue in CUES.items()))
-    is_embedded = F.col("before").rlike(r"[\p{L}\p{N}]-?\z") | F.col("after").rlike(r"\A-?[\p{L}\p{N}]")
+    is_embedded = F.col("before").rlike(r"[\p{L}\p{N}]-?\z") | F.col("after").rlike(
+        r"\A-?[\p{L}\p{N}]"
+    )
     return {
         "by_format": _by_format(),
         "by_gazetteer": _by_gazetteer(),
@@ -153,7 +160,9 @@ def _vote(in_favour: Column, against: Column | None = None) -> Column:
 
 def _follows(cues: str) -> Column:
     """Whether one of ``cues`` comes before the match, with at most two short words in between."""
-    return F.col("before").rlike(rf"(?iU)\b(?:{cues})(?:\W+(?:me|us|at|on|is|no|number)){{0,2}}\W+\z")
+    return F.col("before").rlike(
+        rf"(?iU)\b(?:{cues})(?:\W+(?:me|us|at|on|is|no|number)){{0,2}}\W+\z"
+    )
 
 
 def _digits() -> Column:
@@ -169,6 +178,8 @@ def _passes_luhn() -> Column:
     from_right = F.regexp_extract_all(F.reverse("match"), F.lit("[0-9]"), 0).cast("array<int>")
     values = F.transform(
         from_right,
-        lambda digit, place: F.when(place % 2 == 0, digit).otherwise(2 * digit - 9 * (digit > 4).cast("int")),
+        lambda digit, place: F.when(place % 2 == 0, digit).otherwise(
+            2 * digit - 9 * (digit > 4).cast("int")
+        ),
     )
     return F.aggregate(values, F.lit(0), lambda total, value: total + value) % 10 == 0

@@ -48,7 +48,9 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum."""
     pieces = pack(read_table(spark, sf_dir, "documents"))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,7 +71,9 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = find_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
     def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long")
@@ -91,7 +95,9 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, by a model that has learned from those not held out."""
     docs = read_table(spark, sf_dir, "documents")
     judged = LanguageIdentifier.fit(docs.where(~is_held_out())).identify(docs)
-    return judged.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
+    return judged.select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected"
+    )
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,7 +121,9 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 200 bytes, and a digest of the rest."""
-    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
+    n_removed = F.aggregate(
+        "removed", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start
+    )
     return remove_repeats(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
         "n_bytes",

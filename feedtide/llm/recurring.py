@@ -1,9 +1,10 @@
 """Which of a corpus's hashed values, such as its shingles, occur more than once.
 
 There is about one value for each word, far too many for a row each. So a task sorts its occurrences
-into buckets by hash and shuffles one packed cell for each bucket, at about five bytes an occurrence.
-A value that is frequent within a task is known to recur. It sends one witness to its own bucket and
-spreads its other occurrences over all, so no bucket grows with the popularity of a value.
+into buckets by hash and shuffles one packed cell for each bucket, at about five bytes an
+occurrence. A value that is frequent within a task is known to recur. It sends one witness to its
+own bucket and spreads its other occurrences over all, so no bucket grows with the popularity of a
+value.
 """
 
 from collections.abc import Callable, Iterable, Iterator

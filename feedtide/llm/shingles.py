@@ -32,12 +32,15 @@ _BYTES_PER_WORD = 6
 def shingle_sets(docs: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
     """``doc_id``, ``n_shingles``, and the sorted ``shingles`` with their ``digest``.
 
-    A document can only reach the similarity ``threshold`` with another if that share of its shingles
-    occurs elsewhere. For the others, which are most, the list is empty and the digest null.
+    A document can only reach the similarity ``threshold`` with another if that share of its
+    shingles occurs elsewhere. For the others, which are most, the list is empty and the digest
+    null.
     """
     texts = one_per_id(named_texts(docs))
     shared = recurring(texts, partial(_occurrences, n_words), total_bytes(docs) // _BYTES_PER_WORD)
-    counts = shared.select("doc_id", (F.size("places") + F.size("crowded_places")).alias("n_shared"))
+    counts = shared.select(
+        "doc_id", (F.size("places") + F.size("crowded_places")).alias("n_shared")
+    )
     return texts.join(counts, "doc_id", "left").mapInArrow(
         partial(_sets, n_words, threshold),
         "doc_id long, n_shingles long, digest binary, shingles array<long>",
@@ -70,13 +73,16 @@ def hashed_shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarr
 def _occurrences(n_words: int, batches: Batches) -> Iterator[Occurrences]:
     for batch in small_batches(batches):
         shingles, bounds = hashed_shingles(batch["text"], n_words)
-        yield Occurrences(shingles.view(np.uint64), batch["doc_id"].to_numpy().repeat(np.diff(bounds)))
+        yield Occurrences(
+            shingles.view(np.uint64), batch["doc_id"].to_numpy().repeat(np.diff(bounds))
+        )
 
 
 def _sets(n_words: int, threshold: Fraction, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         shingles, bounds = hashed_shingles(batch["text"], n_words)
-        sizes, n_shared = np.diff(bounds), batch["n_shared"].fill_null(0).to_numpy().astype(np.int64)
+        sizes = np.diff(bounds)
+        n_shared = batch["n_shared"].fill_null(0).to_numpy().astype(np.int64)
         may_link = n_shared * threshold.denominator >= sizes * threshold.numerator
         shingles, bounds = keep_where(shingles, bounds, may_link.repeat(sizes))
         digests = [xxh3_128_digest(shingles[a:b]) if a < b else None for a, b in pairwise(bounds)]

@@ -1,8 +1,8 @@
 """Removing every passage that occurs twice in a corpus, byte for byte.
 
-A *window* is the string of a fixed number of bytes that starts at some position. Sorting the suffixes
-of a whole corpus would move many times its size, so the suffix array is built only in the parts that
-can hold two equal windows:
+A *window* is the string of a fixed number of bytes that starts at some position. Sorting the
+suffixes of a whole corpus would move many times its size, so the suffix array is built only in the
+parts that can hold two equal windows:
 
 1. Each window is given an *anchor*, a third of it that its content alone picks. Equal windows have
    equal anchors. Neighbouring windows mostly share theirs, and together they form a *stretch*.
@@ -83,7 +83,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .mapInArrow(partial(_repeats_by_sorting, window), "doc_id long, span long")
     )
     by_hashing = recurring(texts_with("crowded_places"), partial(_windows, window), n_expected)
-    spans = by_sorting.union(by_hashing.select("doc_id", F.explode(F.concat("places", "crowded_places"))))
+    spans = by_sorting.union(
+        by_hashing.select("doc_id", F.explode(F.concat("places", "crowded_places")))
+    )
     per_doc = spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     return texts.join(per_doc, "doc_id", "left").mapInArrow(
         _without_spans,
@@ -175,7 +177,9 @@ def _windows(window: int, batches: Batches) -> Iterator[Occurrences]:
                 digests += [xxh3_128_digest(piece[at : at + window]) for at in range(count)]
         hashes, checks = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2).T
         spans = np.append(places >> _BITS, ranges(places >> 2 * _BITS, n_windows) << _BITS | window)
-        yield Occurrences(hashes, np.append(doc_ids, doc_ids.repeat(n_windows)), spans, checks >> 32)
+        yield Occurrences(
+            hashes, np.append(doc_ids, doc_ids.repeat(n_windows)), spans, checks >> 32
+        )
 
 
 def _whole_anchors(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -230,7 +234,9 @@ def _without_spans(batches: Batches) -> Iterator[pa.RecordBatch]:
         edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
         kept = data[np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))]
         runs_before = np.searchsorted(doc, np.arange(len(bounds)))
-        runs = pa.StructArray.from_arrays([starts - bounds[doc], ends - bounds[doc]], ["start", "end"])
+        runs = pa.StructArray.from_arrays(
+            [starts - bounds[doc], ends - bounds[doc]], ["start", "end"]
+        )
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

@@ -24,13 +24,13 @@ def judge_urls(
     """Add ``host``, ``path``, the deciding ``rule`` and the ``verdict`` to each row with a ``url``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
-    URL's path starts with the rule's. The longest rule decides, and among equally long ones a block.
-    Where none fits, ``rule`` is null and the verdict is ``default``.
+    URL's path starts with the rule's. The longest rule decides, and among equally long ones a
+    block. Where none fits, ``rule`` is null and the verdict is ``default``.
 
-    The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z in lower case,
-    and the path from there to the next ``?`` or ``#``. Both are empty if the URL is null or has no
-    ``://``. Every row is kept, also a repeated one. A rule with a null path fits any path; one
-    without a host or with an unknown verdict is ignored.
+    The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z in lower
+    case, and the path from there to the next ``?`` or ``#``. Both are empty if the URL is null or
+    has no ``://``. Every row is kept, also a repeated one. A rule with a null path fits any path;
+    one without a host or with an unknown verdict is ignored.
     """
     url = whole_text("url")
     parts = {"host": _ascii_lower(F.regexp_extract(url, _URL, 1))}

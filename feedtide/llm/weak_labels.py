@@ -1,7 +1,7 @@
 """Learning a classifier from the votes of labelers that are sometimes wrong, without true labels.
 
-Votes and features are discrete, so Spark reduces any number of examples to a table of counts with at
-most one row for each combination. The two models are fitted to that table.
+Votes and features are discrete, so Spark reduces any number of examples to a table of counts with
+at most one row for each combination. The two models are fitted to that table.
 """
 
 from __future__ import annotations
@@ -35,13 +35,15 @@ class WeakClassifier:
     def fit(
         cls, examples: DataFrame, kinds: Sequence[str], votes: Sequence[str], flags: Sequence[str]
     ) -> WeakClassifier:
-        """``votes`` are columns of 1, -1 or 0 to abstain; ``flags`` are further features, 0 or 1."""
+        """``votes`` are columns of 1, -1 or 0 to abstain; ``flags`` are features of 0 or 1."""
         columns = [*votes, *flags]
         table = sorted(examples.groupBy("kind", *columns).count().collect())
         of_kind = np.eye(len(kinds))[[kinds.index(row[0]) for row in table]]
         numbers = np.array([row[1:] for row in table], float).reshape(-1, len(columns) + 1)
         values, counts = numbers[:, :-1], numbers[:, -1]
-        shares, accuracies, labels = estimate_reliabilities(of_kind, values[:, : len(votes)], counts)
+        shares, accuracies, labels = estimate_reliabilities(
+            of_kind, values[:, : len(votes)], counts
+        )
         start = np.concatenate([_logit(shares), _logit(accuracies), np.zeros(len(flags))])
         fitted = _regression(np.hstack([of_kind, values]), labels, counts, start).tolist()
         return cls(

@@ -19,7 +19,9 @@ CLASHING_NAMES = """
 """.split()
 
 
-def frame(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:
+def frame(
+    spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string"
+) -> DataFrame:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
     return spark.createDataFrame(table)

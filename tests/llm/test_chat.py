@@ -12,7 +12,10 @@ TURNS = "conv_id long, turn long, role string, text string"
 def rendered(turns, perspective):
     """The text of ``(speaker, text)`` turns, and what ``perspective`` says in it."""
     roles = {perspective: "assistant", "system": "system"}
-    lines = [f"<|im_start|>{roles.get(who, f'user name={who}')}\n{text}<|im_end|>\n" for who, text in turns]
+    lines = [
+        f"<|im_start|>{roles.get(who, f'user name={who}')}\n{text}<|im_end|>\n"
+        for who, text in turns
+    ]
     return "".join(lines), [f"{text}<|im_end|>" for who, text in turns if who == perspective]
 
 
@@ -32,13 +35,17 @@ def test_every_participant_is_the_assistant_once(spark):
         (2, 0, "system", "Nobody speaks."),
         (None, 0, "ann", "No conversation."),
     ]
-    order = [("system", "Be brief."), ("bo", "Tea 🙂?"), ("ann", "Yes."), ("ann", "Yes."), ("cy", "")]
+    order = [
+        ("system", "Be brief."), ("bo", "Tea 🙂?"), ("ann", "Yes."), ("ann", "Yes."), ("cy", "")
+    ]
     order += [("unknown", "x" * 500_000), ("ann", "last")]
     found = rotate_perspectives(with_clashing_columns(frame(spark, rows, TURNS))).collect()
     assert sorted(row.perspective for row in found) == ["ann", "bo", "cy", "unknown"]
     for row in found:
         assert (row.text, unmasked(row)) == rendered(order, row.perspective)
-        assert (row.conv_id, row.part, row.n_turns, row.n_own_turns) == (1, 0, 7, len(row.loss_spans))
+        assert (row.conv_id, row.part, row.n_turns, row.n_own_turns) == (
+            1, 0, 7, len(row.loss_spans)
+        )
 
 
 def test_speakers_cannot_fake_a_turn(spark):

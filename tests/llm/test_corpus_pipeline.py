@@ -28,7 +28,9 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, small
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         before, docs = docs, lasting(stage(spark, docs, small_data), name)
-        gone.append({n for (n,) in before.select("doc_id").subtract(docs.select("doc_id")).collect()})
+        gone.append(
+            {n for (n,) in before.select("doc_id").subtract(docs.select("doc_id")).collect()}
+        )
     assert [ids & planted.keys() for ids in gone] == [{9001}, {9002}, {9003}, {9004}, set()]
     assert before.count() > 0.8 * len(rows)
     assert before.where(~F.length("text").eqNullSafe(F.col("n_chars"))).isEmpty()
@@ -36,5 +38,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, small
 
 def test_run_on_empty_tables(spark, small_data, tmp_path):
     for name in ("documents", "benchmark"):
-        read_table(spark, small_data, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+        read_table(spark, small_data, name).limit(0).write.parquet(
+            str(tmp_path / f"{name}.parquet")
+        )
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

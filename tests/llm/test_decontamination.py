@@ -6,7 +6,14 @@ from hypothesis import strategies as st
 from feedtide.llm.decontamination import drop_contaminated, find_contamination, normalised
 from feedtide.llm.edit_search import EditSearch, Pattern, edit_budget
 from feedtide.llm.queries import benchmark_contamination
-from tests.llm.corpora import edit_distance, frame, odd_rows, stored_rows, with_clashing_columns, words
+from tests.llm.corpora import (
+    edit_distance,
+    frame,
+    odd_rows,
+    stored_rows,
+    with_clashing_columns,
+    words,
+)
 
 ITEMS = "item_id long, text string"
 patterns = st.text("ab🙂", min_size=1, max_size=24)
@@ -32,11 +39,15 @@ def test_edited_items_and_odd_rows_with_the_benchmark_in_blocks(spark):
 
     def with_typos(n):
         """A deliberately corrupted copy of the first item."""
-        return "".join("#" if at % 11 == 5 and at < 11 * n else char for at, char in enumerate(first))
+        return "".join(
+            "#" if at % 11 == 5 and at < 11 * n else char for at, char in enumerate(first)
+        )
 
     rows = [(1, f"x {second}{first}"), (2, first.upper().replace(" ", " \n")), (3, with_typos(8))]
     rows += [(4, with_typos(9)), (5, first[:60]), (None, second), *odd_rows()]
-    items = frame(spark, [(1, first), (1, first), (2, second), (3, None), (4, " "), (None, "qq")], ITEMS)
+    items = frame(
+        spark, [(1, first), (1, first), (2, second), (3, None), (4, " "), (None, "qq")], ITEMS
+    )
     docs = with_clashing_columns(frame(spark, rows))
     found = find_contamination(docs, items, block_bytes=120).collect()
     assert len(found) == len(rows)
@@ -57,7 +68,9 @@ def test_empty_tables(spark):
 
 def test_query_finds_the_verbatim_items_of_the_sample_corpus(spark, medium_data):
     items = [normalised(text) for (text,) in stored_rows(medium_data, "benchmark", "text")]
-    texts = {n: normalised(text) for n, text in stored_rows(medium_data, "documents", "doc_id", "text")}
+    texts = {
+        n: normalised(text) for n, text in stored_rows(medium_data, "documents", "doc_id", "text")
+    }
     expected = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     found = benchmark_contamination(spark, medium_data).collect()
     assert len(found) == len(texts)

@@ -20,7 +20,9 @@ def terms(text):
 def in_band(small_data):
     texts = [text for (text,) in stored_rows(small_data, "documents", "text")]
     counts = Counter(term for text in texts for term in terms(text))
-    return sorted(t for t, n in counts.items() if 0.2 <= math.log(len(texts) / n, len(texts)) <= 0.8)
+    return sorted(
+        t for t, n in counts.items() if 0.2 <= math.log(len(texts) / n, len(texts)) <= 0.8
+    )
 
 
 @pytest.fixture(scope="module")

@@ -47,7 +47,9 @@ def test_texts_in_no_known_language_are_rejected(spark, identifier):
 
 def test_odd_rows_in_training_and_prediction(spark):
     docs = with_clashing_columns(frame(spark, odd_rows()))
-    docs = docs.withColumn("lang", F.when(F.col("doc_id") < -1, "xx").when(F.col("doc_id") == -1, "en"))
+    docs = docs.withColumn(
+        "lang", F.when(F.col("doc_id") < -1, "xx").when(F.col("doc_id") == -1, "en")
+    )
     fitted = LanguageIdentifier.fit(docs)
     found = fitted.identify(docs).collect()
     assert len(found) == len(odd_rows()) and all(0 <= row.score <= 1 for row in found)

@@ -28,7 +28,9 @@ def blocks(wording, settings):
     found = set()
     for number in range(settings.n_hashes):
         seed = xxh64_intdigest(struct.pack("<i", number), SPARK_SEED)
-        hashes = np.array([xxh64_intdigest(word.encode(), seed) for word in set(wording)], np.uint64)
+        hashes = np.array(
+            [xxh64_intdigest(word.encode(), seed) for word in set(wording)], np.uint64
+        )
         bits = [2 * np.sum(hashes >> bit & 1) > len(hashes) for bit in range(64)]
         size = settings.block_bits
         found |= {(number, at, *bits[at : at + size]) for at in range(0, 65 - size, size)}
@@ -80,7 +82,9 @@ def test_variants_chance_meetings_and_odd_rows_in_small_lanes(spark):
 
 
 def test_documents_that_lose_every_word_are_dropped(spark):
-    rows = [(1, "Top\nown words"), (2, "TOP\n***"), (3, "top\n\nmore\n" + "top\n" * 50_000), (4, "")]
+    rows = [
+        (1, "Top\nown words"), (2, "TOP\n***"), (3, "top\n\nmore\n" + "top\n" * 50_000), (4, "")
+    ]
     docs = with_clashing_columns(frame(spark, rows))
     kept = LineDedup().drop_repeated_lines(docs)
     assert kept.columns == docs.columns

@@ -14,7 +14,14 @@ from tokenizers import Tokenizer
 from feedtide.llm.packing import Packing, best_cuts, pack, sequences
 from feedtide.llm.queries import packed_pieces
 from feedtide.llm.tokenizing import TOKEN, Encoder, default_tokenizer_file
-from tests.llm.corpora import frame, odd_rows, stored_rows, texts_by_id, with_clashing_columns, words
+from tests.llm.corpora import (
+    frame,
+    odd_rows,
+    stored_rows,
+    texts_by_id,
+    with_clashing_columns,
+    words,
+)
 
 
 def plain_tokenizer(path):
@@ -35,7 +42,9 @@ def test_encoder_gives_the_ids_of_the_tokenizer(name):
     draw = random.Random(5)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(5_000)]
     ids, bounds = Encoder(path.read_text(encoding="utf-8")).encode(pa.array(texts))
-    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == list(map(plain_tokenizer(path), texts))
+    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == list(
+        map(plain_tokenizer(path), texts)
+    )
 
 
 @settings(deadline=None)
@@ -45,7 +54,9 @@ def test_cuts_are_the_cheapest_of_all_choices(steps):
     penalties = dict(zip(positions, [0, *(penalty for _, penalty in steps)]))
 
     def cost(cuts):
-        return sum(10 - (b - a) + penalties[b] if b - a <= 10 else np.inf for a, b in pairwise(cuts))
+        return sum(
+            10 - (b - a) + penalties[b] if b - a <= 10 else np.inf for a, b in pairwise(cuts)
+        )
 
     inner = (some for n in range(len(steps)) for some in combinations(positions[1:-1], n))
     cuts = best_cuts(positions, list(penalties.values()), 10)
@@ -63,7 +74,9 @@ def test_sequences_spell_all_documents_in_order(spark, tokenize):
         ids, filled = np.frombuffer(row.token_ids, TOKEN).tolist(), sum(row.piece_lengths)
         assert ids[filled:] == [7] * (64 - filled) and filled <= 64
         spelled += ids[:filled]
-    assert spelled == [token for text in texts_by_id(rows).values() for token in [*tokenize(text), 0]]
+    assert spelled == [
+        token for text in texts_by_id(rows).values() for token in [*tokenize(text), 0]
+    ]
     again = pack(docs.repartition(3), packing=Packing(length=64), run_bytes=5_000)
     assert sorted(again.collect()) == sorted(pieces.collect())
     pieces.unpersist()

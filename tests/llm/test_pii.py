@@ -18,13 +18,17 @@ def digits(text):
 
 
 def passes_luhn(text):
-    return sum(sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(digits(text)[::-1])) % 10 == 0
+    return sum(
+        sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(digits(text)[::-1])
+    ) % 10 == 0
 
 
 BASE = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda ip: max(map(int, ip.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda card: 13 <= len(digits(card)) <= 19 and passes_luhn(card)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda card: 13 <= len(digits(card)) <= 19 and passes_luhn(card)
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda phone: 9 <= len(digits(phone)) <= 15),
 }
 
@@ -40,7 +44,9 @@ def base_spans(text):
 
 def test_base_spans_equal_plain_regular_expressions(spark):
     draw = random.Random(4)
-    pieces = [*"@.+- (a7🙂\n", "ann@mail.example", "10.0.0.255", "256", "0001", "4111 1111 1111 1111"]
+    pieces = [
+        *"@.+- (a7🙂\n", "ann@mail.example", "10.0.0.255", "256", "0001", "4111 1111 1111 1111"
+    ]
     pieces += ["+1 (555) 555-0100", "378282246310005", "9" * 30]
     rows = [(n, "".join(draw.choices(pieces, k=25))) for n in range(400)]
     rows += [(400, "ann@mail.example"), (400, "ann@mail.example"), (None, "1.2.3.4"), *odd_rows()]
@@ -94,5 +100,7 @@ def test_query_on_the_sample_corpus(spark, medium_data):
         spans = base_spans(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in BASE]
-        assert found.pop(doc_id) == (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        assert found.pop(doc_id) == (
+            doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+        )
     assert not found

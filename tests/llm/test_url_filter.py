@@ -32,7 +32,13 @@ def test_precedence_hash_collisions_and_odd_rows(spark, monkeypatch):
         ("x://latest/", "latest", "/", None, "allow"),
         ("x://shop.test?x://b/en/", "shop.test", "", None, "allow"),
         ("x://É.both.example", "É.both.example", "", "both.example", "block"),
-        ("x://" + "a." * 9_000 + "test" + "/" * 9_000, "a." * 9_000 + "test", "/" * 9_000, "test/", "block"),
+        (
+            "x://" + "a." * 9_000 + "test" + "/" * 9_000,
+            "a." * 9_000 + "test",
+            "/" * 9_000,
+            "test/",
+            "block",
+        ),
         ("shop.test/en/", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
@@ -49,4 +55,6 @@ def test_no_rules_and_no_pages(spark):
 
 
 def test_query_equals_its_sql(spark, medium_data):
-    assert_same_rows(url_verdicts(spark, medium_data).toArrow(), run_sql(medium_data, URL_VERDICTS_SQL))
+    assert_same_rows(
+        url_verdicts(spark, medium_data).toArrow(), run_sql(medium_data, URL_VERDICTS_SQL)
+    )
