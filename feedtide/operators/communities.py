@@ -1,63 +1,119 @@
-"""Communities of a graph, by greedy merging for modularity (after Clauset, Newman and Moore)."""
+"""Communities of a graph: greedy merging for modularity, then moves of single nodes."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.operators.forests import contract, find_roots
 from feedtide.operators.frames import scalar, union_all
-from feedtide.operators.joins import join_for
+from feedtide.operators.joins import join_for, lookup
 from feedtide.storage import Passes, checkpointed
 
-MIN_GAIN = 0.005
+# In each pass, one community in so many stays in place and can be joined by the others.
+_STAYS_ONE_IN = 3
 
 
-def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
-    """``node`` and ``root``, a member that stands for its community. Roots get no row.
+def find_communities(edges: DataFrame) -> DataFrame:
+    """Each ``node`` and ``root``, a number that stands for its community.
 
-    ``edges`` is stored and holds each undirected link once, as ``a`` and ``b``. Every pass makes
-    many merges at once and leaves a smaller graph of communities, until a pass adds less than
-    ``min_gain`` to the modularity. Weights are whole numbers and ties are broken by hash, so the
-    result does not depend on how the rows are partitioned.
+    ``edges`` is stored and holds each undirected link once, as ``a`` and ``b``. Communities are
+    merged until no merge adds to the modularity. Early merges know little, so nodes then move to
+    where they fit best for as long as that adds to it. Weights are whole numbers and all choices go
+    by hash, so the result does not depend on how the rows are partitioned.
     """
-    passes = Passes(table_every=2)
     n_links = max(edges.count(), 1)
+    ends = edges.select("a", "b").union(edges.select("b", "a"))
+    members = (
+        ends.groupBy(F.col("a").alias("node"))
+        .agg(F.count("*").alias("degree"))
+        .join(_merged(edges, n_links), "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    passes = Passes(table_every=1)
+    best = _with_moves(ends, passes.keep(members), n_links)
+    while True:
+        moved = _with_moves(ends, passes.keep(best.withColumn("root", F.col("wanted"))), n_links)
+        if _modularity(moved) <= _modularity(best):
+            return best.select("node", "root")
+        best = moved
+
+
+def _merged(edges: DataFrame, n_links: int) -> DataFrame:
+    """``node`` and ``root`` after passes of many merges each, on an ever smaller graph."""
+    passes = Passes(table_every=2)
     graph = edges.select("a", "b", F.lit(1).cast("long").alias("weight"))
     merges = []
-    while True:
-        merged = checkpointed(_best_merges(graph, n_links))
-        merges.append(merged.select("node", F.col("root").alias("parent")))
-        if scalar(merged, F.sum("gain"), default=0) <= min_gain:
+    for number in count():
+        wishes = checkpointed(_wishes(graph, n_links, number))
+        merges.append(wishes.dropna().toDF("node", "parent"))
+        n_wishes, n_merges = wishes.agg(F.count("*"), F.count("root")).first()
+        if not n_wishes:
             return find_roots(union_all(*merges)).drop("depth")
-        graph = passes.keep(
-            contract(graph, merged)
-            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.sum("weight").alias("weight"))
-        )
+        if n_merges:
+            graph = passes.keep(
+                contract(graph, wishes)
+                .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                .agg(F.sum("weight").alias("weight"))
+            )
 
 
-def _best_merges(graph: DataFrame, n_links: int) -> DataFrame:
-    """Each community that joins its best partner, which has to be larger and to stay in place.
+def _wishes(graph: DataFrame, n_links: int, number: int) -> DataFrame:
+    """Each community that could gain by a merge, and the ``root`` it joins in this pass, if any.
 
-    The two conditions keep partners from swapping places and merges from forming long chains.
+    That is its best partner among those that stay, provided it offers half as much as the very
+    best. So partners never swap places, and merges form no chains.
     """
+
+    def stays(end: str) -> Column:
+        return F.xxhash64(end, F.lit(number)) % _STAYS_ONE_IN == 0
+
     ends = graph.union(graph.select("b", "a", "weight"))
     volumes = checkpointed(ends.groupBy("a").agg(F.sum("weight")))
     join = join_for(volumes)
     offers = ends.where(F.col("a") != F.col("b"))
     for end in ("a", "b"):
         offers = join(offers, volumes.toDF(end, f"volume_{end}"), [end])
-    by_chance = F.col("volume_a").cast("double") * F.col("volume_b") / (2 * n_links)
-    offer = F.struct(
-        ((F.col("weight") - by_chance) / n_links).alias("gain"),
-        F.xxhash64(F.least("a", "b"), F.greatest("a", "b")).alias("tie_break"),
-        F.col("b").alias("root"),
-        (F.struct("volume_b", "b") > F.struct("volume_a", "a")).alias("is_larger"),
+    gain = F.col("weight") - F.col("volume_a").cast("double") * F.col("volume_b") / (2 * n_links)
+    offer = F.when(stays("b") & ~stays("a"), F.struct("gain", F.xxhash64("a", "b"), "b"))
+    is_good = 2 * F.col("offer.gain") >= F.col("gain")
+    return (
+        offers.withColumn("gain", gain)
+        .where(F.col("gain") > 0)
+        .groupBy(F.col("a").alias("node"))
+        .agg(F.max(offer).alias("offer"), F.max("gain").alias("gain"))
+        .select("node", F.when(is_good, F.col("offer.b")).alias("root"))
     )
-    wishes = checkpointed(
-        offers.groupBy(F.col("a").alias("node"))
-        .agg(F.max(offer).alias("best"))
-        .where((F.col("best.gain") > 0) & F.col("best.is_larger"))
-        .select("node", "best.root", "best.gain")
+
+
+def _with_moves(ends: DataFrame, members: DataFrame, n_links: int) -> DataFrame:
+    """Add how well each node ``fits`` its community, and the community that it ``wanted`` most."""
+    join = join_for(members)
+    beside = join(
+        ends, members.select(F.col("node").alias("b"), F.col("root").alias("other")), ["b"]
     )
-    leaving = wishes.select(F.col("node").alias("root"), F.lit(True).alias("leaves"))
-    return join(wishes, leaving, ["root"], "left").where(F.col("leaves").isNull()).drop("leaves")
+    choices = (
+        beside.select(F.col("a").alias("node"), "other", F.lit(1).alias("n"))
+        .union(members.select("node", "root", F.lit(0)))
+        .groupBy("node", "other")
+        .agg(F.sum("n").alias("n"))
+    )
+    volumes = checkpointed(members.groupBy("root").agg(F.sum("degree")).toDF("other", "volume"))
+    is_own, degree = F.col("other") == F.col("root"), F.col("degree").cast("decimal(18)")
+    others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
+    fits = F.col("n").cast("decimal(18)") * (2 * n_links) - degree * others_volume
+    return checkpointed(
+        join(
+            lookup(choices, volumes, ["other"]), members.select("node", "degree", "root"), ["node"]
+        )
+        .groupBy("node", "degree", "root")
+        .agg(
+            F.max(F.when(is_own, fits)).alias("fits"),
+            F.max(F.struct(fits, is_own, "other"))["other"].alias("wanted"),
+        )
+    )
+
+
+def _modularity(members: DataFrame) -> int:
+    """The modularity of a division, but for a factor and a constant that all divisions share."""
+    return int(scalar(members, F.sum("fits"), default=0))

@@ -19,6 +19,7 @@ from feedtide.plans.network.accounts import (
     rank_by_mentions,
 )
 from feedtide.sources.tables import Tables
+from feedtide.storage import checkpointed
 from tests.support.compare import run_sql, tuples
 from tests.support.feeds import frame, post
 
@@ -72,6 +73,24 @@ def test_cliques_on_a_ring_are_communities(spark):
     assert all(len(own) == 1 and own <= set(clique) for own, clique in zip(found, cliques))
 
 
+@pytest.mark.parametrize("mean_degree", [30, 100])
+def test_planted_groups_are_found_in_dense_graphs(spark, mean_degree):
+    chance, edges = random.Random(0), set()
+    while len(edges) < 1000 * mean_degree:
+        a, b = chance.sample(range(2000), 2)
+        if a % 10 == b % 10 or chance.random() < 0.012:
+            edges.add((min(a, b), max(a, b)))
+
+    def modularity(group_of):
+        volumes = Counter(group_of(node) for edge in edges for node in edge)
+        inside = sum(group_of(a) == group_of(b) for a, b in edges) / len(edges)
+        return inside - sum((volume / volumes.total()) ** 2 for volume in volumes.values())
+
+    stored = checkpointed(spark.createDataFrame(edges, "a BIGINT, b BIGINT").coalesce(2))
+    found = dict(tuples(find_communities(stored)))
+    assert modularity(found.get) >= modularity(lambda node: node % 10) - 0.02
+
+
 def test_communities_of_the_sample_feed_are_distinct(spark, medium_data):
     posts = first_posts(medium_data, "post_id, user_id, reply_to_id, repost_of_id")
     authors = {post_id: user_id for post_id, user_id, *_ in posts}
