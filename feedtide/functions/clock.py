@@ -9,6 +9,13 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
+def instant(epoch_second: Column | str | int) -> Column:
+    """The time at an epoch second, which is given as a number or a column."""
+    return F.timestamp_seconds(
+        F.lit(epoch_second) if isinstance(epoch_second, int) else epoch_second
+    )
+
+
 def start_second(time: Column | str, seconds: int) -> Column:
     """Epoch second at which the epoch-aligned period holding ``time`` starts."""
     whole = F.unix_seconds(time)

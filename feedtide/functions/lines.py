@@ -10,6 +10,7 @@ RESET = "\x1b[0m"
 SCORE = "%2d"
 SCORE_LINE = "[ %s ] %s..."
 SHOWN_CHARACTERS = 80
+SHOWN_LINES = 10
 PAIR_LINE = "(%s,%s)"
 REPORT_HEADER = "Popular topics in last %s seconds (%s total):"
 REPORT_ENTRY = "%s (%s tweets)"
@@ -52,6 +53,14 @@ def report_entry(hashtag: Column | str, n: Column | str) -> Column:
     return F.format_string(REPORT_ENTRY, hashtag, n)
 
 
+def batch_printout(batch_end: Column | str, lines: Column) -> Column:
+    """A batch on the console: its time, its first ten ``lines``, and ``...`` if there are more."""
+    more = F.when(F.size(lines) > SHOWN_LINES, "...")
+    return F.concat_ws(
+        "\n", batch_header(batch_end), F.slice(lines, 1, SHOWN_LINES), more, F.lit("")
+    )
+
+
 def batch_header(batch_end: Column | str) -> Column:
     """The three lines above a batch on the console."""
     return F.format_string(BATCH_HEADER, F.unix_millis(batch_end))

@@ -19,7 +19,7 @@ def every_use(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
 def uses_or_ticks(deliveries: DataFrame, time: str) -> DataFrame:
     """``time``, ``hashtag`` and a count ``n`` of 1 for each occurrence.
 
-    A delivery without one gives a tick, a null hashtag that counts 0. It still moves a watermark.
+    A delivery without one gives a tick, a null hashtag that counts 0. It still moves the clock.
     """
     rows = deliveries.select(time, F.explode_outer(hashtags("text")).alias("hashtag"))
     return rows.withColumn("n", F.col("hashtag").isNotNull().cast("int"))

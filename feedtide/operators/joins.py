@@ -1,6 +1,8 @@
 """Joins that hold up when a side is huge or one key is."""
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +15,30 @@ MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_LANE = 100_000
 MAX_LANES = 2_000
 MAX_HOT_KEYS = 10_000
+MAX_KEY_RANGES = 16
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for broadcast if they are measured to be small; else leave them be."""
-    return F.broadcast(rows) if _is_small(rows) else rows
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def among(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a long ``history`` that have one of the stored or cached ``keys``.
+
+    The first key must be an integer, best one that rises with time. Up to ``MAX_KEY_RANGES`` ranges
+    around its values reach the scan, so one stray old key does not bring in all that came after it.
+    """
+    leading = F.col(keys.columns[0])
+    least, greatest = keys.agg(F.min(leading), F.max(leading)).first()
+    if least is None:
+        return history.limit(0)
+    shift = ((greatest - least) // (MAX_KEY_RANGES - 1)).bit_length()
+    ranges = keys.groupBy(F.shiftright(leading, shift)).agg(
+        F.min(leading), F.max(leading)
+    ).collect()
+    is_near = reduce(operator.or_, (leading.between(low, high) for _, low, high in ranges))
+    return history.where(is_near).join(broadcast_if_small(keys), keys.columns, "left_semi")
 
 
 def lookup(many: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,7 +48,7 @@ def lookup(many: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 def join_for(table: DataFrame) -> Callable[..., DataFrame]:
     """The join that :func:`lookup` would choose, to use a table several times on one measuring."""
-    return _broadcast_join if _is_small(table) else salted_join
+    return _broadcast_join if is_small(table) else salted_join
 
 
 def salted_join(
@@ -95,7 +116,8 @@ def _broadcast_join(
     return many.join(F.broadcast(few), list(keys), how)
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
+    """Measure whether ``rows`` are few enough to be broadcast."""
     width = sum((_width(field) for field in rows.schema), F.lit(8))
     return scalar(rows, F.sum(width), default=0) <= MAX_BROADCAST_BYTES
 

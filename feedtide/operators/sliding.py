@@ -47,7 +47,7 @@ def steps(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Dat
     in_time = Window.partitionBy(*keys, "block").orderBy("since")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        _cut_into_blocks(spans, HOUR)
+        cut_into_blocks(spans, HOUR)
         .repartition(*keys, "block")
         .select(*keys, "block", F.inline(F.array(change("since", 1), change("until", -1))))
         .select(
@@ -60,7 +60,7 @@ def steps(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Dat
     )
 
 
-def _cut_into_blocks(spans: DataFrame, seconds: int) -> DataFrame:
+def cut_into_blocks(spans: DataFrame, seconds: int) -> DataFrame:
     """One row for each part of a span that lies within one epoch-aligned ``block``."""
     since, block, length = F.col("since"), F.col("block"), F.lit(seconds)
     blocks = F.sequence(since - F.pmod(since, length), F.col("until") - 1, length)
@@ -93,7 +93,7 @@ def top_per_window(
     lasts = F.col("until") - F.col("since") == RANKED_TOGETHER_SECONDS
     always_ahead = F.count_if(lasts).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
     finalists = (
-        _cut_into_blocks(contenders, RANKED_TOGETHER_SECONDS)
+        cut_into_blocks(contenders, RANKED_TOGETHER_SECONDS)
         .withColumn("always_ahead", always_ahead)
         .where(F.col("always_ahead") < k)
         .drop("always_ahead")
@@ -112,3 +112,22 @@ def top_hashtags(stretches: DataFrame, group: Sequence[str] = (), k: int = TOP)
         .join(totals, [*group, "window_end"])
         .select(*group, "window_end", "place", "hashtag", "n", "total_tags")
     )
+
+
+def top_hashtags_between(
+    panes: DataFrame, window_lengths: Sequence[int], after: int, through: int
+) -> DataFrame:
+    """:func:`top_hashtags` by ``window_seconds``, for the ends between two epoch seconds.
+
+    ``panes`` has ``since``, ``hashtag`` and ``n``. Rows without a hashtag are ignored.
+    """
+    first, beyond = (second - second % SLIDE_SECONDS + SLIDE_SECONDS for second in (after, through))
+    spans = (
+        panes.dropna()
+        .withColumn("window_seconds", F.explode(F.lit(list(window_lengths))))
+        .transform(lasting, F.col("window_seconds"))
+        .withColumn("since", F.greatest("since", F.lit(first)))
+        .withColumn("until", F.least("until", F.lit(beyond)))
+        .where(F.col("since") < F.col("until"))
+    )
+    return top_hashtags(steps(spans, ["window_seconds", "hashtag"], ["n"]), ["window_seconds"])

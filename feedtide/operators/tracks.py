@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.text import match_pieces, split_at_white_space
 from feedtide.operators.frames import evaluated_once
-from feedtide.operators.joins import salted_join
+from feedtide.operators.joins import is_small, salted_join
 from feedtide.operators.word_set import WordSet
 from feedtide.storage import checkpointed
 
@@ -50,6 +50,7 @@ class Tracks:
     def __init__(self, track_terms: DataFrame):
         self.terms = checkpointed(_lowered_terms(track_terms).distinct())
         self._any_term = WordSet(self.terms.select("term"))
+        self._are_few = is_small(self.terms)
 
     def find_terms(self, posts: DataFrame, text: Column | str = "text") -> DataFrame:
         """Add ``found``: the different pieces of the text that some track follows, sorted."""
@@ -58,14 +59,11 @@ class Tracks:
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Turn ``found`` into one row per matching track, with ``track_name`` and its ``terms``."""
-        routed = self._route_in_place(rows) if self._any_term.is_inlined else self._join(rows)
+        routed = self._route_in_place(rows) if self._are_few else self._join(rows)
         return routed.drop("found")
 
     def _route_in_place(self, rows: DataFrame) -> DataFrame:
-        """Without a shuffle: of a track's hits in a row, only the first is kept.
-
-        The terms have passed the size check of :class:`WordSet`, so they can be broadcast.
-        """
+        """Without a shuffle: of a track's hits in a row, only the first is kept."""
         followed = self.terms.groupBy("track_name").agg(F.collect_set("term").alias("followed"))
         return (
             rows.withColumn("term", F.explode("found"))

@@ -2,7 +2,7 @@
 
 import json
 import operator
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,10 @@ MAX_SEARCHED_WORDS = 8
 class WordSet:
     """A list of words, read once and matched verbatim.
 
-    A list within the size limits travels in the plan, so matching needs no shuffle and works on
-    streams. A longer list stays distributed and is joined.
+    A list within the size limits travels in the plan, so matching needs no shuffle. A longer list
+    stays distributed and is joined, with the same result. A streaming DataFrame cannot gather its
+    words again after a join, so there a list of any length travels in the plan; the jobs of this
+    library match inside their micro-batches and never need that.
 
     ``isin`` would match as fast, but it makes each word a node of the plan, and planning thousands
     of those costs seconds in every micro-batch. So the list is one constant, bucketed by hash.
@@ -38,11 +40,15 @@ class WordSet:
         )
         if self.is_inlined:
             self._hashes: dict[str, int] = dict(sorted(head))
-            self._n_buckets = len(self._hashes) // WORDS_PER_BUCKET + 1
-            self._buckets = _bucketed(self._hashes, self._n_buckets)
         else:
             self._words = checkpointed(words.distinct())
 
+    @cached_property
+    def _buckets(self) -> tuple[Column, int]:
+        if self.is_inlined:
+            return _bucketed(self._hashes)
+        return _bucketed(dict(self._words.select("word", F.hash("word")).toLocalIterator()))
+
     def may_occur_in(self, text: Column) -> Column:
         """A quick test that is false only for a text without any of the words."""
         if not self.is_inlined or len(self._hashes) > MAX_SEARCHED_WORDS:
@@ -59,14 +65,13 @@ class WordSet:
 
     def _filter(self, rows: DataFrame, words: Column | str, into: str, wanted: bool) -> DataFrame:
         words = F.col(words) if isinstance(words, str) else words
-        if self.is_inlined:
+        if self.is_inlined or rows.isStreaming:
             return rows.withColumn(into, F.filter(words, lambda word: self._has(word) == wanted))
-        if rows.isStreaming:
-            raise ValueError("a list this long has to be matched inside foreachBatch")
         return self._filter_by_join(rows.withColumn("asked", words), into, wanted)
 
     def _has(self, word: Column) -> Column:
-        return F.array_contains(self._buckets[F.pmod(F.hash(word), self._n_buckets)], word)
+        buckets, n_buckets = self._buckets
+        return F.array_contains(buckets[F.pmod(F.hash(word), n_buckets)], word)
 
     def _filter_by_join(self, rows: DataFrame, into: str, wanted: bool) -> DataFrame:
         """Rows with the same words share one look-up."""
@@ -87,9 +92,10 @@ class WordSet:
         )
 
 
-def _bucketed(hashes: dict[str, int], n_buckets: int) -> Column:
-    """An array of arrays of words. The optimizer parses the JSON, once."""
-    buckets = [[] for _ in range(n_buckets)]
+def _bucketed(hashes: dict[str, int]) -> tuple[Column, int]:
+    """An array of arrays of words, and its length. The optimizer parses the JSON, once."""
+    buckets = [[] for _ in range(len(hashes) // WORDS_PER_BUCKET + 1)]
     for word, hashed in hashes.items():
-        buckets[hashed % n_buckets].append(word)
-    return F.from_json(F.lit(json.dumps(buckets, separators=",:")), "ARRAY<ARRAY<STRING>>")
+        buckets[hashed % len(buckets)].append(word)
+    constant = F.from_json(F.lit(json.dumps(buckets, separators=",:")), "ARRAY<ARRAY<STRING>>")
+    return constant, len(buckets)

@@ -28,8 +28,6 @@ STREAM_DEFAULTS = {
     # Open windows live off the heap, and a commit uploads only what changed.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Without this, every row of a hot key is shuffled to the one task that owns its sessions.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # On a local disk Hadoop keeps checksums of its own, and its other file API starts a process for

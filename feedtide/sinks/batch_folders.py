@@ -1,7 +1,7 @@
 """Append-only outputs with one folder for each micro-batch."""
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,17 +56,38 @@ class BatchFolders:
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one micro-batch, or of all."""
-        spark = self.location.spark
         source = self.location if batch_id is None else self.folder(batch_id)
-        if not source.exists():
+        return self._scan([source] if source.exists() else [])
+
+    def read_many(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of some micro-batches that have been written."""
+        return self._scan([self.folder(batch_id) for batch_id in batch_ids])
+
+    def _scan(self, sources: list[Location]) -> DataFrame:
+        spark = self.location.spark
+        if not sources:
             return no_rows(spark, self.schema)
-        reader = spark.read.format(self.file_format).schema(self.schema).option("lineSep", "\n")
-        return conformed(reader.load(source.path), self.schema)
+        reader = spark.read.format(self.file_format).schema(self.schema)
+        reader = reader.options(lineSep="\n", basePath=self.location.path)
+        return conformed(reader.load([source.path for source in sources]), self.schema)
+
+
+class PublicationLog(BatchFolders):
+    """Batch folders in which a key can be published again. The highest ``publication`` stands."""
+
+    def __init__(self, location: Location, schema: str, keys: Sequence[str]):
+        super().__init__(location, f"{schema}, publication BIGINT")
+        self._keys = list(keys)
+
+    def write(self, rows: DataFrame, batch_id: int) -> bool:
+        return super().write(rows.withColumn("publication", F.lit(batch_id)), batch_id)
 
-    def follow(self) -> DataFrame:
-        """The table as a stream, which takes in whole folders in the order they were written."""
-        reader = self.location.spark.readStream.format(self.file_format).schema(self.schema)
-        return reader.load((self.location / f"{_PREFIX}*").path)
+    def latest(self) -> DataFrame:
+        """Each key as it was last published."""
+        rows = self.read()
+        others = [name for name in rows.columns[:-1] if name not in self._keys]
+        last = [F.max_by(name, "publication").alias(name) for name in others]
+        return rows.groupBy(*self._keys).agg(*last).select(*rows.columns[:-1])
 
 
 class TextFolders(BatchFolders):
@@ -87,11 +108,11 @@ class TextFolders(BatchFolders):
     ) -> None:
         """Save ``line`` for each row. With ``order``, the files are in that order by name.
 
-        ``echo`` also prints the lines, a partition at a time. It is meant for reports, whose length
+        ``echo`` also prints the files, one after the other. It is meant for reports, whose length
         depends on the time they cover and not on the number of posts.
         """
         ordered = rows.orderBy(*order) if order else rows
         lines = ordered.select(F.coalesce(line, F.lit("")).alias("value"))
         if self.write(lines, batch_id) and echo:
-            for (text,) in lines.toLocalIterator():
-                print(text)
+            for name in self.folder(batch_id).names():
+                print((self.folder(batch_id) / name).read_text(), end="", flush=True)

@@ -11,12 +11,13 @@ from posixpath import basename, dirname
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.operators.frames import conformed
+from feedtide.operators.frames import conformed, scalar, union_all
 from feedtide.operators.joins import broadcast_if_small
 from feedtide.sinks.versioned_files import VersionedFiles
 from feedtide.storage import Location, cached
 
 SMALL_FILE_BYTES = 1 << 20
+FOLDED_FILE_BYTES = 32 << 20
 # A layer is folded once the layers after it are this many times its size.
 FOLD_RATIO = 3
 
@@ -27,8 +28,9 @@ Combine = Callable[[DataFrame], DataFrame]
 class KeyedTable(VersionedFiles):
     """Copy on write: a merge rewrites the files that hold a changed key, and only those.
 
-    The current files have exactly one row a key and nothing that was overwritten. That suits
-    tables whose changes fall on recent keys, and tables from which content has to be erased.
+    The current files have exactly one row a key and nothing that was overwritten, and each holds a
+    bounded range of keys. That suits tables whose changes fall on recent keys, and tables from
+    which content has to be erased.
     """
 
     def __init__(
@@ -47,23 +49,33 @@ class KeyedTable(VersionedFiles):
         """Apply ``changes``, unless the table has reached ``version`` already."""
         if self.has_reached(version):
             return
+        files = self.files()
+        # Small files are always rewritten, or they would pile up.
+        small = {name for name, size in files.items() if size < SMALL_FILE_BYTES}
         with cached(conformed(changes, self.schema)) as changes:
-            outdated = self._files_to_rewrite(changes)
-            old = self.scan(outdated)
+            touched = self._files_with(changes, files.keys() - small)
+            old = self.scan(small | touched)
             if self._combine is None:
-                untouched = old.join(changes, self._keys, "left_anti")
-                merged = untouched.unionByName(changes).hint("rebalance")
+                merged = old.join(changes, self._keys, "left_anti").unionByName(changes)
             else:
                 merged = self._combine(old.unionByName(changes))
-            self.replace(outdated, merged.sortWithinPartitions(*self._keys), version)
-
-    def _files_to_rewrite(self, changes: DataFrame) -> set[str]:
-        """Files with a changed key, and small files, which would otherwise pile up."""
-        files = self.files()
-        small = {name for name, size in files.items() if size < SMALL_FILE_BYTES}
-        large = {basename(name): name for name in files.keys() - small}
+            self.replace(small | touched, self._laid_out(merged, touched), version)
+
+    def _laid_out(self, rows: DataFrame, touched: set[str]) -> DataFrame:
+        """``rows`` by range of keys. Keys beyond those of the ``touched`` files start new files."""
+        parts = [rows]
+        if touched:
+            leading = F.col(self._keys[0])
+            is_beyond = (leading > scalar(self.scan(touched), F.max(leading))).eqNullSafe(True)
+            parts = [rows.where(~is_beyond), rows.where(is_beyond)]
+        ranged = (part.repartitionByRange(*self._keys) for part in parts)
+        return union_all(*(part.sortWithinPartitions(*self._keys) for part in ranged))
+
+    def _files_with(self, changes: DataFrame, files: set[str]) -> set[str]:
+        """Those of ``files`` that hold a changed key."""
+        large = {basename(name): name for name in files}
         if not large:
-            return small
+            return set()
         changed_keys = changes.select(*self._keys).distinct()
         # The lower bound reaches the scan, which then skips the files of older keys.
         leading = F.col(self._keys[0])
@@ -75,7 +87,7 @@ class KeyedTable(VersionedFiles):
             .select("file_name")
             .distinct()
         )
-        return small | {large[file_name] for (file_name,) in touched.collect()}
+        return {large[file_name] for (file_name,) in touched.collect()}
 
 
 class LayeredTable(VersionedFiles):
@@ -101,8 +113,10 @@ class LayeredTable(VersionedFiles):
         """Apply ``changes``, unless the table has reached ``version`` already."""
         if self.has_reached(version):
             return
-        outgrown = _outgrown(self.files())
-        rows = self.scan(outgrown).unionByName(conformed(changes, self.schema))
+        files = self.files()
+        outgrown = _outgrown(files)
+        n_parts = sum(files[name] for name in outgrown) // FOLDED_FILE_BYTES + 1
+        rows = self.scan(outgrown).coalesce(n_parts).unionByName(conformed(changes, self.schema))
         self.replace(outgrown, self._combine(rows), version)
 
 

@@ -11,6 +11,7 @@ from feedtide.operators.frames import conformed, no_rows
 from feedtide.storage import Location
 
 RETENTION_SECONDS = 30 * 60
+ROWS_PER_FILE = 2_000_000
 
 
 class VersionedFiles:
@@ -20,7 +21,8 @@ class VersionedFiles:
     takes effect when its list is renamed into place, so readers never see half of it.
 
     Files that this object wrote and later replaced are removed once readers have had
-    ``RETENTION_SECONDS`` to finish with them. Files of earlier runs are never removed.
+    ``RETENTION_SECONDS`` to finish with them. Files of earlier runs are never removed;
+    :meth:`replaced_files` names them for whoever owns the folder.
     """
 
     def __init__(self, location: Location, schema: str):
@@ -59,12 +61,24 @@ class VersionedFiles:
         self._commit(version, kept | self._write(rows))
         self._retire([previous_list, *(self._data / name for name in outdated)])
 
+    def purge(self) -> None:
+        """Remove at once the replaced files that this object wrote. Readers of them will fail."""
+        self._discard_replaced(older_than=0)
+
+    def replaced_files(self) -> list[str]:
+        """The paths of the data files that are still there, but no longer part of the table."""
+        stored = (
+            f"{step}/{name}" for step in self._data.names() for name in (self._data / step).names()
+        )
+        return [(self._data / name).path for name in sorted(stored - self.files().keys())]
+
     def _write(self, rows: DataFrame) -> dict[str, int]:
         folder = self._data.fresh("step")
-        conformed(rows, self.schema).write.parquet(folder.path)
-        files = [folder / name for name in folder.names()]
-        self._own_paths.update(file.path for file in files)
-        return {file.path.removeprefix(f"{self._data.path}/"): file.size() for file in files}
+        writer = conformed(rows, self.schema).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet(folder.path)
+        sizes = {(folder / name).path: size for name, size in folder.sizes().items()}
+        self._own_paths.update(sizes)
+        return {path.removeprefix(f"{self._data.path}/"): size for path, size in sizes.items()}
 
     def _commit(self, version: int, files: dict[str, int]) -> None:
         unfinished, target = self._versions.fresh("_unfinished"), self._versions / str(version)
@@ -75,7 +89,10 @@ class VersionedFiles:
     def _retire(self, replaced: Iterable[Location]) -> None:
         now = time.monotonic()
         self._replaced.extend((now, file) for file in replaced if file.path in self._own_paths)
-        while self._replaced and now - self._replaced[0][0] >= RETENTION_SECONDS:
+        self._discard_replaced(older_than=RETENTION_SECONDS)
+
+    def _discard_replaced(self, older_than: float) -> None:
+        while self._replaced and time.monotonic() - self._replaced[0][0] >= older_than:
             _, file = self._replaced.popleft()
             self._own_paths.remove(file.path)
             file.discard()

@@ -87,6 +87,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def has_string_text() -> Column:
+    """Whether a line's text is a JSON string. :func:`parse_lines` spells out any other value."""
+    return F.schema_of_variant(F.from_json("payload", "text VARIANT")["text"]) == "STRING"
+
+
 def posts_of_lines(lines: DataFrame) -> DataFrame:
     """The valid posts among raw lines, in the shape of the ``posts`` table."""
     has_geo = F.coalesce("lat", "lon").isNotNull()

@@ -1,15 +1,13 @@
 """Folders and stored tables as streams."""
 
+from __future__ import annotations
+
 import math
-import time
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedtide.operators.running import max_before, with_running
 from feedtide.storage import Location, scratch
 
 # The session setting for how many bytes of a backlog go into one micro-batch.
@@ -18,7 +16,8 @@ BATCH_BYTES_SETTING = "spark.feedtide.batchBytes"
 MEBIBYTE = 1 << 20
 FILE_BYTES = 128 * MEBIBYTE
 FILES_PER_CORE = 4
-MIN_PORTIONS = 3
+#: The least number of portions for a job whose merging of micro-batches is to be exercised.
+SEVERAL = 3
 
 
 def read_stream(
@@ -51,77 +50,48 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
 
 
-class Recording:
-    """A stored Parquet table, played back as a stream. No row is added, dropped or changed.
+class Playback:
+    """A stored table as a stream that receives it portion by portion, in the order of ``clock``.
 
-    ``clock`` is the column that says when a row was received. The streams are context managers,
-    because some of them read a working copy that is removed afterwards.
+    No row is added, dropped or changed. The portions are cut into a working copy, and each call of
+    :meth:`advance` moves one into the folder that ``stream`` follows. So the order depends on
+    nothing that the file system records. The copy is removed when the ``with`` block ends. A table
+    whose files are known to be in order needs none of this and can be streamed where it lies.
     """
 
-    def __init__(self, table: Location, schema: str, clock: str):
-        self._spark = table.spark
-        self._table = table
-        self._schema = schema
-        self._clock = clock
-        self._rows = self._spark.read.schema(schema).parquet(table.path)
-        self._bytes = table.size()
-        self._n_batches = math.ceil(self._bytes / batch_bytes(self._spark))
-
-    def in_order(self, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
-        """A stream in which no row was received before a row of an earlier micro-batch.
-
-        A table that fits one micro-batch, or whose files were written in arrival order, is read
-        where it lies. Any other is sorted first.
-        """
-        if self._n_batches <= 1 or self._files_are_in_order():
-            return self._in_place(columns)
-        return self._sorted_copy(columns, self._n_batches)
-
-    def in_portions(self, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
-        """A stream of several micro-batches in any order. Only a small table has to be cut up."""
-        if self._n_batches >= MIN_PORTIONS and not self._table.is_file():
-            return self._in_place(columns)
-        return self._sorted_copy(columns, max(self._n_batches, MIN_PORTIONS))
-
-    def _files_are_in_order(self) -> bool:
-        """Files are streamed by modification time; where that ties, the worst order is assumed."""
-        modified = F.col("_metadata.file_modification_time").alias("modified")
-        files = self._rows.groupBy(modified, "_metadata.file_path").agg(
-            F.min(self._clock).alias("earliest"), F.max(self._clock).alias("latest")
+    def __init__(self, table: Location, rows: DataFrame, clock: str, min_portions: int = 1):
+        """``rows`` are the wanted columns of ``table``."""
+        spark, n_bytes = table.spark, table.size()
+        n_portions = max(math.ceil(n_bytes / batch_bytes(spark)), min_portions)
+        n_files = _files_for(spark, n_bytes / n_portions)
+        self._folder = scratch(spark, "playback")
+        self._waiting, self._arrived = self._folder / "waiting", self._folder / "arrived"
+        # The task number lets even the rows of one instant be cut into several files.
+        (
+            rows.withColumn("task", F.spark_partition_id())
+            .repartitionByRange(n_portions * n_files, clock, "task")
+            .select(*rows.columns, F.floor(F.spark_partition_id() / n_files).alias("portion"))
+            .write.partitionBy("portion")
+            .parquet(self._waiting.path)
         )
-        order = ["modified", F.desc("latest"), F.desc("earliest"), "file_path"]
-        streamed = with_running(files, [], order, reached=max_before(F.col("latest")))
-        return streamed.where(F.col("earliest") < F.col("reached")).isEmpty()
+        self._portions = sorted(int(name.partition("=")[2]) for name in self._waiting.names())
+        self.stream = spark.readStream.schema(rows.schema).parquet((self._arrived / "*").path)
 
-    def _in_place(self, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
-        stream = read_stream(self._spark, self._table.path, self._schema)
-        return nullcontext(stream.select(*columns))
+    def __enter__(self) -> Playback:
+        return self
 
-    @contextmanager
-    def _sorted_copy(self, columns: Sequence[str], n_batches: int) -> Iterator[DataFrame]:
-        per_batch = self._files_per_batch(self._bytes / n_batches)
-        # The task number lets even the rows of one instant be cut into several files.
-        rows = (
-            self._rows.select(*columns, F.spark_partition_id().alias("task"))
-            .repartitionByRange(n_batches * per_batch, self._clock, "task")
-            .drop("task")
-        )
-        folder = scratch(self._spark, "replay")
-        try:
-            rows.write.parquet(folder.path)
-            names = sorted(folder.names(), key=_part_number)
-            first_second = int(time.time()) - len(names)
-            for position, name in enumerate(names):
-                (folder / name).set_modified((first_second + position) * 1000)
-            yield read_stream(self._spark, folder.path, rows.schema, files_per_batch=per_batch)
-        finally:
-            folder.discard()
-
-    def _files_per_batch(self, n_bytes: float) -> int:
-        """Enough files to keep each near ``FILE_BYTES``, and to share a small batch among cores."""
-        cores = self._spark.sparkContext.defaultParallelism
-        return max(math.ceil(n_bytes / FILE_BYTES), min(cores, math.ceil(n_bytes / MEBIBYTE)), 1)
-
-
-def _part_number(file_name: str) -> int:
-    return int(file_name.split("-")[1])
+    def __exit__(self, *error) -> None:
+        self._folder.discard()
+
+    def advance(self) -> bool:
+        """Let the next portion arrive, if there is one. True if more are to come."""
+        if self._portions:
+            number = self._portions.pop(0)
+            (self._waiting / f"portion={number}").publish_as(self._arrived / str(number))
+        return bool(self._portions)
+
+
+def _files_for(spark: SparkSession, n_bytes: float) -> int:
+    """Enough files to keep each near ``FILE_BYTES``, and to share a small batch among cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(math.ceil(n_bytes / FILE_BYTES), min(cores, math.ceil(n_bytes / MEBIBYTE)), 1)

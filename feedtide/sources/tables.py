@@ -1,11 +1,13 @@
 """A data folder: one ``NAME.parquet`` file or folder for each input table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.operators.lexicon import LISTS, Lexicon
 from feedtide.operators.tracks import Tracks
 from feedtide.sources.schemas import CLOCKS, SCHEMAS
-from feedtide.sources.streams import Recording, read_stream
+from feedtide.sources.streams import Playback, read_stream
 from feedtide.sources.word_lists import read_lexicon
 from feedtide.storage import Location
 
@@ -45,6 +47,7 @@ class Tables:
         """The table as a stream, read in place, for jobs to which order does not matter."""
         return read_stream(self.spark, self.location(name).path, SCHEMAS[name])
 
-    def recording(self, name: str) -> Recording:
-        """The table, ready to be played back in arrival order or in portions."""
-        return Recording(self.location(name), SCHEMAS[name], CLOCKS[name])
+    def playback(self, name: str, columns: Sequence[str], min_portions: int = 1) -> Playback:
+        """``columns`` of the table, ready to be played back in the order of arrival."""
+        rows = self.read(name).select(*columns)
+        return Playback(self.location(name), rows, CLOCKS[name], min_portions)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+RECORDS_PER_CORE = 500_000
+
 
 def read_topic(spark: SparkSession, brokers: str, topic: str) -> DataFrame:
     """Follow ``topic`` from its oldest record on, as rows of the ``feed_lines`` table."""
@@ -10,6 +12,7 @@ def read_topic(spark: SparkSession, brokers: str, topic: str) -> DataFrame:
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": RECORDS_PER_CORE * spark.sparkContext.defaultParallelism,
     }
     return lines_of_records(spark.readStream.format("kafka").options(**options).load())
 

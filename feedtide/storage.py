@@ -58,12 +58,11 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Set the modification time, or fail where the file system ignores the request."""
-        self._file_system.setTimes(self._hadoop_path, epoch_millis, -1)
-        status = self._file_system.getFileStatus(self._hadoop_path)
-        if status.getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self.path} cannot set modification times")
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file that :meth:`names` lists, from a single listing."""
+        entries = self._file_system.listStatus(self._hadoop_path)
+        sizes = sorted((entry.getPath().getName(), entry.getLen()) for entry in entries)
+        return {name: size for name, size in sizes if not name.startswith(("_", "."))}
 
     def publish_as(self, target: Location) -> None:
         """Rename to ``target`` in one step. Whatever is already there is never replaced."""

@@ -26,18 +26,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedtide.session import stream_settings
+from feedtide.sources.streams import Playback
 from feedtide.sources.tables import Tables
 from feedtide.storage import Location, cached, scratch
 from feedtide.streaming.supervision import side_by_side, supervise
+from feedtide.streaming.windows import Windows
 
 # The id under which a finished job puts out what it still held. It sorts after all real ids.
 FINAL_BATCH = 999_999_999_999
 
-# The session setting for how far micro-batches may overlap in arrival time before rows miss their
-# window.
-GRACE_SETTING = "spark.feedtide.arrivalGrace"
-DEFAULT_GRACE = "2 seconds"
-
 BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -73,12 +70,6 @@ class Stage:
     close: Callable[[Location], None] | None = None
 
 
-def with_arrival_watermark(rows: DataFrame) -> DataFrame:
-    """Let a window of ``arrived_at`` close once the feed has passed its end by the grace period."""
-    grace = rows.sparkSession.conf.get(GRACE_SETTING, DEFAULT_GRACE)
-    return rows.withWatermark("arrived_at", grace)
-
-
 def stateful(write: BatchWriter) -> BatchWriter:
     """Guard the writer of an aggregating stream, and spare it empty micro-batches.
 
@@ -132,18 +123,32 @@ class StreamJob(ABC):
         """What the job has put out so far, read from its output folder."""
 
     def stages(self, feed: DataFrame) -> list[Stage]:
-        """The job's queries. A stage may follow the output of an earlier one."""
+        """The job's queries."""
         return [Stage("feed", self.prepare(feed), self.write)]
 
+    def windows(self) -> list[Windows]:
+        """The windows that the job publishes on the clock."""
+        return []
+
     def start(self, feed: DataFrame, interval: float | None = None) -> list[StreamingQuery]:
-        """Follow ``feed`` until the returned queries are stopped."""
+        """Follow ``feed`` until the returned queries are stopped.
+
+        A job with windows first works off its backlog, so that it publishes none of them half
+        filled.
+        """
+        seconds = self.interval if interval is None else interval
         self._claim_folders()
-        every = f"{self.interval if interval is None else interval} seconds"
-        return [self._start(stage, processingTime=every) for stage in self.stages(feed)]
+        if self.windows():
+            self.catch_up(feed)
+        queries = [
+            self._start(each, processingTime=f"{seconds} seconds") for each in self.stages(feed)
+        ]
+        return queries + [_start_clock(feed.sparkSession, each, seconds) for each in self.windows()]
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Work off everything that has arrived, and return :meth:`result`."""
         self._drain(self.stages(feed))
+        side_by_side(feed.sparkSession, [each.publish for each in self.windows()])
         return self.result()
 
     def finish(self, feed: DataFrame) -> DataFrame:
@@ -157,13 +162,20 @@ class StreamJob(ABC):
             for stage in stages
             if stage.close is not None
         ]
+        closings += [partial(each.publish, feed_has_ended=True) for each in self.windows()]
         side_by_side(feed.sparkSession, closings)
         return self.result()
 
-    def replay(self, tables: Tables) -> DataFrame:
+    def replay(self, tables: Tables, min_portions: int = 1) -> DataFrame:
         """:meth:`finish` on a stored table of posts, played back in the order of arrival."""
-        with tables.recording("posts").in_order(self.columns) as feed:
-            return self.finish(feed)
+        with tables.playback("posts", self.columns, min_portions) as feed:
+            return self.play(feed)
+
+    def play(self, feed: Playback, *others: Playback) -> DataFrame:
+        """Take one portion of each playback at a time, and :meth:`finish` with the last."""
+        while any([playback.advance() for playback in (feed, *others)]):
+            self._drain(self.stages(feed.stream))
+        return self.finish(feed.stream)
 
     @property
     def _ended(self) -> Location:
@@ -195,10 +207,22 @@ class StreamJob(ABC):
             )
 
 
+def _start_clock(spark: SparkSession, windows: Windows, interval: float) -> StreamingQuery:
+    """A query that lets ``windows`` publish once a second, whether or not the feed has new rows."""
+    ticks = spark.readStream.format("rate").option("numPartitions", 1).load()
+    with stream_settings(spark):
+        return (
+            ticks.writeStream.foreachBatch(lambda *_: windows.tick(patience=interval))
+            .option("checkpointLocation", scratch(spark, "clock").path)
+            .trigger(processingTime="250 milliseconds")
+            .start()
+        )
+
+
 def _open_windows(checkpoint: Location, schema: StructType) -> DataFrame:
     """The rows that an aggregation holds in its state, under the names of its output."""
     state = checkpoint.spark.read.format("statestore").load(checkpoint.path)
-    # Values have no usable names. They are the last columns, and for sessions all of them.
+    # Values have no usable names. They are the last columns.
     in_value = schema.toNullable()[-len(state.schema["value"].dataType) :]
     in_key = schema.names[: len(schema) - len(in_value)]
     named = state.withColumn("value", F.col("value").cast(in_value))

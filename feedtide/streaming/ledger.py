@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtide.operators.joins import among
 from feedtide.sinks.keyed_table import LayeredTable
 from feedtide.storage import Location, cached
 
@@ -31,10 +32,8 @@ class Ledger:
 
     def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store and return those of ``rows``, one a key, whose key no earlier micro-batch had."""
-        rising = F.col(self._keys[0])
         with cached(rows):
-            least, greatest = rows.agg(F.min(rising), F.max(rising)).first()
-            known = self.read().where(rising.between(least, greatest))
+            known = among(self.read(), rows.select(*self._keys))
             new = rows.join(known, self._keys, "left_anti")
             self._table.merge(new.withColumn("batch_id", F.lit(batch_id)), batch_id)
         return self.read().where(F.col("batch_id") == batch_id)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.operators.frames import scalar
-from feedtide.operators.sliding import SLIDE_SECONDS, lasting, steps, top_hashtags
+from feedtide.operators.sliding import SLIDE_SECONDS, top_hashtags_between
 from feedtide.storage import Location
 from feedtide.streaming.carry import Carry
 
@@ -29,16 +29,7 @@ class Advance:
 
     def top_lists(self, window_lengths: Sequence[int], through: int) -> DataFrame:
         """The top hashtags of the windows that end from ``first_end`` to ``through``."""
-        lengths = F.explode(F.lit(list(window_lengths)))
-        spans = (
-            self.panes.dropna()
-            .withColumn("window_seconds", lengths)
-            .transform(lasting, F.col("window_seconds"))
-            .withColumn("since", F.greatest("since", F.lit(self.first_end)))
-            .withColumn("until", F.least("until", F.lit(through + SLIDE_SECONDS)))
-            .where(F.col("since") < F.col("until"))
-        )
-        return top_hashtags(steps(spans, ["window_seconds", "hashtag"], ["n"]), ["window_seconds"])
+        return top_hashtags_between(self.panes, window_lengths, self.first_end - 1, through)
 
 
 class RecentPanes:

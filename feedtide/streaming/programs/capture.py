@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.clock import period_end, shifted
-from feedtide.functions.lines import pair_line, stamped
+from feedtide.functions.lines import SHOWN_LINES, batch_printout, pair_line, stamped
 from feedtide.functions.text import english_text, is_english
 from feedtide.operators.hashtags import uses_or_ticks
+from feedtide.operators.joins import broadcast_if_small
 from feedtide.operators.ranking import most_first, rank_all
 from feedtide.operators.tracks import Track
-from feedtide.sinks.batch_folders import BatchFolders, TextFolders
+from feedtide.sinks.batch_folders import BatchFolders, PublicationLog, TextFolders
 from feedtide.sources.tables import Tables
-from feedtide.streaming.job import JobFolders, Stage, StreamJob
+from feedtide.streaming.job import JobFolders, StreamJob
 from feedtide.streaming.programs.program import BATCH_SECONDS, Program
-from feedtide.streaming.tallies import Tallies
+from feedtide.streaming.windows import Publication, Windows, tallied
 
 TRACK = "capture"
+GAPPED_SECONDS = 5
+GAPPED_EVERY_SECONDS = 20
 
 
 class CaptureJob(Program):
@@ -59,6 +62,8 @@ class GappedHashtagsJob(StreamJob):
 
     A window of ``window_seconds`` ends every ``every_seconds``, and posts in a gap count nowhere.
     ``counts`` holds the ranking as a table and ``text`` as ``(hashtag,n)`` lines in order of place.
+    The first ten go under the window's time into ``transcript``, and ``echo`` prints that. A window
+    that gets more hashtags afterwards is put out again.
     """
 
     interval = BATCH_SECONDS
@@ -69,8 +74,9 @@ class GappedHashtagsJob(StreamJob):
         folders: JobFolders,
         terms: DataFrame,
         track: str = TRACK,
-        window_seconds: int = 5,
-        every_seconds: int = 20,
+        window_seconds: int = GAPPED_SECONDS,
+        every_seconds: int = GAPPED_EVERY_SECONDS,
+        echo: bool = True,
     ):
         super().__init__(folders)
         if not 0 < window_seconds <= every_seconds:
@@ -78,11 +84,16 @@ class GappedHashtagsJob(StreamJob):
         self._track = Track(terms, track)
         self._window_seconds = window_seconds
         self._every_seconds = every_seconds
-        self._tallies = Tallies(folders.checkpoint / "tallies", every_seconds, "hashtag")
+        self._echo = echo
+        self._windows = Windows(
+            folders.checkpoint, "hashtag STRING", every_seconds, window_seconds, self._put_out
+        )
         self.text = TextFolders(folders.output / "text")
-        self.counts = BatchFolders(
+        self.transcript = TextFolders(folders.output / "transcript")
+        self.counts = PublicationLog(
             folders.output / "counts",
             "window_end TIMESTAMP, hashtag STRING, n BIGINT, place BIGINT",
+            keys=["window_end", "hashtag"],
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -90,20 +101,37 @@ class GappedHashtagsJob(StreamJob):
         text = F.when(F.col("arrived_at") >= opens, english_text())
         return feed.select("arrived_at", text.alias("text"))
 
-    def stages(self, feed: DataFrame) -> list[Stage]:
-        return [*super().stages(feed), self._tallies.stage("windows", self._rank)]
+    def windows(self) -> list[Windows]:
+        return [self._windows]
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self._tallies.add(uses_or_ticks(self._track.blanking_others(batch), "arrived_at"), batch_id)
+        uses = uses_or_ticks(self._track.blanking_others(batch), "arrived_at")
+        self._windows.add(tallied(uses, self._every_seconds, "hashtag"), batch_id)
+
+    def _put_out(self, due: Publication) -> None:
+        windows = due.due(self._window_seconds, self._every_seconds)
+        counts = (
+            due.tallies(self._window_seconds)
+            .where(F.col("n") > 0)
+            .groupBy(period_end("arrived_at", self._every_seconds).alias("window_end"), "hashtag")
+            .agg(F.sum("n").alias("n"))
+            .join(broadcast_if_small(windows), "window_end", "left_semi")
+        )
+        self.counts.write(rank_all(counts, ["window_end"], most_first("n", "hashtag")), due.number)
+        ranked = due.sized(self.counts.read(due.number)).withColumn(
+            "line", pair_line("hashtag", "n")
+        )
+        line = stamped("window_end", F.col("line"))
+        self.text.write_lines(ranked, line, due.number, ["window_end", "place"])
 
-    def _rank(self, windows: DataFrame, batch_id: int) -> None:
-        counts = windows.select(F.col("window.end").alias("window_end"), "hashtag", "n").dropna()
-        self.counts.write(rank_all(counts, ["window_end"], most_first("n", "hashtag")), batch_id)
-        line = stamped("window_end", pair_line("hashtag", "n"))
-        self.text.write_lines(self.counts.read(batch_id), line, batch_id, ["window_end", "place"])
+        lines = F.sort_array(F.collect_list(F.struct("place", "line")))["line"].alias("lines")
+        first = ranked.where(F.col("place") <= SHOWN_LINES + 1).groupBy("window_end").agg(lines)
+        printout = batch_printout("window_end", F.col("lines"))
+        shown = windows.join(first, "window_end", "left")
+        self.transcript.write_lines(shown, printout, due.number, ["window_end"], self._echo)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.latest()
 
 
 def english_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,5 +144,5 @@ def english_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gapped_hashtags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored feed through :class:`GappedHashtagsJob` and return its rankings."""
     tables = Tables(spark, data_dir)
-    job = GappedHashtagsJob(JobFolders.in_scratch(spark), tables.read("track_terms"))
+    job = GappedHashtagsJob(JobFolders.in_scratch(spark), tables.read("track_terms"), echo=False)
     return job.finish(tables.stream("posts"))

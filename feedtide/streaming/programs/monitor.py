@@ -1,28 +1,32 @@
 """The main program: labels for a track's English posts, and their counts over time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedtide.functions.clock import shifted
+from feedtide.functions.clock import period_end
 from feedtide.functions.lines import pair_line, stamped
-from feedtide.functions.text import english_text
+from feedtide.functions.text import is_english
+from feedtide.operators.frames import union_all
 from feedtide.operators.lexicon import Lexicon
 from feedtide.operators.tracks import Track
-from feedtide.sinks.batch_folders import BatchFolders, TextFolders
+from feedtide.sinks.batch_folders import PublicationLog, TextFolders
 from feedtide.sources.tables import Tables
 from feedtide.storage import cached
-from feedtide.streaming.job import JobFolders, Stage
+from feedtide.streaming.job import JobFolders
 from feedtide.streaming.programs.program import Program
-from feedtide.streaming.tallies import Tallies
+from feedtide.streaming.windows import Publication, Windows, tallied
 
 TRACK = "monitor"
+SHORT_SECONDS = 10
+LONG_SECONDS = 30
 
 
 class MonitorJob(Program):
     """Labels the English posts of a track and counts the labels in short and long windows.
 
     ``labels`` gets a ``(text,Label)`` record for each post. ``counts_10s`` and ``counts_30s`` get
-    ``(Label,n)`` lines as the tumbling windows close, and ``counts`` has both as a table.
+    ``(Label,n)`` lines as the tumbling windows end, and ``counts`` has both as a table. A window
+    that gets more posts afterwards is put out again, whole, in a later folder.
     """
 
     columns = ("arrived_at", "lang", "text")
@@ -33,8 +37,8 @@ class MonitorJob(Program):
         terms: DataFrame,
         lexicon: Lexicon,
         track: str = TRACK,
-        short_seconds: int = 10,
-        long_seconds: int = 30,
+        short_seconds: int = SHORT_SECONDS,
+        long_seconds: int = LONG_SECONDS,
     ):
         super().__init__(folders)
         if long_seconds <= short_seconds or long_seconds % short_seconds:
@@ -42,11 +46,14 @@ class MonitorJob(Program):
         self._track = Track(terms, track)
         self._lexicon = lexicon
         self._short, self._long = short_seconds, long_seconds
-        self._tallies = Tallies(folders.checkpoint / "tallies", short_seconds, "sentiment")
+        self._windows = Windows(
+            folders.checkpoint, "sentiment STRING", short_seconds, long_seconds, self._put_out
+        )
         self.labels = TextFolders(folders.output / "labels")
-        self.counts = BatchFolders(
+        self.counts = PublicationLog(
             folders.output / "counts",
             "window_seconds INT, window_end TIMESTAMP, sentiment STRING, n BIGINT",
+            keys=["window_seconds", "window_end", "sentiment"],
         )
         self.count_lines = {
             seconds: TextFolders(folders.output / f"counts_{seconds}s")
@@ -54,41 +61,43 @@ class MonitorJob(Program):
         }
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.select("arrived_at", english_text().alias("text"))
+        return feed.where(is_english()).select("arrived_at", "text")
 
-    def stages(self, feed: DataFrame) -> list[Stage]:
-        """One aggregation serves both lengths: a long window ends with every short one."""
-        in_short = F.col("arrived_at") >= shifted("window.end", -self._short)
-        n_short = F.sum(F.when(in_short, F.col("n"))).alias("n_short")
-        windows = self._tallies.stage("label-windows", self._publish, self._long, n_short)
-        return [*super().stages(feed), windows]
+    def windows(self) -> list[Windows]:
+        return [self._windows]
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        is_tracked = F.col("text").isNotNull()
-        with cached(self._lexicon.label(self._track.blanking_others(batch))) as labelled:
-            record = pair_line("text", "sentiment")
-            self.labels.write_lines(labelled.where(is_tracked), record, batch_id)
-            self._tallies.add(labelled.withColumn("n", is_tracked.cast("int")), batch_id)
-
-    def _publish(self, windows: DataFrame, batch_id: int) -> None:
-        both = F.create_map(F.lit(self._short), "n_short", F.lit(self._long), "n")
-        tumbles = F.unix_seconds("window_end") % F.col("window_seconds") == 0
-        counts = windows.select(
-            F.col("window.end").alias("window_end"),
-            "sentiment",
-            F.explode(both).alias("window_seconds", "n"),
-        ).where(tumbles & (F.col("n") > 0))
-        self.counts.write(counts, batch_id)
+        clock = batch.agg(F.max("arrived_at").alias("arrived_at"), F.lit(0).alias("n")).dropna()
+        with cached(self._lexicon.label(self._track.matching(batch))) as labelled:
+            self.labels.write_lines(labelled, pair_line("text", "sentiment"), batch_id)
+            counts = tallied(labelled.withColumn("n", F.lit(1)), self._short, "sentiment")
+            self._windows.add(union_all(counts, clock), batch_id)
+
+    def _put_out(self, due: Publication) -> None:
+        window = ["window_seconds", "window_end"]
+        was_added_to = F.bool_or("is_new").over(Window.partitionBy(*window))
+        counts = (
+            due.tallies(self._long)
+            .where(F.col("n") > 0)
+            .withColumn("window_seconds", F.explode(F.lit(list(self.count_lines))))
+            .withColumn("window_end", period_end("arrived_at", F.col("window_seconds")))
+            .where(F.unix_seconds("window_end").between(due.start + 1, due.now.through))
+            .groupBy(*window, "sentiment")
+            .agg(F.sum("n").alias("n"), F.bool_or("is_new").alias("is_new"))
+        )
+        if due.corrects:
+            counts = counts.withColumn("is_due", was_added_to | ~due.was_out()).where("is_due")
+        self.counts.write(counts, due.number)
         line = stamped("window_end", pair_line("sentiment", "n"))
         for seconds, lines in self.count_lines.items():
-            own = self.counts.read(batch_id).where(F.col("window_seconds") == seconds)
-            lines.write_lines(own, line, batch_id)
+            own = self.counts.read(due.number).where(F.col("window_seconds") == seconds)
+            lines.write_lines(own, line, due.number)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.latest()
 
     def handled(self, batch_id: int) -> DataFrame:
-        return self._tallies.read(batch_id).select("arrived_at", "n")
+        return self._windows.added(batch_id).select("arrived_at", "n")
 
 
 def sentiment_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:

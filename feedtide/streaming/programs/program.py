@@ -1,10 +1,15 @@
 """What the five everyday programs have in common."""
 
 from abc import abstractmethod
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from feedtide.streaming.job import StreamJob
+from feedtide.storage import cached
+from feedtide.streaming.job import JobFolders, StreamJob
+from feedtide.streaming.supervision import side_by_side
+from feedtide.streaming.windows import Windows
 
 # The programs that list posts group them into batches of this many seconds of arrival time.
 BATCH_SECONDS = 5
@@ -16,3 +21,26 @@ class Program(StreamJob):
     @abstractmethod
     def handled(self, batch_id: int) -> DataFrame:
         """Counts ``n`` of the records just handled, each with an ``arrived_at`` in their minute."""
+
+
+class Ensemble(StreamJob):
+    """Reads each micro-batch once and hands it to several ``programs``.
+
+    One checkpoint records how far the feed has been read, so after a stop they all go on from
+    there.
+    """
+
+    def __init__(self, folders: JobFolders, programs: Mapping[str, StreamJob]):
+        super().__init__(folders)
+        self.programs = dict(programs)
+
+    def windows(self) -> list[Windows]:
+        return [each for program in self.programs.values() for each in program.windows()]
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            writes = [
+                partial(program.write, program.prepare(batch), batch_id)
+                for program in self.programs.values()
+            ]
+            side_by_side(batch.sparkSession, writes)

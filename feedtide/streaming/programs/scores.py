@@ -1,38 +1,32 @@
 """Scored posts as lines for people to read, saved or shown on the console."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.clock import period_end
-from feedtide.functions.lines import batch_header, opening, score_line
-from feedtide.operators.frames import scalar, union_all
+from feedtide.functions.lines import SHOWN_LINES, batch_printout, opening, score_line
+from feedtide.operators.frames import union_all
 from feedtide.operators.lexicon import Lexicon
-from feedtide.operators.ranking import TOP, top_k
+from feedtide.operators.ranking import top_k
 from feedtide.operators.tracks import Track
-from feedtide.sinks.batch_folders import BatchFolders, TextFolders
+from feedtide.sinks.batch_folders import BatchFolders, PublicationLog, TextFolders
 from feedtide.sources.tables import Tables
 from feedtide.storage import cached
-from feedtide.streaming.carry import Carry
-from feedtide.streaming.job import FINAL_BATCH, JobFolders, Stage
+from feedtide.streaming.job import JobFolders
 from feedtide.streaming.programs.program import BATCH_SECONDS, Program
+from feedtide.streaming.windows import Publication, Windows
 
 TRACK = "scores"
 
 
-def not_neutral(posts: DataFrame, lexicon: Lexicon, batch_seconds: int) -> DataFrame:
-    """The posts whose whole text scores other than 0, each with its batch and its ``opening``."""
-    return (
-        lexicon.score(posts)
-        .where(F.col("score") != 0)
-        .select(
-            period_end("arrived_at", batch_seconds).alias("batch_end"),
-            "arrived_at",
-            "post_id",
-            "score",
-            opening("text").alias("opening"),
-        )
+def scored_in_batches(posts: DataFrame, lexicon: Lexicon, batch_seconds: int) -> DataFrame:
+    """Each post's batch and the score of its whole text, and its ``opening`` unless that is 0."""
+    return lexicon.score(posts).select(
+        period_end("arrived_at", batch_seconds).alias("batch_end"),
+        "arrived_at",
+        "post_id",
+        "score",
+        F.when(F.col("score") != 0, opening("text")).alias("opening"),
     )
 
 
@@ -60,8 +54,8 @@ class TrackedScoresJob(Program):
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        scored = not_neutral(self._track.matching(batch), self._lexicon, self.interval)
-        self.scores.write(scored.withColumn("line", _line()), batch_id)
+        scored = scored_in_batches(self._track.matching(batch), self._lexicon, self.interval)
+        self.scores.write(scored.where(F.col("score") != 0).withColumn("line", _line()), batch_id)
         self.text.write_lines(self.scores.read(batch_id), "line", batch_id)
 
     def result(self) -> DataFrame:
@@ -74,9 +68,9 @@ class TrackedScoresJob(Program):
 class ConsoleScoresJob(Program):
     """Shows the first ten posts that are not neutral for every few seconds of the whole feed.
 
-    Each batch is printed under its time, and ``...`` marks that it had more. The same goes to
-    ``transcript`` as text and to ``shown`` as a table. The feed must come in arrival order: the
-    newest batch may go on in the next micro-batch, so it is held back until a later one begins.
+    Each batch is printed under its time when it ends, also an empty one, and ``...`` marks that it
+    had more. The same goes to ``transcript`` as text and to ``shown`` as a table. A batch whose
+    printout is changed by posts read later is printed again.
     """
 
     columns = ("post_id", "arrived_at", "text")
@@ -92,62 +86,82 @@ class ConsoleScoresJob(Program):
         self.interval = batch_seconds
         self._lexicon = lexicon
         self._echo = echo
-        schema = """
-            batch_end TIMESTAMP, place INT, post_id BIGINT, score INT, opening STRING,
-            arrived_at TIMESTAMP, n_scored BIGINT
-        """
-        self._ranked = Carry(folders.checkpoint / "ranked", schema)
-        self.shown = BatchFolders(folders.output / "shown", schema)
+        post = "post_id BIGINT, score INT, line STRING"
+        self._windows = Windows(
+            folders.checkpoint, post, batch_seconds, batch_seconds, self._put_out
+        )
+        self.shown = PublicationLog(
+            folders.output / "shown",
+            f"""
+            batch_end TIMESTAMP, posts ARRAY<STRUCT<arrived_at TIMESTAMP, {post}>>, printed STRING
+            """,
+            keys=["batch_end"],
+        )
         self.transcript = TextFolders(folders.output / "transcript")
 
-    def stages(self, feed: DataFrame) -> list[Stage]:
-        (stage,) = super().stages(feed)
-        return [replace(stage, close=lambda _: self._show(self._held(FINAL_BATCH), FINAL_BATCH))]
+    def windows(self) -> list[Windows]:
+        return [self._windows]
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        # The first of the held rows stands for all that its batch has had so far.
-        counts_for = F.when(F.col("place") == 1, F.col("n_scored"))
-        held = self._held(batch_id).withColumn("n", counts_for).drop("place", "n_scored")
-        fresh = not_neutral(batch, self._lexicon, self.interval).withColumn("n", F.lit(1))
-        with cached(union_all(fresh, held)) as scored:
-            first = top_k(scored, ["batch_end"], ["arrived_at", "post_id"])
-            sizes = scored.groupBy("batch_end").agg(F.sum("n").alias("n_scored"))
-            ranked = self._ranked.leave(first.join(sizes, "batch_end"), batch_id)
-        self._show(ranked.where(~_in_newest_batch(ranked)), batch_id)
-
-    def _held(self, batch_id: int) -> DataFrame:
-        ranked = self._ranked.before(batch_id)
-        return ranked.where(_in_newest_batch(ranked))
-
-    def _show(self, ranked: DataFrame, batch_id: int) -> None:
-        place, n_scored = F.col("place"), F.col("n_scored")
-        is_last = place == F.least(n_scored, F.lit(TOP))
-        block = F.concat_ws(
-            "\n",
-            F.when(place == 1, batch_header("batch_end")),
-            _line(),
-            F.when(is_last & (n_scored > TOP), "..."),
-            F.when(is_last, ""),
+        """Tally each batch's size, and one post more than can be shown of it."""
+        is_shown = F.col("score") != 0
+        with cached(scored_in_batches(batch, self._lexicon, self.interval)) as scored:
+            order = ["arrived_at", "post_id"]
+            first = top_k(scored.where(is_shown), ["batch_end"], order, SHOWN_LINES + 1)
+            sizes = scored.groupBy("batch_end").agg(
+                F.max("arrived_at").alias("arrived_at"), F.count_if(is_shown).alias("n")
+            )
+            first = first.withColumns({"line": _line(), "n": F.lit(0)})
+            self._windows.add(union_all(first, sizes), batch_id)
+
+    def _put_out(self, due: Publication) -> None:
+        post = F.when(F.col("line").isNotNull(), F.struct("arrived_at", "post_id", "score", "line"))
+
+        def first(posts: Column) -> Column:
+            return F.slice(F.sort_array(F.collect_list(posts)), 1, SHOWN_LINES + 1)
+
+        printout = batch_printout("batch_end", F.col("posts.line"))
+        listed = (
+            due.tallies(self.interval)
+            .groupBy(period_end("arrived_at", self.interval).alias("batch_end"))
+            .agg(first(post).alias("posts"), first(F.when(~F.col("is_new"), post)).alias("earlier"))
+        )
+        batches = (
+            due.span(self.interval, self.interval)
+            .withColumnRenamed("window_end", "batch_end")
+            .join(listed, "batch_end", "left")
+            .where(~due.was_out("batch_end") | (_appearance("posts") != _appearance("earlier")))
+            .withColumn("printed", F.concat(printout, F.lit("\n")))
         )
-        self.shown.write(ranked, batch_id)
-        self.transcript.write_lines(ranked, block, batch_id, ["batch_end", "place"], self._echo)
+        self.shown.write(batches, due.number)
+        saved = due.sized(self.shown.read(due.number))
+        self.transcript.write_lines(saved, printout, due.number, ["batch_end"], self._echo)
 
     def result(self) -> DataFrame:
-        has_more = (F.col("n_scored") > TOP).alias("has_more")
-        return self.shown.read().select("batch_end", "place", "post_id", "score", _line(), has_more)
+        has_more = (F.size("posts") > SHOWN_LINES).alias("has_more")
+        shown = F.posexplode(F.slice("posts", 1, SHOWN_LINES)).alias("index", "post")
+        place = (F.col("index") + 1).alias("place")
+        posts = self.shown.latest().select("batch_end", has_more, shown)
+        return posts.select(
+            "batch_end", place, "post.post_id", "post.score", "post.line", "has_more"
+        )
+
+    def printouts(self) -> DataFrame:
+        """What was last ``printed`` for each batch, up to that of the last arrival."""
+        has_begun = F.unix_seconds("batch_end") - self.interval <= self._windows.latest_arrival()
+        return self.shown.latest().where(has_begun).select("batch_end", "printed")
 
     def handled(self, batch_id: int) -> DataFrame:
-        first_rows = self.shown.read(batch_id).where(F.col("place") == 1)
-        return first_rows.select("arrived_at", F.col("n_scored").alias("n"))
+        return self._windows.added(batch_id).select("arrived_at", "n")
 
 
 def _line() -> Column:
     return score_line(F.col("score"), F.col("opening")).alias("line")
 
 
-def _in_newest_batch(ranked: DataFrame) -> Column:
-    batch_end = F.unix_seconds("batch_end")
-    return batch_end == scalar(ranked, F.max(batch_end))
+def _appearance(posts: str) -> Column:
+    """The posts that a batch shows, and whether it has more."""
+    return F.struct(F.slice(posts, 1, SHOWN_LINES), F.size(posts) > SHOWN_LINES)
 
 
 def tracked_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,10 +173,17 @@ def tracked_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def console_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stored feed through :class:`ConsoleScoresJob` and return the rows it shows.
+    """Stream the stored feed through :class:`ConsoleScoresJob` and return the rows it shows."""
+    return _finished_console(Tables(spark, data_dir)).result()
 
-    Hours of batches would flood a terminal, so here they are printed to the transcript only.
-    """
-    tables = Tables(spark, data_dir)
-    job = ConsoleScoresJob(JobFolders.in_scratch(spark), tables.lexicon(), echo=False)
-    return job.replay(tables)
+
+def console_transcript_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stored feed through :class:`ConsoleScoresJob` and return each batch as printed."""
+    return _finished_console(Tables(spark, data_dir)).printouts()
+
+
+def _finished_console(tables: Tables) -> ConsoleScoresJob:
+    """Hours of batches would flood a terminal, so here they are printed to the transcript only."""
+    job = ConsoleScoresJob(JobFolders.in_scratch(tables.spark), tables.lexicon(), echo=False)
+    job.finish(tables.stream("posts"))
+    return job

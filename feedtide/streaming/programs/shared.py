@@ -1,7 +1,6 @@
 """Several programs on one reading of the feed."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,24 +10,21 @@ from feedtide.operators.frames import union_all
 from feedtide.operators.lexicon import Lexicon
 from feedtide.sinks.batch_folders import BatchFolders
 from feedtide.sources.tables import Tables
-from feedtide.storage import Location, cached
-from feedtide.streaming.job import FINAL_BATCH, JobFolders, Stage, StreamJob
+from feedtide.streaming.job import JobFolders
 from feedtide.streaming.programs.capture import CaptureJob
 from feedtide.streaming.programs.monitor import MonitorJob
-from feedtide.streaming.programs.program import Program
+from feedtide.streaming.programs.program import Ensemble
 from feedtide.streaming.programs.scores import ConsoleScoresJob, TrackedScoresJob
 from feedtide.streaming.programs.trending import TrendingJob
-from feedtide.streaming.supervision import side_by_side
 
 PROGRAMS = ("monitor", "trending", "scores", "console", "capture")
 
 
-class SharedFeedJob(StreamJob):
-    """Reads each micro-batch once and hands it to the chosen programs.
+class SharedFeedJob(Ensemble):
+    """Runs any choice of the five programs on one reading of the feed.
 
-    Each program writes its usual outputs to a folder of its name. One checkpoint records how far
-    the feed has been read, so after a stop they all go on from the same place. ``handled`` accounts
-    for the records of each program by minute of arrival.
+    Each program writes its usual outputs to a folder of its name. ``handled`` accounts for the
+    records of each by minute of arrival.
     """
 
     columns = ("post_id", "arrived_at", "lang", "text")
@@ -41,7 +37,6 @@ class SharedFeedJob(StreamJob):
         programs: Sequence[str] = PROGRAMS,
         echo: bool = True,
     ):
-        super().__init__(folders)
         builders = {
             "monitor": lambda own: MonitorJob(own, terms, lexicon),
             "trending": lambda own: TrendingJob(own, terms, echo=echo),
@@ -51,36 +46,13 @@ class SharedFeedJob(StreamJob):
         }
         if not programs or set(programs) - set(builders):
             raise ValueError(f"choose one or more of {', '.join(PROGRAMS)}")
-        self.programs: dict[str, Program] = {
-            name: builders[name](folders / name) for name in programs
-        }
+        super().__init__(folders, {name: builders[name](folders / name) for name in programs})
         self.handled = BatchFolders(
             folders.output / "handled", "program STRING, minute_start TIMESTAMP, n BIGINT"
         )
 
-    def stages(self, feed: DataFrame) -> list[Stage]:
-        """One stage in place of the programs' first ones, followed by their other stages."""
-        own_stages = [program.stages(feed) for program in self.programs.values()]
-
-        def close(checkpoint: Location) -> None:
-            for first, *_ in own_stages:
-                if first.close is not None:
-                    first.close(checkpoint)
-            self._account(FINAL_BATCH)
-
-        shared = Stage("feed", self.prepare(feed), self.write, close=close)
-        return [shared, *(stage for _, *others in own_stages for stage in others)]
-
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            writes = [
-                partial(program.write, program.prepare(batch), batch_id)
-                for program in self.programs.values()
-            ]
-            side_by_side(batch.sparkSession, writes)
-        self._account(batch_id)
-
-    def _account(self, batch_id: int) -> None:
+        super().write(batch, batch_id)
         minute = period_start("arrived_at", MINUTE)
         handled = [
             program.handled(batch_id).withColumns({"program": F.lit(name), "minute_start": minute})
@@ -97,8 +69,8 @@ def _per_minute(handled: DataFrame) -> DataFrame:
 
 
 def shared_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stored feed through all five programs and return what each one handled."""
+    """Stream the stored feed through all five programs and return what each one handled."""
     tables = Tables(spark, data_dir)
     folders = JobFolders.in_scratch(spark)
     job = SharedFeedJob(folders, tables.read("track_terms"), tables.lexicon(), echo=False)
-    return job.replay(tables)
+    return job.finish(tables.stream("posts"))

@@ -2,32 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.lines import report_entry, report_header
+from feedtide.operators.frames import union_all
 from feedtide.operators.hashtags import uses_or_ticks
-from feedtide.operators.sliding import LONG_WINDOW_SECONDS, SHORT_WINDOW_SECONDS, SLIDE_SECONDS
+from feedtide.operators.sliding import (
+    LONG_WINDOW_SECONDS,
+    SHORT_WINDOW_SECONDS,
+    SLIDE_SECONDS,
+    first_window,
+    top_hashtags_between,
+)
 from feedtide.operators.tracks import Track
-from feedtide.sinks.batch_folders import BatchFolders, TextFolders
+from feedtide.sinks.batch_folders import PublicationLog, TextFolders
 from feedtide.sources.tables import Tables
-from feedtide.streaming.job import FINAL_BATCH, JobFolders, Stage
-from feedtide.streaming.panes import Advance, RecentPanes
+from feedtide.streaming.job import JobFolders
 from feedtide.streaming.programs.program import Program
-from feedtide.streaming.tallies import Tallies
+from feedtide.streaming.windows import Publication, Windows, tallied
 
 TRACK = "trending"
 
 _WINDOW = ["window_seconds", "window_end"]
-_WINDOW_SCHEMA = "window_seconds INT, window_end TIMESTAMP"
 
 
 class TrendingJob(Program):
     """Puts out the top ten hashtags of a track for windows of arrival that end every 2 seconds.
 
-    ``top_lists`` is a table of the windows that have hashtags. With ``report``, every window up to
-    the last arrival also gets a header and its lines, as a table in ``report`` and in reading order
-    in ``report_text``; ``echo`` prints that too.
+    ``top_lists`` has a row for each publication of a window, empty ones too. With ``report``, each
+    also gets a header and its lines in ``report_text``, and ``echo`` prints that. A window that
+    gets more hashtags afterwards is put out again. When the feed has ended, the report stops with
+    the window of the last arrival, unless it is to ``run_out`` until that has left all windows.
     """
 
     columns = ("arrived_at", "text")
@@ -40,67 +46,77 @@ class TrendingJob(Program):
         window_lengths: Sequence[int] = (LONG_WINDOW_SECONDS, SHORT_WINDOW_SECONDS),
         report: bool = True,
         echo: bool = True,
+        run_out: bool = False,
     ):
         super().__init__(folders)
         if any(length <= 0 or length % SLIDE_SECONDS for length in window_lengths):
             raise ValueError(f"window lengths must be multiples of {SLIDE_SECONDS} seconds")
         self._track = Track(terms, track)
         self._lengths = list(window_lengths)
-        self._reports, self._echo = report, echo
-        self._tallies = Tallies(folders.checkpoint / "tallies", SLIDE_SECONDS, "hashtag")
-        self._recent = RecentPanes(folders.checkpoint / "recent", max(window_lengths))
-        self.top_lists = BatchFolders(
-            folders.output / "top_lists",
-            f"{_WINDOW_SCHEMA}, place INT, hashtag STRING, n BIGINT, total_tags BIGINT",
+        self._reports, self._echo, self._runs_out = report, echo, run_out
+        self._windows = Windows(
+            folders.checkpoint, "hashtag STRING", SLIDE_SECONDS, max(window_lengths), self._put_out
         )
-        self.report = BatchFolders(
-            folders.output / "report", f"{_WINDOW_SCHEMA}, line_no INT, line STRING"
+        self.top_lists = PublicationLog(
+            folders.output / "top_lists",
+            """
+            window_seconds INT, window_end TIMESTAMP, total_tags BIGINT,
+            top ARRAY<STRUCT<place: INT, hashtag: STRING, n: BIGINT>>
+            """,
+            keys=_WINDOW,
         )
         self.report_text = TextFolders(folders.output / "report_text")
 
-    def stages(self, feed: DataFrame) -> list[Stage]:
-        return [*super().stages(feed), self._tallies.stage("hashtag-panes", self._publish)]
+    def windows(self) -> list[Windows]:
+        return [self._windows]
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self._tallies.add(uses_or_ticks(self._track.blanking_others(batch), "arrived_at"), batch_id)
-
-    def _publish(self, panes: DataFrame, batch_id: int) -> None:
-        advance = self._recent.advance(panes, batch_id)
-        if advance is None:
-            return
-        # Once the feed has ended, the windows that its last posts slide out of are final too.
-        run_out = max(self._lengths) if batch_id == FINAL_BATCH else 0
-        self.top_lists.write(advance.top_lists(self._lengths, advance.last_end + run_out), batch_id)
-        if self._reports:
-            self.report.write(self._report_lines(advance, self.top_lists.read(batch_id)), batch_id)
-            spaced = F.concat_ws("\n", F.when(F.col("line_no") == 0, ""), "line")
-            order = ["window_end", F.desc("window_seconds"), "line_no"]
-            lines = self.report.read(batch_id)
-            self.report_text.write_lines(lines, spaced, batch_id, order, self._echo)
-
-    def _report_lines(self, advance: Advance, top_lists: DataFrame) -> DataFrame:
-        windows = top_lists.sparkSession.range(
-            advance.first_end, advance.last_end + 1, SLIDE_SECONDS
-        ).select(
-            F.explode(F.lit(self._lengths)).alias("window_seconds"),
-            F.timestamp_seconds("id").alias("window_end"),
+        uses = uses_or_ticks(self._track.blanking_others(batch), "arrived_at")
+        self._windows.add(tallied(uses, SLIDE_SECONDS, "hashtag"), batch_id)
+
+    def _put_out(self, due: Publication) -> None:
+        panes = due.tallies(max(self._lengths)).select(first_window("arrived_at"), "hashtag", "n")
+        top = F.sort_array(F.collect_list(F.struct("place", "hashtag", "n")))
+        ranked = (
+            top_hashtags_between(panes, self._lengths, due.start, due.now.through)
+            .groupBy(*_WINDOW, "total_tags")
+            .agg(top.alias("top"))
         )
-        place = F.zeroifnull("place")
-        header = report_header("window_seconds", F.zeroifnull("total_tags"))
-        # A window's first row, which an empty window also has, brings line 0 with it.
-        line_numbers = F.sequence(F.when(place == 1, 0).otherwise(place), place)
-        line = F.when(F.col("line_no") == 0, header).otherwise(report_entry("hashtag", "n"))
-        return (
-            windows.join(top_lists, _WINDOW, "left")
-            .withColumn("line_no", F.explode(line_numbers))
-            .withColumn("line", line)
+        windows = due.sized(union_all(*(due.due(each, SLIDE_SECONDS) for each in self._lengths)))
+        or_empty = {"total_tags": F.zeroifnull("total_tags"), "top": F.coalesce("top", F.array())}
+        self.top_lists.write(
+            windows.join(ranked, _WINDOW, "left").withColumns(or_empty), due.number
         )
+        if self._reports:
+            self._print(due)
+
+    def _print(self, due: Publication) -> None:
+        windows = due.sized(self.top_lists.read(due.number))
+        if due.feed_has_ended and not self._runs_out:
+            windows = windows.where(due.was_out() | _up_to(F.lit(due.now.latest)))
+        text = F.concat_ws("\n", F.lit(""), _report_lines())
+        order = ["window_end", F.desc("window_seconds")]
+        self.report_text.write_lines(windows, text, due.number, order, self._echo)
 
     def result(self) -> DataFrame:
-        return self.top_lists.read()
+        return self.top_lists.latest().select(*_WINDOW, F.inline("top"), "total_tags")
+
+    def report(self) -> DataFrame:
+        """The lines of each window's last report, up to the window of the last arrival."""
+        windows = self.top_lists.latest().where(_up_to(self._windows.latest_arrival()))
+        return windows.select(*_WINDOW, F.posexplode(_report_lines()).alias("line_no", "line"))
 
     def handled(self, batch_id: int) -> DataFrame:
-        return self._tallies.read(batch_id).select("arrived_at", "n")
+        return self._windows.added(batch_id).select("arrived_at", "n")
+
+
+def _report_lines() -> Column:
+    entries = F.transform("top", lambda entry: report_entry(entry.hashtag, entry.n))
+    return F.array_prepend(entries, report_header("window_seconds", "total_tags"))
+
+
+def _up_to(arrival_second: Column) -> Column:
+    return F.unix_seconds("window_end") <= arrival_second + SLIDE_SECONDS
 
 
 def trending_hashtags_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +131,4 @@ def trending_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     job = TrendingJob(JobFolders.in_scratch(spark), tables.read("track_terms"), echo=False)
     job.finish(tables.stream("posts"))
-    return job.report.read()
+    return job.report()

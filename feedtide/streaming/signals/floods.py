@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.clock import MICROS, MINUTE
 from feedtide.operators.frames import scalar, union_all
+from feedtide.operators.joins import broadcast_if_small
 from feedtide.operators.running import sum_before, with_running
 from feedtide.sinks.keyed_table import KeyedTable
 from feedtide.sources.tables import Tables
+from feedtide.storage import checkpointed
 from feedtide.streaming.carry import Carry
 from feedtide.streaming.job import JobFolders, StreamJob
+from feedtide.streaming.slices import Slices
 
 _ALERT_SCHEMA = """
     user_id BIGINT, first_arrived_at TIMESTAMP, last_arrived_at TIMESTAMP, n_rows BIGINT,
     peak_pace BIGINT
 """
+_MOMENT_SCHEMA = "user_id BIGINT, at BIGINT, n BIGINT"
 _BEFORE_ALL = -(1 << 62)
 
 
@@ -33,7 +37,7 @@ class FloodAlertsJob(StreamJob):
         super().__init__(folders)
         self._min_pace = min_pace
         self._span = span_seconds * MICROS
-        self._moments = Carry(folders.checkpoint / "moments", "user_id BIGINT, at BIGINT, n BIGINT")
+        self._moments = Slices(folders.checkpoint / "moments", _MOMENT_SCHEMA)
         self._open = Carry(folders.checkpoint / "open", _ALERT_SCHEMA)
         self.alerts = KeyedTable(
             folders.output / "alerts", _ALERT_SCHEMA, keys=["first_arrived_at", "user_id"]
@@ -48,26 +52,33 @@ class FloodAlertsJob(StreamJob):
         So that instant shows in the alerts at once, but is judged again with the next micro-batch
         and is not yet part of the open alerts that are carried over.
         """
-        at = F.col("at")
-        earlier = self._moments.before(batch_id)
-        unsettled = scalar(earlier, F.max(at), default=_BEFORE_ALL)
-        moments = self._moments.leave(
-            union_all(batch, earlier.where(at > unsettled - self._span))
-            .groupBy("user_id", "at")
-            .agg(F.sum("n").alias("n")),
-            batch_id,
-        )
+        own = self._moments.add(_summed(batch), batch_id)
+        newest = scalar(own, F.max("at"))
+        if newest is None:
+            return
+        unsettled = self._moments.newest_before(batch_id)
+        unsettled = _BEFORE_ALL if unsettled is None else unsettled
+        recent = union_all(own, self._moments.before(batch_id, unsettled - self._span))
+        suspects = broadcast_if_small(self._suspects(recent, unsettled, batch_id))
+        moments = _summed(recent.join(suspects, "user_id", "left_semi"))
         pieces = union_all(self._paced(moments, unsettled), self._open.before(batch_id))
         is_slow = F.col("peak_pace") < self._min_pace
         # A run's number is the count of slow moments before it; the one that ends it shares it.
         runs = with_running(
             pieces, ["user_id"], ["first_arrived_at"], run=sum_before(is_slow.cast("int"))
         )
-        newest = scalar(moments, F.max(at))
         settled = _by_run(runs.where(F.unix_micros("last_arrived_at") < newest))
         self._open.leave(settled.where(F.col("least_pace") >= self._min_pace), batch_id)
         self.alerts.merge(_by_run(runs.where(~is_slow)), batch_id)
 
+    def _suspects(self, recent: DataFrame, since: int, batch_id: int) -> DataFrame:
+        """The accounts active from ``since`` on that can reach the pace or have an open alert."""
+        alerted = self._open.before(batch_id).select("user_id", F.lit(self._min_pace).alias("n"))
+        active = broadcast_if_small(recent.where(F.col("at") >= since).select("user_id"))
+        rows = union_all(recent, alerted).join(active, "user_id", "left_semi")
+        accounts = rows.groupBy("user_id").agg(F.sum("n").alias("n"))
+        return checkpointed(accounts.where(F.col("n") >= self._min_pace).select("user_id"))
+
     def _paced(self, moments: DataFrame, since: int) -> DataFrame:
         """Each moment from ``since`` on in the shape of an alert, with its pace as ``peak_pace``.
 
@@ -89,6 +100,10 @@ class FloodAlertsJob(StreamJob):
         return self.alerts.read()
 
 
+def _summed(moments: DataFrame) -> DataFrame:
+    return moments.groupBy("user_id", "at").agg(F.sum("n").alias("n"))
+
+
 def _by_run(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("user_id", "run").agg(
         F.min("first_arrived_at").alias("first_arrived_at"),

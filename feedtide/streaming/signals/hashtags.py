@@ -8,17 +8,9 @@ from pyspark.sql import functions as F
 from feedtide.functions.clock import HOUR, MICROS, MINUTE, micros_between, period_start
 from feedtide.functions.text import distinct_hashtags
 from feedtide.operators.hashtags import every_use
-from feedtide.sinks.batch_folders import BatchFolders
 from feedtide.sinks.keyed_table import KeyedTable, LayeredTable
 from feedtide.sources.tables import Tables
-from feedtide.streaming.job import (
-    JobFolders,
-    Stage,
-    StreamJob,
-    stateful,
-    windowed_stage,
-    with_arrival_watermark,
-)
+from feedtide.streaming.job import JobFolders, Stage, StreamJob, stateful
 
 
 class HashtagTotalsJob(StreamJob):
@@ -85,9 +77,10 @@ class HashtagTotalsJob(StreamJob):
 
 
 class HashtagWavesJob(StreamJob):
-    """Appends each wave of a hashtag's use to ``waves`` once ``quiet_seconds`` pass without it.
+    """Keeps each wave of a hashtag's use in ``waves``. A wave ends when ``quiet_seconds`` pass.
 
-    A gap of exactly that length still continues the wave. The feed must come in arrival order.
+    A gap of exactly that length still continues the wave. A row that is read late can lengthen a
+    wave or join two, so the order of the feed does not matter.
     """
 
     interval = 10
@@ -96,31 +89,51 @@ class HashtagWavesJob(StreamJob):
     def __init__(self, folders: JobFolders, quiet_seconds: int = MINUTE):
         super().__init__(folders)
         self._quiet_seconds = quiet_seconds
-        self.waves = BatchFolders(
+        self.waves = LayeredTable(
             folders.output / "waves",
             """
             hashtag STRING, first_arrived_at TIMESTAMP, last_arrived_at TIMESTAMP, n BIGINT,
             n_reposts BIGINT
             """,
+            self._joined,
         )
 
-    def stages(self, feed: DataFrame) -> list[Stage]:
-        waves = (
-            self.prepare(feed)
-            .transform(with_arrival_watermark)
-            .withColumn("hashtag", F.explode(distinct_hashtags("text")))
-            .groupBy("hashtag", F.session_window("arrived_at", f"{self._quiet_seconds} seconds"))
-            .agg(
-                F.min("arrived_at").alias("first_arrived_at"),
-                F.max("arrived_at").alias("last_arrived_at"),
-                F.count("*").alias("n"),
-                F.count("repost_of_id").alias("n_reposts"),
-            )
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.select(
+            F.explode(distinct_hashtags("text")).alias("hashtag"),
+            F.col("arrived_at").alias("first_arrived_at"),
+            F.col("arrived_at").alias("last_arrived_at"),
+            F.lit(1).alias("n"),
+            F.col("repost_of_id").isNotNull().cast("int").alias("n_reposts"),
         )
-        return [windowed_stage("waves", waves, self.write)]
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.waves.write(batch, batch_id)
+        self.waves.merge(batch, batch_id)
+
+    def _joined(self, waves: DataFrame) -> DataFrame:
+        """Merge the waves that touch.
+
+        Those that begin within the same quiet period always do. They are added up before the
+        shuffle, which leaves even the hottest hashtag one row for each such period.
+        """
+        totals = [
+            F.min("first_arrived_at").alias("first_arrived_at"),
+            F.max("last_arrived_at").alias("last_arrived_at"),
+            F.sum("n").alias("n"),
+            F.sum("n_reposts").alias("n_reposts"),
+        ]
+        in_time = Window.partitionBy("hashtag").orderBy("first_arrived_at")
+        reached = F.max("last_arrived_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        follows_gap = micros_between(reached, "first_arrived_at") > self._quiet_seconds * MICROS
+        return (
+            waves.groupBy("hashtag", period_start("first_arrived_at", self._quiet_seconds))
+            .agg(*totals)
+            .withColumn("follows_gap", follows_gap)
+            .withColumn("wave", F.count_if("follows_gap").over(in_time))
+            .groupBy("hashtag", "wave")
+            .agg(*totals)
+            .drop("wave")
+        )
 
     def result(self) -> DataFrame:
         return self.waves.read()
@@ -181,8 +194,9 @@ def stream_hashtag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hashtag_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stored feed through :class:`HashtagWavesJob` and return all waves."""
-    return HashtagWavesJob(JobFolders.in_scratch(spark)).replay(Tables(spark, data_dir))
+    """Stream the stored feed through :class:`HashtagWavesJob` and return all waves."""
+    feed = Tables(spark, data_dir).stream("posts")
+    return HashtagWavesJob(JobFolders.in_scratch(spark)).finish(feed)
 
 
 def approx_heavy_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

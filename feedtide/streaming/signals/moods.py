@@ -1,17 +1,21 @@
 """Alarms for tracks whose posts turn negative."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedtide.functions.clock import MINUTE
+from feedtide.functions.clock import MINUTE, period_start
 from feedtide.functions.text import is_english
 from feedtide.operators.frames import union_all
 from feedtide.operators.lexicon import Lexicon
 from feedtide.operators.tracks import Tracks
 from feedtide.sinks.keyed_table import KeyedTable
 from feedtide.sources.tables import Tables
-from feedtide.streaming.job import JobFolders, Stage, StreamJob
-from feedtide.streaming.tallies import Tallies
+from feedtide.streaming.job import JobFolders, StreamJob
+from feedtide.streaming.windows import Publication, Windows, tallied
+
+_log = logging.getLogger(__name__)
 
 
 class MoodAlarmsJob(StreamJob):
@@ -19,7 +23,8 @@ class MoodAlarmsJob(StreamJob):
 
     Only minutes with ``min_posts`` of a track's posts are judged. An alarm is raised when the share
     that scores below 0 reaches ``raise_share``, and is cleared when it falls to ``clear_share``.
-    The distance between the two keeps a wavering track from raising alarm after alarm.
+    The distance between the two keeps a wavering track from raising alarm after alarm. An alarm is
+    never taken back, so a backlog may be in any order but a live feed must come in arrival order.
     """
 
     interval = 10
@@ -41,8 +46,8 @@ class MoodAlarmsJob(StreamJob):
         self._lexicon = lexicon
         self._min_posts = min_posts
         self._raise_share, self._clear_share = raise_share, clear_share
-        self._tallies = Tallies(
-            folders.checkpoint / "tallies", MINUTE, "track_name", counts=("n", "n_negative")
+        self._minutes = Windows(
+            folders.checkpoint, "track_name STRING, n_negative BIGINT", MINUTE, MINUTE, self._judge
         )
         self.alarms = KeyedTable(
             folders.output / "alarms",
@@ -53,22 +58,31 @@ class MoodAlarmsJob(StreamJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         return super().prepare(feed).where(is_english())
 
-    def stages(self, feed: DataFrame) -> list[Stage]:
-        return [*super().stages(feed), self._tallies.stage("minutes", self._judge)]
+    def windows(self) -> list[Windows]:
+        return [self._minutes]
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         tracked = self._tracks.find_terms(batch).where(F.size("found") > 0)
         matches = self._tracks.route(self._lexicon.score(tracked))
         counts = {"n": F.lit(1), "n_negative": (F.col("score") < 0).cast("int")}
-        self._tallies.add(matches.withColumns(counts), batch_id)
+        minutes = tallied(matches.withColumns(counts), MINUTE, "track_name", list(counts))
+        self._minutes.add(minutes, batch_id)
 
-    def _judge(self, minutes: DataFrame, batch_id: int) -> None:
+    def _judge(self, due: Publication) -> None:
         """Of the minutes that call for raising or clearing, those that differ from the last act."""
+        if due.corrects:
+            _log.warning("posts came for minutes that have been judged: the feed is not in order")
+        minutes = (
+            due.tallies(MINUTE)
+            .groupBy("track_name", period_start("arrived_at", MINUTE).alias("minute"))
+            .agg(F.sum("n").alias("n"), F.sum("n_negative").alias("n_negative"))
+            .where(F.unix_seconds("minute") + MINUTE > due.before.through)
+        )
         share = F.col("n_negative") / F.col("n")
         raises = F.when(share >= self._raise_share, True).when(share <= self._clear_share, False)
         calls = (
             minutes.where(F.col("n") >= self._min_posts)
-            .select("track_name", F.col("window.start").alias("minute"), raises.alias("raises"))
+            .select("track_name", "minute", raises.alias("raises"))
             .dropna()
         )
         standing = (
@@ -86,7 +100,7 @@ class MoodAlarmsJob(StreamJob):
             .where("raises")
             .withColumnRenamed("minute", "raised_minute")
         )
-        self.alarms.merge(alarms, batch_id)
+        self.alarms.merge(alarms, due.number)
 
     def result(self) -> DataFrame:
         return self.alarms.read()

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.clock import MICROS, MINUTE, micros_between, millis_between, shifted
-from feedtide.operators.frames import scalar
-from feedtide.operators.joins import salted_join
+from feedtide.operators.frames import scalar, union_all
+from feedtide.operators.joins import among, salted_join
 from feedtide.operators.lexicon import Lexicon
 from feedtide.sinks.batch_folders import BatchFolders
 from feedtide.sources.tables import Tables
@@ -52,24 +52,25 @@ class ReplyPairsJob(StreamJob):
         if earliest_new is None:
             return
         horizon = shifted(F.timestamp_micros(F.lit(earliest_new)), -self._max_wait_seconds)
-        recent = (
-            self._seen.read()
-            .where(F.col("arrived_at") >= horizon)
-            .withColumn("is_new", F.col("batch_id") == batch_id)
-        )
-        self.pairs.write(self._new_pairs(recent), batch_id)
+        is_waiting = (F.col("arrived_at") >= horizon) & (F.col("batch_id") < batch_id)
+        waiting = self._seen.read().where(is_waiting)
+        parents = among(waiting, new.select(F.col("reply_to_id").alias("post_id")).dropna())
+        replies = among(waiting, new.select(F.col("post_id").alias("reply_to_id")))
+        pairs = self._pairs(union_all(new, replies), union_all(new, parents), batch_id)
+        self.pairs.write(pairs, batch_id)
 
-    def _new_pairs(self, recent: DataFrame) -> DataFrame:
-        post = F.struct("post_id", "ts", "arrived_at", "score", "is_new")
-        replies = recent.where(F.col("reply_to_id") != F.col("post_id")).select(
+    def _pairs(self, replies: DataFrame, parents: DataFrame, batch_id: int) -> DataFrame:
+        """The pairs that this micro-batch has completed."""
+        post = F.struct("post_id", "ts", "arrived_at", "score", "batch_id")
+        replies = replies.where(F.col("reply_to_id") != F.col("post_id")).select(
             F.col("reply_to_id").alias("parent_id"), post.alias("reply")
         )
-        parents = recent.select(F.col("post_id").alias("parent_id"), post.alias("parent"))
+        parents = parents.select(F.col("post_id").alias("parent_id"), post.alias("parent"))
         delay = micros_between("parent.ts", "reply.ts")
         wait = F.abs(micros_between("parent.arrived_at", "reply.arrived_at"))
         return (
             salted_join(replies, parents, ["parent_id"])
-            .where(F.col("reply.is_new") | F.col("parent.is_new"))
+            .where(F.greatest("reply.batch_id", "parent.batch_id") == batch_id)
             .where(delay.between(0, self._max_delay_seconds * MICROS))
             .where(wait <= self._max_wait_seconds * MICROS)
             .select(

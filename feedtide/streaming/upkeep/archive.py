@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedtide.functions.clock import MINUTE
 from feedtide.operators.frames import union_all
 from feedtide.sinks.keyed_table import KeyedTable, LayeredTable
+from feedtide.sources.streams import SEVERAL
 from feedtide.sources.tables import Tables
 from feedtide.streaming.job import JobFolders, StreamJob
 from feedtide.streaming.ledger import Ledger
@@ -63,6 +64,9 @@ class WithdrawalsJob(StreamJob):
 
     A withdrawn post leaves a tombstone with no content, which also keeps it out if it arrives after
     its notice. The files that held it are rewritten. The order of either stream does not matter.
+
+    A run removes the replaced files that it wrote itself, at the latest when it has caught up.
+    Those of earlier runs are named by ``archive.replaced_files()``.
     """
 
     interval = MINUTE
@@ -88,6 +92,16 @@ class WithdrawalsJob(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.archive.merge(batch, batch_id)
 
+    def catch_up(self, feed: DataFrame) -> DataFrame:
+        archive = super().catch_up(feed)
+        self.archive.purge()
+        return archive
+
+    def finish(self, feed: DataFrame) -> DataFrame:
+        archive = super().finish(feed)
+        self.archive.purge()
+        return archive
+
     def result(self) -> DataFrame:
         return self.archive.read().drop("arrived_at")
 
@@ -103,15 +117,14 @@ def _first_unless_withdrawn(rows: DataFrame) -> DataFrame:
 
 def post_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored feed through :class:`ArchiveJob` in portions and return the archive."""
-    with Tables(spark, data_dir).recording("posts").in_portions(ArchiveJob.columns) as feed:
-        return ArchiveJob(JobFolders.in_scratch(spark)).finish(feed)
+    return ArchiveJob(JobFolders.in_scratch(spark)).replay(Tables(spark, data_dir), SEVERAL)
 
 
 def archive_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream posts and notices through :class:`WithdrawalsJob` and return the archive."""
     tables = Tables(spark, data_dir)
     with (
-        tables.recording("posts").in_portions(WithdrawalsJob.columns) as feed,
-        tables.recording("delete_notices").in_portions(WithdrawalsJob.notice_columns) as notices,
+        tables.playback("posts", WithdrawalsJob.columns, SEVERAL) as feed,
+        tables.playback("delete_notices", WithdrawalsJob.notice_columns, SEVERAL) as notices,
     ):
-        return WithdrawalsJob(JobFolders.in_scratch(spark), notices).finish(feed)
+        return WithdrawalsJob(JobFolders.in_scratch(spark), notices.stream).play(feed, notices)

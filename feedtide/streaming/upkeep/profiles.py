@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedtide.functions.clock import MINUTE
 from feedtide.functions.geo import is_valid_position
 from feedtide.sinks.keyed_table import LayeredTable
+from feedtide.sources.streams import SEVERAL
 from feedtide.sources.tables import Tables
 from feedtide.streaming.job import JobFolders, StreamJob
 
@@ -75,5 +76,4 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 def author_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored feed through :class:`ProfilesJob` in portions and return the accounts."""
-    with Tables(spark, data_dir).recording("posts").in_portions(ProfilesJob.columns) as feed:
-        return ProfilesJob(JobFolders.in_scratch(spark)).finish(feed)
+    return ProfilesJob(JobFolders.in_scratch(spark)).replay(Tables(spark, data_dir), SEVERAL)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedtide.functions.clock import MICROS, MINUTE, micros_between, start_second
-from feedtide.operators.frames import scalar, union_all
+from feedtide.functions.clock import MICROS, MINUTE, start_second
+from feedtide.operators.frames import union_all
+from feedtide.operators.joins import among
 from feedtide.sinks.batch_folders import BatchFolders
 from feedtide.sources.tables import Tables
 from feedtide.storage import cached
-from feedtide.streaming.carry import Carry
 from feedtide.streaming.job import JobFolders, StreamJob
+from feedtide.streaming.slices import Slices
 
 _CONTENT = ("user_id", "lang", "text")
 
@@ -28,32 +29,34 @@ class RedeliveryFilterJob(StreamJob):
     def __init__(self, folders: JobFolders, memory_seconds: int = 10 * MINUTE):
         super().__init__(folders)
         self._memory_seconds = memory_seconds
-        self._seen = Carry(folders.checkpoint / "seen", "post_id BIGINT, arrived_at TIMESTAMP")
+        self._seen = Slices(folders.checkpoint / "seen", "post_id BIGINT, at BIGINT")
         self.passed = BatchFolders(
             folders.output / "passed",
             "post_id BIGINT, arrived_at TIMESTAMP, user_id BIGINT, lang STRING, text STRING",
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        memory = self._memory_seconds * MICROS
-        remembered = self._seen.before(batch_id).withColumn("is_old", F.lit(True))
-        with cached(self._slots(union_all(batch, remembered))) as slots:
-            previous = F.lag("last_seen").over(Window.partitionBy("post_id").orderBy("arrived_at"))
-            held_back = F.col("is_old") | (micros_between(previous, "arrived_at") <= memory)
-            marked = slots.withColumn("held_back", held_back.eqNullSafe(True))
-            self.passed.write(marked.where(~F.col("held_back")), batch_id)
-
-            last_seen = F.unix_micros("last_seen")
-            recent = slots.where(last_seen + memory >= scalar(slots, F.max(last_seen)))
-            self._seen.leave(recent.withColumn("arrived_at", F.col("last_seen")), batch_id)
+        """Of the remembered posts, only those that come again in this micro-batch are shuffled."""
+        memory, arrival = self._memory_seconds * MICROS, F.unix_micros("arrived_at")
+        with cached(self._slots(batch)) as slots:
+            earliest, latest = slots.agg(F.min(arrival), F.max("at")).first()
+            if earliest is None:
+                return
+            met_again = among(
+                self._seen.before(batch_id, earliest - memory), slots.select("post_id")
+            )
+            previous = F.lag("at").over(Window.partitionBy("post_id").orderBy("arrived_at", "at"))
+            passes = F.coalesce(arrival - previous > memory, arrival.isNotNull())
+            judged = union_all(slots, met_again).withColumn("passes", passes)
+            self.passed.write(judged.where("passes"), batch_id)
+            self._seen.add(slots.where(F.col("at") >= latest - memory), batch_id)
 
     def _slots(self, deliveries: DataFrame) -> DataFrame:
         """One row a post and slot of the memory's length: only a slot's first delivery can pass."""
         slot = start_second("arrived_at", self._memory_seconds).alias("slot")
         return deliveries.groupBy("post_id", slot).agg(
             F.min("arrived_at").alias("arrived_at"),
-            F.max("arrived_at").alias("last_seen"),
-            F.max("is_old").alias("is_old"),
+            F.unix_micros(F.max("arrived_at")).alias("at"),
             *(F.min_by(name, "arrived_at").alias(name) for name in _CONTENT),
         )
 

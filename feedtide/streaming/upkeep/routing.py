@@ -3,32 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtide.functions.clock import MINUTE, utc_date, utc_hour
 from feedtide.operators.tracks import Tracks
 from feedtide.sinks.batch_folders import BatchFolders
 from feedtide.sources.tables import Tables
+from feedtide.storage import Location
 from feedtide.streaming.job import JobFolders, StreamJob
 
+_ROUTED = """
+    track_name STRING, post_id BIGINT, ts TIMESTAMP, arrived_at TIMESTAMP, user_id BIGINT,
+    lang STRING, text STRING, terms ARRAY<STRING>, track STRING
+"""
+
 
 class RoutingJob(StreamJob):
     """Delivers each post to the folder ``track=<name>`` of every track it matches.
 
     ``terms`` says why it matched. The name is also kept in the rows, because a folder name cannot
-    hold every string, the empty one for instance.
+    hold every string, the empty one for instance. Each micro-batch leaves a file for every track,
+    so they are a minute apart, and :func:`compact_routed` folds them together.
     """
 
+    interval = MINUTE
     columns = ("post_id", "ts", "arrived_at", "user_id", "lang", "text")
 
     def __init__(self, folders: JobFolders, terms: DataFrame):
         super().__init__(folders)
         self._tracks = Tracks(terms)
-        self.routed = BatchFolders(
-            folders.output / "routed",
-            """
-            track_name STRING, post_id BIGINT, ts TIMESTAMP, arrived_at TIMESTAMP, user_id BIGINT,
-            lang STRING, text STRING, terms ARRAY<STRING>, track STRING
-            """,
-            partition_by=["track"],
-        )
+        self.routed = BatchFolders(folders.output / "routed", _ROUTED, partition_by=["track"])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         routed = self._tracks.route(self._tracks.find_terms(batch))
@@ -38,6 +40,22 @@ class RoutingJob(StreamJob):
         return self.routed.read().select("track_name", "post_id", "arrived_at", "terms")
 
 
+def compact_routed(routed: Location, table: Location) -> DataFrame:
+    """Copy the micro-batches that ``table`` still lacks into few files for each track and hour.
+
+    A run adds one folder, whole or not at all, which is named after the last micro-batch in it. So
+    it can be repeated, also while the job is running. Returns all rows of ``table``.
+    """
+    small = BatchFolders(routed, _ROUTED)
+    compacted = BatchFolders(table, f"{_ROUTED}, date DATE, hour INT", ["track", "date", "hour"])
+    done = max(compacted.batch_ids(), default=-1)
+    pending = [batch_id for batch_id in small.batch_ids() if batch_id > done]
+    if pending:
+        hour = {"date": utc_date("arrived_at"), "hour": utc_hour("arrived_at")}
+        compacted.write(small.read_many(pending).withColumns(hour), pending[-1])
+    return compacted.read()
+
+
 def track_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored feed through :class:`RoutingJob` and return who was sent what."""
     tables = Tables(spark, data_dir)

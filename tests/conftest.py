@@ -8,6 +8,14 @@ from tests.support.feeds import odd_tables, write_tables
 from tests.support.session import start_session
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(
+            f"set TEST_DATA_DIR to the folder that holds the sample data {name}", pytrace=False
+        )
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return start_session(tmp_path_factory.mktemp("spark"))
@@ -16,13 +24,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_data():
     """A sample feed of about a thousand posts."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
     """A sample feed of about ten thousand posts."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -171,7 +171,7 @@ def _text(chance: random.Random, gloom: float) -> str | None:
 
 
 def _planted_posts() -> list[dict]:
-    """What chance would not bring: a pasted text, a deep thread and two very long posts."""
+    """What chance would not bring: a pasted text, a deep thread, long posts and a ring."""
     pasted = [
         post(600 + number, second, "vote now #pushed #a", user_id=30 + number % 7)
         for number, second in enumerate([0, 100, 100, 290, 300, 400, 600, 601, 900, 1500, 1501])
@@ -179,7 +179,13 @@ def _planted_posts() -> list[dict]:
     thread = [post(700 + step, 50 + step, "nice", reply_to_id=699 + step) for step in range(40)]
     many_tags = " ".join(f"#many{number}" for number in range(70))
     long = [post(800 + copy, 70, f"{'rain ' * 4000}{many_tags} vote bad") for copy in range(2)]
-    return pasted + thread + long
+    ring = [(40, -1, 0), (41, -1, 60), (42, -1, 120), (43, -1, 181), (40, -2, 61), (41, -2, 30)]
+    ring += [(41, -3, 10), (42, -3, 10), (43, -3, 20), (44, -3, 5), (44, -3, 50), (44, -2, 500)]
+    reposts = [
+        post(900 + number, second, "RT #a", user_id=user_id, repost_of_id=original)
+        for number, (user_id, original, second) in enumerate(ring)
+    ]
+    return pasted + thread + long + reposts
 
 
 def _with_repeats(chance: random.Random, posts: list[dict]) -> list[dict]:
@@ -214,6 +220,10 @@ def _lines(chance: random.Random) -> list[dict]:
         *('{"delete":{"post_id":1,"user_id":2}}', '{"limit":{"missed":"9"}}', '{"limit":0}'),
         *(json.dumps({"limit": {"missed": missed}}) for missed in (-1, 0, 5, 5, 12, 40, 41)),
     ]
+    for number in range(12):
+        tagged = {"post_id": 10 + number % 5, "user": {"user_id": number % 3}}
+        payloads.append(json.dumps(valid | tagged | {"text": f"#a #a #t{number % 4}"}))
+    payloads += ['{"delete":{"post_id":11}}', '{"delete":{"post_id":"12"}}']
     shuffled = chance.sample(payloads * 3, 3 * len(payloads))
     return [
         {"line_id": n, "connection_id": n // 50, "arrived_at": at(20 * n), "payload": payload}

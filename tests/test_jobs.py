@@ -1,11 +1,12 @@
 """What the streaming jobs write and print, and how they behave when things go wrong."""
 
-import re
 from contextlib import suppress
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedtide.sinks import keyed_table
 from feedtide.sources.schemas import SCHEMAS
 from feedtide.sources.streams import read_stream
 from feedtide.sources.tables import Tables
@@ -121,23 +122,14 @@ def test_gapped_windows_are_saved_in_order_of_place(folders, output, arrive, ter
     assert saved_text(output / "text") == f"{millis(20)}\t(#z,2)\n{millis(20)}\t(#a,1)\n"
 
 
-def test_rows_behind_the_watermark_are_reported(folders, arrive, terms, caplog):
-    job = GappedHashtagsJob(folders, terms)
-    job.catch_up(arrive([post(1, 100)]))
+def test_rows_behind_the_watermark_are_reported(folders, arrive, caplog):
+    job = ClosedTrendsJob(folders)
+    job.catch_up(arrive([post(1, 200)]))
     assert not caplog.text
     job.catch_up(arrive([post(2, 16, "vote #a")]))
     assert "not in arrival order" in caplog.text
 
 
-def test_tallies_do_not_pile_up(folders, arrive, terms):
-    job = GappedHashtagsJob(folders, terms)
-    for n in range(5):
-        feed = arrive([post(n, 20 * n + 16, "vote #a")])
-        job.catch_up(feed)
-    assert len((folders.checkpoint / "tallies").names()) == 3
-    assert tuples(job.finish(feed)) == [(at(20 * n + 20), "#a", 1, 1) for n in range(5)]
-
-
 def test_ingest_accounts_for_every_line(folders, output, arrive):
     lines = odd_tables()["feed_lines"]
     job = IngestJob(folders)
@@ -171,12 +163,41 @@ def test_archiving_the_same_rows_again_changes_nothing(spark, folders):
         assert tuples(job.result()) == [(1, at(5), 1, "en", None, at(0), at(5), 2)]
 
 
+def test_withdrawals_rewrite_only_recent_files_and_leave_no_text(
+    spark, folders, output, arrive, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "SMALL_FILE_BYTES", 0)
+    job, rows_written = WithdrawalsJob(folders, arrive([], "delete_notices")), []
+    for first in range(0, 500, 100):
+        arrive([{"post_id": first - 1, "user_id": 0, "noticed_at": at(0)}], "delete_notices")
+        before = job.archive.files().keys()
+        job.catch_up(arrive([post(n, n, f"text {n}") for n in range(first, first + 100)]))
+        rows_written.append(job.archive.scan(job.archive.files().keys() - before).count())
+    assert max(rows_written) <= 201
+    on_disk = pq.read_table(list(output.rglob("*.parquet")))["text"].drop_null().to_pylist()
+    assert sorted(on_disk) == sorted(f"text {n}" for n in range(500) if n % 100 < 99 or n == 499)
+
+
 def test_redelivery_filter_forgets_old_posts(spark, folders, arrive):
     RedeliveryFilterJob(folders).catch_up(arrive([post(1, 0), post(2, 1), post(3, 601)]))
     remembered = spark.read.parquet((folders.checkpoint / "seen").path)
     assert tuples(remembered.select("post_id")) == [(2,), (3,)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "state"), [(RedeliveryFilterJob, "seen"), (FloodAlertsJob, "moments")]
+)
+def test_each_row_of_state_is_written_once_and_expires(spark, folders, tmp_path, kind, state):
+    job = kind(folders)
+    for batch_id in range(5):
+        posts = [post(10 * batch_id + n, 400 * batch_id) for n in range(10)]
+        job.write(job.prepare(frame(spark, posts)), batch_id)
+    slices = [
+        pq.read_table(folder).num_rows for folder in tmp_path.glob(f"checkpoint/{state}/batch=*")
+    ]
+    assert slices in ([10] * 2, [10] * 3)
+
+
 def test_closed_windows_leave_no_state(spark, folders, arrive):
     ClosedTrendsJob(folders).catch_up(arrive([post(1, 0, "#old"), post(2, 500, "#new")]))
     state = spark.read.format("statestore").load((folders.checkpoint / "panes").path)
@@ -229,10 +250,12 @@ def test_a_crash_before_each_output_loses_and_doubles_nothing(
         with suppress(OSError, StreamingQueryException):
             MonitorJob(folders, terms, lexicon).finish(feed)
             break
-    assert len(interrupted) == 8
+    places = {"labels", "versions", "publications", "counts", "counts_10s", "counts_30s"}
+    assert {path.split("/")[-2] for path in interrupted} == places
     assert saved_text(output / "labels") == "(cup good,Positive)\n(cup bad,Negative)\n"
     for name in ("counts_10s", "counts_30s"):
-        assert re.findall(r"\(.*", saved_text(output / name)) == ["(Positive,1)", "(Negative,1)"]
+        by_window = sorted(saved_text(output / name).splitlines())
+        assert [line.split("\t")[1] for line in by_window] == ["(Positive,1)", "(Negative,1)"]
 
 
 def test_folders_cannot_be_reused_in_ways_that_spoil_the_output(folders, arrive, terms):

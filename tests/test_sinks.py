@@ -111,6 +111,7 @@ def test_replaced_files_are_removed_only_by_their_writer(spark, location, tmp_pa
         resumed.merge(counts(spark, range(1), version), version)
     on_disk = pq.read_table(list(tmp_path.rglob("*.parquet")))
     assert sorted(on_disk["n"].to_pylist()) == [0, 3]
+    assert pq.read_table(resumed.replaced_files())["n"].to_pylist() == [0]
 
 
 def test_a_repeated_micro_batch_is_handed_the_same_rows(spark, location):

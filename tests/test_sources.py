@@ -1,7 +1,6 @@
 """Reading word lists, raw lines, saved text and stored tables."""
 
 import json
-import os
 from pathlib import Path
 
 import pytest
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 
 from feedtide.sources.raw_lines import parse_lines, posts_of_lines
 from feedtide.sources.saved_labels import read_saved_labels
-from feedtide.sources.streams import BATCH_BYTES_SETTING, MIN_PORTIONS
 from feedtide.sources.tables import Tables
 from feedtide.sources.topics import lines_of_records
 from feedtide.sources.word_lists import read_lexicon
@@ -114,27 +112,16 @@ def test_saved_labels_come_back_however_files_are_split(spark, tmp_path, split_b
     )
 
 
-@pytest.mark.parametrize(
-    ("modified", "in_place"), [((1, 2, 3), True), ((1, 3, 2), False), ((1, 1, 2), False)]
-)
-def test_a_recording_is_sorted_only_if_its_files_are_not(spark, tmp_path, modified, in_place):
-    table = tmp_path / "posts.parquet"
-    for first, second in zip((0, 30, 60), modified):
-        file = add_file(table, [post(n, n) for n in range(first, first + 30)])
-        os.utime(file, (second, second))
-    session = spark.newSession()
-    session.conf.set(BATCH_BYTES_SETTING, int(1.2 * file.stat().st_size))
-    with Tables(session, tmp_path).recording("posts").in_order(["post_id", "arrived_at"]) as feed:
-        batches, (folder,) = micro_batches(feed, tmp_path / "checkpoint")
-    assert len(batches) == 3
+@pytest.mark.parametrize("n_files", [1, 3])
+def test_a_playback_delivers_its_portions_in_arrival_order(spark, tmp_path, n_files):
+    for first in range(n_files):
+        add_file(tmp_path / "posts.parquet", [post(n, n) for n in range(89 - first, -1, -n_files)])
+    with Tables(spark, tmp_path).playback("posts", ["post_id", "arrived_at"], 5) as playback:
+        batches, goes_on = [], True
+        while goes_on:
+            goes_on = playback.advance()
+            (batch,), (folder,) = micro_batches(playback.stream, tmp_path / "checkpoint")
+            batches.append(batch)
+    assert len(batches) == 5
     assert sum(batches, []) == list(range(90))
-    assert (folder == table) == in_place
-    assert folder.exists() == in_place
-
-
-def test_a_single_file_can_be_played_in_portions(spark, tmp_path):
-    add_file(tmp_path / "new", [post(n, n) for n in range(90)]).rename(tmp_path / "posts.parquet")
-    with Tables(spark, tmp_path).recording("posts").in_portions(["post_id", "arrived_at"]) as feed:
-        batches, _ = micro_batches(feed, tmp_path / "checkpoint")
-    assert len(batches) == MIN_PORTIONS
-    assert sorted(sum(batches, [])) == list(range(90))
+    assert not folder.exists()
