@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.functions.clock import MINUTE, end_second, period_start
-from feedtide.operators.frames import union_all
+from feedtide.functions.clock import MINUTE, end_second, instant, period_start
+from feedtide.operators.frames import scalar
+from feedtide.operators.joins import among
 from feedtide.operators.lexicon import Lexicon
 from feedtide.sinks.keyed_table import KeyedTable
 from feedtide.sources.tables import Tables
@@ -33,41 +34,53 @@ class LabelCountTable:
         )
 
     def load(
-        self, deliveries: DataFrame, through: int | None = None, max_loads: int | None = None
+        self,
+        deliveries: DataFrame,
+        through: int | None = None,
+        max_loads: int | None = None,
+        feed_has_ended: bool = False,
     ) -> list[int]:
         """Run the outstanding loads in order, or the first ``max_loads``; return their ends.
 
-        A load is never repeated. While ``deliveries`` is still growing, pass as ``through`` the
-        epoch second up to which it is complete, and only loads that end by then are run.
+        A load is never repeated, so it is run only once its period is complete: when it ends by the
+        epoch second ``through``, by default the latest arrival, or when the feed has ended.
         """
+        loaded_until = self.table.version()
+        new = deliveries if loaded_until is None else deliveries.where(
+            ~_arrived_before(loaded_until)
+        )
+        if through is None and not feed_has_ended:
+            through = scalar(new, F.unix_seconds(F.max("arrived_at")), default=0)
         if through is not None:
-            last_end = through - through % self._load_seconds
-            deliveries = deliveries.where(_arrived_before(last_end))
-        increments = checkpointed(self._increments(deliveries, self.table.version()))
-        ends = sorted(end for (end,) in increments.select("load_end").distinct().collect())
-        for end in ends[:max_loads]:
-            self.table.merge(increments.where(F.col("load_end") == end), end)
-        return ends[:max_loads]
-
-    def _increments(self, deliveries: DataFrame, loaded_until: int | None) -> DataFrame:
-        """What each outstanding load adds. Of the finished loads, only post ids are read."""
-        if loaded_until is not None:
-            is_loaded = _arrived_before(loaded_until)
-            known = deliveries.where(is_loaded).select("post_id", "arrived_at")
-            deliveries = union_all(deliveries.where(~is_loaded), known)
+            new = new.where(_arrived_before(through - through % self._load_seconds))
         minute = period_start("ts", MINUTE).alias("minute_start")
+        posts = self._lexicon.labelled_posts(new, minute)
+        if loaded_until is not None:
+            posts = checkpointed(posts)
+            known = among(deliveries.where(_arrived_before(loaded_until)), posts.select("post_id"))
+            posts = posts.join(known.select("post_id").distinct(), "post_id", "left_anti")
+        return self._merge_by_load(posts, max_loads)
+
+    def _merge_by_load(self, posts: DataFrame, max_loads: int | None) -> list[int]:
         load_end = end_second("arrived_at", self._load_seconds).alias("load_end")
-        # A post known from a finished load has no language here, so it is not counted again.
-        return (
-            self._lexicon.labelled_posts(deliveries, minute)
-            .groupBy(load_end, "minute_start", "sentiment")
+        increments = (
+            posts.groupBy(load_end, "minute_start", "sentiment")
             .agg(F.count("*").alias("n"))
-            .withColumns({"n_loads": F.lit(1), "last_load_end": F.timestamp_seconds("load_end")})
+            .withColumns({"n_loads": F.lit(1), "last_load_end": instant("load_end")})
         )
+        folder = scratch(posts.sparkSession, "increments")
+        try:
+            increments.write.partitionBy("load_end").parquet(folder.path)
+            ends = sorted(int(name.partition("=")[2]) for name in folder.names())[:max_loads]
+            for end in ends:
+                self.table.merge(folder.spark.read.parquet((folder / f"load_end={end}").path), end)
+            return ends
+        finally:
+            folder.discard()
 
 
 def _arrived_before(epoch_second: int) -> Column:
-    return F.col("arrived_at") < F.timestamp_seconds(F.lit(epoch_second))
+    return F.col("arrived_at") < instant(epoch_second)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -82,5 +95,5 @@ def sentiment_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored feed into a new :class:`LabelCountTable`, half an hour at a time."""
     tables = Tables(spark, data_dir)
     counts = LabelCountTable(scratch(spark, "label-counts"), tables.lexicon())
-    counts.load(tables.posts())
+    counts.load(tables.posts(), feed_has_ended=True)
     return counts.table.read()

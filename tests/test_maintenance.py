@@ -11,6 +11,8 @@ from feedtide.plans.sentiment.list_upkeep import ScoreTable
 from feedtide.plans.sentiment.loads import LabelCountTable
 from feedtide.sources.tables import Tables
 from feedtide.storage import Location
+from feedtide.streaming.job import JobFolders
+from feedtide.streaming.upkeep.routing import RoutingJob, compact_routed
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.feeds import add_file, at, frame, post
 
@@ -92,12 +94,35 @@ def test_loads_one_at_a_time_equal_a_count_in_one_go(spark, odd_data, table):
     assert LabelCountTable(table, lexicon).load(posts, through=midnight + 1799) == [midnight]
     assert LabelCountTable(table, lexicon).load(posts, max_loads=1) == [midnight + 1800]
     counts = LabelCountTable(table, lexicon)
-    assert counts.load(posts)[0] == midnight + 3600
-    assert counts.load(posts) == []
+    assert counts.load(posts, feed_has_ended=True)[0] == midnight + 3600
+    assert counts.load(posts, feed_has_ended=True) == []
     expected = run_sql(odd_data, sql_definitions()["sentiment_table_merge"])
     assert_same_rows(counts.table.read().toArrow(), expected)
 
 
+def test_a_half_hour_is_not_loaded_before_the_feed_has_passed_it(spark, odd_data, table):
+    counts = LabelCountTable(table, Tables(spark, odd_data).lexicon())
+    posts = [post(1, 0), post(2, 600), post(3, 1700, ts=at(0)), post(1, 1800), post(4, 3600)]
+    assert counts.load(frame(spark, posts[:2])) == []
+    assert len(counts.load(frame(spark, posts[:4]))) == 1
+    counts.load(frame(spark, posts))
+    assert tuples(counts.table.read().select("minute_start", "n")) == [(at(0), 2), (at(600), 1)]
+
+
+def test_routed_batches_are_folded_into_one_file_for_each_track_and_hour(spark, table, tmp_path):
+    terms = frame(
+        spark, [{"track_name": name, "term": name} for name in ("a", "007")], "track_terms"
+    )
+    job = RoutingJob(JobFolders.at(spark, tmp_path / "output", tmp_path / "checkpoint"), terms)
+    for batch_id in range(6):
+        job.write(frame(spark, [post(batch_id, 500 * batch_id, "a 007")]), batch_id)
+    for _ in range(2):
+        compacted = compact_routed(job.routed.location, table)
+    assert tuples(compacted.select(job.result().columns)) == tuples(job.result())
+    files = ["/".join(file.parts[-4:-1:2]) for file in sorted(tmp_path.glob("table/**/*.parquet"))]
+    assert files == [f"track={name}/hour={hour}" for name in ("007", "a") for hour in (23, 0)]
+
+
 def test_rescoring_updates_the_table_once(spark, odd_data, table):
     tables = Tables(spark, odd_data)
     lexicon, posts = tables.lexicon(), tables.posts()
