@@ -1,20 +1,23 @@
 """Sentiment learned from data: a classifier from readers' verdicts, and new words for the lists."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.labels import NEGATIVE, NEUTRAL, POSITIVE, label_counts, label_of
 from feedtide.functions.text import english_text, model_tokens, stripped_words
 from feedtide.operators.deliveries import first_english_deliveries
 from feedtide.operators.frames import scalar
+from feedtide.operators.joins import lookup
 from feedtide.operators.lexicon import Lexicon
 from feedtide.operators.ratings import majority_verdicts
-from feedtide.plans.learned.training import is_held_out, report, vocabulary_size
+from feedtide.plans.learned.training import is_held_out, report
 from feedtide.sources.tables import Tables
-from feedtide.storage import Location, checkpointed, scratch
+from feedtide.storage import Location, checkpointed, scratch, stored
+
+# The first label wins a tie.
+_LABELS = (NEUTRAL, POSITIVE, NEGATIVE)
+# A token that every post is taken to hold. Its weights say how common each label is.
+_ANY_POST = ""
 
 
 def rated_posts(deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -32,20 +35,42 @@ def rated_posts(deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def fit_classifier(training: DataFrame, min_posts: int = 2) -> PipelineModel:
-    """A model that adds ``predicted`` to rows of ``tokens``, from rows that also have ``truth``.
+def fit_classifier(training: DataFrame, min_posts: int = 2) -> DataFrame:
+    """Naive Bayes as a table: each ``token`` with its ``weights`` for the three labels.
 
-    Naive Bayes needs one pass over the posts, and with ratings this noisy it is as accurate as
-    logistic regression. If there is nothing to learn from, the model calls every post neutral.
+    It needs one pass over the posts, and with ratings this noisy it is as accurate as logistic
+    regression. Every token of at least ``min_posts`` posts gets a row. Weights are logarithms in
+    whole millionths, so their sum does not depend on the order in which it is taken.
     """
-    vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_posts)
-    features = vocabulary.fit(training)
-    if vocabulary_size(features, training) == 0:
-        constant = SQLTransformer(statement=f"SELECT *, '{NEUTRAL}' AS predicted FROM __THIS__")
-        return PipelineModel([constant])
-    numbering = StringIndexer(inputCol="truth", outputCol="label").fit(training)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=numbering.labels)
-    return Pipeline(stages=[features, NaiveBayes(), naming]).fit(numbering.transform(training))
+    by_label = F.array(*(F.count_if(F.col("truth") == label) for label in _LABELS)).alias("n")
+    is_prior = F.col("token") == _ANY_POST
+    counts = checkpointed(
+        _each_token(training)
+        .groupBy("token")
+        .agg(by_label, F.count("*").alias("n_posts"))
+        .where((F.col("n_posts") >= min_posts) | is_prior)
+    )
+    smoothed_totals = F.array(*(F.sum(F.col("n")[label] + 1) for label in range(len(_LABELS))))
+    totals = F.lit([total or 1 for total in scalar(counts.where(~is_prior), smoothed_totals)])
+
+    def weight(n: Column, total: Column) -> Column:
+        return (1e6 * F.log((n + 1) / F.when(is_prior, 1).otherwise(total))).cast("long")
+
+    return counts.select("token", F.zip_with("n", totals, weight).alias("weights"))
+
+
+def classify(posts: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted`` to stored posts. A model that learned nothing calls every post neutral."""
+    sums = F.array(*(F.sum(F.col("weights")[label]) for label in range(len(_LABELS))))
+    weighted = lookup(_each_token(posts).select("post_id", "token"), model, ["token"])
+    scores = weighted.groupBy("post_id").agg(sums.alias("scores"))
+    best = F.zeroifnull(F.array_position("scores", F.array_max("scores")) - 1).cast("int")
+    predicted = F.get(F.lit(list(_LABELS)), best)
+    return posts.join(scores, "post_id", "left").withColumn("predicted", predicted).drop("scores")
+
+
+def _each_token(posts: DataFrame) -> DataFrame:
+    return posts.withColumn("token", F.explode(F.array_append("tokens", _ANY_POST)))
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:
@@ -57,9 +82,8 @@ def held_out_accuracy(predictions: DataFrame) -> float | None:
 def train_and_label(deliveries: DataFrame, ratings: DataFrame, folder: Location) -> DataFrame:
     """Save a classifier and its test accuracy in ``folder``; label all English posts with it."""
     posts = checkpointed(rated_posts(deliveries, ratings))
-    model_path = (folder / "model").path
-    fit_classifier(posts.where(F.col("used_for") == "train")).save(model_path)
-    predictions = PipelineModel.load(model_path).transform(posts)
+    model = stored(fit_classifier(posts.where(F.col("used_for") == "train")), folder / "model")
+    predictions = checkpointed(classify(posts, model).drop("tokens"))
     report(folder, test_accuracy=held_out_accuracy(predictions))
     return predictions.select("post_id", "truth", "used_for", "predicted")
 

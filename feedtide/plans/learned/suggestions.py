@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.text import distinct_hashtags, model_tokens, without_hashtags
 from feedtide.operators.deliveries import first_deliveries
-from feedtide.operators.frames import scalar
-from feedtide.operators.hashtags import each_hashtag
-from feedtide.operators.joins import lookup
+from feedtide.operators.frames import scalar, union_all
+from feedtide.operators.hashtags import TILE, each_hashtag
+from feedtide.operators.joins import lookup, salted_join
 from feedtide.operators.ranking import most_first, top_k
 from feedtide.plans.learned.training import is_held_out, report
 from feedtide.sources.tables import Tables
@@ -37,10 +37,9 @@ def fit_rules(training: DataFrame, k: int = SUGGESTIONS, caution: float = 5) ->
     is put down to chance and ``caution`` posts are added, so rare words promise little. A post's
     hashtag scores as its best rule, hence no rule beyond a word's first ``k`` could ever place.
     """
-    words = training.select("hashtags", F.explode("words").alias("word"))
-    per_word = checkpointed(words.groupBy("word").agg(F.count("*").alias("n_word")))
+    per_word = checkpointed(_posts_per("words", training).toDF("word", "n_word"))
     together = (
-        each_hashtag(words)
+        each_hashtag(_tiles(training, per_word).withColumn("word", F.explode("words")))
         .groupBy("word", "hashtag")
         .count()
         .where((F.col("count") > 1) | (F.col("word") == _ANY_POST))
@@ -54,6 +53,38 @@ def fit_rules(training: DataFrame, k: int = SUGGESTIONS, caution: float = 5) ->
     )
 
 
+def _posts_per(items: str, posts: DataFrame) -> DataFrame:
+    return posts.select(F.explode(items).alias("item")).groupBy("item").count()
+
+
+def _tiles(training: DataFrame, per_word: DataFrame) -> DataFrame:
+    """Rows of ``words`` and ``hashtags`` that stand for about ``TILE`` squared pairs at most.
+
+    A longer post first loses the words and hashtags that no other post has, since they make no
+    rule. The rest is cut into tiles, which are spread over the tasks.
+    """
+    is_long = F.size("words").cast("long") * F.size("hashtags") > TILE * TILE
+    long = checkpointed(
+        training.where(is_long).withColumn("words", F.array_remove("words", _ANY_POST))
+    )
+    short = training.where(~is_long).select("words", "hashtags")
+    if long.isEmpty():
+        return short
+
+    def strips(items: str, counts: DataFrame) -> DataFrame:
+        strip = F.pmod(F.xxhash64("item"), F.col("n_strips"))
+        n_strips = F.ceil(F.size(items) / TILE).alias("n_strips")
+        listed = long.select("post_id", n_strips, F.explode(items).alias("item"))
+        recurring = salted_join(listed, counts.toDF("item", "n").where(F.col("n") > 1), ["item"])
+        return recurring.groupBy("post_id", strip).agg(F.collect_list("item").alias(items))
+
+    tiles = strips("words", per_word).join(
+        strips("hashtags", _posts_per("hashtags", training)), "post_id"
+    )
+    for_any_post = long.select(F.array(F.lit(_ANY_POST)).alias("words"), "hashtags")
+    return union_all(short, for_any_post, tiles.select("words", "hashtags").hint("rebalance"))
+
+
 def suggest(posts: DataFrame, rules: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     """Add ``suggested``: the ``k`` hashtags with the most confident rules for a post's words."""
     words = posts.select("post_id", F.explode("words").alias("word"))

@@ -1,26 +1,32 @@
-"""Topics of English posts, found by latent Dirichlet allocation."""
+"""Topics of English posts: a mixture of word distributions, fitted by expectation-maximisation.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+A post is short, so it is taken to be about one topic (Nigam et al., 2000). The model is a table
+with a row for each word, so the vocabulary has no limit.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.clock import MINUTE, period_start
 from feedtide.functions.labels import LABELS, label_counts
 from feedtide.functions.text import english_text, model_tokens
 from feedtide.operators.deliveries import first_english_deliveries
-from feedtide.operators.frames import conformed, evaluated_once, no_rows
+from feedtide.operators.frames import conformed
+from feedtide.operators.joins import join_for, lookup
 from feedtide.operators.lexicon import Lexicon
-from feedtide.plans.learned.training import vocabulary_size
+from feedtide.operators.ranking import most_first, top_k
 from feedtide.sources.tables import Tables
-from feedtide.storage import Location, checkpointed, scratch
+from feedtide.storage import Location, Passes, checkpointed, scratch, stored, with_ids
 
 TIMELINE_SCHEMA = """
     topic INT, window_start TIMESTAMP, leading_words ARRAY<STRING>, n_posts BIGINT,
     n_positive BIGINT, n_negative BIGINT, n_neutral BIGINT
 """
+N_TOPICS = 12
+#: The topic of posts that have no word which the model knows.
+UNASSIGNED = -1
+
+_SMOOTHING = 0.1
 
 
 def subject_words(deliveries: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -32,56 +38,115 @@ def subject_words(deliveries: DataFrame, lexicon: Lexicon) -> DataFrame:
     words = F.filter(model_tokens("text"), lambda token: token.rlike(r"\A#?\p{L}"))
     posts = lexicon.stop_words.unlisted(posts, words, "words")
     posts = lexicon.feeling_words.unlisted(posts, "words", "words")
-    return posts.select("ts", "sentiment", "words")
+    return posts.select("post_id", "ts", "sentiment", "words")
 
 
 def fit_topics(
-    posts: DataFrame, n_topics: int = 12, min_posts: int = 5, max_share: float = 0.05
-) -> PipelineModel | None:
-    """A model that adds ``topicDistribution`` to rows of ``words``; None if no word recurs.
+    posts: DataFrame,
+    n_topics: int = N_TOPICS,
+    min_posts: int = 5,
+    max_share: float = 0.05,
+    tolerance: float = 0.005,
+) -> DataFrame:
+    """The model: each ``word`` with its ``weights``, the logarithm of its chance in each topic.
 
-    It learns from each different wording once, so a text that is pasted often is not a topic. Words
-    in more than ``max_share`` of the wordings belong to no topic in particular and are ignored.
+    Every pass sees each different wording once, so a text that is pasted often is not a topic.
+    Words in fewer than ``min_posts`` wordings or in more than ``max_share`` of them tell nothing
+    about a topic. The fit ends when a pass raises the log-likelihood by less than ``tolerance`` for
+    each word.
     """
-    cores = posts.sparkSession.sparkContext.defaultParallelism
-    # Fitting is bound by computation, so the wordings are spread evenly whatever their size.
-    different = posts.select("words").distinct()
-    wordings = checkpointed(different.repartition(cores, F.xxhash64("words")))
-    max_posts = max(max_share * wordings.count(), 10 * min_posts)
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", minDF=min_posts, maxDF=max_posts
+    wordings = with_ids(posts.select("words").distinct(), "post_id")
+    uses = wordings.select("post_id", F.explode("words").alias("word"))
+    is_telling = F.col("count").between(min_posts, max_share * wordings.count())
+    # Each word starts in a topic of its own choosing, which breaks the symmetry in a feed of any
+    # size.
+    favourite = F.pmod(F.xxhash64("word"), F.lit(n_topics))
+    start = F.array(
+        *(F.col("count") * (favourite == topic).cast("double") for topic in range(n_topics))
+    )
+    passes = Passes()
+    counts = passes.keep(
+        uses.groupBy("word").count().where(is_telling).select("word", start.alias("n"))
+    )
+    join = join_for(counts)
+    model, fit = _normalised(counts, n_topics)[0], float("-inf")
+    while True:
+        scored = _scores(
+            join(uses, model, ["word"]), n_topics, F.collect_list("word").alias("words")
+        )
+        counts = passes.keep(_expected_counts(scored, n_topics))
+        model, n_uses = _normalised(counts, n_topics)
+        before, fit = fit, (counts.agg(F.sum("fit")).first()[0] or 0) / max(n_uses, 1)
+        if fit - before < tolerance:
+            return model
+
+
+def _normalised(counts: DataFrame, n_topics: int) -> tuple[DataFrame, float]:
+    """The model for words with expected counts ``n`` in each topic, and the sum of those counts."""
+    n_words, totals = counts.agg(F.count("*"), _added_up("n", n_topics)).first()
+    totals = [total or 0.0 for total in totals]
+    sizes = F.lit([total + _SMOOTHING * n_words for total in totals])
+    weights = F.zip_with("n", sizes, lambda n, size: F.log((n + _SMOOTHING) / size))
+    return counts.select("word", weights.alias("weights")), sum(totals)
+
+
+def _scores(weighted_uses: DataFrame, n_topics: int, *others: Column) -> DataFrame:
+    """The log-likelihood of each post's words under each topic, as ``scores``."""
+    return weighted_uses.groupBy("post_id").agg(
+        _added_up("weights", n_topics).alias("scores"), *others
     )
-    features = counter.fit(wordings)
-    if vocabulary_size(features, wordings) == 0:
-        return None
-    lda = LDA(k=n_topics, maxIter=20, subsamplingRate=0.2, learningOffset=4, seed=1)
-    return PipelineModel([features, lda.fit(features.transform(wordings))])
+
+
+def _expected_counts(scored: DataFrame, n_topics: int) -> DataFrame:
+    """Share each post among the topics, and add up the shares and the ``fit`` by word."""
+    total = F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
+    return (
+        scored.withColumn("best", F.array_max("scores"))
+        .withColumn("odds", F.transform("scores", lambda score: F.exp(score - F.col("best"))))
+        .withColumn("total", total)
+        .select(
+            "words",
+            F.transform("odds", lambda odds: odds / F.col("total")).alias("shares"),
+            ((F.col("best") + F.log("total")) / F.size("words")).alias("fit"),
+        )
+        .withColumn("word", F.explode("words"))
+        .groupBy("word")
+        .agg(_added_up("shares", n_topics).alias("n"), F.sum("fit").alias("fit"))
+    )
+
+
+def _added_up(arrays: str, length: int) -> Column:
+    return F.array(*(F.sum(F.col(arrays)[place]) for place in range(length)))
 
 
 def topic_timeline(
-    posts: DataFrame, model: PipelineModel, window_seconds: int = 10 * MINUTE, n_words: int = 10
+    posts: DataFrame,
+    model: DataFrame,
+    n_topics: int = N_TOPICS,
+    window_seconds: int = 10 * MINUTE,
+    n_words: int = 10,
 ) -> DataFrame:
     """Each topic's leading words, and its posts and their labels per window of writing.
 
-    A post counts for its strongest topic, or for none if the model knows none of its words.
+    Every post counts once: for its likeliest topic, or else as ``UNASSIGNED``.
     """
-    features, lda = model.stages
-    vocabulary = features.vocabulary
-    leading = [
-        [vocabulary[index] for index in topic.termIndices]
-        for topic in sorted(lda.describeTopics(n_words).collect())
-    ]
-    shares = vector_to_array("topicDistribution")
-    strongest = F.array_max("shares")
+    by_topic = model.select("word", F.posexplode("weights").alias("topic", "weight"))
+    leading = (
+        top_k(by_topic, ["topic"], most_first("weight", "word"), n_words)
+        .groupBy("topic")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("leading_words"))
+    )
+    uses = posts.select("post_id", F.explode("words").alias("word"))
+    likeliest = F.array_position("scores", F.array_max("scores")) - 1
     return (
-        evaluated_once(model.transform(posts), shares=shares)
-        .where(strongest > 0)
+        posts.join(_scores(lookup(uses, model, ["word"]), n_topics), "post_id", "left")
         .groupBy(
-            (F.array_position("shares", strongest) - 1).cast("int").alias("topic"),
+            F.coalesce(likeliest, F.lit(UNASSIGNED)).alias("topic"),
             period_start("ts", window_seconds).alias("window_start"),
         )
         .agg(F.count("*").alias("n_posts"), *label_counts(*LABELS))
-        .withColumn("leading_words", F.get(F.lit(leading), "topic"))
+        .join(F.broadcast(leading), "topic", "left")
+        .withColumn("leading_words", F.coalesce("leading_words", F.array()))
         .transform(conformed, TIMELINE_SCHEMA)
     )
 
@@ -89,11 +154,7 @@ def topic_timeline(
 def train_and_follow(deliveries: DataFrame, lexicon: Lexicon, folder: Location) -> DataFrame:
     """Save a topic model in ``folder`` and return the timeline of its topics."""
     posts = checkpointed(subject_words(deliveries, lexicon))
-    model = fit_topics(posts)
-    if model is None:
-        return no_rows(folder.spark, TIMELINE_SCHEMA)
-    model.save((folder / "model").path)
-    return topic_timeline(posts, model)
+    return topic_timeline(posts, stored(fit_topics(posts), folder / "model"))
 
 
 def learned_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from feedtide.definitions import with_common_tables
 from feedtide.functions.labels import LABELS, NEUTRAL
 from feedtide.plans.hashtags.trends import top_by_uses
+from feedtide.plans.learned import suggestions
 from feedtide.plans.learned.automation import learned_automated_accounts, trending_without_automated
 from feedtide.plans.learned.forecast import backtest, learned_track_forecast
-from feedtide.plans.learned.sentiment import train_and_label
+from feedtide.plans.learned.reposts import train_and_predict
+from feedtide.plans.learned.sentiment import classify, fit_classifier, train_and_label
 from feedtide.plans.learned.suggestions import train_and_suggest
-from feedtide.plans.learned.topics import train_and_follow
+from feedtide.plans.learned.topics import UNASSIGNED, learned_topics, train_and_follow
 from feedtide.sources.tables import Tables
-from feedtide.storage import Location
-from tests.support.compare import run_sql, tuples
+from feedtide.storage import Location, checkpointed
+from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.feeds import frame, post, write_tables
 
 
@@ -52,6 +54,23 @@ def test_classifier_learns_nothing_from_test_posts(spark, tmp_path):
     assert rows[7][:3] == (16, None, "unrated") and rows[7][3] in LABELS
 
 
+def test_the_rarest_of_very_many_words_still_moves_a_prediction(spark):
+    common = F.transform(
+        F.sequence(F.lit(1), F.lit(1000)), lambda n: F.concat_ws("x", n, F.col("id") % 300)
+    )
+    training = spark.range(1200).select(
+        F.col("id").alias("post_id"), common.alias("tokens"), F.lit(list(LABELS[:2]))[
+            F.expr("id div 600")
+        ]
+    )
+    rare = [(0, ["yay"], "Positive"), (0, ["ugh"], "Negative")]
+    schema = "post_id BIGINT, tokens ARRAY<STRING>, truth STRING"
+    model = fit_classifier(spark.createDataFrame(rare * 2, schema).union(training))
+    assert model.count() > 300_000
+    asked = spark.createDataFrame([(1, *rare[0][1:]), (2, *rare[1][1:])], schema)
+    assert all(row.predicted == row.truth for row in classify(asked, model).collect())
+
+
 def test_without_ratings_every_post_is_neutral(spark, tmp_path):
     posts = frame(spark, [post(1, text="yay")])
     labelled = train_and_label(posts, ratings_of(spark, {}), Location(spark, tmp_path))
@@ -79,8 +98,41 @@ def test_suggestions_ignore_a_post_s_own_hashtags(spark, tmp_path):
     texts = {1: "goal #cup", 2: "goal #cup", 3: "wet #rain", 4: "wet #rain"}
     texts |= {5: "wet #goal", 6: "wet"}
     posts = frame(spark, [post(n, text=text) for n, text in texts.items()])
-    suggestions = tuples(train_and_suggest(posts, Location(spark, tmp_path)))
-    assert suggestions == [(5, True, ["#rain", "#cup"]), (6, False, ["#rain", "#cup"])]
+    found = tuples(train_and_suggest(posts, Location(spark, tmp_path)))
+    assert found == [(5, True, ["#rain", "#cup"]), (6, False, ["#rain", "#cup"])]
+
+
+def test_tiles_of_long_posts_give_the_same_rules(spark, odd_data, monkeypatch):
+    training = checkpointed(
+        suggestions.split_posts(Tables(spark, odd_data).posts()).where("is_training")
+    )
+
+    def rules(tile):
+        monkeypatch.setattr(suggestions, "TILE", tile)
+        return tuples(suggestions.fit_rules(training).select("word", F.inline("rules")))
+
+    assert rules(tile=3) == rules(tile=10_000)
+
+
+def test_repost_chances_beat_the_usual_share(spark, medium_data, tmp_path):
+    facts = """
+        SELECT
+            own.post_id,
+            count(*) FILTER (repost.ts < own.ts + INTERVAL 2 MINUTE) AS n_early,
+            count(repost.ts) > n_early AS reposted_later,
+            own.post_id % 5 = 0 AS is_test
+        FROM first_posts AS own
+        LEFT JOIN first_posts AS repost ON repost.repost_of_id = own.post_id
+        WHERE own.reply_to_id IS NULL AND own.repost_of_id IS NULL
+        GROUP BY own.post_id
+    """
+    found = train_and_predict(
+        Tables(spark, medium_data).posts(), Location(spark, tmp_path)
+    ).toArrow()
+    assert_same_rows(found.drop_columns("chance"), run_sql(medium_data, with_common_tables(facts)))
+    assert all(0 <= chance <= 1 for chance in found["chance"].to_pylist())
+    measures = saved_report(tmp_path)
+    assert measures["test_area_under_roc"] > 0.6 and measures["test_relative_squared_error"] < 0.98
 
 
 def test_forecast_beats_repeating_the_last_minute(spark, medium_data):
@@ -117,6 +169,12 @@ def test_topics_separate_planted_subjects(spark, odd_data, tmp_path):
     assert sum(purities) / 1600 >= 0.8
 
 
+def test_every_english_post_counts_for_a_topic_or_as_unassigned(spark, small_data):
+    volumes = dict(tuples(learned_topics(spark, small_data).groupBy("topic").sum("n_posts")))
+    english = with_common_tables("SELECT post_id FROM first_posts WHERE lang = 'en'")
+    assert sum(volumes.values()) == run_sql(small_data, english).num_rows > volumes[UNASSIGNED] > 0
+
+
 def test_a_machine_stands_out_and_a_busy_person_does_not(spark, tmp_path):
     chance = random.Random(0)
     machine, busy_person = 1, 2
