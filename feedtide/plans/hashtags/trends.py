@@ -1,8 +1,9 @@
 """Variations on the sliding top ten, over windows of arrival time that end every 2 seconds."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedtide.functions.clock import HOUR, start_second
 from feedtide.functions.labels import NEGATIVE, POSITIVE, label_counts
 from feedtide.functions.text import distinct_hashtags, is_english
 from feedtide.operators.hashtags import every_use
@@ -11,6 +12,7 @@ from feedtide.operators.ranking import most_first
 from feedtide.operators.sliding import (
     LONG_WINDOW_SECONDS,
     SLIDE_SECONDS,
+    cut_into_blocks,
     first_window,
     lasting,
     steps,
@@ -36,20 +38,28 @@ def spells_in_top_ten(
     deliveries: DataFrame, window_seconds: int = LONG_WINDOW_SECONDS
 ) -> DataFrame:
     """Each unbroken stay of a hashtag in the top ten, with its best place and highest count."""
-    # Along consecutive windows, the window's end and the row's number rise in step.
-    number = F.row_number().over(Window.partitionBy("hashtag").orderBy("window_end"))
-    return (
-        top_by_uses(deliveries, window_seconds)
-        .withColumn("spell", F.unix_seconds("window_end") - SLIDE_SECONDS * number)
-        .groupBy("hashtag", "spell")
-        .agg(
-            F.min("window_end").alias("first_end"),
-            F.max("window_end").alias("last_end"),
-            F.min("place").alias("best_place"),
-            F.max("n").alias("peak_n"),
+    stay = [
+        F.min("first_end").alias("first_end"),
+        F.max("last_end").alias("last_end"),
+        F.min("best_place").alias("best_place"),
+        F.max("peak_n").alias("peak_n"),
+    ]
+
+    def joined(spells: DataFrame, *group: Column) -> DataFrame:
+        in_time = Window.partitionBy("hashtag", *group).orderBy("first_end")
+        gap = F.unix_seconds("first_end") - F.unix_seconds(F.lag("last_end").over(in_time))
+        numbered = spells.withColumn("gap", gap).withColumn(
+            "spell", F.count_if(F.col("gap") > SLIDE_SECONDS).over(in_time)
         )
-        .drop("spell")
+        return numbered.groupBy("hashtag", *group, "spell").agg(*stay).select(spells.columns)
+
+    single_windows = (
+        top_by_uses(deliveries, window_seconds)
+        .select("hashtag", "window_end", "window_end", "place", "n")
+        .toDF("hashtag", "first_end", "last_end", "best_place", "peak_n")
     )
+    # Joining each hour's windows first leaves a hashtag that always trends one row an hour.
+    return joined(joined(single_windows, start_second("first_end", HOUR)))
 
 
 def top_by_authors(deliveries: DataFrame, window_seconds: int = LONG_WINDOW_SECONDS) -> DataFrame:
@@ -58,12 +68,14 @@ def top_by_authors(deliveries: DataFrame, window_seconds: int = LONG_WINDOW_SECO
     A use stands for its account only until the account's next use of the hashtag takes over. Each
     account is then in a window once, and a plain sum counts them.
     """
-    next_use = F.lead("since").over(Window.partitionBy("hashtag", "user_id").orderBy("since"))
+    in_time = Window.partitionBy("hashtag", "user_id", "block").orderBy("since", "until")
+    next_use = F.lead("since").over(in_time)
     uses = (
         every_use(deliveries, "user_id", first_window("arrived_at"))
         .groupBy("hashtag", "user_id", "since")
         .count()
         .transform(lasting, window_seconds)
+        .transform(cut_into_blocks, HOUR)
         .withColumn("relieved", F.least("until", next_use))
     )
     as_use = F.struct("until", F.col("count").alias("n"), F.lit(0).alias("n_authors"))
