@@ -3,23 +3,22 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-
 from feedtide.catalog import QUERIES
-from feedtide.cli.options import add_word_lists, lexicon_of, positive_int, summary
+from feedtide.cli.options import add_word_lists, deliver, lexicon_of, positive_int, summary
 from feedtide.plans.feed.compaction import TARGET_FILE_BYTES, compact_capture
 from feedtide.plans.hashtags.usage import write_index
+from feedtide.plans.learned.reposts import train_and_predict
 from feedtide.plans.learned.sentiment import train_and_label
 from feedtide.plans.learned.suggestions import train_and_suggest
 from feedtide.plans.learned.topics import train_and_follow
 from feedtide.plans.sentiment.list_upkeep import ScoreTable
 from feedtide.plans.sentiment.loads import LabelCountTable
 from feedtide.session import build_session
+from feedtide.sinks.versioned_files import VersionedFiles
 from feedtide.sources.saved_labels import read_saved_labels
 from feedtide.sources.tables import Tables, read_table
 from feedtide.storage import Location
-
-SHOWN_ROWS = 20
+from feedtide.streaming.upkeep.routing import compact_routed
 
 
 def list_queries(_: Namespace) -> None:
@@ -30,24 +29,36 @@ def list_queries(_: Namespace) -> None:
 
 def run_query(args: Namespace) -> None:
     """Runs one query on a data folder."""
-    _deliver(QUERIES[args.name](build_session(), args.data), args.output)
+    deliver(QUERIES[args.name](build_session(), args.data), args.output)
 
 
 def combine_word_lists(args: Namespace) -> None:
     """Combines the three word lists into one table that shows the effect of each entry."""
-    _deliver(lexicon_of(build_session(), args).entries, args.output)
+    deliver(lexicon_of(build_session(), args).entries, args.output)
 
 
 def reload_labels(args: Namespace) -> None:
     """Reads the monitor's saved (text,Label) files back into a table."""
-    _deliver(read_saved_labels(build_session(), args.labels), args.output)
+    deliver(read_saved_labels(build_session(), args.labels), args.output)
 
 
 def compact(args: Namespace) -> None:
     """Folds the batch folders of a capture into few files an hour."""
     spark = build_session()
     capture, table = Location(spark, args.capture), Location(spark, args.table)
-    _deliver(compact_capture(capture, table, args.target_file_bytes), output=None)
+    deliver(compact_capture(capture, table, args.target_file_bytes), output=None)
+
+
+def compact_tracks(args: Namespace) -> None:
+    """Folds the batch folders of the route job into few files for each track and hour."""
+    spark = build_session()
+    compact_routed(Location(spark, args.routed), Location(spark, args.table))
+
+
+def list_replaced(args: Namespace) -> None:
+    """Names the replaced files that earlier runs left in a stopped job's table."""
+    for path in VersionedFiles(Location(build_session(), args.table), schema="").replaced_files():
+        print(path)
 
 
 def index_hashtags(args: Namespace) -> None:
@@ -60,7 +71,8 @@ def load_counts(args: Namespace) -> None:
     """Merges the outstanding half-hourly loads into the table of label counts."""
     spark = build_session()
     counts = LabelCountTable(Location(spark, args.table), lexicon_of(spark, args))
-    for end in counts.load(read_table(spark, "posts", args.posts), args.through, args.max_loads):
+    posts = read_table(spark, "posts", args.posts)
+    for end in counts.load(posts, args.through, args.max_loads, args.feed_has_ended):
         print(f"loaded the arrivals up to epoch second {end}")
 
 
@@ -71,7 +83,7 @@ def rescore(args: Namespace) -> None:
     scores = ScoreTable(Location(spark, args.table))
     scores.fill(posts, lexicon)
     edited = lexicon.edited(read_table(spark, "word_edits", args.edits))
-    _deliver(scores.rescore(posts, edited), args.output)
+    deliver(scores.rescore(posts, edited), args.output)
 
 
 def train(args: Namespace) -> None:
@@ -80,11 +92,13 @@ def train(args: Namespace) -> None:
     model = Location(tables.spark, args.model)
     if args.kind == "sentiment":
         rows = train_and_label(tables.posts(), tables.read("post_ratings"), model)
+    elif args.kind == "reposts":
+        rows = train_and_predict(tables.posts(), model)
     elif args.kind == "hashtags":
         rows = train_and_suggest(tables.posts(), model)
     else:
         rows = train_and_follow(tables.posts(), tables.lexicon(), model)
-    _deliver(rows, args.output)
+    deliver(rows, args.output)
 
 
 def add_commands(commands) -> None:
@@ -98,6 +112,8 @@ def add_commands(commands) -> None:
         return parser
 
     add("list", list_queries)
+    add("compact-tracks", compact_tracks, "--routed", "--table")
+    add("replaced-files", list_replaced, "--table")
     add("index-hashtags", index_hashtags, "--posts", "--table")
     _add_output(add("reload-labels", reload_labels, "--labels"))
 
@@ -116,22 +132,16 @@ def add_commands(commands) -> None:
     add_word_lists(parser)
     parser.add_argument("--max-loads", type=positive_int, help="default: all outstanding loads")
     parser.add_argument("--through", type=int, help="epoch second up to which posts are complete")
+    parser.add_argument("--feed-has-ended", action="store_true", help="close the last period too")
 
     parser = add("rescore", rescore, "--posts", "--edits", "--table")
     add_word_lists(parser)
     _add_output(parser)
 
     parser = add("train", train, "--data", "--model")
-    parser.add_argument("kind", choices=("sentiment", "hashtags", "topics"))
+    parser.add_argument("kind", choices=("sentiment", "reposts", "hashtags", "topics"))
     _add_output(parser)
 
 
 def _add_output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", metavar="PATH", help="save all rows instead of showing some")
-
-
-def _deliver(rows: DataFrame, output: str | None) -> None:
-    if output is None:
-        rows.show(SHOWN_ROWS, truncate=60)
-    else:
-        rows.write.parquet(output)

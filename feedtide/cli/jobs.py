@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtide.cli.options import add_word_lists, lexicon_of, positive_int, summary
+from feedtide.cli.options import add_word_lists, deliver, lexicon_of, positive_int, summary
 from feedtide.session import build_session
 from feedtide.sources.raw_lines import posts_of_lines
 from feedtide.sources.schemas import SCHEMAS
@@ -16,10 +16,10 @@ from feedtide.sources.topics import read_topic
 from feedtide.sources.word_lists import keywords_as_track
 from feedtide.storage import Location
 from feedtide.streaming.job import JobFolders, StreamJob
-from feedtide.streaming.programs import capture, monitor, publish, scores, shared, trending
+from feedtide.streaming.programs import capture, clocked, monitor, publish, scores, shared, trending
 from feedtide.streaming.signals import floods, hashtags, live_scores, moods, replies, writing_time
 from feedtide.streaming.supervision import supervise
-from feedtide.streaming.upkeep import archive, ingest, profiles, redeliveries, routing
+from feedtide.streaming.upkeep import archive, ingest, profiles, raw_counts, redeliveries, routing
 
 
 @dataclass(frozen=True)
@@ -75,26 +75,28 @@ class JobCommand:
         )
         run.add_argument(
             "--mode",
-            choices=("live", "catch-up", "finish"),
+            choices=("live", "catch-up", "finish", "read"),
             default="live",
-            help="follow the feed (default), work off what has arrived, or do that for a feed "
-            "that has ended and put out the open windows too",
+            help="follow the feed (default), work off what has arrived, do that for a feed that "
+            "has ended and put out the open windows too, or only show the job's current result",
         )
         run.add_argument(
             "--stop-after", type=float, default=math.inf, metavar="SECONDS", help="end a live run"
         )
+        run.add_argument("--result", metavar="PATH", help="afterwards, save the result as a table")
 
     def run(self, args: Namespace) -> None:
         spark = build_session()
         folders = JobFolders.at(spark, args.output, args.checkpoint)
         job = self.job(folders, **self._arguments(spark, args))
-        feed = self._read_feed(spark, args)
         if args.mode == "live":
-            supervise(job.start(feed, args.interval), args.stop_after)
+            supervise(job.start(self._read_feed(spark, args), args.interval), args.stop_after)
         elif args.mode == "catch-up":
-            job.catch_up(feed)
-        else:
-            job.finish(feed)
+            job.catch_up(self._read_feed(spark, args))
+        elif args.mode == "finish":
+            job.finish(self._read_feed(spark, args))
+        if args.mode == "read" or args.result is not None:
+            deliver(job.result(), args.result)
 
     def _arguments(self, spark: SparkSession, args: Namespace) -> dict[str, object]:
         loaders = {
@@ -127,9 +129,11 @@ COMMANDS = {
     "console": JobCommand(scores.ConsoleScoresJob, ("lexicon", "batch_seconds")),
     "capture": JobCommand(capture.CaptureJob, ("terms", "batch_seconds"), capture.TRACK),
     "shared": JobCommand(shared.SharedFeedJob, ("terms", "lexicon", "programs")),
+    "clocked": JobCommand(clocked.ClockedWindowsJob, ("terms", "lexicon")),
     "gapped-hashtags": JobCommand(capture.GappedHashtagsJob, ("terms",), capture.TRACK),
     "publish": JobCommand(publish.PublishJob, ("terms",), monitor.TRACK),
     "ingest": JobCommand(ingest.IngestJob, feed="feed_lines"),
+    "raw-counts": JobCommand(raw_counts.RawFeedCountsJob, feed="feed_lines"),
     "route": JobCommand(routing.RoutingJob, ("terms",)),
     "drop-redeliveries": JobCommand(redeliveries.RedeliveryFilterJob),
     "archive": JobCommand(archive.ArchiveJob),

@@ -3,11 +3,13 @@
 import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.operators.lexicon import LISTS, Lexicon
 from feedtide.sources.word_lists import read_lexicon
 
+SHOWN_ROWS = 20
+
 
 def summary(documented: object) -> str:
     """The first line of a docstring, without its markup."""
@@ -31,3 +33,11 @@ def add_word_lists(parser: ArgumentParser) -> None:
 def lexicon_of(spark: SparkSession, args: Namespace) -> Lexicon:
     """Load the lists that :func:`add_word_lists` asked for."""
     return read_lexicon(spark, args.stop_words, args.positive_words, args.negative_words)
+
+
+def deliver(rows: DataFrame, output: str | None) -> None:
+    """Save ``rows`` at ``output``, or show the first of them if there is none."""
+    if output is None:
+        rows.show(SHOWN_ROWS, truncate=60)
+    else:
+        rows.write.parquet(output)
