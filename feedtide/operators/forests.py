@@ -15,9 +15,9 @@ def find_roots(links: DataFrame) -> DataFrame:
     its ancestor, which doubles how far it sees. Nodes that have arrived are not written again.
     """
     passes = Passes(table_every=4)
-    climbing = passes.keep(
-        links.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth"))
-    )
+    # Links that come as a union of many parts would keep all their partitions in every pass.
+    first_steps = links.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth"))
+    climbing = passes.keep(first_steps.hint("rebalance"))
     arrived = [climbing.limit(0)]
     sight = 1
     while not climbing.isEmpty():
