@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,11 +15,15 @@ from feedtide.operators.frames import scalar
 from feedtide.storage import checkpointed
 
 ERROR_RATE = 0.08
+#: A line of an item that is this long gives the item away on its own.
+MIN_LINE_CHARS = 64
 #: How much of a benchmark is held in a task at a time.
 BLOCK_BYTES = 2 << 20
 
-_MATCHES = "array<struct<item_id: bigint, distance: int>>"
-_ARROW_MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
+_MATCHES = "array<struct<item_id: bigint, is_partial: boolean, distance: int>>"
+_ARROW_MATCHES = pa.list_(
+    pa.struct([("item_id", pa.int64()), ("is_partial", pa.bool_()), ("distance", pa.int32())])
+)
 _ITEM_BYTES = 16
 
 
@@ -33,6 +38,8 @@ def find_contamination(
 
     An item is in a text if some substring is at most ``error_rate`` edits for each of the item's
     characters away from it. Both are compared case-folded, with one space for any white space.
+    Cleaning steps remove single lines, so an item's long lines are also searched for one by one. A
+    match of only such a line ``is_partial``.
 
     Documents are not shuffled. A benchmark of more than ``block_bytes`` is searched for in several
     passes, one block at a time. Every row is kept, also a repeated one or one without an id. A null
@@ -67,18 +74,30 @@ def normalised(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
+def _patterns(item: str) -> Iterator[tuple[bool, str]]:
+    """What is searched for of an item, and whether that is only a part of it."""
+    whole = normalised(item)
+    if whole:
+        yield False, whole
+    lines = set(map(normalised, item.split("\n"))) - {whole}
+    yield from ((True, line) for line in sorted(lines) if len(line) >= MIN_LINE_CHARS)
+
+
 def _matches(block: DataFrame, error_rate: float) -> Column:
-    """The items of one block in the column ``text``."""
-    items = [(item_id, normalised(text)) for item_id, text in block.collect()]
-    shared = block.sparkSession.sparkContext.broadcast([item for item in items if item[1]])
+    """The best match of each item of one block in the column ``text``."""
+    wanted = [(item_id, *each) for item_id, text in block.collect() for each in _patterns(text)]
+    shared = block.sparkSession.sparkContext.broadcast(wanted)
+
+    def best_matches(found: dict[int, int]) -> list[tuple]:
+        matches = [(*shared.value[number][:2], distance) for number, distance in found.items()]
+        best_last = sorted(matches, key=itemgetter(1, 2), reverse=True)
+        return list({match[0]: match for match in best_last}.values())
 
     @F.arrow_udf(_MATCHES)
     def benchmark_matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        item_ids = [item_id for item_id, _ in shared.value]
-        search = EditSearch([text for _, text in shared.value], error_rate)
+        search = EditSearch([pattern for *_, pattern in shared.value], error_rate)
         for texts in batches:
             found = (search.find(normalised(text.as_py())) for text in texts)
-            matches = [[(item_ids[item], edits) for item, edits in each.items()] for each in found]
-            yield pa.array(matches, _ARROW_MATCHES)
+            yield pa.array(list(map(best_matches, found)), _ARROW_MATCHES)
 
     return benchmark_matches(whole_text())

@@ -52,15 +52,24 @@ def test_edited_items_and_odd_rows_with_the_benchmark_in_blocks(spark):
     found = find_contamination(docs, items, block_bytes=120).collect()
     assert len(found) == len(rows)
     assert {row.doc_id: list(map(tuple, row.matches)) for row in found if row.matches} == {
-        1: [(1, 0), (2, 0)],
-        2: [(1, 0)],
-        3: [(1, 8)],
-        None: [(2, 0)],
+        1: [(1, False, 0), (2, False, 0)],
+        2: [(1, False, 0)],
+        3: [(1, False, 8)],
+        None: [(2, False, 0)],
     }
     kept = drop_contaminated(docs, items)
     assert (kept.columns, kept.count()) == (docs.columns, len(rows) - 4)
 
 
+def test_an_item_that_lost_a_line_is_found_by_its_long_ones(spark):
+    draw = random.Random(9)
+    long, middle, short = (" ".join(words(draw, n)) for n in (20, 20, 3))
+    item = f"{long}\n{middle}\n{short}"
+    docs = frame(spark, [(1, item), (2, f"so {long}\n{short}"), (3, short)])
+    found = find_contamination(docs, frame(spark, [(7, item)], ITEMS)).collect()
+    assert [row.matches for row in found] == [[(7, False, 0)], [(7, True, 0)], []]
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(frame(spark, [(1, "a")]), frame(spark, [], ITEMS)).count() == 1
     assert drop_contaminated(frame(spark, []), frame(spark, [(1, "a")], ITEMS)).count() == 0
