@@ -33,6 +33,12 @@ def medium_data():
     return _sample_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    """A sample feed of about a hundred thousand posts."""
+    return _sample_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory):
     """A data folder in which nulls, copies, ties and times on window edges are the rule."""

@@ -114,7 +114,7 @@ def test_tiles_of_long_posts_give_the_same_rules(spark, odd_data, monkeypatch):
     assert rules(tile=3) == rules(tile=10_000)
 
 
-def test_repost_chances_beat_the_usual_share(spark, medium_data, tmp_path):
+def test_repost_chances_beat_the_usual_share(spark, large_data, tmp_path):
     facts = """
         SELECT
             own.post_id,
@@ -127,12 +127,13 @@ def test_repost_chances_beat_the_usual_share(spark, medium_data, tmp_path):
         GROUP BY own.post_id
     """
     found = train_and_predict(
-        Tables(spark, medium_data).posts(), Location(spark, tmp_path)
+        Tables(spark, large_data).posts(), Location(spark, tmp_path)
     ).toArrow()
-    assert_same_rows(found.drop_columns("chance"), run_sql(medium_data, with_common_tables(facts)))
+    assert_same_rows(found.drop_columns("chance"), run_sql(large_data, with_common_tables(facts)))
     assert all(0 <= chance <= 1 for chance in found["chance"].to_pylist())
     measures = saved_report(tmp_path)
-    assert measures["test_area_under_roc"] > 0.6 and measures["test_relative_squared_error"] < 0.98
+    assert measures["test_area_under_roc"] >= 0.63
+    assert measures["test_relative_squared_error"] <= 0.96
 
 
 def test_forecast_beats_repeating_the_last_minute(spark, medium_data):
