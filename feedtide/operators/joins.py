@@ -34,10 +34,8 @@ def among(history: DataFrame, keys: DataFrame) -> DataFrame:
     if least is None:
         return history.limit(0)
     shift = ((greatest - least) // (MAX_KEY_RANGES - 1)).bit_length()
-    ranges = keys.groupBy(F.shiftright(leading, shift)).agg(
-        F.min(leading), F.max(leading)
-    ).collect()
-    is_near = reduce(operator.or_, (leading.between(low, high) for _, low, high in ranges))
+    ranges = keys.groupBy(F.shiftright(leading, shift)).agg(F.min(leading), F.max(leading))
+    is_near = reduce(operator.or_, (leading.between(*ends) for _, *ends in ranges.collect()))
     return history.where(is_near).join(broadcast_if_small(keys), keys.columns, "left_semi")
 
 

@@ -118,9 +118,8 @@ class GappedHashtagsJob(StreamJob):
             .join(broadcast_if_small(windows), "window_end", "left_semi")
         )
         self.counts.write(rank_all(counts, ["window_end"], most_first("n", "hashtag")), due.number)
-        ranked = due.sized(self.counts.read(due.number)).withColumn(
-            "line", pair_line("hashtag", "n")
-        )
+        ranked = due.sized(self.counts.read(due.number))
+        ranked = ranked.withColumn("line", pair_line("hashtag", "n"))
         line = stamped("window_end", F.col("line"))
         self.text.write_lines(ranked, line, due.number, ["window_end", "place"])
 

@@ -30,10 +30,11 @@ _WINDOW = ["window_seconds", "window_end"]
 class TrendingJob(Program):
     """Puts out the top ten hashtags of a track for windows of arrival that end every 2 seconds.
 
-    ``top_lists`` has a row for each publication of a window, empty ones too. With ``report``, each
-    also gets a header and its lines in ``report_text``, and ``echo`` prints that. A window that
-    gets more hashtags afterwards is put out again. When the feed has ended, the report stops with
-    the window of the last arrival, unless it is to ``run_out`` until that has left all windows.
+    ``top_lists`` has a row for each publication of a window with hashtags. With ``report``, empty
+    windows are published too, each window gets a header and its lines in ``report_text``, and
+    ``echo`` prints that. A window that gets more hashtags afterwards is put out again. When the
+    feed has ended, the report stops with the window of the last arrival, unless it is to
+    ``run_out`` until that has left all windows.
     """
 
     columns = ("arrived_at", "text")
@@ -83,10 +84,13 @@ class TrendingJob(Program):
             .agg(top.alias("top"))
         )
         windows = due.sized(union_all(*(due.due(each, SLIDE_SECONDS) for each in self._lengths)))
-        or_empty = {"total_tags": F.zeroifnull("total_tags"), "top": F.coalesce("top", F.array())}
-        self.top_lists.write(
-            windows.join(ranked, _WINDOW, "left").withColumns(or_empty), due.number
-        )
+        if self._reports:
+            ranked = windows.join(ranked, _WINDOW, "left").withColumns(
+                {"total_tags": F.zeroifnull("total_tags"), "top": F.coalesce("top", F.array())}
+            )
+        elif due.corrects:
+            ranked = ranked.join(windows, _WINDOW, "left_semi")
+        self.top_lists.write(ranked, due.number)
         if self._reports:
             self._print(due)
 

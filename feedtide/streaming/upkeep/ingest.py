@@ -28,6 +28,7 @@ class IngestJob(StreamJob):
     given the reason, so it can be taken in again once the fault is understood.
     """
 
+    interval = 30
     columns = ("line_id", "connection_id", "arrived_at", "payload")
 
     def __init__(self, folders: JobFolders):

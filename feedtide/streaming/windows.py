@@ -13,10 +13,10 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedtide.functions.clock import HOUR, end_second, instant, start_second
+from feedtide.functions.clock import HOUR, end_second, instant, period_start, start_second
 from feedtide.operators.frames import union_all
 from feedtide.sinks.keyed_table import LayeredTable
 from feedtide.storage import Location
@@ -79,14 +79,13 @@ class Publication:
         windows = self.span(window_seconds, step)
         if not self.corrects:
             return windows
-        first, last = end_second("arrived_at", step), F.unix_seconds("arrived_at") + window_seconds
         added = self.tallies(window_seconds).where(F.col("is_new") & (F.col("n") > 0))
-        touched = added.select(first, last - F.pmod(last, F.lit(step))).distinct().toDF("a", "b")
-        touched = touched.select(F.explode(F.sequence("a", "b", F.lit(step))).alias("end"))
-        old = windows.where(self.was_out()).join(
-            touched, F.col("window_end") == instant("end"), "semi"
-        )
-        return union_all(windows.where(~self.was_out()), old)
+        seconds = added.select(period_start("arrived_at", 1).alias("at")).distinct()
+        last_end = F.unix_seconds("at") + window_seconds
+        ends = F.explode(F.sequence(end_second("at", step), last_end, F.lit(step))).alias("end")
+        touched = seconds.select(ends).select(instant("end").alias("window_end"))
+        again = windows.where(self.was_out()).join(touched, "window_end", "left_semi")
+        return union_all(windows.where(~self.was_out()), again)
 
     def was_out(self, window_end: str = "window_end") -> Column:
         """Whether the window has been published before."""
@@ -123,7 +122,7 @@ class Windows:
         self._last_input = time.monotonic()
 
     def add(self, tallies: DataFrame, batch_id: int) -> None:
-        """Store the tallies of a micro-batch."""
+        """Store the tallies of a micro-batch. The time that this takes is no silence."""
         self._last_input = float("inf")
         try:
             self._tallies.merge(tallies.withColumn("batch_id", F.lit(batch_id)), batch_id)
@@ -163,6 +162,7 @@ class Windows:
             self._put_out(due)
 
     def _following(self, last: Publication | None, ended: bool, silence: int) -> Publication | None:
+        """The next publication, or None if there are no new tallies and no window has ended."""
         batch_id = self._tallies.version()
         if batch_id is None or last and last.feed_has_ended:
             return None
@@ -171,30 +171,34 @@ class Windows:
         if is_idle and last.now.latest + ahead < last.now.through + self._step:
             return None
         history = self._history(batch_id)
-        earliest, latest, first_counted, n_rows = self._survey(history, last and last.now)
-        if not last and earliest is None:
+        news = self._news(history, last and last.now)
+        if not last and news.earliest is None:
             return None
-        before = last.now if last else Progress(-1, earliest, latest, earliest)
-        earliest, latest = _least(earliest, before.earliest), max(
-            latest or before.latest, before.latest
-        )
+        before = last.now if last else Progress(-1, news.earliest, news.latest, news.earliest)
+        earliest = min(_given(news.earliest, before.earliest))
+        latest = max(_given(news.latest, before.latest))
         through = max((latest + ahead) // self._step * self._step, before.through)
-        start = earliest if earliest < before.earliest else _least(first_counted, before.through)
-        is_small = start == before.through and n_rows <= ONE_TASK_ROWS and through - start <= HOUR
+        start = min(_given(news.first_counted, before.through))
+        if earliest < before.earliest:
+            start = earliest
+        is_small = start == before.through and through - start <= HOUR and news.n <= ONE_TASK_ROWS
+        number = last.number + 1 if last else 0
         now = Progress(batch_id, earliest, latest, through)
-        return Publication(
-            last.number + 1 if last else 0, before, now, start, ended, is_small, history
-        )
+        return Publication(number, before, now, start, ended, is_small, history)
 
-    def _survey(self, history: DataFrame, done: Progress | None) -> Sequence[int | None]:
-        """The first, last and first counted second of the new tallies, and how many are in play."""
+    def _news(self, history: DataFrame, done: Progress | None) -> Row:
+        """The seconds that the new tallies span, and the number ``n`` of new and recent ones."""
         is_new = F.col("batch_id") > (done.batch_id if done else -1)
         if done:
             is_recent = F.col("arrived_at") >= instant(done.through - self._longest_window)
             history = history.where(is_new | is_recent)
         second = F.when(is_new, F.unix_seconds("arrived_at"))
-        counted = F.when(F.col("n") > 0, second)
-        return history.agg(F.min(second), F.max(second), F.min(counted), F.count("*")).first()
+        return history.agg(
+            F.min(second).alias("earliest"),
+            F.max(second).alias("latest"),
+            F.min(F.when(F.col("n") > 0, second)).alias("first_counted"),
+            F.count("*").alias("n"),
+        ).first()
 
     def _history(self, batch_id: int) -> DataFrame:
         return self._tallies.read().where(F.col("batch_id") <= batch_id)
@@ -207,9 +211,8 @@ class Windows:
         return Publication(number, Progress(*before), Progress(*now), *rest, self._history(now[0]))
 
     def _record(self, due: Publication) -> None:
-        fields = [
-            astuple(due.before), astuple(due.now), due.start, due.feed_has_ended, due.is_small
-        ]
+        states = astuple(due.before), astuple(due.now)
+        fields = [*states, due.start, due.feed_has_ended, due.is_small]
         unfinished, record = self._records.fresh("_unfinished"), self._records / str(due.number)
         unfinished.write_text(json.dumps(fields))
         unfinished.publish_as(record)
@@ -225,5 +228,5 @@ def tallied(rows: DataFrame, seconds: int, key: str, counts: Sequence[str] = ("n
     )
 
 
-def _least(optional: int | None, other: int) -> int:
-    return other if optional is None else min(optional, other)
+def _given(*values: int | None) -> list[int]:
+    return [value for value in values if value is not None]

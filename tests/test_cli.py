@@ -72,6 +72,15 @@ def test_a_live_run_follows_the_feed_until_it_is_told_to_stop(spark, run, tmp_pa
     assert spark.streams.active == []
 
 
+def test_a_keyed_output_can_be_read_and_saved(run, tmp_path):
+    add_file(tmp_path / "feed", [post(1, 0, "#tea #tea")])
+    job = f"hashtag-totals --feed {{tmp}}/feed {FOLDERS}"
+    run(f"{job} --mode catch-up --result {{tmp}}/totals")
+    assert pq.read_table(tmp_path / "totals")["n"].to_pylist() == [2]
+    assert "#tea" in run(f"{job} --mode read")
+    assert run("replaced-files --table {tmp}/output/totals") == ""
+
+
 def test_maintenance_commands(run, tmp_path):
     posts, edits = "--posts {data}/posts.parquet", "--edits {data}/word_edits.parquet"
     assert "is_plain" in run(f"word-lists {LISTS}")

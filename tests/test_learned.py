@@ -59,9 +59,7 @@ def test_the_rarest_of_very_many_words_still_moves_a_prediction(spark):
         F.sequence(F.lit(1), F.lit(1000)), lambda n: F.concat_ws("x", n, F.col("id") % 300)
     )
     training = spark.range(1200).select(
-        F.col("id").alias("post_id"), common.alias("tokens"), F.lit(list(LABELS[:2]))[
-            F.expr("id div 600")
-        ]
+        "id", common, F.when(F.col("id") < 600, "Positive").otherwise("Negative")
     )
     rare = [(0, ["yay"], "Positive"), (0, ["ugh"], "Negative")]
     schema = "post_id BIGINT, tokens ARRAY<STRING>, truth STRING"

@@ -127,3 +127,14 @@ def test_sample_is_repeatable_even_and_of_the_right_size(spark):
     assert Counter(dict(drawn).values()) == {90_000: 900, 10: 10}
     thirds = Counter(row_id // 30_000 for row_id, _ in drawn)
     assert [thirds[third] for third in range(3)] == pytest.approx([300] * 3, abs=45)
+
+
+def test_a_stray_old_key_does_not_bring_in_the_history_between(spark, tmp_path, capsys):
+    spark.range(-5, 10_000).write.parquet(str(tmp_path / "history"))
+    keys = spark.createDataFrame([(-3,), (9_990,), (9_990,), (9_995,), (10_001,)], "id BIGINT")
+    found = joins.among(spark.read.parquet(str(tmp_path / "history")), keys)
+    assert tuples(found) == [(-3,), (9_990,), (9_995,)]
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "LessThanOrEqual(id,-3)" in plan and "GreaterThanOrEqual(id,9990)" in plan
+    assert "hashpartitioning" not in plan

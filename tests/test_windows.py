@@ -4,6 +4,7 @@ import json
 import random
 import re
 import time
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,9 +26,7 @@ from tests.support.compare import assert_same_rows, run_sql, saved_text, tuples
 from tests.support.feeds import add_file, at, frame, odd_tables, post
 
 LIVE_JOBS = {
-    "shared_feed_job": lambda folders, terms, lexicon: SharedFeedJob(
-        folders, terms, lexicon, echo=False
-    ),
+    "shared_feed_job": partial(SharedFeedJob, echo=False),
     "gapped_hashtags_job": lambda folders, terms, _: GappedHashtagsJob(folders, terms, echo=False),
     "stream_hashtag_sessions": lambda folders, *_: HashtagWavesJob(folders),
 }
