@@ -115,12 +115,8 @@ class LineDedup:
         mask = (1 << self.block_bits) - 1 if self.block_bits < 64 else -1
         shifts = range(0, 65 - self.block_bits, self.block_bits)
         blocks = [F.shiftrightunsigned(name, shift) for name in self._names for shift in shifts]
-        return F.array(
-            *(
-                block.bitwiseAND(mask).bitwiseXOR(number << 56)
-                for number, block in enumerate(blocks)
-            )
-        )
+        masked = (block.bitwiseAND(mask) for block in blocks)
+        return F.array(*(block.bitwiseXOR(number << 56) for number, block in enumerate(masked)))
 
     def _meeting(self, wordings: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
         """Each ``block`` of several wordings, with the first ``line`` and ``symbols`` of each."""

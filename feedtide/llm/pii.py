@@ -51,28 +51,21 @@ def find_personal_data(
 
 def redacted(text: Column | str, spans: Column | str) -> Column:
     """The text with ``<KIND>`` in place of each span. Overlapping spans become one."""
-    in_order = F.sort_array(
-        F.transform(spans, lambda span: F.struct(span.start, span.end, span.kind))
-    )
+    by_start = F.transform(spans, lambda span: F.struct(span.start, span.end, span.kind))
+    in_order = F.sort_array(by_start.cast("array<struct<start: int, end: int, kind: string>>"))
+
+    def progress(head: Column, end: Column) -> Column:
+        return F.struct(head.alias("head"), end.alias("end"))
 
     def step(done: Column, span: Column) -> Column:
-        clear = F.substring(text, done.end + 1, span.col1 - done.end)
-        added = F.when(
-            span.col1 >= done.end, F.concat(clear, F.format_string("<%s>", F.upper(span.col3)))
-        )
-        return F.struct(
-            F.concat_ws("", done.head, added).alias("head"), F.greatest(
-                done.end, span.col2
-            ).alias("end")
-        )
+        clear = F.substring(text, done.end + 1, span.start - done.end)
+        added = F.when(span.start >= done.end, F.format_string("%s<%s>", clear, F.upper(span.kind)))
+        return progress(F.concat_ws("", done.head, added), F.greatest(done.end, span.end))
 
     def finish(done: Column) -> Column:
         return F.concat(done.head, F.substr(text, done.end + 1))
 
-    named = in_order.cast("array<struct<col1: int, col2: int, col3: string>>")
-    return F.aggregate(
-        named, F.struct(F.lit("").alias("head"), F.lit(0).alias("end")), step, finish
-    )
+    return F.aggregate(in_order, progress(F.lit(""), F.lit(0)), step, finish)
 
 
 def _doc_key() -> Column:
@@ -100,9 +93,8 @@ def _candidates(docs: DataFrame) -> DataFrame:
         )
         for each in PROPOSERS
     ]
-    searched = texts.select("doc_id", "text", F.inline(F.array(*searches))).where(
-        F.size("match") > 0
-    )
+    searched = texts.select("doc_id", "text", F.inline(F.array(*searches)))
+    searched = searched.where(F.size("match") > 0)
     searched = evaluated_once(
         searched, text_hash=F.xxhash64(text), gaps=F.split(text, F.col("pattern"))
     )
@@ -129,11 +121,9 @@ def _candidates(docs: DataFrame) -> DataFrame:
 
 def _per_row(spans: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``spans``, without the added ones that overlap a base span."""
-    of_text = Window.partitionBy("doc_id", "text_hash")
-    base_reaches = F.max(F.when(F.col("is_base"), F.col("end"))).over(of_text.orderBy("start"))
-    base_resumes = F.min(F.when(F.col("is_base"), F.col("start"))).over(
-        of_text.orderBy(F.desc("start"))
-    )
+    of_text, is_base = Window.partitionBy("doc_id", "text_hash"), F.col("is_base")
+    base_reaches = F.max(F.when(is_base, F.col("end"))).over(of_text.orderBy("start"))
+    base_resumes = F.min(F.when(is_base, F.col("start"))).over(of_text.orderBy(F.desc("start")))
     overlaps = (base_reaches > F.col("start")) | (base_resumes < F.col("end"))
     span = F.struct("kind", "start", "end", "is_base").alias("span")
     ranked = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), span)

@@ -106,15 +106,14 @@ def is_valid_base() -> Column:
 def labelers() -> dict[str, Column]:
     """The vote of each labeler, by name."""
     cued = F.coalesce(*(F.when(F.col("kind") == kind, _follows(cue)) for kind, cue in CUES.items()))
-    is_embedded = F.col("before").rlike(r"[\p{L}\p{N}]-?\z") | F.col("after").rlike(
-        r"\A-?[\p{L}\p{N}]"
-    )
+    joins_before = F.col("before").rlike(r"[\p{L}\p{N}]-?\z")
+    joins_after = F.col("after").rlike(r"\A-?[\p{L}\p{N}]")
     return {
         "by_format": _by_format(),
         "by_gazetteer": _by_gazetteer(),
         "by_surname": _vote((F.col("kind") == "name") & _last_word().isin(SURNAMES)),
         "by_cue": _vote(cued, against=_follows(COUNTER_CUES)),
-        "by_boundary": _vote(F.lit(False), against=is_embedded),
+        "by_boundary": _vote(F.lit(False), against=joins_before | joins_after),
     }
 
 
@@ -160,9 +159,8 @@ def _vote(in_favour: Column, against: Column | None = None) -> Column:
 
 def _follows(cues: str) -> Column:
     """Whether one of ``cues`` comes before the match, with at most two short words in between."""
-    return F.col("before").rlike(
-        rf"(?iU)\b(?:{cues})(?:\W+(?:me|us|at|on|is|no|number)){{0,2}}\W+\z"
-    )
+    filler = r"(?:\W+(?:me|us|at|on|is|no|number)){0,2}"
+    return F.col("before").rlike(rf"(?iU)\b(?:{cues}){filler}\W+\z")
 
 
 def _digits() -> Column:
@@ -176,10 +174,8 @@ def _last_word() -> Column:
 def _passes_luhn() -> Column:
     """From the right, every second digit counts as the digit sum of its double."""
     from_right = F.regexp_extract_all(F.reverse("match"), F.lit("[0-9]"), 0).cast("array<int>")
-    values = F.transform(
-        from_right,
-        lambda digit, place: F.when(place % 2 == 0, digit).otherwise(
-            2 * digit - 9 * (digit > 4).cast("int")
-        ),
-    )
-    return F.aggregate(values, F.lit(0), lambda total, value: total + value) % 10 == 0
+
+    def value(digit: Column, place: Column) -> Column:
+        return F.when(place % 2 == 0, digit).otherwise(2 * digit - 9 * (digit > 4).cast("int"))
+
+    return F.aggregate(F.transform(from_right, value), F.lit(0), lambda a, b: a + b) % 10 == 0

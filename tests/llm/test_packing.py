@@ -42,9 +42,8 @@ def test_encoder_gives_the_ids_of_the_tokenizer(name):
     draw = random.Random(5)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(5_000)]
     ids, bounds = Encoder(path.read_text(encoding="utf-8")).encode(pa.array(texts))
-    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == list(
-        map(plain_tokenizer(path), texts)
-    )
+    expected = list(map(plain_tokenizer(path), texts))
+    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == expected
 
 
 @settings(deadline=None)

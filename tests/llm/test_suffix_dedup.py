@@ -82,10 +82,9 @@ def test_empty_table(spark):
 
 
 def test_query_on_the_sample_corpus(spark, small_data):
+    rows = stored_rows(small_data, "documents", "doc_id", "text")
     expected = {
         (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
-        for doc_id, (size, runs, kept) in brute_force(
-            stored_rows(small_data, "documents", "doc_id", "text"), 200
-        ).items()
+        for doc_id, (size, runs, kept) in brute_force(rows, 200).items()
     }
     assert set(map(tuple, repeated_passages(spark, small_data).collect())) == expected
