@@ -138,3 +138,14 @@ def test_a_stray_old_key_does_not_bring_in_the_history_between(spark, tmp_path,
     plan = capsys.readouterr().out
     assert "LessThanOrEqual(id,-3)" in plan and "GreaterThanOrEqual(id,9990)" in plan
     assert "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("limit", [0, word_set.MAX_INLINED_WORDS])
+def test_a_list_of_any_length_matches_on_a_stream(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(word_set, "MAX_INLINED_WORDS", limit)
+    (tmp_path / "lines").write_text("a good day\n")
+    words = word_set.WordSet(spark.createDataFrame([("good",), ("bad",)], "word STRING"))
+    found = words.listed(spark.readStream.text(str(tmp_path)), F.split("value", " "), "on")
+    sink = found.writeStream.format("memory").queryName(f"listed_{limit}")
+    sink.trigger(availableNow=True).start().awaitTermination()
+    assert tuples(spark.table(f"listed_{limit}")) == [("a good day", ["good"])]
