@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedtide.llm.workspace import Workspace
 from feedtide.operators.frames import scalar
 
 RANGE_BYTES = 2 << 20
@@ -64,7 +65,9 @@ class IdRanges:
     def __init__(self, docs: DataFrame, range_bytes: int = RANGE_BYTES):
         draw = F.pmod(F.xxhash64("doc_id"), F.lit(range_bytes)) / (F.octet_length("text") + 1)
         chosen = named_texts(docs).select("doc_id", draw.alias("draw")).where(F.col("draw") < 1)
-        firsts = chosen.orderBy("draw", "doc_id").limit(MAX_RANGES).collect()
+        # As a table they lie in few partitions, each of which is cut before it is collected.
+        with Workspace(docs.sparkSession, "id-ranges") as work:
+            firsts = work.keep(chosen.distinct()).orderBy("draw", "doc_id").take(MAX_RANGES)
         self._firsts = np.unique(np.array([row.doc_id for row in firsts], np.int64))
 
     def number(self, doc_id: Column | str) -> Column:
