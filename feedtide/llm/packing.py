@@ -7,7 +7,6 @@ few megabytes, each on its own, which costs one partly filled window for each ru
 
 from collections import deque
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,8 @@ from feedtide.llm.corpus import RANGE_BYTES, IdRanges, named_texts
 from feedtide.llm.tokenizing import (
     TOKEN,
     Encoder,
+    SharedTokenizer,
     default_tokenizer_file,
-    encoder_for,
     with_separator,
 )
 from feedtide.llm.workspace import supply_code
@@ -69,11 +68,11 @@ def pack(
     """
     spark = docs.sparkSession
     supply_code(spark)
-    tokenizer = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
-    definition = spark.sparkContext.broadcast(tokenizer)
+    tokenizer = SharedTokenizer(tokenizer_file or default_tokenizer_file())
+    shared = spark.sparkContext.broadcast(tokenizer)
 
     def pack_run(run: pa.Table) -> pa.Table:
-        return _pieces(run.sort_by("doc_id"), encoder_for(definition.value), packing)
+        return _pieces(run.sort_by("doc_id"), shared.value.encoder, packing)
 
     in_order = Window.partitionBy("id_range").orderBy("doc_id", F.desc("text"))
     size = F.octet_length("text") + 1

@@ -3,8 +3,9 @@
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import cached_property, partial
 from itertools import islice, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -108,10 +109,19 @@ class Encoder:
             yield from as_list(binary_array(ids, bounds))
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The encoder of this worker process, whose cache of words serves all its tasks."""
-    return Encoder(definition)
+class SharedTokenizer:
+    """A definition to broadcast.
+
+    A worker builds its ``encoder`` once, so the cache of words serves all its tasks. It lets go of
+    the broadcast, and so of the cache, when it turns to other work.
+    """
+
+    def __init__(self, path: str):
+        self._definition = Path(path).read_text(encoding="utf-8")
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self._definition)
 
 
 def with_separator(
