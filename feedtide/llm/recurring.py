@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedtide.llm.arrays import as_list, keep_where, list_array, mix, run_bounds
+from feedtide.llm.arrays import as_list, bounds_of, keep_where, list_array, mix, run_bounds
 
 #: A value is crowded if it has more occurrences than this in one load of a task, or in all.
 CROWD_IN_LOAD = 16
@@ -102,7 +102,10 @@ def _recurring_ones(bits: int, batches: Batches) -> Iterator[np.ndarray]:
         records[_KEY] = 0
         return records
 
-    return _in_loads(map(settled, _buckets(batches)))
+    def by_document(load: np.ndarray) -> np.ndarray:
+        return load.take(np.argsort(load[_DOC]), axis=1)
+
+    return map(by_document, _in_loads(map(settled, _buckets(batches))))
 
 
 def _listed(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -143,18 +146,22 @@ def _scattered(
 ) -> Iterator[pa.RecordBatch]:
     """One cell for each load and route: the fields' widths, then their bytes plane by plane.
 
-    Bytes of the same rank lie together, where the shuffle's compression finds their runs.
+    Bytes of the same rank lie together, where the shuffle's compression finds their runs. Keys
+    mostly ascend, so the steps between them are stored, which have fewer bytes.
     """
     for load in produce(batches):
         routes = load[_BUCKET] >> shift
         narrow = routes - routes.min()
         order = np.argsort(narrow.astype(np.min_scalar_type(narrow.max())), kind="stable")
+        bounds = run_bounds(routes[order])
         widths = [(int(field.max()).bit_length() + 7) // 8 for field in load]
         widths[_BUCKET] = max(widths[_BUCKET], 1)
+        preceding = np.roll(load[_KEY, order], 1)
+        preceding[bounds[:-1]] = 0
+        load[_KEY, order] -= preceding
         planes = np.empty((sum(widths), len(order)), np.uint8)
         for plane, values in zip(planes, _planes(load, widths)):
             np.ascontiguousarray(values).take(order, out=plane, mode="clip")
-        bounds = run_bounds(routes[order])
         header, edges = bytes(widths), bounds.tolist()
         cells = [header + planes[:, start:end].tobytes() for start, end in zip(edges, edges[1:])]
         yield pa.record_batch({"route": routes[order[bounds[:-1]]].view(np.int64), "cell": cells})
@@ -170,11 +177,16 @@ def _unpacked(cells: Iterable[bytes]) -> np.ndarray:
     header = itemgetter(slice(len(_FIELDS)))
     parts = []
     for widths, alike in groupby(sorted(cells, key=header), header):
-        bodies = (np.frombuffer(cell, np.uint8, offset=len(widths)) for cell in alike)
+        bodies = [np.frombuffer(cell, np.uint8, offset=len(widths)) for cell in alike]
+        sizes = np.array([len(body) for body in bodies]) // sum(widths)
         planes = np.hstack([body.reshape(sum(widths), -1) for body in bodies])
-        parts.append(np.zeros((len(_FIELDS), planes.shape[1]), np.uint64))
-        for values, plane in zip(_planes(parts[-1], widths), planes):
+        records = np.zeros((len(_FIELDS), sizes.sum()), np.uint64)
+        for values, plane in zip(_planes(records, widths), planes):
             values[:] = plane
+        climbed = np.cumulative_sum(records[_KEY], include_initial=True)
+        records[_KEY] = climbed[1:] - climbed[bounds_of(sizes)[:-1]].repeat(sizes)
+        records[_KEY] &= (1 << 8 * widths[_KEY]) - 1
+        parts.append(records)
     return np.hstack(parts)
 
 
