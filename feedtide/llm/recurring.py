@@ -76,8 +76,8 @@ def _exchange(
 def _addressed(
     extract: Callable[[Batches], Iterator[Occurrences]], bits: int, batches: Batches
 ) -> Iterator[np.ndarray]:
-    for load in _in_loads(map(_as_matrix, extract(batches))):
-        load = load.take(np.argsort(load[_BUCKET]), axis=1)
+    def addressed(load: np.ndarray) -> np.ndarray:
+        _sort(load, _BUCKET)
         bounds = run_bounds(load[_BUCKET])
         load[_KEY] = load[_KEY] << 32 | load[_BUCKET] << bits >> 32
         load[_BUCKET] >>= 64 - bits
@@ -86,7 +86,9 @@ def _addressed(
         surplus = np.flatnonzero(surplus)
         load[_BUCKET, surplus] = mix(load[_DOC, surplus] + surplus.view(np.uint64)) >> 64 - bits
         load[_KEY, surplus] = 0
-        yield load
+        return load
+
+    return map(addressed, _in_loads(map(_as_matrix, extract(batches))))
 
 
 def _recurring_ones(bits: int, batches: Batches) -> Iterator[np.ndarray]:
@@ -102,10 +104,7 @@ def _recurring_ones(bits: int, batches: Batches) -> Iterator[np.ndarray]:
         records[_KEY] = 0
         return records
 
-    def by_document(load: np.ndarray) -> np.ndarray:
-        return load.take(np.argsort(load[_DOC]), axis=1)
-
-    return map(by_document, _in_loads(map(settled, _buckets(batches))))
+    return map(partial(_sort, by=_DOC), _in_loads(map(settled, _buckets(batches))))
 
 
 def _listed(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -121,6 +120,14 @@ def _listed(batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _sort(records: np.ndarray, by: int) -> np.ndarray:
+    """Sort in place, a field at a time, so that no second matrix is needed."""
+    order = np.argsort(records[by])
+    for field in records:
+        field[:] = field[order]
+    return records
+
+
 def _as_matrix(found: Occurrences) -> np.ndarray:
     """Records that still have the whole hash for their bucket and the check for their key."""
     records = np.zeros((len(_FIELDS), len(found.hashes)), np.uint64)
@@ -144,27 +151,31 @@ def _in_loads(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 def _scattered(
     produce: Callable[[Batches], Iterator[np.ndarray]], shift: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    """One cell for each load and route: the fields' widths, then their bytes plane by plane.
+    # Unlike a loop, this holds nothing of one load while the next is gathered.
+    return map(partial(_cells, shift), produce(batches))
+
+
+def _cells(shift: int, load: np.ndarray) -> pa.RecordBatch:
+    """One cell for each route: the fields' widths, then their bytes plane by plane.
 
     Bytes of the same rank lie together, where the shuffle's compression finds their runs. Keys
     mostly ascend, so the steps between them are stored, which have fewer bytes.
     """
-    for load in produce(batches):
-        routes = load[_BUCKET] >> shift
-        narrow = routes - routes.min()
-        order = np.argsort(narrow.astype(np.min_scalar_type(narrow.max())), kind="stable")
-        bounds = run_bounds(routes[order])
-        widths = [(int(field.max()).bit_length() + 7) // 8 for field in load]
-        widths[_BUCKET] = max(widths[_BUCKET], 1)
-        preceding = np.roll(load[_KEY, order], 1)
-        preceding[bounds[:-1]] = 0
-        load[_KEY, order] -= preceding
-        planes = np.empty((sum(widths), len(order)), np.uint8)
-        for plane, values in zip(planes, _planes(load, widths)):
-            np.ascontiguousarray(values).take(order, out=plane, mode="clip")
-        header, edges = bytes(widths), bounds.tolist()
-        cells = [header + planes[:, start:end].tobytes() for start, end in zip(edges, edges[1:])]
-        yield pa.record_batch({"route": routes[order[bounds[:-1]]].view(np.int64), "cell": cells})
+    routes = load[_BUCKET] >> shift
+    narrow = routes - routes.min()
+    order = np.argsort(narrow.astype(np.min_scalar_type(narrow.max())), kind="stable")
+    bounds = run_bounds(routes[order])
+    widths = [(int(field.max()).bit_length() + 7) // 8 for field in load]
+    widths[_BUCKET] = max(widths[_BUCKET], 1)
+    preceding = np.roll(load[_KEY, order], 1)
+    preceding[bounds[:-1]] = 0
+    load[_KEY, order] -= preceding
+    planes = np.empty((sum(widths), len(order)), np.uint8)
+    for plane, values in zip(planes, _planes(load, widths)):
+        np.ascontiguousarray(values).take(order, out=plane, mode="clip")
+    header, edges = bytes(widths), bounds.tolist()
+    cells = [header + planes[:, start:end].tobytes() for start, end in zip(edges, edges[1:])]
+    return pa.record_batch({"route": routes[order[bounds[:-1]]].view(np.int64), "cell": cells})
 
 
 def _planes(records: np.ndarray, widths: Iterable[int]) -> Iterator[np.ndarray]:
