@@ -28,6 +28,7 @@ from feedtide.llm.divide_skip import InvertedIndex
 from feedtide.llm.shingles import shingle_sets
 from feedtide.llm.workspace import Workspace, lasting, supply_code
 from feedtide.operators.forests import connected_components
+from feedtide.operators.joins import broadcast_if_small
 
 # A set takes up at least so many shingles' room in a lane, which bounds the sets of a lane too.
 _LEAST_ROOM = 1_000
@@ -151,7 +152,7 @@ class JaccardJoin:
         is_pivot = F.col("doc_id") == F.col("pivot")
         lanes = F.when(is_pivot, _every_lane("n_lanes")).otherwise(_own_lane("n_lanes"))
         return (
-            seats.join(classes.select("doc_id", "shingles"), "doc_id")
+            _with_shingles(seats, classes)
             .withColumn("lane", F.explode(lanes))
             .groupBy("group", "lane")
             .applyInArrow(reach, _REACHED)
@@ -167,7 +168,8 @@ class JaccardJoin:
         indexed = seats.select(
             "group", "doc_id", F.lit(False), _own_lane("n_lanes"), _every_lane("n_blocks")
         )
-        return asking.union(indexed).toDF("group", "doc_id", "is_query", "lanes", "blocks")
+        tiles = asking.union(indexed).toDF("group", "doc_id", "is_query", "lanes", "blocks")
+        return work.keep(tiles)
 
     def _searched(self, tiles: DataFrame, classes: DataFrame, spanning: bool) -> DataFrame:
         """The links ``a``, ``b`` of the queries: all of them, or just enough to connect."""
@@ -176,7 +178,7 @@ class JaccardJoin:
             return _search(tile, self.threshold, spanning)
 
         return (
-            tiles.join(classes.select("doc_id", "shingles"), "doc_id")
+            _with_shingles(tiles, classes)
             .withColumn("lane", F.explode("lanes"))
             .withColumn("block", F.explode("blocks"))
             .drop("lanes", "blocks")
@@ -185,6 +187,10 @@ class JaccardJoin:
         )
 
 
+def _with_shingles(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    return classes.select("doc_id", "shingles").join(broadcast_if_small(rows), "doc_id")
+
+
 def _own_lane(n_lanes: str) -> Column:
     return F.array(F.pmod(F.xxhash64("doc_id"), F.col(n_lanes)))
 
