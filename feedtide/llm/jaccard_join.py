@@ -30,8 +30,6 @@ from feedtide.llm.workspace import Workspace, lasting, supply_code
 from feedtide.operators.forests import connected_components
 from feedtide.operators.joins import broadcast_if_small
 
-# A set takes up at least so many shingles' room in a lane, which bounds the sets of a lane too.
-_LEAST_ROOM = 1_000
 _REACHED = "group long, doc_id long, n_shingles long, root long, is_stray boolean"
 
 
@@ -51,12 +49,13 @@ class JaccardJoin:
     Words are parted by ASCII white space, and A to Z count as a to z. A text of fewer words is one
     shingle. A null text or one without words has none and links with nothing. Rows without an id
     are left out; of rows that share one, only the greatest text counts. Shingles are compared by
-    64-bit hashes. ``lane_shingles`` bounds what a task indexes at once and has no effect on the
-    result.
+    64-bit hashes. ``lane_sets`` and ``lane_shingles`` bound what a task indexes at once and have no
+    effect on the result.
     """
 
     threshold: Fraction = Fraction(3, 4)
     n_words: int = 5
+    lane_sets: int = 100
     lane_shingles: int = 400_000
 
     def __post_init__(self):
@@ -140,8 +139,9 @@ class JaccardJoin:
         return work.keep(seats.join(groups, "group").drop("typicality", "size"))
 
     def _n_lanes(self) -> Column:
-        room = F.sum(F.greatest("n_shingles", F.lit(_LEAST_ROOM)))
-        return F.least(F.ceil(room / self.lane_shingles), F.count("*"))
+        n_sets = F.count("*")
+        needed = F.greatest(n_sets / self.lane_sets, F.sum("n_shingles") / self.lane_shingles)
+        return F.least(F.ceil(needed), n_sets)
 
     def _reached_in_lanes(self, seats: DataFrame, classes: DataFrame) -> DataFrame:
         """For each seat the ``root`` it hangs together with in its lane, and if it ``is_stray``."""

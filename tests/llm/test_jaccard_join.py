@@ -80,12 +80,12 @@ def test_search_finds_the_sets_that_reach_their_overlap(indexed, query):
 
 
 def test_components_with_groups_cut_into_many_lanes(spark, rows):
-    found = JaccardJoin(lane_shingles=12_000).components(with_clashing_columns(frame(spark, rows)))
+    found = JaccardJoin(lane_sets=12).components(with_clashing_columns(frame(spark, rows)))
     assert sorted(map(tuple, found.collect())) == brute_force(rows)
 
 
 def test_links_are_all_pairs_of_classes(spark, rows):
-    members, pairs = JaccardJoin(lane_shingles=30_000).links(frame(spark, rows))
+    members, pairs = JaccardJoin(lane_shingles=3_000).links(frame(spark, rows))
     sets = shingle_sets(rows)
     classes = {a: min(b for b in sets if sets[b] == sets[a]) if sets[a] else a for a in sets}
     assert {row.doc_id: row.class_id for row in members.collect()} == classes
