@@ -31,6 +31,8 @@ FAN_BITS = 14
 
 # Occurrences are the columns of a matrix with these rows.
 _BUCKET, _KEY, _DOC, _PLACE, _CROWDED = _FIELDS = range(5)
+# Besides 0 and 1 in the last row: a record that only tells its bucket that the value is crowded.
+_WITNESS = 2
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -81,12 +83,15 @@ def _addressed(
         bounds = run_bounds(load[_BUCKET])
         load[_KEY] = load[_KEY] << 32 | load[_BUCKET] << bits >> 32
         load[_BUCKET] >>= 64 - bits
-        load[_CROWDED] = surplus = np.repeat(np.diff(bounds) > CROWD_IN_LOAD, np.diff(bounds))
-        surplus[bounds[:-1]] = False
-        surplus = np.flatnonzero(surplus)
-        load[_BUCKET, surplus] = mix(load[_DOC, surplus] + surplus.view(np.uint64)) >> 64 - bits
-        load[_KEY, surplus] = 0
-        return load
+        is_frequent = np.diff(bounds) > CROWD_IN_LOAD
+        witnesses = load[:, bounds[:-1][is_frequent]]
+        witnesses[_CROWDED] = _WITNESS
+        # Where a record goes depends on its content alone, so a task that is run again agrees.
+        spread = np.flatnonzero(is_frequent.repeat(np.diff(bounds)))
+        key, doc, place = load[_KEY:_CROWDED, spread]
+        load[_BUCKET, spread] = mix(mix(doc + key) + place) >> 64 - bits
+        load[_KEY, spread], load[_CROWDED, spread] = 0, 1
+        return np.hstack([load, np.ascontiguousarray(witnesses)])
 
     return map(addressed, _in_loads(map(_as_matrix, extract(batches))))
 
@@ -98,8 +103,9 @@ def _recurring_ones(bits: int, batches: Batches) -> Iterator[np.ndarray]:
         sizes = np.diff(bounds)
         is_crowded = (sizes > CROWD) | np.logical_or.reduceat(records[_CROWDED, order], bounds[:-1])
         recurs = is_crowded | (sizes > 1)
-        records = records.take(order[recurs.repeat(sizes)], axis=1)
-        records[_CROWDED] = is_crowded[recurs].repeat(sizes[recurs])
+        wanted = recurs.repeat(sizes) & (records[_CROWDED, order] != _WITNESS)
+        records = records.take(order[wanted], axis=1)
+        records[_CROWDED] = is_crowded.repeat(sizes)[wanted]
         records[_BUCKET] = mix(records[_DOC]) >> 64 - bits
         records[_KEY] = 0
         return records
