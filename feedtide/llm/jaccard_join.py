@@ -97,17 +97,13 @@ class JaccardJoin:
         """Each document's class, and each class that may have a link with its ``shingles``."""
         supply_code(docs.sparkSession)
         sets = work.keep(shingle_sets(docs, self.n_words, self.threshold))
-        may_link = F.col("digest").isNotNull()
+        linkable = sets.where(F.col("digest").isNotNull())
+        loners = sets.where(F.col("digest").isNull()).select("doc_id", "n_shingles", "doc_id")
         alike = [F.first(name).alias(name) for name in ("n_shingles", "shingles")]
-        classes = sets.where(may_link).groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"), *alike
-        )
-        classes = work.keep(classes)
+        classes = work.keep(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike))
         names = classes.select("digest", F.col("doc_id").alias("class_id"))
-        named = sets.where(may_link).join(names, "digest").select(
-            "doc_id", "n_shingles", "class_id"
-        )
-        return named.union(sets.where(~may_link).select("doc_id", "n_shingles", "doc_id")), classes
+        named = linkable.join(names, "digest").select("doc_id", "n_shingles", "class_id")
+        return named.union(loners), classes
 
     def _seats(self, classes: DataFrame, work: Workspace) -> DataFrame:
         """``group``, ``doc_id`` and ``n_shingles``, with the group's ``pivot`` and ``n_lanes``."""
