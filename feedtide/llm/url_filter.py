@@ -50,7 +50,7 @@ def judge_urls(
             .select("host", "path", "best.rule", "best.verdict")
         )
         deciding = lasting(deciding, "url-verdicts")
-    judged = lookup(pages, deciding, ["host", "path"], "left")
+    judged = pages.join(deciding, ["host", "path"], "left")
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
