@@ -29,9 +29,15 @@ def named_texts(docs: DataFrame) -> DataFrame:
 
 
 def one_per_id(docs: DataFrame) -> DataFrame:
-    """For each ``doc_id`` the row with the greatest text, partitioned for joins on the id."""
+    """For each ``doc_id`` the row with the greatest text, partitioned for joins on the id.
+
+    Among equal texts it is the row whose other columns are greatest when written as JSON, so a task
+    that is run again keeps the same one.
+    """
     rank = unused_name(docs, "rank")
-    greatest_first = Window.partitionBy("doc_id").orderBy(F.desc("text"))
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    tie_break = [F.to_json(F.struct(*others)).desc()] if others else []
+    greatest_first = Window.partitionBy("doc_id").orderBy(F.desc("text"), *tie_break)
     return (
         docs.where(F.col("doc_id").isNotNull())
         .repartition("doc_id")

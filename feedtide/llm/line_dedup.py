@@ -40,7 +40,8 @@ class LineDedup:
     results.
 
     Lines end at line feeds. Those without a word always stay, and a null text stays null. Rows
-    without an id are left out; of rows that share one, only that with the greatest text is kept.
+    without an id are left out; of rows that share one, only that with the greatest text is kept,
+    with ties broken as in :func:`one_per_id`.
     """
 
     min_similarity: float = 0.8
@@ -92,14 +93,19 @@ class LineDedup:
         return [f"simhash_{number}" for number in range(self.n_hashes)]
 
     def _simhashes(self, texts: DataFrame) -> DataFrame:
-        """Each ``line`` that has words, with a hash of its ``wording`` and its SimHash."""
+        """Each ``line`` that has words, with a hash of its ``wording`` and its SimHash.
+
+        A wording too short to be similar to any other is hashed whole. By their words, lines such
+        as ``page 7`` would crowd into the same blocks for nothing.
+        """
+        n_words = F.size("words")
+        is_short = (n_words > 0) & (self._allowed_edits(n_words + 1) == 0)
+        whole = F.array(F.array_join("words", " "))
+        features = F.when(is_short, whole).otherwise(F.array_distinct("words"))
         lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
         words = evaluated_once(lines, words=_words(F.col("text")))
         words = evaluated_once(words, wording=F.xxhash64("words")).select(
-            "doc_id",
-            "number",
-            "wording",
-            F.posexplode(F.array_distinct("words")).alias("at", "word"),
+            "doc_id", "number", "wording", F.posexplode(features).alias("at", "word")
         )
         hashed = words.withColumns(
             {name: F.xxhash64(F.lit(seed), "word") for seed, name in enumerate(self._names)}
@@ -140,7 +146,7 @@ class LineDedup:
         """Edges ``a``, ``b`` that connect the same wordings as all similar pairs of a block would.
 
         Each member is compared with one pivot of its block. Those like it are connected through it,
-        so only the others have to be compared with the rest, lane by lane.
+        so only the others have to be compared with the rest, lane by lane, unless they are loners.
         """
         drawn = F.min(F.struct(F.xxhash64("line", "block"), "line", "symbols"))
         pivots = work.keep(members.groupBy("block").agg(drawn.alias("pivot")))
@@ -152,8 +158,10 @@ class LineDedup:
             .withColumn("n_lanes", F.ceil(F.col("count") / self.lane_lines))
         )
         lanes = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
-        strays = compared.where("count > 2 AND NOT is_attached").select(
-            "block", lanes.alias("lane"), F.struct("line", "symbols").alias("stray")
+        strays = (
+            compared.where("count > 2 AND NOT is_attached")
+            .join(self._loners(members), ["block", "line"], "left_anti")
+            .select("block", lanes.alias("lane"), F.struct("line", "symbols").alias("stray"))
         )
         is_new_pair = F.col("is_attached") | (F.col("line") < F.col("stray.line"))
         further = (
@@ -167,11 +175,37 @@ class LineDedup:
         attached = compared.where("is_attached").select("line", "pivot")
         return attached.union(further).toDF("a", "b").distinct()
 
+    def _loners(self, members: DataFrame) -> DataFrame:
+        """``block`` and ``line`` of the members of large blocks that no other can be similar to.
+
+        Each word that only one member has costs it an edit, and a line cannot lose more words than
+        its own length allows. That settles filled-in templates without comparing any two of them.
+        """
+        words = members.where(F.col("count") > self.lane_lines).select(
+            "block",
+            "line.*",
+            self._allowed_edits(F.length("symbols")).alias("allowed"),
+            F.array_distinct(F.regexp_extract_all("symbols", F.lit("."), 0)).alias("symbols"),
+        )
+        owner = [F.min(name).alias(name) for name in ("doc_id", "number", "allowed")]
+        return (
+            words.withColumn("symbol", F.explode("symbols"))
+            .groupBy("block", "symbol")
+            .agg(F.count("*").alias("n_lines"), *owner)
+            .where("n_lines = 1")
+            .groupBy("block", F.struct("doc_id", "number").alias("line"), "allowed")
+            .count()
+            .where("count > allowed")
+            .select("block", "line")
+        )
+
     def _is_similar(self, left: Column, right: Column) -> Column:
-        longer = F.greatest(F.length(left), F.length(right))
-        allowed = F.floor(longer * (1 - self.min_similarity) + 1e-9).cast("int")
+        allowed = self._allowed_edits(F.greatest(F.length(left), F.length(right)))
         return F.call_function("levenshtein", left, right, allowed) >= 0
 
+    def _allowed_edits(self, n_words: Column) -> Column:
+        return F.floor(n_words * (1 - self.min_similarity) + 1e-9).cast("int")
+
 
 def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), _NOT_A_WORD), "")

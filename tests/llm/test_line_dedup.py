@@ -6,6 +6,7 @@ import numpy as np
 import regex
 from xxhash import xxh64_intdigest
 
+from feedtide.llm.corpus import one_per_id
 from feedtide.llm.line_dedup import LineDedup
 from feedtide.llm.queries import deduplicated_lines
 from tests.llm.corpora import (
@@ -81,6 +82,25 @@ def test_variants_chance_meetings_and_odd_rows_in_small_lanes(spark):
     assert {row.doc_id for row in found if row.text is None} == {-7, -6}
 
 
+def test_filled_in_templates_at_the_edge_of_the_edit_budget(spark):
+    draw = random.Random(5)
+    template = words(draw, 12)
+    lines = [template[: 12 - n % 3] + words(draw, n % 5) for n in range(120)]
+    lines += [["page", "of", "the", "list", str(n)][: 1 + n % 5] for n in range(40)]
+    lines += [["page", str(n)] for n in range(20)]
+    rows = list(enumerate(map(" ".join, lines)))
+    settings = LineDedup(n_hashes=1, block_bits=8, lane_lines=5)
+    found = settings.dedup(frame(spark, rows)).collect()
+    assert {row.doc_id: row[1:] for row in found} == brute_force(rows, settings)
+
+
+def test_rows_that_tie_in_id_and_text_give_the_same_row_in_any_order(spark):
+    rows = [(1, "same words", source) for source in ("blog", "wiki", "news")]
+    for ordered in (rows, rows[::-1]):
+        docs = frame(spark, ordered, "doc_id long, text string, source string")
+        assert one_per_id(docs).collect() == [rows[1]]
+
+
 def test_documents_that_lose_every_word_are_dropped(spark):
     rows = [
         (1, "Top\nown words"), (2, "TOP\n***"), (3, "top\n\nmore\n" + "top\n" * 50_000), (4, "")
