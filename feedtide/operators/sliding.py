@@ -21,6 +21,10 @@ LONG_WINDOW_SECONDS = 60
 SHORT_WINDOW_SECONDS = 10
 # Top lists are worked out for the windows that end within this many seconds together.
 RANKED_TOGETHER_SECONDS = 20
+# Up to this many ends, copying a pane into each of its windows costs less than finding steps.
+FEW_WINDOWS = 4
+# The hashtags of one window are ranked in this many shares before their best ones meet.
+SHARES = 1_024
 
 
 def first_window(time: Column | str) -> Column:
@@ -130,4 +134,22 @@ def top_hashtags_between(
         .withColumn("until", F.least("until", F.lit(beyond)))
         .where(F.col("since") < F.col("until"))
     )
+    if beyond - first <= FEW_WINDOWS * SLIDE_SECONDS:
+        return _top_of_each_window(spans)
     return top_hashtags(steps(spans, ["window_seconds", "hashtag"], ["n"]), ["window_seconds"])
+
+
+def _top_of_each_window(spans: DataFrame) -> DataFrame:
+    """The same top lists from one pass without a join, for the few windows that are due live."""
+    window, order = ["window_seconds", "window_end"], most_first("n", "hashtag")
+
+    def best(rows: DataFrame, group: Sequence[Column | str], tags: Column) -> DataFrame:
+        ranked = Window.partitionBy(*group).orderBy(*order)
+        whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        place = F.row_number().over(ranked).alias("place")
+        total_tags = F.sum(tags).over(whole).alias("total_tags")
+        return rows.select(*window, place, "hashtag", "n", total_tags).where(F.col("place") <= TOP)
+
+    counts = each_window(spans).groupBy(*window, "hashtag").agg(F.sum("n").alias("n"))
+    by_share = best(counts, [*window, F.pmod(F.hash("hashtag"), F.lit(SHARES))], F.lit(1))
+    return best(by_share, window, F.when(F.col("place") == 1, F.col("total_tags")))

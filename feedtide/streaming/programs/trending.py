@@ -77,20 +77,22 @@ class TrendingJob(Program):
 
     def _put_out(self, due: Publication) -> None:
         panes = due.tallies(max(self._lengths)).select(first_window("arrived_at"), "hashtag", "n")
-        top = F.sort_array(F.collect_list(F.struct("place", "hashtag", "n")))
-        ranked = (
-            top_hashtags_between(panes, self._lengths, due.start, due.now.through)
-            .groupBy(*_WINDOW, "total_tags")
-            .agg(top.alias("top"))
-        )
-        windows = due.sized(union_all(*(due.due(each, SLIDE_SECONDS) for each in self._lengths)))
-        if self._reports:
-            ranked = windows.join(ranked, _WINDOW, "left").withColumns(
-                {"total_tags": F.zeroifnull("total_tags"), "top": F.coalesce("top", F.array())}
+        entries = top_hashtags_between(panes, self._lengths, due.start, due.now.through)
+        is_entry = F.col("place").isNotNull()
+        # Each due window has a row without a place, so that empty ones are not missed.
+        windows = (due.due(length, SLIDE_SECONDS) for length in self._lengths)
+        top = F.sort_array(F.collect_list(F.when(is_entry, F.struct("place", "hashtag", "n"))))
+        lists = (
+            due.sized(union_all(entries, *windows))
+            .groupBy(*_WINDOW)
+            .agg(
+                F.zeroifnull(F.max("total_tags")).alias("total_tags"),
+                top.alias("top"),
+                F.bool_or(~is_entry).alias("is_due"),
             )
-        elif due.corrects:
-            ranked = ranked.join(windows, _WINDOW, "left_semi")
-        self.top_lists.write(ranked, due.number)
+            .where("is_due" if self._reports else "is_due AND total_tags > 0")
+        )
+        self.top_lists.write(lists, due.number)
         if self._reports:
             self._print(due)
 

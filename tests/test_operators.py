@@ -149,3 +149,24 @@ def test_a_list_of_any_length_matches_on_a_stream(spark, tmp_path, monkeypatch,
     sink = found.writeStream.format("memory").queryName(f"listed_{limit}")
     sink.trigger(availableNow=True).start().awaitTermination()
     assert tuples(spark.table(f"listed_{limit}")) == [("a good day", ["good"])]
+
+
+@pytest.mark.parametrize("n_ends", [1, sliding.FEW_WINDOWS, sliding.FEW_WINDOWS + 1])
+def test_top_lists_of_few_and_of_many_windows_equal_a_plain_count(spark, monkeypatch, n_ends):
+    monkeypatch.setattr(sliding, "SHARES", 3)
+    draw = random.Random(2)
+    tags = [None, *(f"#{n}" for n in range(80))]
+    panes = [(2 * draw.randrange(20), draw.choice(tags), draw.randint(1, 3)) for _ in range(600)]
+    expected = []
+    for length, end in itertools.product((4, 20), range(22, 22 + 2 * n_ends, 2)):
+        counts = Counter()
+        for since, tag, n in panes:
+            if tag and since <= end < since + length:
+                counts[tag] += n
+        best = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[:10]
+        expected += [(length, end, at, *entry, len(counts)) for at, entry in enumerate(best, 1)]
+    rows = spark.createDataFrame(panes, "since BIGINT, hashtag STRING, n BIGINT")
+    found = sliding.top_hashtags_between(rows, (4, 20), 20, 20 + 2 * n_ends)
+    assert tuples(found.withColumn("window_end", F.unix_seconds("window_end"))) == tuples(
+        spark.createDataFrame(expected)
+    )
