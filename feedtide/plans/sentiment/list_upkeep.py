@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtide.functions.text import spaced_pieces
+from feedtide.operators.deliveries import first_deliveries
+from feedtide.operators.joins import broadcast_if_small
 from feedtide.operators.lexicon import Lexicon
+from feedtide.operators.word_set import WordSet
 from feedtide.sinks.keyed_table import KeyedTable
 from feedtide.sources.tables import Tables
 from feedtide.storage import Location, checkpointed, scratch, stored
@@ -19,14 +23,21 @@ class ScoreTable:
         """Store the first scores. A table that has some is left as it is."""
         self.table.merge(lexicon.scored_posts(deliveries), version=0)
 
-    def rescore(self, deliveries: DataFrame, lexicon: Lexicon) -> DataFrame:
+    def rescore(
+        self, deliveries: DataFrame, lexicon: Lexicon, changed_words: WordSet | None = None
+    ) -> DataFrame:
         """Merge in the scores that differ under ``lexicon``, and return them beside the old ones.
 
-        A second call finds no difference and writes nothing.
+        If the ``changed_words`` are known, only the posts that hold one are scored and shuffled. A
+        second call finds no difference and writes nothing.
         """
+        if changed_words is None:
+            new = lexicon.scored_posts(deliveries)
+        else:
+            new = _scored_posts_with(changed_words, deliveries, lexicon)
         old = self.table.read().withColumnRenamed("score", "old_score")
         changed = checkpointed(
-            old.join(lexicon.scored_posts(deliveries), "post_id")
+            old.join(new, "post_id")
             .where(F.col("score") != F.col("old_score"))
             .select("post_id", "old_score", "score")
         )
@@ -35,6 +46,14 @@ class ScoreTable:
         return changed.withColumnRenamed("score", "new_score")
 
 
+def _scored_posts_with(words: WordSet, deliveries: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The scores of the posts whose earliest delivery holds one of ``words``."""
+    holding = words.listed(deliveries, spaced_pieces("text"), "found").where(F.size("found") > 0)
+    scored = broadcast_if_small(checkpointed(lexicon.scored_posts(holding)))
+    arrivals = deliveries.select("post_id", "arrived_at").join(scored, "post_id", "left_semi")
+    return first_deliveries(arrivals).join(scored, ["post_id", "arrived_at"])
+
+
 def word_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three word lists as one stored table, with what each entry does to a score."""
     return stored(Tables(spark, data_dir).lexicon().entries, scratch(spark, "lexicon"))
@@ -43,7 +62,8 @@ def word_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts whose stored score changes once all edits to the word lists are applied."""
     tables = Tables(spark, data_dir)
-    lexicon = tables.lexicon()
+    lexicon, edits = tables.lexicon(), tables.read("word_edits")
     scores = ScoreTable(scratch(spark, "scores"))
     scores.fill(tables.posts(), lexicon)
-    return scores.rescore(tables.posts(), lexicon.edited(tables.read("word_edits")))
+    changed_words = WordSet(lexicon.score_changes(edits).select("word").distinct())
+    return scores.rescore(tables.posts(), lexicon.edited(edits), changed_words)

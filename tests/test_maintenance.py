@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedtide.definitions import sql_definitions
+from feedtide.operators.lexicon import Lexicon
+from feedtide.operators.word_set import WordSet
 from feedtide.plans.feed import compaction
 from feedtide.plans.feed.compaction import compact_capture, read_compacted
 from feedtide.plans.hashtags.usage import write_index
@@ -133,3 +135,16 @@ def test_rescoring_updates_the_table_once(spark, odd_data, table):
     assert scores.rescore(posts, edited).isEmpty()
     assert scores.table.version() == 1
     assert tuples(scores.table.read()) == tuples(edited.scored_posts(posts).drop("arrived_at"))
+
+
+def test_rescoring_by_changed_words_goes_by_the_earliest_delivery(spark, table):
+    def listed(*words):
+        return spark.createDataFrame([(word,) for word in words], "word STRING")
+
+    before = Lexicon.from_lists(listed(), listed("good"), listed())
+    after = Lexicon.from_lists(listed(), listed("good", "fine"), listed())
+    first = [post(1, 0, "good FINE"), post(2, 0, "good"), post(3, 0, None), post(4, 0, "fine")]
+    again = [post(1, 5, None), post(2, 5, "fine fine"), post(3, 5, "fine"), post(4, 0, "fine")]
+    posts, scores = frame(spark, first + again), ScoreTable(table)
+    scores.fill(posts, before)
+    assert tuples(scores.rescore(posts, after, WordSet(listed("fine")))) == [(1, 1, 2), (4, 0, 1)]
