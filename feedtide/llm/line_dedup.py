@@ -1,11 +1,12 @@
 """Keeping one occurrence of each line of a corpus, also where its wording varies a little.
 
-Everything here is Spark SQL. Lines are reduced to a SimHash before any of them meet, and texts are
-fetched only for the few whose SimHash shares a block with another.
+Everything here is Spark SQL. A *gram* is a run of a few words. An edit spoils only the grams that
+it touches, so a line can lack only so many of a similar line's grams. If each line lists one more
+than that, rarest first, two similar lines both list the rarest gram that they share. Comparing the
+lines that list the same gram, a *block*, therefore misses no similar pair.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,8 @@ from feedtide.operators.frames import evaluated_once
 
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
-# A sum of 64-bit numbers holds four counters of 16 bits. A line with more distinct words than one
-# of them can count gets a SimHash for each part of that many.
-_ONES = 0x0001_0001_0001_0001
-_COUNTER_BITS = 16
-_PART_WORDS = 0x7FFE
+# Grams that share a hash only bring more lines together.
+_GRAM_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -29,15 +27,10 @@ class LineDedup:
     """Removes all lines but the first of each connected group, by ``doc_id`` and position.
 
     A line's *wording* is its words in lower case, a word being a run of letters and digits. Lines
-    with the same wording are connected. So are two wordings if
+    with the same wording are connected. So are any two wordings whose edit distance in words is at
+    most ``1 - min_similarity`` of the longer one's words.
 
-    * the SimHashes of their distinct words, of ``64 * n_hashes`` bits, agree in one block of
-      ``block_bits``, as they must if they differ in fewer bits than there are blocks, and
-    * their edit distance in words is at most ``1 - min_similarity`` of the longer one's words.
-
-    Shorter blocks find more, but unrelated lines then meet more often: keep ``2 ** block_bits``
-    above the number of lines. ``lane_lines`` bounds a task's share of one block and does not affect
-    results.
+    ``lane_lines`` bounds a task's share of one block and does not affect results.
 
     Lines end at line feeds. Those without a word always stay, and a null text stays null. Rows
     without an id are left out; of rows that share one, only that with the greatest text is kept,
@@ -45,10 +38,12 @@ class LineDedup:
     """
 
     min_similarity: float = 0.8
-    n_hashes: int = 2
-    block_bits: int = 32
     lane_lines: int = 1_000
 
+    def __post_init__(self) -> None:
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
+
     def dedup(self, docs: DataFrame, name: str = "removed_lines") -> DataFrame:
         """``docs`` with the shortened ``text``, and the removed lines' numbers as ``name``."""
         removed = self._removed_lines(docs).withColumnRenamed("line_numbers", name)
@@ -74,129 +69,138 @@ class LineDedup:
 
     def _removed_lines(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``line_numbers``. A ``line`` is the pair of an id and a number."""
-        texts = one_per_id(named_texts(docs))
         with Workspace(docs.sparkSession, "line-dedup") as work:
-            lines = work.keep(self._simhashes(texts))
-            wording = ["wording", *self._names]
-            wordings = work.keep(
-                lines.groupBy(*wording).agg(F.min("line").alias("first"), F.count("*").alias("n"))
-            )
-            repeats = lines.join(wordings.where("n > 1"), wording).where("line <> first")
-            edges = self._similar(self._meeting(wordings, texts, work), work)
+            wordings, repeats = _wordings_and_repeats(one_per_id(named_texts(docs)), work)
+            editable = wordings.where(self._allowed_edits(F.col("n_words") + 1) > 0)
+            edges = self._similar(self._meeting(editable, work), editable, work)
             variants = connected_components(work.keep(edges)).select("node")
             numbers = F.sort_array(F.collect_set("line.number")).alias("line_numbers")
-            removed = repeats.select("line").union(variants).groupBy("line.doc_id").agg(numbers)
+            removed = repeats.union(variants).groupBy("line.doc_id").agg(numbers)
             return lasting(removed, "removed-lines")
 
     @property
-    def _names(self) -> list[str]:
-        return [f"simhash_{number}" for number in range(self.n_hashes)]
+    def _gram_words(self) -> int:
+        """Longer grams are rarer, but the allowed edits must not be able to spoil them all."""
+        return max(size for size in (1, 2, 3) if size * (1 - self.min_similarity) <= 1)
+
+    def _grams(self, wordings: DataFrame) -> DataFrame:
+        """``id`` and a hash, ``block``, of every gram, also of those that overhang an end."""
+        size, blank = self._gram_words, F.lit("")
+        shifted = (
+            F.concat(F.array_repeat(blank, n), "words", F.array_repeat(blank, size - 1 - n))
+            for n in range(size)
+        )
+        split = evaluated_once(wordings, words=F.split("wording", " "))
+        grams = split.select("id", F.explode(F.arrays_zip(*shifted)).alias("gram"))
+        block = F.shiftrightunsigned(F.xxhash64("gram"), 64 - _GRAM_BITS)
+        return grams.select("id", block.alias("block"))
 
-    def _simhashes(self, texts: DataFrame) -> DataFrame:
-        """Each ``line`` that has words, with a hash of its ``wording`` and its SimHash.
+    def _spoilable_grams(self, n_words: Column) -> Column:
+        """How many of a line's grams a similar line can lack.
 
-        A wording too short to be similar to any other is hashed whole. By their words, lines such
-        as ``page 7`` would crowd into the same blocks for nothing.
+        An added word spoils one gram fewer than other edits, but can earn the pair a further edit.
         """
-        n_words = F.size("words")
-        is_short = (n_words > 0) & (self._allowed_edits(n_words + 1) == 0)
-        whole = F.array(F.array_join("words", " "))
-        features = F.when(is_short, whole).otherwise(F.array_distinct("words"))
-        lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-        words = evaluated_once(lines, words=_words(F.col("text")))
-        words = evaluated_once(words, wording=F.xxhash64("words")).select(
-            "doc_id", "number", "wording", F.posexplode(features).alias("at", "word")
-        )
-        hashed = words.withColumns(
-            {name: F.xxhash64(F.lit(seed), "word") for seed, name in enumerate(self._names)}
-        )
-        return (
-            hashed.groupBy("doc_id", "number", "wording", F.expr(f"at div {_PART_WORDS}"))
-            .agg(*(_majority_bits(name).alias(name) for name in self._names))
-            .select(F.struct("doc_id", "number").alias("line"), "wording", *self._names)
-        )
+        size = self._gram_words
+        by_added_words = (size * self._allowed_edits(n_words + n) - n for n in range(size))
+        return F.array_max(F.array(*by_added_words))
 
-    def _blocks(self) -> Column:
-        """The blocks of the SimHash, each as a number that also says which block it is."""
-        mask = (1 << self.block_bits) - 1 if self.block_bits < 64 else -1
-        shifts = range(0, 65 - self.block_bits, self.block_bits)
-        blocks = [F.shiftrightunsigned(name, shift) for name in self._names for shift in shifts]
-        masked = (block.bitwiseAND(mask) for block in blocks)
-        return F.array(*(block.bitwiseXOR(number << 56) for number, block in enumerate(masked)))
-
-    def _meeting(self, wordings: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
-        """Each ``block`` of several wordings, with the first ``line`` and ``symbols`` of each."""
-        listed = wordings.select(
-            F.explode(self._blocks()).alias("block"), F.col("first").alias("line")
-        )
-        shared = work.keep(listed.groupBy("block").count().where("count > 1"))
-        members = work.keep(listed.join(shared, "block"))
-        wanted = members.groupBy("line.doc_id").agg(F.collect_set("line.number").alias("numbers"))
-        split = evaluated_once(texts.join(wanted, "doc_id"), lines=F.split("text", "\n"))
-        picked = F.transform(
-            "numbers", lambda n: F.struct(n.alias("number"), F.get("lines", n).alias("text"))
-        )
-        spelled = split.select("doc_id", F.inline(picked)).select(
-            F.struct("doc_id", "number").alias("line"),
-            _symbols(_words(F.col("text"))).alias("symbols"),
+    def _meeting(self, wordings: DataFrame, work: Workspace) -> DataFrame:
+        """``id`` and ``n_words`` of the members of each ``block``, its ``count`` and ``pivot``.
+
+        The pivot is a member with the fewest grams of its own, such as the original among variants.
+        """
+        grams = self._grams(wordings)
+        recurring = work.keep(grams.groupBy("block").count().where("count > 1"))
+        rarest_first = F.sort_array(F.collect_list(F.struct("count", "block")))["block"]
+        # A line's own grams are its rarest. They take places on its list, but lead to no other.
+        n_own = F.col("n_words") + self._gram_words - 1 - F.size("blocks")
+        n_listed = F.greatest(self._spoilable_grams(F.col("n_words")) + 1 - n_own, F.lit(0))
+        block = F.explode(F.array_distinct(F.slice("blocks", 1, n_listed)))
+        listed = work.keep(
+            grams.join(recurring, "block")
+            .groupBy("id")
+            .agg(rarest_first.alias("blocks"))
+            .join(wordings.select("id", "n_words"), "id")
+            .select("id", "n_words", n_own.alias("n_own"), block.alias("block"))
         )
-        return work.keep(members.join(spelled, "line"))
+        pivot = F.min(F.struct("n_own", "id", "n_words")).alias("pivot")
+        blocks = listed.groupBy("block").agg(F.count("*").alias("count"), pivot)
+        return work.keep(listed.join(work.keep(blocks.where("count > 1")), "block"))
 
-    def _similar(self, members: DataFrame, work: Workspace) -> DataFrame:
-        """Edges ``a``, ``b`` that connect the same wordings as all similar pairs of a block would.
+    def _similar(self, members: DataFrame, wordings: DataFrame, work: Workspace) -> DataFrame:
+        """Edges ``a``, ``b`` that connect the same lines as all similar pairs of a block would.
 
-        Each member is compared with one pivot of its block. Those like it are connected through it,
+        Each member is compared with the pivot of its block. Those like it are connected through it,
         so only the others have to be compared with the rest, lane by lane, unless they are loners.
         """
-        drawn = F.min(F.struct(F.xxhash64("line", "block"), "line", "symbols"))
-        pivots = work.keep(members.groupBy("block").agg(drawn.alias("pivot")))
+        spelled = work.keep(
+            wordings.join(members.select("id").distinct(), "id").select(
+                "id", "first", _symbols(F.split("wording", " ")).alias("symbols")
+            )
+        )
+        others = members.where("id <> pivot.id").withColumn("partner", F.col("pivot.id"))
+        attached = work.keep(self._verified(others.where(self._fits("pivot")), spelled))
         compared = work.keep(
-            members.join(pivots, "block")
-            .where("line <> pivot.line")
-            .withColumn("is_attached", self._is_similar(F.col("symbols"), F.col("pivot.symbols")))
-            .withColumn("pivot", F.col("pivot.line"))
-            .withColumn("n_lanes", F.ceil(F.col("count") / self.lane_lines))
+            others.join(attached, ["id", "partner"], "left").select(
+                "block",
+                "id",
+                "n_words",
+                F.col("a").isNotNull().alias("is_attached"),
+                F.ceil(F.col("count") / self.lane_lines).alias("n_lanes"),
+            )
         )
         lanes = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
         strays = (
-            compared.where("count > 2 AND NOT is_attached")
-            .join(self._loners(members), ["block", "line"], "left_anti")
-            .select("block", lanes.alias("lane"), F.struct("line", "symbols").alias("stray"))
+            compared.where("NOT is_attached")
+            .join(self._loners(compared, spelled), ["block", "id"], "left_anti")
+            .select("block", lanes.alias("lane"), F.struct("id", "n_words").alias("stray"))
         )
-        is_new_pair = F.col("is_attached") | (F.col("line") < F.col("stray.line"))
+        is_new_pair = F.col("is_attached") | (F.col("id") < F.col("stray.id"))
         further = (
-            compared.withColumn("lane", F.pmod(F.xxhash64("line"), F.col("n_lanes")))
+            compared.withColumn("lane", F.pmod(F.xxhash64("id"), F.col("n_lanes")))
             .join(strays, ["block", "lane"])
-            .where(F.when(is_new_pair, self._is_similar(F.col("symbols"), F.col("stray.symbols"))))
-            .select(
-                "stray.line", F.when(F.col("is_attached"), F.col("pivot")).otherwise(F.col("line"))
-            )
+            .where(is_new_pair & self._fits("stray"))
+            .withColumn("partner", F.col("stray.id"))
         )
-        attached = compared.where("is_attached").select("line", "pivot")
-        return attached.union(further).toDF("a", "b").distinct()
+        return attached.union(self._verified(further, spelled)).select("a", "b")
 
-    def _loners(self, members: DataFrame) -> DataFrame:
-        """``block`` and ``line`` of the members of large blocks that no other can be similar to.
+    def _fits(self, partner: str) -> Column:
+        """Whether ``n_words`` is near enough to that of ``partner`` for the two to be similar."""
+        own, other = F.col("n_words"), F.col(f"{partner}.n_words")
+        return F.abs(own - other) <= self._allowed_edits(F.greatest(own, other))
+
+    def _verified(self, pairs: DataFrame, spelled: DataFrame) -> DataFrame:
+        """Each similar pair of ``id`` and ``partner`` once, with their lines ``a`` and ``b``."""
+        return (
+            pairs.select("id", "partner")
+            .distinct()
+            .join(spelled.toDF("id", "a", "left"), "id")
+            .join(spelled.toDF("partner", "b", "right"), "partner")
+            .where(self._is_similar(F.col("left"), F.col("right")))
+            .select("id", "partner", "a", "b")
+        )
+
+    def _loners(self, compared: DataFrame, spelled: DataFrame) -> DataFrame:
+        """``block`` and ``id`` of members that no other can be similar to, where strays are many.
 
         Each word that only one member has costs it an edit, and a line cannot lose more words than
         its own length allows. That settles filled-in templates without comparing any two of them.
         """
-        words = members.where(F.col("count") > self.lane_lines).select(
-            "block",
-            "line.*",
-            self._allowed_edits(F.length("symbols")).alias("allowed"),
-            F.array_distinct(F.regexp_extract_all("symbols", F.lit("."), 0)).alias("symbols"),
-        )
-        owner = [F.min(name).alias(name) for name in ("doc_id", "number", "allowed")]
+        n_strays = compared.where("NOT is_attached").groupBy("block").count()
+        crowded = n_strays.where(F.col("count") > self.lane_lines)
+        symbols = F.array_distinct(F.regexp_extract_all("symbols", F.lit("."), 0))
+        owner = [F.min(name).alias(name) for name in ("id", "n_words")]
         return (
-            words.withColumn("symbol", F.explode("symbols"))
+            compared.join(crowded, "block", "left_semi")
+            .join(spelled, "id")
+            .select("block", "id", "n_words", F.explode(symbols).alias("symbol"))
             .groupBy("block", "symbol")
             .agg(F.count("*").alias("n_lines"), *owner)
             .where("n_lines = 1")
-            .groupBy("block", F.struct("doc_id", "number").alias("line"), "allowed")
+            .groupBy("block", "id", "n_words")
             .count()
-            .where("count > allowed")
-            .select("block", "line")
+            .where(F.col("count") > self._allowed_edits(F.col("n_words")))
+            .select("block", "id")
         )
 
     def _is_similar(self, left: Column, right: Column) -> Column:
@@ -207,6 +211,25 @@ class LineDedup:
         return F.floor(n_words * (1 - self.min_similarity) + 1e-9).cast("int")
 
 
+def _wordings_and_repeats(texts: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Each ``wording`` with an ``id``, ``n_words`` and its ``first`` line, and all later lines."""
+    split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    worded = evaluated_once(split, words=_words(F.col("text"))).select(
+        F.struct("doc_id", "number").alias("line"),
+        F.array_join("words", " ").alias("wording"),
+        F.size("words").alias("n_words"),
+    )
+    with Workspace(texts.sparkSession, "lines") as briefly:
+        lines = briefly.keep(worded.where("n_words > 0"))
+        wordings = work.keep(
+            lines.groupBy("wording", "n_words")
+            .agg(F.min("line").alias("first"), F.count("*").alias("n"))
+            .withColumn("id", F.monotonically_increasing_id())
+        )
+        repeats = lines.join(wordings.where("n > 1"), "wording").where("line <> first")
+        return wordings, work.keep(repeats.select("line"))
+
+
 def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), _NOT_A_WORD), "")
 
@@ -218,19 +241,3 @@ def _symbols(words: Column) -> Column:
         return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0x100000)) + 0x10000), 8, "0")
 
     return F.decode(F.unhex(F.array_join(F.transform(words, code_point), "")), "UTF-32")
-
-
-def _majority_bits(hashes: str) -> Column:
-    """An aggregate: the bits that are set in more than half of the ``hashes``.
-
-    Each sum counts four bits at once. With a bias added, a counter carries into its bit 14 exactly
-    if it is above half.
-    """
-    bias = (0x3FFF - F.shiftright(F.count("*"), 1)) * _ONES
-    counters = (
-        F.sum(F.shiftrightunsigned(hashes, bit).bitwiseAND(_ONES)) for bit in range(_COUNTER_BITS)
-    )
-    votes = (F.shiftrightunsigned(total + bias, 14).bitwiseAND(_ONES) for total in counters)
-    return reduce(
-        lambda a, b: a.bitwiseOR(b), (F.shiftleft(vote, bit) for bit, vote in enumerate(votes))
-    )

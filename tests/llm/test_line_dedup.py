@@ -1,10 +1,9 @@
 import random
-import struct
+from collections import Counter
 from itertools import combinations
 
-import numpy as np
+import pytest
 import regex
-from xxhash import xxh64_intdigest
 
 from feedtide.llm.corpus import one_per_id
 from feedtide.llm.line_dedup import LineDedup
@@ -21,22 +20,6 @@ from tests.llm.corpora import (
     words,
 )
 
-# The seed of Spark's xxhash64.
-SPARK_SEED = 42
-
-
-def blocks(wording, settings):
-    found = set()
-    for number in range(settings.n_hashes):
-        seed = xxh64_intdigest(struct.pack("<i", number), SPARK_SEED)
-        hashes = np.array(
-            [xxh64_intdigest(word.encode(), seed) for word in set(wording)], np.uint64
-        )
-        bits = [2 * np.sum(hashes >> bit & 1) > len(hashes) for bit in range(64)]
-        size = settings.block_bits
-        found |= {(number, at, *bits[at : at + size]) for at in range(0, 65 - size, size)}
-    return found
-
 
 def brute_force(rows, settings):
     """For each id: the remaining text and the numbers of the removed lines."""
@@ -47,14 +30,16 @@ def brute_force(rows, settings):
         for number, line in enumerate(lines)
         if (wording := tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower())))
     }
-    signed = {line: blocks(wording, settings) for line, wording in wordings.items()}
+    bags = {wording: Counter(wording) for wording in wordings.values()}
 
     def is_similar(a, b):
-        allowed = (1 - settings.min_similarity) * max(len(a), len(b)) + 1e-9
-        return a == b or abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
+        longer = max(len(a), len(b))
+        allowed = (1 - settings.min_similarity) * longer + 1e-9
+        if abs(len(a) - len(b)) > allowed or longer - (bags[a] & bags[b]).total() > allowed:
+            return False
+        return a == b or edit_distance(a, b) <= allowed
 
-    meeting = ((a, b) for a, b in combinations(wordings, 2) if not signed[a].isdisjoint(signed[b]))
-    edges = [(a, b) for a, b in meeting if is_similar(wordings[a], wordings[b])]
+    edges = [(a, b) for a, b in combinations(wordings, 2) if is_similar(wordings[a], wordings[b])]
     gone = {line for line, root in least_connected(wordings, edges).items() if line != root}
     return {
         doc_id: (
@@ -73,7 +58,7 @@ def test_variants_chance_meetings_and_odd_rows_in_small_lanes(spark):
     lines += ["", "---", "Read MORE!", "read more", "Read less"] * 2
     draw.shuffle(lines)
     rows = [(n, "\n".join(lines[n::40])) for n in range(40)] + odd_rows()
-    settings = LineDedup(n_hashes=1, block_bits=10, lane_lines=4)
+    settings = LineDedup(lane_lines=4)
     found = settings.dedup(with_clashing_columns(frame(spark, rows))).collect()
     expected = brute_force(rows, settings)
     assert {row.doc_id: (row.text or "", row.removed_lines) for row in found} == expected
@@ -89,7 +74,25 @@ def test_filled_in_templates_at_the_edge_of_the_edit_budget(spark):
     lines += [["page", "of", "the", "list", str(n)][: 1 + n % 5] for n in range(40)]
     lines += [["page", str(n)] for n in range(20)]
     rows = list(enumerate(map(" ".join, lines)))
-    settings = LineDedup(n_hashes=1, block_bits=8, lane_lines=5)
+    settings = LineDedup(lane_lines=5)
+    found = settings.dedup(frame(spark, rows)).collect()
+    assert {row.doc_id: row[1:] for row in found} == brute_force(rows, settings)
+
+
+@pytest.mark.parametrize("settings", [LineDedup(), LineDedup(0.6), LineDedup(0.4)])
+def test_every_line_within_the_edit_budget_is_found(spark, settings):
+    draw = random.Random(7)
+    lines = []
+    for n_words in (*range(1, 26), 39, 60):
+        for step in (2, 3, 4, 5, n_words):
+            for n_dropped, n_added in ((1, 1), (1, 0), (0, 1)):
+                original = words(draw, n_words)
+                variant = list(original)
+                for place in reversed(range(step // 2, n_words, step)):
+                    variant[place : place + n_dropped] = words(draw, n_added)
+                lines += [original, variant]
+    lines += [draw.choices(["ha", "ho", "hi"], k=draw.randint(3, 14)) for _ in range(60)]
+    rows = list(enumerate(map(" ".join, lines)))
     found = settings.dedup(frame(spark, rows)).collect()
     assert {row.doc_id: row[1:] for row in found} == brute_force(rows, settings)
 
