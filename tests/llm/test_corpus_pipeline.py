@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from feedtide.llm.corpus import read_table
 from feedtide.llm.workspace import lasting
-from tests.llm.corpora import frame, odd_rows, stored_rows, with_clashing_columns
+from tests.llm.corpora import frame, odd_rows, stored_rows, with_clashing_columns, words
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -36,6 +36,20 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, small
     assert before.where(~F.length("text").eqNullSafe(F.col("n_chars"))).isEmpty()
 
 
+def test_a_near_copy_with_unchanged_and_edited_lines_is_dropped(spark, small_data):
+    draw = random.Random(4)
+    original = [words(draw, 30) for _ in range(9)]
+    copy = [list(line) for line in original]
+    for number, line in enumerate(copy):
+        for place in draw.sample(range(30), number % 3):
+            line[place] = "changed"
+    texts = ["\n".join(map(" ".join, lines)) for lines in (original, copy, [words(draw, 30)])]
+    docs = frame(spark, list(enumerate(texts)), DOCUMENTS)
+    for stage in (corpus_pipeline.dedup_lines, corpus_pipeline.drop_near_duplicates):
+        docs = lasting(stage(spark, docs, small_data), "stage")
+    assert sorted(row[:2] for row in docs.collect()) == [(0, texts[0]), (2, texts[2])]
+
+
 def test_run_on_empty_tables(spark, small_data, tmp_path):
     for name in ("documents", "benchmark"):
         read_table(spark, small_data, name).limit(0).write.parquet(
