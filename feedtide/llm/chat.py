@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedtide.llm.corpus import whole_text
 from feedtide.llm.workspace import lasting
-from feedtide.operators.joins import join_for
+from feedtide.operators.joins import join_for, lookup
 from feedtide.operators.running import sum_before, with_running
 
 SYSTEM = "system"
@@ -47,7 +47,8 @@ def rotate_perspectives(
     assistant says, with the end marker. Everything outside them is masked.
 
     A conversation continues in a new ``part`` after each ``part_chars`` characters, between turns,
-    and a part is rendered for those who speak in it. So no conversation has to fit into one task.
+    so none has to fit into one task. Every part is rendered for every participant of the whole
+    conversation; where they are silent, it has no ``loss_spans``.
 
     A null text is empty and a null speaker is called ``unknown``. Turns without a number come last,
     ties are ordered by speaker and text, and a repeated row is said again. Rows without a
@@ -59,13 +60,9 @@ def rotate_perspectives(
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         whole_text().alias("text"),
     )
-    in_part = Window.partitionBy("conv_id", "part")
-    participants = F.collect_set(F.nullif("speaker", F.lit(SYSTEM))).over(in_part)
-    seen = (
-        _in_parts(said, part_chars)
-        .withColumn("participants", participants)
-        .withColumn("perspective", F.explode("participants"))
-    )
+    speakers = said.where(F.col("speaker") != SYSTEM).select("conv_id", "speaker").distinct()
+    participants = lasting(speakers.toDF("conv_id", "perspective"), "participants")
+    seen = lookup(_in_parts(said, part_chars), participants, ["conv_id"])
     return _assembled(_rendered(seen, template))
 
 

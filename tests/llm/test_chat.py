@@ -64,6 +64,17 @@ def test_a_long_conversation_continues_in_parts(spark):
     assert whole == rendered(turns, "ann")
 
 
+def test_participants_get_the_parts_in_which_they_are_silent(spark):
+    turns = [("system", "s" * 100), ("ann", "q" * 100), ("bo", "Yes.")]
+    rows = [(1, n, *turn) for n, turn in enumerate(turns)]
+    found = rotate_perspectives(frame(spark, rows, TURNS), part_chars=100).collect()
+    for who, n_own_turns in (("ann", [0, 1, 0]), ("bo", [0, 0, 1])):
+        parts = sorted(row for row in found if row.perspective == who)
+        assert [row.n_own_turns for row in parts] == n_own_turns
+        spoken = [said for row in parts for said in unmasked(row)]
+        assert ("".join(row.text for row in parts), spoken) == rendered(turns, who)
+
+
 def test_empty_table(spark):
     assert rotate_perspectives(frame(spark, [], TURNS)).count() == 0
 
