@@ -15,7 +15,7 @@ from feedtide.operators.frames import scalar
 from feedtide.storage import checkpointed
 
 ERROR_RATE = 0.08
-#: A line of an item that is this long gives the item away on its own.
+#: A line of an item, or its first and last lines together, give the item away if this long.
 MIN_LINE_CHARS = 64
 #: How much of a benchmark is held in a task at a time.
 BLOCK_BYTES = 2 << 20
@@ -38,8 +38,8 @@ def find_contamination(
 
     An item is in a text if some substring is at most ``error_rate`` edits for each of the item's
     characters away from it. Both are compared case-folded, with one space for any white space.
-    Cleaning steps remove single lines, so an item's long lines are also searched for one by one. A
-    match of only such a line ``is_partial``.
+    Cleaning steps remove single lines, so an item's long lines are also searched for one by one, and
+    its first and last lines joined together. A match of only such a part ``is_partial``.
 
     Documents are not shuffled. A benchmark of more than ``block_bytes`` is searched for in several
     passes, one block at a time. Every row is kept, also a repeated one or one without an id. A null
@@ -79,8 +79,17 @@ def _patterns(item: str) -> Iterator[tuple[bool, str]]:
     whole = normalised(item)
     if whole:
         yield False, whole
-    lines = set(map(normalised, item.split("\n"))) - {whole}
-    yield from ((True, line) for line in sorted(lines) if len(line) >= MIN_LINE_CHARS)
+    lines = [line for line in map(normalised, item.split("\n")) if line]
+    parts = {*lines, _remnant(lines)} - {whole}
+    yield from ((True, part) for part in sorted(parts) if len(part) >= MIN_LINE_CHARS)
+
+
+def _remnant(lines: list[str]) -> str:
+    """What line dedup leaves of a repeated item whose first and last lines run into other text."""
+    ends = 0, len(lines) - 1
+    return " ".join(
+        line for at, line in enumerate(lines) if at in ends or not any(map(str.isalnum, line))
+    )
 
 
 def _matches(block: DataFrame, error_rate: float) -> Column:

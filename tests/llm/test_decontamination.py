@@ -70,6 +70,17 @@ def test_an_item_that_lost_a_line_is_found_by_its_long_ones(spark):
     assert [row.matches for row in found] == [[(7, False, 0)], [(7, True, 0)], []]
 
 
+def test_an_item_that_lost_its_inner_lines_is_found_by_its_joined_ends(spark):
+    draw = random.Random(9)
+    first, middle, last = (" ".join(words(draw, 20))[:39] + "." for _ in range(3))
+    items = [(7, f"{first}\n{middle}\n{last}\n"), (8, f"so\n{middle}\non")]
+    items += [(9, f"{last}\n{middle}\n{'-' * 20}\n{first}")]
+    texts = [f"so {first}\n{last} on", f"{last}\n{'-' * 20}\n{first}", first, "so\non"]
+    docs = frame(spark, list(enumerate(texts)))
+    found = find_contamination(docs, frame(spark, items, ITEMS)).collect()
+    assert [row.matches for row in found] == [[(7, True, 0)], [(9, True, 0)], [], []]
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(frame(spark, [(1, "a")]), frame(spark, [], ITEMS)).count() == 1
     assert drop_contaminated(frame(spark, []), frame(spark, [(1, "a")], ITEMS)).count() == 0
