@@ -1,25 +1,40 @@
 """Keeping one occurrence of each line of a corpus, also where its wording varies a little.
 
-Everything here is Spark SQL. A *gram* is a run of a few words. An edit spoils only the grams that
-it touches, so a line can lack only so many of a similar line's grams. If each line lists one more
-than that, rarest first, two similar lines both list the rarest gram that they share. Comparing the
-lines that list the same gram, a *block*, therefore misses no similar pair.
+Everything here is Spark SQL. A *gram* is a run of a few words, with a line read as a ring, so that
+one starts at every word. An edit spoils only the grams that it touches, so a line can lack only so
+many of a similar line's grams. If each line lists a few more than that, rarest first, two similar
+lines both list the few rarest grams that they share. The lines that list the same gram are a
+*block*, and comparing those that meet in so many blocks misses no similar pair.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtide.llm.corpus import named_texts, one_per_id, unused_name
+from feedtide.llm.corpus import named_texts, one_per_id, unused_name, whole_text
 from feedtide.llm.workspace import Workspace, lasting
 from feedtide.operators.forests import connected_components
-from feedtide.operators.frames import evaluated_once
+from feedtide.operators.frames import evaluated_once, scalar, union_all
+from feedtide.operators.joins import broadcast_if_small, lookup
 
-_NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
 # Grams that share a hash only bring more lines together.
-_GRAM_BITS = 48
+_GRAM_BITS = 40
+# Grams are counted in this many sweeps, so that only a part of them is on the disks at a time.
+_SWEEPS = 3
+_GRAMS_PER_TASK = 1_000_000
+# A sample holds a gram about this often if it occurs ``lane_lines`` times in all.
+_SAMPLED_TIMES = 10
+_MAX_FREQUENT_GRAMS = 100_000
+# Lines that share a gram or two by chance hardly ever share this many.
+_MAX_MEETINGS = 3
+# Up to this many members, a block costs less without a pivot.
+_FEW_LINES = 8
+
+_MEMBER = ("id", "n_words", "n_meetings", "times")
+_SKETCH = tuple(f"sketch_{part}" for part in range(12))
 
 
 @dataclass(frozen=True)
@@ -46,155 +61,231 @@ class LineDedup:
 
     def dedup(self, docs: DataFrame, name: str = "removed_lines") -> DataFrame:
         """``docs`` with the shortened ``text``, and the removed lines' numbers as ``name``."""
-        removed = self._removed_lines(docs).withColumnRenamed("line_numbers", name)
-        lines = unused_name(docs, "lines")
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), name)
-        shortened = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
-        is_touched = F.col(name).isNotNull()
+        lines, firsts = unused_name(docs, "lines"), unused_name(docs, "first_lines")
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+        others = F.array_except(numbers, F.coalesce(firsts, F.array()))
+        removed = F.filter(others, lambda number: F.lower(F.get(lines, number)).rlike(_WORD))
+        kept = F.transform(F.array_except(numbers, name), lambda number: F.get(lines, number))
+        shortened = F.when(F.size(name) > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
         return (
             one_per_id(docs.drop(name))
-            .join(removed, "doc_id", "left")
-            .withColumn(lines, F.when(is_touched, F.split("text", "\n")))
-            .withColumn("text", F.when(is_touched, shortened).otherwise(F.col("text")))
-            .withColumn(name, F.coalesce(name, F.array()))
-            .drop(lines)
+            .join(self._first_lines(docs).toDF("doc_id", firsts), "doc_id", "left")
+            .withColumn(lines, F.split(whole_text(), "\n"))
+            .withColumn(name, removed)
+            .withColumn("text", shortened)
+            .drop(lines, firsts)
         )
 
     def drop_repeated_lines(self, docs: DataFrame) -> DataFrame:
         """``docs`` with the shortened ``text``, without those that lost all their words."""
         name = unused_name(docs, "removed_lines")
         has_word = F.col("text").rlike(r"[\p{L}\p{M}\p{N}]")
-        shortened = evaluated_once(self.dedup(docs, name), text=F.col("text"))
+        shortened = evaluated_once(
+            self.dedup(docs, name), text=F.col("text"), **{name: F.col(name)}
+        )
         return shortened.where((F.size(name) == 0) | has_word).to(docs.schema.toNullable())
 
-    def _removed_lines(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``line_numbers``. A ``line`` is the pair of an id and a number."""
+    def _first_lines(self, docs: DataFrame) -> DataFrame:
+        """``doc_id`` and the numbers of its lines that are the first of their group."""
         with Workspace(docs.sparkSession, "line-dedup") as work:
-            wordings, repeats = _wordings_and_repeats(one_per_id(named_texts(docs)), work)
+            wordings = work.keep(_wordings(named_texts(docs)))
             editable = wordings.where(self._allowed_edits(F.col("n_words") + 1) > 0)
             edges = self._similar(self._meeting(editable, work), editable, work)
-            variants = connected_components(work.keep(edges)).select("node")
-            numbers = F.sort_array(F.collect_set("line.number")).alias("line_numbers")
-            removed = repeats.union(variants).groupBy("line.doc_id").agg(numbers)
-            return lasting(removed, "removed-lines")
+            variants = connected_components(work.keep(edges)).select(F.col("node").alias("first"))
+            firsts = wordings.join(variants, "first", "left_anti").groupBy("first.doc_id")
+            return lasting(firsts.agg(F.collect_list("first.number").alias("numbers")), "lines")
 
     @property
     def _gram_words(self) -> int:
         """Longer grams are rarer, but the allowed edits must not be able to spoil them all."""
-        return max(size for size in (1, 2, 3) if size * (1 - self.min_similarity) <= 1)
+        sizes = (size for size in (2, 3, 4) if size * (1 - self.min_similarity) < 1 - 1e-6)
+        return max(sizes, default=1)
 
     def _grams(self, wordings: DataFrame) -> DataFrame:
-        """``id`` and a hash, ``block``, of every gram, also of those that overhang an end."""
-        size, blank = self._gram_words, F.lit("")
-        shifted = (
-            F.concat(F.array_repeat(blank, n), "words", F.array_repeat(blank, size - 1 - n))
-            for n in range(size)
-        )
-        split = evaluated_once(wordings, words=F.split("wording", " "))
-        grams = split.select("id", F.explode(F.arrays_zip(*shifted)).alias("gram"))
-        block = F.shiftrightunsigned(F.xxhash64("gram"), 64 - _GRAM_BITS)
-        return grams.select("id", block.alias("block"))
+        """``id`` and a hash, ``block``, of every gram."""
+        size = self._gram_words
+        rings = evaluated_once(wordings, ring=F.concat("words", F.slice("words", 1, size - 1)))
+        starts = rings.select("id", "ring", F.posexplode("words").alias("place", "word"))
+        following = (F.get("ring", F.col("place") + n) for n in range(1, size))
+        block = F.shiftrightunsigned(F.xxhash64("word", *following), 64 - _GRAM_BITS)
+        return starts.select("id", block.alias("block"))
 
-    def _spoilable_grams(self, n_words: Column) -> Column:
-        """How many of a line's grams a similar line can lack.
+    def _shared_grams(self, n_words: Column) -> Column:
+        """How many of a line's grams a similar line must have, which is at least one.
 
         An added word spoils one gram fewer than other edits, but can earn the pair a further edit.
         """
         size = self._gram_words
-        by_added_words = (size * self._allowed_edits(n_words + n) - n for n in range(size))
-        return F.array_max(F.array(*by_added_words))
+        spoiled = (size * self._allowed_edits(n_words + n) - n for n in range(size))
+        return n_words - F.greatest(F.lit(0), *spoiled)
 
-    def _meeting(self, wordings: DataFrame, work: Workspace) -> DataFrame:
-        """``id`` and ``n_words`` of the members of each ``block``, its ``count`` and ``pivot``.
+    def _recurring(self, wordings: DataFrame, work: Workspace) -> DataFrame:
+        """``id``, ``block`` and its ``count`` for each occurrence of a gram that has several.
 
-        The pivot is a member with the fewest grams of its own, such as the original among variants.
+        Grams that are frequent in a sample are not gathered in one task, and their counts are
+        estimates. Counts only put grams in order, and any order that all lines agree on will do.
         """
+        share = min(_SAMPLED_TIMES / self.lane_lines, 1.0)
+        frequent = work.keep(
+            self._grams(wordings.sample(share, seed=0))
+            .groupBy("block")
+            .count()
+            .where(F.col("count") > _SAMPLED_TIMES)
+            .orderBy(F.desc("count"), "block")
+            .limit(_MAX_FREQUENT_GRAMS)
+            .withColumn("count", F.ceil(F.col("count") / share))
+        )
         grams = self._grams(wordings)
-        recurring = work.keep(grams.groupBy("block").count().where("count > 1"))
-        rarest_first = F.sort_array(F.collect_list(F.struct("count", "block")))["block"]
-        # A line's own grams are its rarest. They take places on its list, but lead to no other.
-        n_own = F.col("n_words") + self._gram_words - 1 - F.size("blocks")
-        n_listed = F.greatest(self._spoilable_grams(F.col("n_words")) + 1 - n_own, F.lit(0))
-        block = F.explode(F.array_distinct(F.slice("blocks", 1, n_listed)))
-        listed = work.keep(
-            grams.join(recurring, "block")
-            .groupBy("id")
-            .agg(rarest_first.alias("blocks"))
-            .join(wordings.select("id", "n_words"), "id")
-            .select("id", "n_words", n_own.alias("n_own"), block.alias("block"))
+        n_tasks = scalar(wordings, F.sum("n_words"), default=0) // (_SWEEPS * _GRAMS_PER_TASK) + 1
+        counted = (
+            grams.where(F.col("block") % _SWEEPS == sweep)
+            .join(F.broadcast(frequent), "block", "left_anti")
+            .repartition(n_tasks, "block")
+            .withColumn("count", F.count("*").over(Window.partitionBy("block")))
+            .where("count > 1")
+            for sweep in range(_SWEEPS)
         )
-        pivot = F.min(F.struct("n_own", "id", "n_words")).alias("pivot")
-        blocks = listed.groupBy("block").agg(F.count("*").alias("count"), pivot)
-        return work.keep(listed.join(work.keep(blocks.where("count > 1")), "block"))
+        return union_all(grams.join(F.broadcast(frequent), "block"), *map(work.keep, counted))
 
-    def _similar(self, members: DataFrame, wordings: DataFrame, work: Workspace) -> DataFrame:
-        """Edges ``a``, ``b`` that connect the same lines as all similar pairs of a block would.
+    def _listed(self, wordings: DataFrame, recurring: DataFrame) -> DataFrame:
+        """The recurring grams that each line lists, and how many ``times``.
 
-        Each member is compared with the pivot of its block. Those like it are connected through it,
-        so only the others have to be compared with the rest, lane by lane, unless they are loners.
+        A line's own grams are its rarest. They take places on its list, but lead to no other.
         """
-        spelled = work.keep(
-            wordings.join(members.select("id").distinct(), "id").select(
-                "id", "first", _symbols(F.split("wording", " ")).alias("symbols")
+        n_shared = self._shared_grams(F.col("n_words"))
+        n_meetings = F.least(F.ceil(n_shared / 2), F.lit(_MAX_MEETINGS))
+        needs = wordings.select(
+            "id", "n_words", n_meetings.alias("n_meetings"), (n_shared - n_meetings).alias("spare")
+        )
+        commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "block")
+        whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (
+            recurring.join(needs.hint("shuffle_hash"), "id")
+            .select(
+                "*",
+                F.row_number().over(commonest_first).alias("place"),
+                (F.col("n_words") - F.count("*").over(whole)).alias("n_own"),
             )
+            .where("place > spare")
+            .groupBy("id", "n_words", "n_meetings", "n_own", "block")
+            .agg(F.count("*").alias("times"))
         )
-        others = members.where("id <> pivot.id").withColumn("partner", F.col("pivot.id"))
-        attached = work.keep(self._verified(others.where(self._fits("pivot")), spelled))
+
+    def _meeting(self, wordings: DataFrame, work: Workspace) -> DataFrame:
+        """The members of each ``block``, their ``count`` and, unless they are few, a ``pivot``.
+
+        The pivot is a member with the fewest grams of its own, such as the original among variants.
+        """
+        with Workspace(wordings.sparkSession, "grams") as briefly:
+            listed = briefly.keep(self._listed(wordings, self._recurring(wordings, briefly)))
+            pivot = F.when(F.count("*") > _FEW_LINES, F.min(F.struct("n_own", "id", "n_words")))
+            blocks = listed.groupBy("block").agg(F.count("*").alias("count"), pivot.alias("pivot"))
+            return work.keep(listed.join(briefly.keep(blocks.where("count > 1")), "block"))
+
+    def _similar(self, members: DataFrame, wordings: DataFrame, work: Workspace) -> DataFrame:
+        """Edges ``a``, ``b`` that connect the same lines as all similar pairs would.
+
+        Each member is compared with the pivot of its block, which connects most variants. Two
+        similar lines that are still apart after that are paired in every block that they share.
+        """
+        led = members.where("pivot IS NOT NULL")
+        chosen = _chosen(wordings, led.select("id"), work)
+        followers = led.where("id <> pivot.id").withColumn("partner", F.col("pivot.id"))
+        with_pivots = followers.where(self._fits("pivot")).select("id", "partner").distinct()
+        attached = work.keep(self._verified(with_pivots, chosen))
+        roots = work.keep(connected_components(attached.select("id", "partner").toDF("a", "b")))
+
+        few = members.where("pivot IS NULL").select("block", *_MEMBER)
+        among_few = few.join(few.select("block", F.struct(*_MEMBER).alias("stray")), "block")
+        meetings = union_all(
+            among_few.where("id < stray.id"), self._with_strays(followers, roots, chosen, work)
+        )
+        n_needed = F.min(F.least("n_meetings", "stray.n_meetings"))
+        further = work.keep(
+            meetings.where(self._fits("stray"))
+            .groupBy(F.least("id", "stray.id"), F.greatest("id", "stray.id"))
+            .agg(F.sum(F.least("times", "stray.times")) >= n_needed)
+            .toDF("id", "partner", "meet_enough")
+            .where("meet_enough")
+        )
+        paired = further.select(F.explode(F.array("id", "partner")).alias("id"))
+        similar = self._verified(further, _chosen(wordings, paired, work))
+        return attached.union(similar).select("a", "b")
+
+    def _with_strays(
+        self, followers: DataFrame, roots: DataFrame, chosen: DataFrame, work: Workspace
+    ) -> DataFrame:
+        """Pair each ``stray``, a member not connected to its pivot, with its block, lane by lane.
+
+        Loners are left out, and so are pairs that are connected or differ in too many words.
+        """
+        rooted = lookup(followers, roots.toDF("partner", "pivot_root"), ["partner"], "left")
         compared = work.keep(
-            others.join(attached, ["id", "partner"], "left").select(
+            rooted.join(roots.toDF("id", "root"), "id", "left")
+            .join(_sketches(chosen), "id")
+            .withColumn("root", F.coalesce("root", "id"))
+            .select(
                 "block",
-                "id",
-                "n_words",
-                F.col("a").isNotNull().alias("is_attached"),
+                *_MEMBER,
+                *_SKETCH,
+                "root",
+                (F.col("root") == F.coalesce("pivot_root", "partner")).alias("is_attached"),
                 F.ceil(F.col("count") / self.lane_lines).alias("n_lanes"),
             )
         )
-        lanes = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+        lanes = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("lane")
         strays = (
             compared.where("NOT is_attached")
-            .join(self._loners(compared, spelled), ["block", "id"], "left_anti")
-            .select("block", lanes.alias("lane"), F.struct("id", "n_words").alias("stray"))
+            .join(self._loners(compared, chosen), ["block", "id"], "left_anti")
+            .select("block", lanes, F.struct(*_MEMBER, *_SKETCH, "root").alias("stray"))
         )
         is_new_pair = F.col("is_attached") | (F.col("id") < F.col("stray.id"))
-        further = (
+        return (
             compared.withColumn("lane", F.pmod(F.xxhash64("id"), F.col("n_lanes")))
             .join(strays, ["block", "lane"])
-            .where(is_new_pair & self._fits("stray"))
-            .withColumn("partner", F.col("stray.id"))
+            .where(is_new_pair & (F.col("root") != F.col("stray.root")))
+            .where(self._lacks_few_words("", "stray.") & self._lacks_few_words("stray.", ""))
+            .select("block", *_MEMBER, F.col("stray").dropFields(*_SKETCH, "root").alias("stray"))
         )
-        return attached.union(self._verified(further, spelled)).select("a", "b")
+
+    def _lacks_few_words(self, own: str, other: str) -> Column:
+        """False if sketches show that a line would lose more words than its length allows.
+
+        ``own`` and ``other`` are what the names of the two lines' columns begin with.
+        """
+        lost = (F.col(own + part).bitwiseAND(F.bitwise_not(other + part)) for part in _SKETCH)
+        return sum(map(F.bit_count, lost)) <= self._allowed_edits(F.col(f"{own}n_words"))
 
     def _fits(self, partner: str) -> Column:
         """Whether ``n_words`` is near enough to that of ``partner`` for the two to be similar."""
         own, other = F.col("n_words"), F.col(f"{partner}.n_words")
         return F.abs(own - other) <= self._allowed_edits(F.greatest(own, other))
 
-    def _verified(self, pairs: DataFrame, spelled: DataFrame) -> DataFrame:
-        """Each similar pair of ``id`` and ``partner`` once, with their lines ``a`` and ``b``."""
+    def _verified(self, pairs: DataFrame, chosen: DataFrame) -> DataFrame:
+        """The similar pairs of ``id`` and ``partner``, with their lines ``a`` and ``b``."""
+        spelled = chosen.select("id", "first", "symbols")
         return (
-            pairs.select("id", "partner")
-            .distinct()
-            .join(spelled.toDF("id", "a", "left"), "id")
+            pairs.join(spelled.toDF("id", "a", "left"), "id")
             .join(spelled.toDF("partner", "b", "right"), "partner")
             .where(self._is_similar(F.col("left"), F.col("right")))
             .select("id", "partner", "a", "b")
         )
 
-    def _loners(self, compared: DataFrame, spelled: DataFrame) -> DataFrame:
+    def _loners(self, compared: DataFrame, chosen: DataFrame) -> DataFrame:
         """``block`` and ``id`` of members that no other can be similar to, where strays are many.
 
         Each word that only one member has costs it an edit, and a line cannot lose more words than
         its own length allows. That settles filled-in templates without comparing any two of them.
         """
+        compared = compared.where("n_lanes > 1")
         n_strays = compared.where("NOT is_attached").groupBy("block").count()
         crowded = n_strays.where(F.col("count") > self.lane_lines)
-        symbols = F.array_distinct(F.regexp_extract_all("symbols", F.lit("."), 0))
         owner = [F.min(name).alias(name) for name in ("id", "n_words")]
         return (
             compared.join(crowded, "block", "left_semi")
-            .join(spelled, "id")
-            .select("block", "id", "n_words", F.explode(symbols).alias("symbol"))
-            .groupBy("block", "symbol")
+            .join(chosen, "id")
+            .select("block", "id", "n_words", F.explode(F.array_distinct("words")).alias("word"))
+            .groupBy("block", "word")
             .agg(F.count("*").alias("n_lines"), *owner)
             .where("n_lines = 1")
             .groupBy("block", "id", "n_words")
@@ -211,27 +302,42 @@ class LineDedup:
         return F.floor(n_words * (1 - self.min_similarity) + 1e-9).cast("int")
 
 
-def _wordings_and_repeats(texts: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Each ``wording`` with an ``id``, ``n_words`` and its ``first`` line, and all later lines."""
+def _wordings(texts: DataFrame) -> DataFrame:
+    """Each wording's ``id``, hashed ``words``, ``n_words`` and ``first`` line: id and number."""
+    if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        texts = one_per_id(texts)
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    worded = evaluated_once(split, words=_words(F.col("text"))).select(
-        F.struct("doc_id", "number").alias("line"),
-        F.array_join("words", " ").alias("wording"),
-        F.size("words").alias("n_words"),
-    )
-    with Workspace(texts.sparkSession, "lines") as briefly:
-        lines = briefly.keep(worded.where("n_words > 0"))
-        wordings = work.keep(
-            lines.groupBy("wording", "n_words")
-            .agg(F.min("line").alias("first"), F.count("*").alias("n"))
-            .withColumn("id", F.monotonically_increasing_id())
+    worded = evaluated_once(split, words=F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
+    return (
+        worded.select(
+            F.struct("doc_id", "number").alias("line"),
+            F.xxhash64("words").alias("digest"),
+            F.transform("words", lambda word: F.hash(word)).alias("words"),
         )
-        repeats = lines.join(wordings.where("n > 1"), "wording").where("line <> first")
-        return wordings, work.keep(repeats.select("line"))
+        .groupBy("digest", "words")
+        .agg(F.min("line").alias("first"))
+        .select(
+            F.monotonically_increasing_id().alias("id"),
+            "words",
+            F.size("words").alias("n_words"),
+            "first",
+        )
+    )
+
+
+def _chosen(wordings: DataFrame, ids: DataFrame, work: Workspace) -> DataFrame:
+    """A table of ``id``, ``first``, ``words`` and ``symbols`` of the wordings with ``ids``."""
+    named = wordings.join(broadcast_if_small(work.keep(ids.distinct())), "id", "left_semi")
+    return work.keep(named.drop("n_words").withColumn("symbols", _symbols(F.col("words"))))
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), _NOT_A_WORD), "")
+def _sketches(wordings: DataFrame) -> DataFrame:
+    """For each ``id``, a few numbers in which each of its words has set one bit."""
+    words = wordings.select("id", F.explode("words").alias("word"))
+    bit = F.expr("shiftleft(1L, word & 63)")
+    part = F.pmod(F.shiftright("word", 6), F.lit(len(_SKETCH)))
+    parts = (F.bit_or(F.when(part == n, bit).otherwise(0)) for n in range(len(_SKETCH)))
+    return words.groupBy("id").agg(*parts).toDF("id", *_SKETCH)
 
 
 def _symbols(words: Column) -> Column:

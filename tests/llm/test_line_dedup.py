@@ -123,3 +123,22 @@ def test_query_on_the_sample_corpus(spark, small_data):
     assert sorted(map(tuple, deduplicated_lines(spark, small_data).collect())) == [
         (doc_id, len(numbers), text) for doc_id, (text, numbers) in expected.items()
     ]
+
+
+def test_lines_that_share_only_a_phrase_or_a_passage_are_not_compared(spark, monkeypatch):
+    # Made-up lines, in which each word outside the shared runs occurs once.
+    def run(name, n_words):
+        return [f"{name}w{n}" for n in range(n_words)]
+
+    lines = [run(f"a{n}", 20) + run("passage", 30) for n in range(40)]
+    lines += [run(f"b{n}", 14) + run(f"phrase{n // 2}", 7) for n in range(40)]
+    n_compared, verified = [], LineDedup._verified
+
+    def counting(self, pairs, wordings):
+        n_compared.append(pairs.select("id", "partner").distinct().count())
+        return verified(self, pairs, wordings)
+
+    monkeypatch.setattr(LineDedup, "_verified", counting)
+    found = LineDedup().dedup(frame(spark, list(enumerate(map(" ".join, lines))))).collect()
+    assert [row.removed_lines for row in found] == [[]] * len(lines)
+    assert sum(n_compared) < 40
