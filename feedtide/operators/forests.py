@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.operators.frames import union_all
-from feedtide.operators.joins import join_for, lookup
+from feedtide.operators.joins import join_in_pass
 from feedtide.storage import Passes
 
 
@@ -23,7 +23,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     while not climbing.isEmpty():
         onward = union_all(climbing, *arrived).toDF("root", "next_root", "next_depth")
         advanced = passes.keep(
-            lookup(climbing, onward, ["root"], "left").select(
+            join_in_pass(onward)(climbing, onward, ["root"], "left").select(
                 "node",
                 F.coalesce("next_root", "root").alias("root"),
                 (F.col("depth") + F.zeroifnull("next_depth")).alias("depth"),
@@ -38,7 +38,7 @@ def find_roots(links: DataFrame) -> DataFrame:
 
 def contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """Move the ends ``a`` and ``b`` of edges from each ``node`` of ``merged`` to its ``root``."""
-    join = join_for(merged)
+    join = join_in_pass(merged)
     for end in ("a", "b"):
         roots = merged.select(F.col("node").alias(end), "root")
         edges = join(edges, roots, [end], "left")

@@ -12,6 +12,8 @@ from feedtide.operators.frames import scalar
 from feedtide.storage import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
+# The tables of an iteration share that allowance, as if there were this many of them.
+TABLES_PER_ITERATION = 64
 ROWS_PER_LANE = 100_000
 MAX_LANES = 2_000
 MAX_HOT_KEYS = 10_000
@@ -49,6 +51,16 @@ def join_for(table: DataFrame) -> Callable[..., DataFrame]:
     return _broadcast_join if is_small(table) else salted_join
 
 
+def join_in_pass(table: DataFrame) -> Callable[..., DataFrame]:
+    """Like :func:`join_for`, for a stored table that every pass of an iteration replaces.
+
+    Each broadcast goes through the driver, and those of the passes add up. So all but tiny tables
+    are shuffled. Adaptive execution splits the hot keys of that join, provided that it is not
+    followed directly by a grouping on the same keys.
+    """
+    return _broadcast_join if is_small(table, TABLES_PER_ITERATION) else _shuffled_join
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -114,10 +126,16 @@ def _broadcast_join(
     return many.join(F.broadcast(few), list(keys), how)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Measure whether ``rows`` are few enough to be broadcast."""
+def _shuffled_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    return many.join(few.hint("merge"), list(keys), how)
+
+
+def is_small(rows: DataFrame, times: int = 1) -> bool:
+    """Measure whether ``rows`` are few enough to be broadcast so many ``times``."""
     width = sum((_width(field) for field in rows.schema), F.lit(8))
-    return scalar(rows, F.sum(width), default=0) <= MAX_BROADCAST_BYTES
+    return scalar(rows, F.sum(width), default=0) * times <= MAX_BROADCAST_BYTES
 
 
 def _width(field: StructField) -> Column | int:

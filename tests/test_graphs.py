@@ -156,3 +156,23 @@ def test_moods_solve_their_equation(spark, odd_data):
     assert list(found_tags) == tags
     assert found_own == pytest.approx(own)
     assert found_moods == pytest.approx(moods, rel=1e-7)
+
+
+@pytest.fixture
+def broadcast_rows(monkeypatch):
+    """The sizes of the tables marked for broadcast, under a limit that each one alone meets."""
+    sizes, broadcast = [], joins.F.broadcast
+
+    def counting(rows):
+        sizes.append(rows.count())
+        return broadcast(rows)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(joins.F, "broadcast", counting)
+    return sizes
+
+
+def test_a_forest_is_not_broadcast_in_every_pass(spark, broadcast_rows):
+    links = spark.range(1, 40).selectExpr("id AS node", "id - 1 AS parent")
+    assert tuples(find_roots(links)) == [(node, 0, node) for node in range(1, 40)]
+    assert not broadcast_rows
