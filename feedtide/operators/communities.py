@@ -1,5 +1,6 @@
 """Communities of a graph: greedy merging for modularity, then moves of single nodes."""
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedtide.operators.forests import contract, find_roots
 from feedtide.operators.frames import scalar, union_all
-from feedtide.operators.joins import join_for, lookup
+from feedtide.operators.joins import join_in_pass
 from feedtide.storage import Passes, checkpointed
 
 # In each pass, one community in so many stays in place and can be joined by the others.
@@ -31,9 +32,9 @@ def find_communities(edges: DataFrame) -> DataFrame:
         .withColumn("root", F.coalesce("root", "node"))
     )
     passes = Passes(table_every=1)
-    best = _with_moves(ends, passes.keep(members), n_links)
+    best = _with_moves(edges, passes.keep(members), n_links)
     while True:
-        moved = _with_moves(ends, passes.keep(best.withColumn("root", F.col("wanted"))), n_links)
+        moved = _with_moves(edges, passes.keep(best.withColumn("root", F.col("wanted"))), n_links)
         if _modularity(moved) <= _modularity(best):
             return best.select("node", "root")
         best = moved
@@ -52,7 +53,7 @@ def _merged(edges: DataFrame, n_links: int) -> DataFrame:
             return find_roots(union_all(*merges)).drop("depth")
         if n_merges:
             graph = passes.keep(
-                contract(graph, wishes)
+                contract(graph, wishes.dropna())
                 .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                 .agg(F.sum("weight").alias("weight"))
             )
@@ -70,32 +71,33 @@ def _wishes(graph: DataFrame, n_links: int, number: int) -> DataFrame:
 
     ends = graph.union(graph.select("b", "a", "weight"))
     volumes = checkpointed(ends.groupBy("a").agg(F.sum("weight")))
-    join = join_for(volumes)
-    offers = ends.where(F.col("a") != F.col("b"))
-    for end in ("a", "b"):
-        offers = join(offers, volumes.toDF(end, f"volume_{end}"), [end])
+    offers = _at_both_ends(graph.where(F.col("a") != F.col("b")), volumes.toDF("node", "volume"))
     gain = F.col("weight") - F.col("volume_a").cast("double") * F.col("volume_b") / (2 * n_links)
     offer = F.when(stays("b") & ~stays("a"), F.struct("gain", F.xxhash64("a", "b"), "b"))
     is_good = 2 * F.col("offer.gain") >= F.col("gain")
     return (
         offers.withColumn("gain", gain)
         .where(F.col("gain") > 0)
+        .select("gain", _each_way(lambda a, b: F.struct(F.col(a).alias("a"), F.col(b).alias("b"))))
         .groupBy(F.col("a").alias("node"))
         .agg(F.max(offer).alias("offer"), F.max("gain").alias("gain"))
         .select("node", F.when(is_good, F.col("offer.b")).alias("root"))
     )
 
 
-def _with_moves(ends: DataFrame, members: DataFrame, n_links: int) -> DataFrame:
+def _with_moves(edges: DataFrame, members: DataFrame, n_links: int) -> DataFrame:
     """Add how well each node ``fits`` its community, and the community that it ``wanted`` most."""
-    join = join_for(members)
-    beside = join(
-        ends, members.select(F.col("node").alias("b"), F.col("root").alias("other")), ["b"]
-    )
+    choice = ["node", "degree", "root", "other"]
+
+    def beside(a: str, b: str) -> Column:
+        values = (a, f"degree_{a}", f"root_{a}", f"root_{b}")
+        return F.struct(*(F.col(value).alias(name) for value, name in zip(values, choice)))
+
     choices = (
-        beside.select(F.col("a").alias("node"), "other", F.lit(1).alias("n"))
-        .union(members.select("node", "root", F.lit(0)))
-        .groupBy("node", "other")
+        _at_both_ends(edges, members.select("node", "degree", "root"))
+        .select(_each_way(beside), F.lit(1).alias("n"))
+        .union(members.select("node", "degree", "root", "root", F.lit(0)))
+        .groupBy(*choice)
         .agg(F.sum("n").alias("n"))
     )
     volumes = checkpointed(members.groupBy("root").agg(F.sum("degree")).toDF("other", "volume"))
@@ -103,9 +105,7 @@ def _with_moves(ends: DataFrame, members: DataFrame, n_links: int) -> DataFrame:
     others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     fits = F.col("n").cast("decimal(18)") * (2 * n_links) - degree * others_volume
     return checkpointed(
-        join(
-            lookup(choices, volumes, ["other"]), members.select("node", "degree", "root"), ["node"]
-        )
+        join_in_pass(volumes)(choices, volumes, ["other"])
         .groupBy("node", "degree", "root")
         .agg(
             F.max(F.when(is_own, fits)).alias("fits"),
@@ -114,6 +114,20 @@ def _with_moves(ends: DataFrame, members: DataFrame, n_links: int) -> DataFrame:
     )
 
 
+def _at_both_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the other columns of each stored ``node`` to its edges, as ``name_a`` and ``name_b``."""
+    join = join_in_pass(nodes)
+    for end in ("a", "b"):
+        names = (end if name == "node" else f"{name}_{end}" for name in nodes.columns)
+        edges = join(edges, nodes.toDF(*names), [end])
+    return edges
+
+
+def _each_way(fields: Callable[[str, str], Column]) -> Column:
+    """Two rows for an edge, with its ``fields`` as seen from either end."""
+    return F.inline(F.array(fields("a", "b"), fields("b", "a")))
+
+
 def _modularity(members: DataFrame) -> int:
     """The modularity of a division, but for a factor and a constant that all divisions share."""
     return int(scalar(members, F.sum("fits"), default=0))

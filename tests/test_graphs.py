@@ -176,3 +176,10 @@ def test_a_forest_is_not_broadcast_in_every_pass(spark, broadcast_rows):
     links = spark.range(1, 40).selectExpr("id AS node", "id - 1 AS parent")
     assert tuples(find_roots(links)) == [(node, 0, node) for node in range(1, 40)]
     assert not broadcast_rows
+
+
+def test_the_nodes_of_communities_are_not_broadcast_in_every_pass(spark, broadcast_rows):
+    edges = spark.range(0, 16, 2).selectExpr("id AS a", "id + 1 AS b")
+    roots = dict(tuples(find_communities(edges)))
+    assert all(roots[node] == roots[node + 1] in (node, node + 1) for node in range(0, 16, 2))
+    assert max(broadcast_rows, default=0) < 8
