@@ -1,4 +1,10 @@
-"""Values that flow along weighted links until they settle: ``value = base + spread(value)``."""
+"""Values that flow along weighted links until they settle: ``value = base + spread(value)``.
+
+There are dozens of steps, and shuffling a row for each link in each would cost far more than the
+sums do. So values travel in arrays: a ``block`` of consecutive nodes is one row, whose ``values``
+hold each node's at its ``place``, or null. Number the nodes with :func:`feedtide.storage.with_ids`,
+which leaves few places empty.
+"""
 
 import math
 from collections.abc import Callable, Iterator
@@ -8,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.operators.frames import scalar, union_all
+from feedtide.operators.frames import evaluated_once, scalar, union_all
 from feedtide.operators.joins import Lanes
 from feedtide.storage import cached, checkpointed
 
@@ -16,43 +22,107 @@ TOLERANCE = 1e-9
 STEPS_PER_CYCLE = 9
 MAX_CYCLES = 200
 MIN_LINKS_PER_TASK = 50_000
+MAX_LINKS_PER_TASK = 1_000_000
+BLOCK_BITS = 14
 
 Spread = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
 def flow_along(links: DataFrame) -> Iterator[Spread]:
-    """A function that sends each ``node``'s ``value`` along stored links and sums what arrives.
+    """A function that sends blocks of values along stored links and sums what arrives.
 
     ``links`` has ``source``, ``target`` and ``weight``. They are partitioned once, with the links
-    of a hub dealt into lanes, so each step shuffles values only.
+    of a busy block dealt into lanes, so each step shuffles values only. A lane sends one parcel to
+    each block that it reaches, with one sum for each target.
     """
-    lanes = Lanes(links, ["source"])
-
-    def spread(values: DataFrame) -> DataFrame:
-        senders = lanes.copy(values.withColumnRenamed("node", "source"))
-        return (
-            placed.join(senders.hint("shuffle_hash"), lanes.keys)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
+    links = links.select(*_address("source"), "target", "weight")
+    lanes = Lanes(links, ["block"])
+
+    def add(so_far: Column, link: Column) -> Column:
+        return so_far + link["weight"] * F.coalesce(F.get("values", link["place"]), F.lit(0.0))
+
+    def summed(target: Column) -> Column:
+        value = F.aggregate(target["links"], F.lit(0.0), add)
+        return F.struct(target["place"].alias("place"), value.alias("value"))
+
+    def parcel(route: Column) -> Column:
+        sums = F.transform(route["targets"], summed)
+        return F.struct(route["to"].alias("block"), sums.alias("sums"))
+
+    def spread(blocks: DataFrame) -> DataFrame:
+        return _packed(
+            placed.join(lanes.copy(blocks).hint("shuffle_hash"), lanes.keys)
+            .select(F.inline(F.transform("routes", parcel)))
+            .repartition(n_tasks, "block")
+            .select("block", F.inline("sums"))
+            .groupBy("block", "place")
+            .agg(F.sum("value").alias("values"))
         )
 
-    dealt = lanes.deal(links, F.xxhash64("target"))
-    with cached(dealt.repartition(_task_count(links), *lanes.keys)) as placed:
+    n_tasks = _task_count(links)
+    to, place = _address("target")
+    routes = (
+        lanes.deal(links, F.xxhash64("target"))
+        .repartition(n_tasks, *lanes.keys)
+        .groupBy(*lanes.keys, "target")
+        .agg(F.collect_list(F.struct("place", "weight")).alias("links"))
+        .groupBy(*lanes.keys, to.alias("to"))
+        .agg(F.collect_list(F.struct(place, "links")).alias("targets"))
+        .groupBy(*lanes.keys)
+        .agg(F.collect_list(F.struct("to", "targets")).alias("routes"))
+    )
+    with cached(routes) as placed:
         placed.count()
         yield spread
 
 
+def _address(node: str) -> tuple[Column, Column]:
+    """The ``block`` of a node and its ``place`` there."""
+    place = F.pmod(node, F.lit(1 << BLOCK_BITS)).cast("int")
+    return F.shiftright(F.col(node).cast("long"), BLOCK_BITS).alias("block"), place.alias("place")
+
+
+def _packed(entries: DataFrame) -> DataFrame:
+    """One row for each ``block``, in which the other columns are arrays by ``place``."""
+    names = entries.drop("block", "place").columns
+
+    def spaced(name: str) -> Column:
+        def after_gap(entry: Column, number: Column) -> Column:
+            first_free = F.coalesce(F.get("entries", number - 1)["place"] + 1, F.lit(0))
+            gap = F.array_repeat(F.lit(None).cast("double"), entry["place"] - first_free)
+            return F.concat(gap, F.array(entry[name]))
+
+        return F.flatten(F.transform("entries", after_gap)).alias(name)
+
+    in_order = F.sort_array(F.collect_list(F.struct("place", *names))).alias("entries")
+    blocks = evaluated_once(entries.groupBy("block").agg(in_order), entries=F.col("entries"))
+    return blocks.select("block", *map(spaced, names))
+
+
+def _unpacked(blocks: DataFrame) -> DataFrame:
+    """One row for each ``node`` that is in any of the arrays, with 0 for those that lack it."""
+    names = blocks.drop("block").columns
+    node = F.shiftleft("block", BLOCK_BITS) + F.col("place")
+    return (
+        blocks.select("block", F.posexplode(F.arrays_zip(*names)).alias("place", "entry"))
+        .select(node.alias("node"), "entry.*")
+        .dropna(how="all", subset=names)
+        .fillna(0.0, names)
+    )
+
+
 def _task_count(links: DataFrame) -> int:
     """Adaptive execution leaves cached partitions alone, and every step would pay for too many."""
-    configured = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(min(math.ceil(links.count() / MIN_LINKS_PER_TASK), configured), 1)
+    n_links, n_cores = links.count(), links.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(math.ceil(n_links / MIN_LINKS_PER_TASK), n_cores)
+    return max(math.ceil(n_links / MAX_LINKS_PER_TASK), to_fill_cores, 1)
 
 
 def settle(base: DataFrame, spread: Spread, tolerance: float = TOLERANCE) -> DataFrame:
     """Solve ``value = base + spread(value)`` for rows of ``node`` and ``value``.
 
-    ``spread`` must be linear and must shrink what it is given. The equation then holds within
+    ``spread`` must be linear and must shrink the blocks it is given. The equation then holds within
     ``tolerance`` at every node. After every few steps the iterates are mixed so that their errors
     cancel (reduced rank extrapolation), which saves more than half of the passes over the links.
     """
@@ -61,7 +131,7 @@ def settle(base: DataFrame, spread: Spread, tolerance: float = TOLERANCE) -> Dat
     for _ in range(MAX_CYCLES):
         if scalar(state, F.max(F.abs("residual")), default=0) <= tolerance:
             return state.drop("residual")
-        trail = checkpointed(_trail(state, spread, names))
+        trail = _trail(state, spread, names)
         mix = _best_mix(trail, names)
         # Iterate k is the value plus the residuals before k.
         state = trail.select(
@@ -74,15 +144,16 @@ def settle(base: DataFrame, spread: Spread, tolerance: float = TOLERANCE) -> Dat
 
 def _trail(state: DataFrame, spread: Spread, names: list[str]) -> DataFrame:
     """Each node's value, and its residual after 0, 1, 2, ... steps in the columns ``names``."""
-    parts = [state.select("node", "value"), state.select("node", F.col("residual").alias("value"))]
+    start = checkpointed(_packed(state.select(*_address("node"), "value", "residual")))
+    parts = [start.select("block", F.col(name).alias("values")) for name in ("value", "residual")]
     for _ in names[1:]:
         parts.append(checkpointed(spread(parts[-1])))
     numbered = [part.withColumn("part", F.lit(number)) for number, part in enumerate(parts)]
     columns = [
-        F.expr(f"sum(if(part = {number}, value, 0)) AS {name}")
+        F.expr(f"coalesce(first(`values`) FILTER (WHERE part = {number}), array()) AS {name}")
         for number, name in enumerate(["value", *names])
     ]
-    return union_all(*numbered).groupBy("node").agg(*columns)
+    return _unpacked(checkpointed(union_all(*numbered).groupBy("block").agg(*columns)))
 
 
 def _best_mix(trail: DataFrame, names: list[str]) -> np.ndarray:

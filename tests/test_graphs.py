@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from feedtide.definitions import with_common_tables
-from feedtide.operators import joins
+from feedtide.operators import joins, propagation
 from feedtide.operators.communities import find_communities
 from feedtide.operators.forests import connected_components, find_roots
 from feedtide.plans.hashtags.company import hashtag_mood_spread
@@ -183,3 +183,25 @@ def test_the_nodes_of_communities_are_not_broadcast_in_every_pass(spark, broadca
     roots = dict(tuples(find_communities(edges)))
     assert all(roots[node] == roots[node + 1] in (node, node + 1) for node in range(0, 16, 2))
     assert max(broadcast_rows, default=0) < 8
+
+
+def test_values_travel_in_blocks_also_across_gaps_in_the_numbering(spark):
+    nodes = [(part << 33) + 3 * number for part in range(3) for number in range(30)]
+    chance = random.Random(0)
+    links = [(source, target, 0.1) for source in nodes for target in chance.sample(nodes, 3)]
+    matrix = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in links:
+        matrix[nodes.index(target), nodes.index(source)] = weight
+    base = spark.createDataFrame([(node, 1.0) for node in nodes], "node BIGINT, value DOUBLE")
+    table = spark.createDataFrame(links, "source BIGINT, target BIGINT, weight DOUBLE")
+    n_rows = []
+    with propagation.flow_along(checkpointed(table)) as spread:
+
+        def counting(values):
+            n_rows.append(values.count())
+            return spread(values)
+
+        found = dict(tuples(propagation.settle(base, counting)))
+    solution = np.linalg.solve(np.eye(len(nodes)) - matrix, np.ones(len(nodes)))
+    assert found == pytest.approx(dict(zip(nodes, solution)), rel=1e-7)
+    assert max(n_rows) == 3
