@@ -16,7 +16,7 @@ from feedtide.operators.joins import join_for, lookup
 from feedtide.operators.lexicon import Lexicon
 from feedtide.operators.ranking import most_first, top_k
 from feedtide.sources.tables import Tables
-from feedtide.storage import Location, Passes, checkpointed, scratch, stored, with_ids
+from feedtide.storage import Location, Passes, cached, checkpointed, scratch, stored, with_ids
 
 TIMELINE_SCHEMA = """
     topic INT, window_start TIMESTAMP, leading_words ARRAY<STRING>, n_posts BIGINT,
@@ -27,6 +27,8 @@ N_TOPICS = 12
 UNASSIGNED = -1
 
 _SMOOTHING = 0.1
+_MIN_POSTS_PER_TASK = 10_000
+_MAX_POSTS_PER_TASK = 150_000
 
 
 def subject_words(deliveries: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -57,7 +59,9 @@ def fit_topics(
     """
     wordings = with_ids(posts.select("words").distinct(), "post_id")
     uses = wordings.select("post_id", F.explode("words").alias("word"))
-    is_telling = F.col("count").between(min_posts, max_share * wordings.count())
+    n_wordings = wordings.count()
+    is_telling = F.col("count").between(min_posts, max_share * n_wordings)
+    vocabulary = with_ids(uses.groupBy("word").count().where(is_telling), "word_id")
     # Each word starts in a topic of its own choosing, which breaks the symmetry in a feed of any
     # size.
     favourite = F.pmod(F.xxhash64("word"), F.lit(n_topics))
@@ -65,20 +69,27 @@ def fit_topics(
         *(F.col("count") * (favourite == topic).cast("double") for topic in range(n_topics))
     )
     passes = Passes()
-    counts = passes.keep(
-        uses.groupBy("word").count().where(is_telling).select("word", start.alias("n"))
-    )
+    counts = vocabulary.select("word_id", start.alias("n"))
     join = join_for(counts)
     model, fit = _normalised(counts, n_topics)[0], float("-inf")
-    while True:
-        scored = _scores(
-            join(uses, model, ["word"]), n_topics, F.collect_list("word").alias("words")
-        )
-        counts = passes.keep(_expected_counts(scored, n_topics))
-        model, n_uses = _normalised(counts, n_topics)
-        before, fit = fit, (counts.agg(F.sum("fit")).first()[0] or 0) / max(n_uses, 1)
-        if fit - before < tolerance:
-            return model
+    numbered = lookup(uses, vocabulary, ["word"]).select("post_id", "word_id")
+    # With the uses of a post kept together, a pass shuffles no posts.
+    with cached(_by_post(numbered, n_wordings)) as placed:
+        placed.count()
+        while True:
+            scored = _scores(join(placed, model, ["word_id"]), n_topics)
+            counts = passes.keep(_expected_counts(placed, scored, n_topics))
+            model, n_uses = _normalised(counts, n_topics)
+            before, fit = fit, (counts.agg(F.sum("fit")).first()[0] or 0) / max(n_uses, 1)
+            if fit - before < tolerance:
+                return vocabulary.join(model, "word_id").select("word", "weights")
+
+
+def _by_post(uses: DataFrame, n_posts: int) -> DataFrame:
+    """Partition ``uses`` so that the scores of a task's posts fit into its memory."""
+    n_cores = uses.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_posts // _MAX_POSTS_PER_TASK + 1, min(n_posts // _MIN_POSTS_PER_TASK, n_cores))
+    return uses.repartition(n_tasks, "post_id")
 
 
 def _normalised(counts: DataFrame, n_topics: int) -> tuple[DataFrame, float]:
@@ -87,30 +98,35 @@ def _normalised(counts: DataFrame, n_topics: int) -> tuple[DataFrame, float]:
     totals = [total or 0.0 for total in totals]
     sizes = F.lit([total + _SMOOTHING * n_words for total in totals])
     weights = F.zip_with("n", sizes, lambda n, size: F.log((n + _SMOOTHING) / size))
-    return counts.select("word", weights.alias("weights")), sum(totals)
+    return counts.select("word_id", weights.alias("weights")), sum(totals)
 
 
-def _scores(weighted_uses: DataFrame, n_topics: int, *others: Column) -> DataFrame:
-    """The log-likelihood of each post's words under each topic, as ``scores``."""
+def _scores(weighted_uses: DataFrame, n_topics: int) -> DataFrame:
+    """The log-likelihood of each post's ``n_words`` under each topic, as ``scores``."""
     return weighted_uses.groupBy("post_id").agg(
-        _added_up("weights", n_topics).alias("scores"), *others
+        _added_up("weights", n_topics).alias("scores"), F.count("*").alias("n_words")
     )
 
 
-def _expected_counts(scored: DataFrame, n_topics: int) -> DataFrame:
-    """Share each post among the topics, and add up the shares and the ``fit`` by word."""
-    total = F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
-    return (
+def _expected_counts(uses: DataFrame, scored: DataFrame, n_topics: int) -> DataFrame:
+    """Share each post among the topics, and add up the shares and the ``fit`` by word.
+
+    The topics are spelled out because Spark interprets functions over arrays, but compiles these.
+    """
+    topics, best, odds, total = range(n_topics), F.col("best"), F.col("odds"), F.col("total")
+    shared = (
         scored.withColumn("best", F.array_max("scores"))
-        .withColumn("odds", F.transform("scores", lambda score: F.exp(score - F.col("best"))))
-        .withColumn("total", total)
+        .withColumn("odds", F.array(*(F.exp(F.col("scores")[topic] - best) for topic in topics)))
+        .withColumn("total", sum(odds[topic] for topic in topics))
         .select(
-            "words",
-            F.transform("odds", lambda odds: odds / F.col("total")).alias("shares"),
-            ((F.col("best") + F.log("total")) / F.size("words")).alias("fit"),
+            "post_id",
+            F.array(*(odds[topic] / total for topic in topics)).alias("shares"),
+            ((best + F.log(total)) / F.col("n_words")).alias("fit"),
         )
-        .withColumn("word", F.explode("words"))
-        .groupBy("word")
+    )
+    return (
+        uses.join(shared.hint("shuffle_hash"), "post_id")
+        .groupBy("word_id")
         .agg(_added_up("shares", n_topics).alias("n"), F.sum("fit").alias("fit"))
     )
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -16,9 +17,9 @@ from feedtide.plans.learned.forecast import backtest, learned_track_forecast
 from feedtide.plans.learned.reposts import train_and_predict
 from feedtide.plans.learned.sentiment import classify, fit_classifier, train_and_label
 from feedtide.plans.learned.suggestions import train_and_suggest
-from feedtide.plans.learned.topics import UNASSIGNED, learned_topics, train_and_follow
+from feedtide.plans.learned.topics import UNASSIGNED, fit_topics, learned_topics, train_and_follow
 from feedtide.sources.tables import Tables
-from feedtide.storage import Location, checkpointed
+from feedtide.storage import Location, Passes, checkpointed
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.feeds import frame, post, write_tables
 
@@ -191,3 +192,20 @@ def test_a_machine_stands_out_and_a_busy_person_does_not(spark, tmp_path):
     assert tuples(accounts.where("is_automated").select("user_id")) == [(machine,)]
     by_people = top_by_uses(frame(spark, posts[100:]))
     assert tuples(trending_without_automated(spark, data)) == tuples(by_people)
+
+
+def test_a_pass_of_the_topic_fit_does_not_regroup_the_posts(spark, monkeypatch, capsys):
+    keep = Passes.keep
+
+    def explaining(self, rows):
+        rows.explain()
+        return keep(self, rows)
+
+    monkeypatch.setattr(Passes, "keep", explaining)
+    chance = random.Random(0)
+    wordings = [[f"word{n}" for n in chance.sample(range(20), 4)] for _ in range(100)]
+    posts = spark.createDataFrame(zip(wordings), "words ARRAY<STRING>")
+    assert fit_topics(posts, n_topics=2, max_share=1).count() == 20
+    plans = capsys.readouterr().out
+    assert "HashAggregate" in plans and "collect_list" not in plans
+    assert not re.search(r"Exchange hashpartitioning\(post_id.*ENSURE_REQUIREMENTS", plans)
