@@ -65,10 +65,14 @@ def steps(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Dat
 
 
 def cut_into_blocks(spans: DataFrame, seconds: int) -> DataFrame:
-    """One row for each part of a span that lies within one epoch-aligned ``block``."""
+    """One row for each part of a span that lies within one epoch-aligned ``block``.
+
+    A span that ends where it begins has no parts.
+    """
     since, block, length = F.col("since"), F.col("block"), F.lit(seconds)
     blocks = F.sequence(since - F.pmod(since, length), F.col("until") - 1, length)
-    return spans.withColumn("block", F.explode(blocks)).withColumns(
+    parts = spans.where(since < F.col("until")).withColumn("block", F.explode(blocks))
+    return parts.withColumns(
         {"since": F.greatest(since, block), "until": F.least("until", block + length)}
     )
 

@@ -170,3 +170,8 @@ def test_top_lists_of_few_and_of_many_windows_equal_a_plain_count(spark, monkeyp
     assert tuples(found.withColumn("window_end", F.unix_seconds("window_end"))) == tuples(
         spark.createDataFrame(expected)
     )
+
+
+def test_an_empty_span_has_no_parts_even_at_the_edge_of_a_block(spark):
+    spans = spark.createDataFrame([(20, 20), (24, 24), (18, 22)], "since BIGINT, until BIGINT")
+    assert tuples(sliding.cut_into_blocks(spans, 20)) == [(18, 20, 0), (20, 22, 20)]
