@@ -89,7 +89,8 @@ def _by_post(uses: DataFrame, n_posts: int) -> DataFrame:
     """Partition ``uses`` so that the scores of a task's posts fit into its memory."""
     n_cores = uses.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(n_posts // _MAX_POSTS_PER_TASK + 1, min(n_posts // _MIN_POSTS_PER_TASK, n_cores))
-    return uses.repartition(n_tasks, "post_id")
+    # Spark does not take a single partition to be partitioned by a key, and would shuffle it again.
+    return uses.repartition(max(n_tasks, 2), "post_id")
 
 
 def _normalised(counts: DataFrame, n_topics: int) -> tuple[DataFrame, float]:
