@@ -1,3 +1,5 @@
+import pickle
+import random
 import zlib
 
 import numpy as np
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from feedtide.llm.corpus import read_table
 from feedtide.llm.language_id import LanguageIdentifier, is_held_out
 from feedtide.llm.queries import predicted_languages
+from feedtide.llm.subword_model import Descent
 from tests.llm.corpora import frame, odd_rows, stored_rows, with_clashing_columns
 
 
@@ -62,3 +65,21 @@ def test_nothing_to_learn_from(spark):
     fitted = LanguageIdentifier.fit(nothing)
     assert fitted.identify(nothing).count() == 0
     assert fitted.judge("some words") == ("und", 0, True)
+
+
+def test_fitting_collects_the_model_and_not_the_examples(spark, monkeypatch):
+    # Made-up languages, each of which has half of the alphabet.
+    draw, letters = random.Random(1), {"xa": "abcdefghijklm ", "xn": "nopqrstuvwxyz "}
+    rows = [(lang, "".join(draw.choices(letters[lang], k=3_000))) for lang in [*letters] * 200]
+    docs = frame(spark, rows, "lang string, text string")
+    n_bytes, collect = [], type(docs).collect
+
+    def measuring(self):
+        collected = collect(self)
+        n_bytes.append(len(pickle.dumps(collected)))
+        return collected
+
+    monkeypatch.setattr(type(docs), "collect", measuring)
+    fitted = LanguageIdentifier.fit(docs, descent=Descent(steps=1_000))
+    assert [fitted.judge(text)[0] for text in ("black field", "rusty spoon")] == ["xa", "xn"]
+    assert sum(n_bytes) < 1.1 * fitted.model.logits.nbytes
