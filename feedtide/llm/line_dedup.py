@@ -5,6 +5,9 @@ one starts at every word. An edit spoils only the grams that it touches, so a li
 many of a similar line's grams. If each line lists a few more than that, rarest first, two similar
 lines both list the few rarest grams that they share. The lines that list the same gram are a
 *block*, and comparing those that meet in so many blocks misses no similar pair.
+
+A large block has a *pivot*, and all blocks with the same pivot are one *crowd*. Lines that share a
+long passage meet in a block for each of its grams, but are compared only once for each crowd.
 """
 
 from dataclasses import dataclass
@@ -32,9 +35,12 @@ _MAX_FREQUENT_GRAMS = 100_000
 _MAX_MEETINGS = 3
 # Up to this many members, a block costs less without a pivot.
 _FEW_LINES = 8
+# A long line fills a lane like several lines of this many words.
+_USUAL_WORDS = 50
 
 _MEMBER = ("id", "n_words", "n_meetings", "times")
 _SKETCH = tuple(f"sketch_{part}" for part in range(12))
+_LANE = ["partner", "lane"]
 
 
 @dataclass(frozen=True)
@@ -45,7 +51,7 @@ class LineDedup:
     with the same wording are connected. So are any two wordings whose edit distance in words is at
     most ``1 - min_similarity`` of the longer one's words.
 
-    ``lane_lines`` bounds a task's share of one block and does not affect results.
+    ``lane_lines`` bounds a task's share of one crowd and does not affect results.
 
     Lines end at line feeds. Those without a word always stay, and a null text stays null. Rows
     without an id are left out; of rows that share one, only that with the greatest text is kept,
@@ -90,8 +96,7 @@ class LineDedup:
         with Workspace(docs.sparkSession, "line-dedup") as work:
             wordings = work.keep(_wordings(named_texts(docs)))
             editable = wordings.where(self._allowed_edits(F.col("n_words") + 1) > 0)
-            edges = self._similar(self._meeting(editable, work), editable, work)
-            variants = connected_components(work.keep(edges)).select(F.col("node").alias("first"))
+            variants = self._variants(self._meeting(editable, work), editable, work)
             firsts = wordings.join(variants, "first", "left_anti").groupBy("first.doc_id")
             return lasting(firsts.agg(F.collect_list("first.number").alias("numbers")), "lines")
 
@@ -151,6 +156,7 @@ class LineDedup:
         """The recurring grams that each line lists, and how many ``times``.
 
         A line's own grams are its rarest. They take places on its list, but lead to no other.
+        ``n_own`` counts them, and a share of each gram that the line has with only a few others.
         """
         n_shared = self._shared_grams(F.col("n_words"))
         n_meetings = F.least(F.ceil(n_shared / 2), F.lit(_MAX_MEETINGS))
@@ -159,12 +165,13 @@ class LineDedup:
         )
         commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "block")
         whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        n_own = F.floor(F.col("n_words") - F.sum(1 - 1 / F.col("count")).over(whole))
         return (
             recurring.join(needs.hint("shuffle_hash"), "id")
             .select(
                 "*",
                 F.row_number().over(commonest_first).alias("place"),
-                (F.col("n_words") - F.count("*").over(whole)).alias("n_own"),
+                n_own.alias("n_own"),
             )
             .where("place > spare")
             .groupBy("id", "n_words", "n_meetings", "n_own", "block")
@@ -182,70 +189,112 @@ class LineDedup:
             blocks = listed.groupBy("block").agg(F.count("*").alias("count"), pivot.alias("pivot"))
             return work.keep(listed.join(briefly.keep(blocks.where("count > 1")), "block"))
 
-    def _similar(self, members: DataFrame, wordings: DataFrame, work: Workspace) -> DataFrame:
-        """Edges ``a``, ``b`` that connect the same lines as all similar pairs would.
+    def _variants(self, members: DataFrame, wordings: DataFrame, work: Workspace) -> DataFrame:
+        """The ``first`` line of each wording that is connected to an earlier one.
 
-        Each member is compared with the pivot of its block, which connects most variants. Two
-        similar lines that are still apart after that are paired in every block that they share.
+        Comparing within small blocks, and each member of a crowd with its pivot, connects most
+        variants. Two similar lines that are still apart after that are in a crowd together.
         """
-        led = members.where("pivot IS NOT NULL")
-        chosen = _chosen(wordings, led.select("id"), work)
-        followers = led.where("id <> pivot.id").withColumn("partner", F.col("pivot.id"))
-        with_pivots = followers.where(self._fits("pivot")).select("id", "partner").distinct()
-        attached = work.keep(self._verified(with_pivots, chosen))
-        roots = work.keep(connected_components(attached.select("id", "partner").toDF("a", "b")))
-
+        pivot = F.col("pivot.id").alias("partner"), self._fits("pivot.").alias("fits")
+        followers = work.keep(members.where("id <> pivot.id").select("id", *pivot).distinct())
+        with_pivots = followers.where("fits").drop("fits")
+        pairs = work.keep(self._among_few(members).union(with_pivots).distinct())
+        paired = union_all(pairs, followers).select(F.explode(F.array("id", "partner")).alias("id"))
+        chosen = work.keep(_named(wordings, paired, work))
+        roots = work.keep(connected_components(work.keep(self._verified(pairs, chosen))))
+        crowds = self._crowds(followers, roots, chosen, work)
+        if not crowds.isEmpty():
+            bridges = work.keep(self._bridges(crowds, chosen, work))
+            roots = roots.union(connected_components(bridges))
+        return roots.select(F.col("node").alias("first"))
+
+    def _among_few(self, members: DataFrame) -> DataFrame:
+        """``id`` and ``partner`` of the pairs that meet often enough in blocks without a pivot."""
         few = members.where("pivot IS NULL").select("block", *_MEMBER)
-        among_few = few.join(few.select("block", F.struct(*_MEMBER).alias("stray")), "block")
-        meetings = union_all(
-            among_few.where("id < stray.id"), self._with_strays(followers, roots, chosen, work)
-        )
-        n_needed = F.min(F.least("n_meetings", "stray.n_meetings"))
-        further = work.keep(
-            meetings.where(self._fits("stray"))
-            .groupBy(F.least("id", "stray.id"), F.greatest("id", "stray.id"))
-            .agg(F.sum(F.least("times", "stray.times")) >= n_needed)
-            .toDF("id", "partner", "meet_enough")
+        n_needed = F.min(F.least("n_meetings", "other.n_meetings"))
+        return (
+            few.join(few.select("block", F.struct(*_MEMBER).alias("other")).hint("merge"), "block")
+            .where((F.col("id") < F.col("other.id")) & self._fits("other."))
+            .groupBy("id", F.col("other.id").alias("partner"))
+            .agg((F.sum(F.least("times", "other.times")) >= n_needed).alias("meet_enough"))
             .where("meet_enough")
+            .select("id", "partner")
         )
-        paired = further.select(F.explode(F.array("id", "partner")).alias("id"))
-        similar = self._verified(further, _chosen(wordings, paired, work))
-        return attached.union(similar).select("a", "b")
 
-    def _with_strays(
+    def _crowds(
         self, followers: DataFrame, roots: DataFrame, chosen: DataFrame, work: Workspace
     ) -> DataFrame:
-        """Pair each ``stray``, a member not connected to its pivot, with its block, lane by lane.
+        """The sketched members of each crowd that has a *stray*: one not connected to its pivot.
 
-        Loners are left out, and so are pairs that are connected or differ in too many words.
+        ``partner`` is the pivot, and ``root`` the earliest line that a member is connected to.
         """
-        rooted = lookup(followers, roots.toDF("partner", "pivot_root"), ["partner"], "left")
-        compared = work.keep(
-            rooted.join(roots.toDF("id", "root"), "id", "left")
-            .join(_sketches(chosen), "id")
-            .withColumn("root", F.coalesce("root", "id"))
-            .select(
-                "block",
-                *_MEMBER,
-                *_SKETCH,
-                "root",
-                (F.col("root") == F.coalesce("pivot_root", "partner")).alias("is_attached"),
-                F.ceil(F.col("count") / self.lane_lines).alias("n_lanes"),
+        rooted = work.keep(
+            chosen.join(roots.toDF("first", "root").hint("merge"), "first", "left").select(
+                "id", "n_words", F.coalesce("root", "first").alias("root")
             )
         )
-        lanes = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("lane")
-        strays = (
-            compared.where("NOT is_attached")
-            .join(self._loners(compared, chosen), ["block", "id"], "left_anti")
-            .select("block", lanes, F.struct(*_MEMBER, *_SKETCH, "root").alias("stray"))
+        pivots = rooted.join(followers.select(F.col("partner").alias("id")).distinct(), "id")
+        pivots = work.keep(pivots.select("id", "root").toDF("partner", "pivot_root"))
+        members = work.keep(
+            lookup(followers, pivots, ["partner"])
+            .join(rooted.hint("merge"), "id")
+            .withColumn("is_attached", F.col("root") == F.col("pivot_root"))
+            .drop("fits", "pivot_root")
         )
-        is_new_pair = F.col("is_attached") | (F.col("id") < F.col("stray.id"))
+        n_lines = F.greatest(F.count("*"), F.sum("n_words") / _USUAL_WORDS)
+        sizes = members.groupBy("partner").agg(
+            F.ceil(n_lines / self.lane_lines).alias("n_lanes"),
+            F.count_if(~F.col("is_attached")).alias("n_strays"),
+        )
+        unsettled = lookup(members, work.keep(sizes.where("n_strays > 0")), ["partner"])
+        return work.keep(
+            unsettled.join(self._loners(unsettled, chosen), ["partner", "id"], "left_anti")
+            .join(_sketches(_named(chosen, unsettled, work)).hint("merge"), "id")
+            .drop("n_strays")
+        )
+
+    def _bridges(self, crowds: DataFrame, chosen: DataFrame, work: Workspace) -> DataFrame:
+        """The roots ``a``, ``b`` that a stray and a similar member of its crowd connect.
+
+        Sketches tell which lines have a possible match in a lane, and only those are spelled out
+        there. They are compared where they meet, so no pair is shuffled or stored unless it links.
+        """
+        members = crowds.withColumn("lane", F.pmod(F.xxhash64("id"), F.col("n_lanes")))
+        strays = crowds.where("NOT is_attached").select(
+            "partner",
+            F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("lane"),
+            *(F.col(name).alias(f"stray_{name}") for name in ("id", "n_words", "root", *_SKETCH)),
+        )
+        in_lane = [F.col(f"members.{key}") == F.col(f"strays.{key}") for key in _LANE]
+        may_link = [
+            *in_lane,
+            F.col("is_attached") | (F.col("id") < F.col("stray_id")),
+            self._fits("stray_"),
+            self._lacks_few_words("stray_", ""),
+            self._lacks_few_words("", "stray_"),
+            F.col("root") != F.col("stray_root"),
+        ]
+        members, strays = members.alias("members"), strays.alias("strays")
+        strays = work.keep(strays.join(members.hint("merge"), may_link, "left_semi"))
+        members = members.join(strays.alias("strays").hint("merge"), may_link, "left_semi")
+
+        def spelled(lines: DataFrame, prefix: str) -> DataFrame:
+            words = _named(chosen, lines.select(F.col(f"{prefix}id").alias("id")), work)
+            symbols = words.select("id", _symbols(F.col("words")))
+            # Few bytes can mean many comparisons, so the lanes must not be merged by their size.
+            n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            return lines.join(
+                symbols.toDF(f"{prefix}id", f"{prefix}symbols").hint("merge"), f"{prefix}id"
+            ).repartition(n_tasks, *_LANE)
+
+        allowed = self._allowed_edits(F.greatest("n_words", "stray_n_words"))
+        links = [*may_link, _within(F.col("symbols"), F.col("stray_symbols"), allowed)]
         return (
-            compared.withColumn("lane", F.pmod(F.xxhash64("id"), F.col("n_lanes")))
-            .join(strays, ["block", "lane"])
-            .where(is_new_pair & (F.col("root") != F.col("stray.root")))
-            .where(self._lacks_few_words("", "stray.") & self._lacks_few_words("stray.", ""))
-            .select("block", *_MEMBER, F.col("stray").dropFields(*_SKETCH, "root").alias("stray"))
+            spelled(work.keep(members), "")
+            .alias("members")
+            .join(spelled(strays, "stray_").alias("strays").hint("merge"), links)
+            .select(F.col("root").alias("a"), F.col("stray_root").alias("b"))
+            .distinct()
         )
 
     def _lacks_few_words(self, own: str, other: str) -> Column:
@@ -256,48 +305,53 @@ class LineDedup:
         lost = (F.col(own + part).bitwiseAND(F.bitwise_not(other + part)) for part in _SKETCH)
         return sum(map(F.bit_count, lost)) <= self._allowed_edits(F.col(f"{own}n_words"))
 
-    def _fits(self, partner: str) -> Column:
-        """Whether ``n_words`` is near enough to that of ``partner`` for the two to be similar."""
-        own, other = F.col("n_words"), F.col(f"{partner}.n_words")
+    def _fits(self, prefix: str) -> Column:
+        """Whether ``n_words`` is near enough to that under ``prefix`` for two similar lines."""
+        own, other = F.col("n_words"), F.col(f"{prefix}n_words")
         return F.abs(own - other) <= self._allowed_edits(F.greatest(own, other))
 
     def _verified(self, pairs: DataFrame, chosen: DataFrame) -> DataFrame:
-        """The similar pairs of ``id`` and ``partner``, with their lines ``a`` and ``b``."""
-        spelled = chosen.select("id", "first", "symbols")
+        """The lines ``a`` and ``b`` of the similar pairs of ``id`` and ``partner``.
+
+        The distance is at least the number of lost words, and at most the number of places that
+        differ. It is worked out only if the budget lies between the two.
+        """
+        spelled = chosen.select("id", "first", "words").hint("merge")
+        left, right = F.col("left"), F.col("right")
+        allowed = self._allowed_edits(F.greatest(F.size(left), F.size(right)))
+        n_different = F.size(F.array_remove(F.zip_with(left, right, lambda a, b: a == b), True))
         return (
             pairs.join(spelled.toDF("id", "a", "left"), "id")
             .join(spelled.toDF("partner", "b", "right"), "partner")
-            .where(self._is_similar(F.col("left"), F.col("right")))
-            .select("id", "partner", "a", "b")
+            .where(
+                (F.size(F.array_except(left, right)) <= allowed)
+                & ((n_different <= allowed) | _within(_symbols(left), _symbols(right), allowed))
+            )
+            .select("a", "b")
         )
 
-    def _loners(self, compared: DataFrame, chosen: DataFrame) -> DataFrame:
-        """``block`` and ``id`` of members that no other can be similar to, where strays are many.
+    def _loners(self, members: DataFrame, chosen: DataFrame) -> DataFrame:
+        """``partner`` and ``id`` of members that no other can be similar to, where strays are many.
 
         Each word that only one member has costs it an edit, and a line cannot lose more words than
         its own length allows. That settles filled-in templates without comparing any two of them.
         """
-        compared = compared.where("n_lanes > 1")
-        n_strays = compared.where("NOT is_attached").groupBy("block").count()
-        crowded = n_strays.where(F.col("count") > self.lane_lines)
+        crowded = members.where(F.col("n_strays") > self.lane_lines).select("partner", "id")
+        if crowded.isEmpty():
+            return crowded.limit(0)
         owner = [F.min(name).alias(name) for name in ("id", "n_words")]
         return (
-            compared.join(crowded, "block", "left_semi")
-            .join(chosen, "id")
-            .select("block", "id", "n_words", F.explode(F.array_distinct("words")).alias("word"))
-            .groupBy("block", "word")
+            crowded.join(chosen, "id")
+            .select("partner", "id", "n_words", F.explode(F.array_distinct("words")).alias("word"))
+            .groupBy("partner", "word")
             .agg(F.count("*").alias("n_lines"), *owner)
             .where("n_lines = 1")
-            .groupBy("block", "id", "n_words")
+            .groupBy("partner", "id", "n_words")
             .count()
             .where(F.col("count") > self._allowed_edits(F.col("n_words")))
-            .select("block", "id")
+            .select("partner", "id")
         )
 
-    def _is_similar(self, left: Column, right: Column) -> Column:
-        allowed = self._allowed_edits(F.greatest(F.length(left), F.length(right)))
-        return F.call_function("levenshtein", left, right, allowed) >= 0
-
     def _allowed_edits(self, n_words: Column) -> Column:
         return F.floor(n_words * (1 - self.min_similarity) + 1e-9).cast("int")
 
@@ -325,10 +379,10 @@ def _wordings(texts: DataFrame) -> DataFrame:
     )
 
 
-def _chosen(wordings: DataFrame, ids: DataFrame, work: Workspace) -> DataFrame:
-    """A table of ``id``, ``first``, ``words`` and ``symbols`` of the wordings with ``ids``."""
-    named = wordings.join(broadcast_if_small(work.keep(ids.distinct())), "id", "left_semi")
-    return work.keep(named.drop("n_words").withColumn("symbols", _symbols(F.col("words"))))
+def _named(wordings: DataFrame, rows: DataFrame, work: Workspace) -> DataFrame:
+    """The wordings whose ``id`` is in one of ``rows``."""
+    ids = work.keep(rows.select("id").distinct())
+    return wordings.join(broadcast_if_small(ids), "id", "left_semi")
 
 
 def _sketches(wordings: DataFrame) -> DataFrame:
@@ -347,3 +401,8 @@ def _symbols(words: Column) -> Column:
         return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0x100000)) + 0x10000), 8, "0")
 
     return F.decode(F.unhex(F.array_join(F.transform(words, code_point), "")), "UTF-32")
+
+
+def _within(left: Column, right: Column, n_edits: Column) -> Column:
+    """Whether so many edits can turn one string into the other."""
+    return F.call_function("levenshtein", left, right, n_edits) >= 0

@@ -8,6 +8,7 @@ import regex
 from feedtide.llm.corpus import one_per_id
 from feedtide.llm.line_dedup import LineDedup
 from feedtide.llm.queries import deduplicated_lines
+from feedtide.llm.workspace import Workspace
 from tests.llm.corpora import (
     edit_distance,
     edited,
@@ -142,3 +143,23 @@ def test_lines_that_share_only_a_phrase_or_a_passage_are_not_compared(spark, mon
     found = LineDedup().dedup(frame(spark, list(enumerate(map(" ".join, lines))))).collect()
     assert [row.removed_lines for row in found] == [[]] * len(lines)
     assert sum(n_compared) < 40
+
+
+def test_lines_that_are_nearly_similar_are_never_stored_in_pairs(spark, monkeypatch):
+    # Made-up lines: one passage, then the same words in many orders, which no sketch tells apart.
+    draw = random.Random(11)
+    passage, tail = [f"p{n}" for n in range(12)], [f"t{n}" for n in range(12)]
+    lines = [passage + draw.sample(tail, len(tail)) for _ in range(150)]
+    lines += [line[:14] + line[15:] for line in lines[:20]]
+    rows = list(enumerate(map(" ".join, lines)))
+    n_rows, keep = [], Workspace.keep
+
+    def counting(self, table):
+        kept = keep(self, table)
+        n_rows.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(Workspace, "keep", counting)
+    found = LineDedup().dedup(frame(spark, rows)).collect()
+    assert {row.doc_id: row[1:] for row in found} == brute_force(rows, LineDedup())
+    assert max(n_rows) <= sum(map(len, lines))
