@@ -7,39 +7,40 @@ lines both list the few rarest grams that they share. The lines that list the sa
 *block*, and comparing those that meet in so many blocks misses no similar pair.
 
 A large block has a *pivot*, and all blocks with the same pivot are one *crowd*. Lines that share a
-long passage meet in a block for each of its grams, but are compared only once for each crowd.
+long passage meet in many blocks, but are compared only once for each crowd, and not at all once
+they are known to be connected.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.llm.corpus import named_texts, one_per_id, unused_name, whole_text
+from feedtide.llm.corpus import named_texts, one_per_id, total_bytes, unused_name, whole_text
+from feedtide.llm.line_grams import frequency, in_even_tasks, shared_blocks
 from feedtide.llm.workspace import Workspace, lasting
 from feedtide.operators.forests import connected_components
 from feedtide.operators.frames import evaluated_once, scalar, union_all
-from feedtide.operators.joins import broadcast_if_small, lookup
+from feedtide.operators.joins import broadcast_if_small, is_small, join_in_pass, lookup
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# Grams that share a hash only bring more lines together.
-_GRAM_BITS = 40
-# Grams are counted in this many sweeps, so that only a part of them is on the disks at a time.
-_SWEEPS = 3
-_GRAMS_PER_TASK = 1_000_000
-# A sample holds a gram about this often if it occurs ``lane_lines`` times in all.
-_SAMPLED_TIMES = 10
-_MAX_FREQUENT_GRAMS = 100_000
 # Lines that share a gram or two by chance hardly ever share this many.
 _MAX_MEETINGS = 3
 # Up to this many members, a block costs less without a pivot.
 _FEW_LINES = 8
 # A long line fills a lane like several lines of this many words.
 _USUAL_WORDS = 50
+# A crowd's probes multiply steeply from pass to pass, because each pass takes many small jobs.
+_FIRST_PROBES = 16
+_PROBE_GROWTH = 256
+# Spelled-out lines are joined several times in each pass, and their broadcasts add up.
+_SYMBOL_COPIES = 16
 
 _MEMBER = ("id", "n_words", "n_meetings", "times")
 _SKETCH = tuple(f"sketch_{part}" for part in range(12))
+_HEAVY = tuple(f"heavy_{part}" for part in range(len(_SKETCH)))
+_SKETCHED = ("id", "n_words", "root", "weight", *_SKETCH, *_HEAVY)
 _LANE = ["partner", "lane"]
 
 
@@ -51,7 +52,8 @@ class LineDedup:
     with the same wording are connected. So are any two wordings whose edit distance in words is at
     most ``1 - min_similarity`` of the longer one's words.
 
-    ``lane_lines`` bounds a task's share of one crowd and does not affect results.
+    ``lane_lines`` bounds a task's share of one crowd and does not affect results. While grams
+    are counted, the session's settings for the size of tasks are replaced, and then put back.
 
     Lines end at line feeds. Those without a word always stay, and a null text stays null. Rows
     without an id are left out; of rows that share one, only that with the greatest text is kept,
@@ -73,9 +75,11 @@ class LineDedup:
         removed = F.filter(others, lambda number: F.lower(F.get(lines, number)).rlike(_WORD))
         kept = F.transform(F.array_except(numbers, name), lambda number: F.get(lines, number))
         shortened = F.when(F.size(name) > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
+        docs = docs.drop(name).where(F.col("doc_id").isNotNull())
+        if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+            docs = one_per_id(docs)
         return (
-            one_per_id(docs.drop(name))
-            .join(self._first_lines(docs).toDF("doc_id", firsts), "doc_id", "left")
+            docs.join(self._first_lines(docs).toDF("doc_id", firsts), "doc_id", "left")
             .withColumn(lines, F.split(whole_text(), "\n"))
             .withColumn(name, removed)
             .withColumn("text", shortened)
@@ -93,10 +97,15 @@ class LineDedup:
 
     def _first_lines(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the numbers of its lines that are the first of their group."""
-        with Workspace(docs.sparkSession, "line-dedup") as work:
-            wordings = work.keep(_wordings(named_texts(docs)))
-            editable = wordings.where(self._allowed_edits(F.col("n_words") + 1) > 0)
-            variants = self._variants(self._meeting(editable, work), editable, work)
+        spark, texts = docs.sparkSession, named_texts(docs)
+        with Workspace(spark, "line-dedup") as work:
+            with Workspace(spark, "grams") as briefly:
+                with in_even_tasks(spark, total_bytes(texts)):
+                    wordings = _renumbered(work.keep(_wordings(texts)))
+                    editable = wordings.where(self._allowed_edits(F.col("n_words") + 1) > 0)
+                    shared = shared_blocks(editable, self._gram_words, self.lane_lines, briefly)
+                members = self._meeting(briefly.keep(self._listed(editable, shared)), work)
+            variants = self._variants(members, editable, work)
             firsts = wordings.join(variants, "first", "left_anti").groupBy("first.doc_id")
             return lasting(firsts.agg(F.collect_list("first.number").alias("numbers")), "lines")
 
@@ -106,15 +115,6 @@ class LineDedup:
         sizes = (size for size in (2, 3, 4) if size * (1 - self.min_similarity) < 1 - 1e-6)
         return max(sizes, default=1)
 
-    def _grams(self, wordings: DataFrame) -> DataFrame:
-        """``id`` and a hash, ``block``, of every gram."""
-        size = self._gram_words
-        rings = evaluated_once(wordings, ring=F.concat("words", F.slice("words", 1, size - 1)))
-        starts = rings.select("id", "ring", F.posexplode("words").alias("place", "word"))
-        following = (F.get("ring", F.col("place") + n) for n in range(1, size))
-        block = F.shiftrightunsigned(F.xxhash64("word", *following), 64 - _GRAM_BITS)
-        return starts.select("id", block.alias("block"))
-
     def _shared_grams(self, n_words: Column) -> Column:
         """How many of a line's grams a similar line must have, which is at least one.
 
@@ -124,76 +124,45 @@ class LineDedup:
         spoiled = (size * self._allowed_edits(n_words + n) - n for n in range(size))
         return n_words - F.greatest(F.lit(0), *spoiled)
 
-    def _recurring(self, wordings: DataFrame, work: Workspace) -> DataFrame:
-        """``id``, ``block`` and its ``count`` for each occurrence of a gram that has several.
-
-        Grams that are frequent in a sample are not gathered in one task, and their counts are
-        estimates. Counts only put grams in order, and any order that all lines agree on will do.
-        """
-        share = min(_SAMPLED_TIMES / self.lane_lines, 1.0)
-        frequent = work.keep(
-            self._grams(wordings.sample(share, seed=0))
-            .groupBy("block")
-            .count()
-            .where(F.col("count") > _SAMPLED_TIMES)
-            .orderBy(F.desc("count"), "block")
-            .limit(_MAX_FREQUENT_GRAMS)
-            .withColumn("count", F.ceil(F.col("count") / share))
-        )
-        grams = self._grams(wordings)
-        n_tasks = scalar(wordings, F.sum("n_words"), default=0) // (_SWEEPS * _GRAMS_PER_TASK) + 1
-        counted = (
-            grams.where(F.col("block") % _SWEEPS == sweep)
-            .join(F.broadcast(frequent), "block", "left_anti")
-            .repartition(n_tasks, "block")
-            .withColumn("count", F.count("*").over(Window.partitionBy("block")))
-            .where("count > 1")
-            for sweep in range(_SWEEPS)
-        )
-        return union_all(grams.join(F.broadcast(frequent), "block"), *map(work.keep, counted))
-
-    def _listed(self, wordings: DataFrame, recurring: DataFrame) -> DataFrame:
-        """The recurring grams that each line lists, and how many ``times``.
+    def _listed(self, wordings: DataFrame, shared: DataFrame) -> DataFrame:
+        """Each ``block`` that a line lists, and how many ``times``.
 
         A line's own grams are its rarest. They take places on its list, but lead to no other.
         ``n_own`` counts them, and a share of each gram that the line has with only a few others.
         """
         n_shared = self._shared_grams(F.col("n_words"))
         n_meetings = F.least(F.ceil(n_shared / 2), F.lit(_MAX_MEETINGS))
-        needs = wordings.select(
-            "id", "n_words", n_meetings.alias("n_meetings"), (n_shared - n_meetings).alias("spare")
-        )
-        commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "block")
-        whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        n_own = F.floor(F.col("n_words") - F.sum(1 - 1 / F.col("count")).over(whole))
+        n_recurring = F.size("blocks")
+        n_unique = (F.col("n_words") - n_recurring).cast("double")
+        n_own = F.aggregate("blocks", n_unique, lambda n, block: n + 1 / frequency(block))
+        rarest = F.slice("blocks", 1, (n_recurring - n_shared + n_meetings).cast("int"))
+        line = ["id", "n_words", "n_meetings", "n_own"]
         return (
-            recurring.join(needs.hint("shuffle_hash"), "id")
-            .select(
-                "*",
-                F.row_number().over(commonest_first).alias("place"),
-                n_own.alias("n_own"),
-            )
-            .where("place > spare")
-            .groupBy("id", "n_words", "n_meetings", "n_own", "block")
+            shared.join(wordings.select("id", "n_words").hint("shuffle_hash"), "id")
+            .where(n_recurring >= n_shared)
+            .withColumns({"n_meetings": n_meetings, "n_own": F.floor(n_own)})
+            .select(*line, F.explode(rarest).alias("block"))
+            .groupBy(*line, "block")
             .agg(F.count("*").alias("times"))
         )
 
-    def _meeting(self, wordings: DataFrame, work: Workspace) -> DataFrame:
+    def _meeting(self, listed: DataFrame, work: Workspace) -> DataFrame:
         """The members of each ``block``, their ``count`` and, unless they are few, a ``pivot``.
 
         The pivot is a member with the fewest grams of its own, such as the original among variants.
         """
-        with Workspace(wordings.sparkSession, "grams") as briefly:
-            listed = briefly.keep(self._listed(wordings, self._recurring(wordings, briefly)))
-            pivot = F.when(F.count("*") > _FEW_LINES, F.min(F.struct("n_own", "id", "n_words")))
-            blocks = listed.groupBy("block").agg(F.count("*").alias("count"), pivot.alias("pivot"))
-            return work.keep(listed.join(briefly.keep(blocks.where("count > 1")), "block"))
+        pivot = F.when(F.count("*") > _FEW_LINES, F.min(F.struct("n_own", "id", "n_words")))
+        blocks = listed.groupBy("block").agg(F.count("*").alias("count"), pivot.alias("pivot"))
+        return work.keep(listed.join(work.keep(blocks.where("count > 1")), "block"))
 
     def _variants(self, members: DataFrame, wordings: DataFrame, work: Workspace) -> DataFrame:
         """The ``first`` line of each wording that is connected to an earlier one.
 
         Comparing within small blocks, and each member of a crowd with its pivot, connects most
         variants. Two similar lines that are still apart after that are in a crowd together.
+
+        In each pass, some *probes* are compared with the rest of their crowd and then leave it. The
+        first few connect most lines that resemble each other, so later ones skip those pairs.
         """
         pivot = F.col("pivot.id").alias("partner"), self._fits("pivot.").alias("fits")
         followers = work.keep(members.where("id <> pivot.id").select("id", *pivot).distinct())
@@ -203,10 +172,16 @@ class LineDedup:
         chosen = work.keep(_named(wordings, paired, work))
         roots = work.keep(connected_components(work.keep(self._verified(pairs, chosen))))
         crowds = self._crowds(followers, roots, chosen, work)
-        if not crowds.isEmpty():
-            bridges = work.keep(self._bridges(crowds, chosen, work))
-            roots = roots.union(connected_components(bridges))
-        return roots.select(F.col("node").alias("first"))
+        merges, n_probes = [roots], _FIRST_PROBES
+        while not (apart := work.keep(_apart(crowds))).isEmpty():
+            dealt = self._in_lanes(lookup(crowds, apart, ["partner"]), n_probes, work)
+            bridges = work.keep(self._bridges(dealt, chosen, work))
+            crowds = dealt.where("NOT is_probe").select("partner", *_SKETCHED)
+            if not bridges.isEmpty():
+                merges.append(work.keep(connected_components(bridges)))
+                crowds = work.keep(_rooted(crowds, merges[-1]))
+            n_probes *= _PROBE_GROWTH
+        return union_all(*merges).select(F.col("node").alias("first"))
 
     def _among_few(self, members: DataFrame) -> DataFrame:
         """``id`` and ``partner`` of the pairs that meet often enough in blocks without a pivot."""
@@ -224,77 +199,99 @@ class LineDedup:
     def _crowds(
         self, followers: DataFrame, roots: DataFrame, chosen: DataFrame, work: Workspace
     ) -> DataFrame:
-        """The sketched members of each crowd that has a *stray*: one not connected to its pivot.
+        """The sketched members of each crowd in which not all are connected.
 
         ``partner`` is the pivot, and ``root`` the earliest line that a member is connected to.
         """
-        rooted = work.keep(
-            chosen.join(roots.toDF("first", "root").hint("merge"), "first", "left").select(
-                "id", "n_words", F.coalesce("root", "first").alias("root")
-            )
-        )
-        pivots = rooted.join(followers.select(F.col("partner").alias("id")).distinct(), "id")
-        pivots = work.keep(pivots.select("id", "root").toDF("partner", "pivot_root"))
-        members = work.keep(
-            lookup(followers, pivots, ["partner"])
-            .join(rooted.hint("merge"), "id")
-            .withColumn("is_attached", F.col("root") == F.col("pivot_root"))
-            .drop("fits", "pivot_root")
-        )
-        n_lines = F.greatest(F.count("*"), F.sum("n_words") / _USUAL_WORDS)
-        sizes = members.groupBy("partner").agg(
-            F.ceil(n_lines / self.lane_lines).alias("n_lanes"),
-            F.count_if(~F.col("is_attached")).alias("n_strays"),
-        )
-        unsettled = lookup(members, work.keep(sizes.where("n_strays > 0")), ["partner"])
+        lines = _rooted(chosen.select("id", "n_words", F.col("first").alias("root")), roots)
+        members = work.keep(followers.drop("fits").join(lines.hint("merge"), "id"))
+        unsettled = lookup(members, work.keep(_apart(members)), ["partner"])
         return work.keep(
             unsettled.join(self._loners(unsettled, chosen), ["partner", "id"], "left_anti")
             .join(_sketches(_named(chosen, unsettled, work)).hint("merge"), "id")
-            .drop("n_strays")
+            .select("partner", *_SKETCHED)
+        )
+
+    def _in_lanes(self, members: DataFrame, n_probes: int, work: Workspace) -> DataFrame:
+        """``members`` with their ``lane``. Of each crowd's strays, about ``n_probes`` are probes.
+
+        The lines of a lane have about the same length. A *family*, more than a few members with one
+        root, gets lanes of its own.
+        """
+        kin = ["partner", "root"]
+        families = work.keep(members.groupBy(kin).count().where(F.col("count") > _FEW_LINES))
+        family = F.when(F.col("count").isNotNull(), F.col("root")).alias("family")
+        band = F.floor(F.log(1 / self.min_similarity, "n_words")).alias("band")
+        section = F.struct(family, band)
+        placed = lookup(members, families, kin, "left").withColumn("section", section)
+        n_lines = F.greatest(F.count("*"), F.sum("n_words") / _USUAL_WORDS)
+        n_lanes = F.ceil(n_lines / self.lane_lines).alias("n_lanes")
+        sections = work.keep(placed.groupBy("partner", "section").agg(n_lanes))
+        number = F.pmod(F.xxhash64("id"), F.col("n_lanes")).alias("number")
+        draw = F.pmod(F.xxhash64("id", F.lit(n_probes)), F.col("n_strays"))
+        return work.keep(
+            lookup(placed, sections, ["partner", "section"]).select(
+                "partner",
+                F.struct("section.family", "section.band", number).alias("lane"),
+                ((F.col("root") != F.col("main_root")) & (draw < n_probes)).alias("is_probe"),
+                *_SKETCHED,
+            )
+        )
+
+    def _visits(self, members: DataFrame) -> DataFrame:
+        """Each probe in those lanes of its crowd that fit its length and are not its family's."""
+        ends = F.min("n_words").alias("least"), F.max("n_words").alias("most")
+        probes = members.where("is_probe").select(
+            "partner", *(F.col(name).alias(f"probe_{name}") for name in _SKETCHED)
+        )
+        return (
+            probes.join(members.groupBy(_LANE).agg(*ends), "partner")
+            .withColumn("n_words", F.greatest("least", F.least("most", "probe_n_words")))
+            .where(self._fits("probe_") & ~F.col("lane.family").eqNullSafe(F.col("probe_root")))
+            .select("lane", *probes.columns)
         )
 
-    def _bridges(self, crowds: DataFrame, chosen: DataFrame, work: Workspace) -> DataFrame:
-        """The roots ``a``, ``b`` that a stray and a similar member of its crowd connect.
+    def _bridges(self, members: DataFrame, chosen: DataFrame, work: Workspace) -> DataFrame:
+        """The roots ``a``, ``b`` that a probe and a similar member of its crowd connect.
 
         Sketches tell which lines have a possible match in a lane, and only those are spelled out
         there. They are compared where they meet, so no pair is shuffled or stored unless it links.
+        In a family's lane, a probe stops at its first link.
         """
-        members = crowds.withColumn("lane", F.pmod(F.xxhash64("id"), F.col("n_lanes")))
-        strays = crowds.where("NOT is_attached").select(
-            "partner",
-            F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("lane"),
-            *(F.col(name).alias(f"stray_{name}") for name in ("id", "n_words", "root", *_SKETCH)),
-        )
-        in_lane = [F.col(f"members.{key}") == F.col(f"strays.{key}") for key in _LANE]
         may_link = [
-            *in_lane,
-            F.col("is_attached") | (F.col("id") < F.col("stray_id")),
-            self._fits("stray_"),
-            self._lacks_few_words("stray_", ""),
-            self._lacks_few_words("", "stray_"),
-            F.col("root") != F.col("stray_root"),
+            *(F.col(f"members.{key}") == F.col(f"probes.{key}") for key in _LANE),
+            ~F.col("is_probe") | (F.col("id") < F.col("probe_id")),
+            self._fits("probe_"),
+            self._lacks_few_words("probe_", ""),
+            self._lacks_few_words("", "probe_"),
+            F.col("root") != F.col("probe_root"),
         ]
-        members, strays = members.alias("members"), strays.alias("strays")
-        strays = work.keep(strays.join(members.hint("merge"), may_link, "left_semi"))
-        members = members.join(strays.alias("strays").hint("merge"), may_link, "left_semi")
+        # Few bytes can mean many comparisons, so the lanes must not be merged by their size.
+        n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        members, probes = members.alias("members"), self._visits(members).alias("probes")
+        probes = work.keep(probes.join(members.hint("merge"), may_link, "left_semi"))
+        if probes.isEmpty():
+            return probes.select(F.col("lane.family").alias("a"), F.col("probe_root").alias("b"))
+        members = members.join(probes.alias("probes").hint("merge"), may_link, "left_semi")
+        members = work.keep(members)
+        words = _named(chosen, members.select("id").union(probes.select("probe_id")), work)
+        symbols = work.keep(words.select("id", _symbols(F.col("words")).alias("symbols")))
+        symbols = symbols.hint("broadcast" if is_small(symbols, _SYMBOL_COPIES) else "merge")
 
         def spelled(lines: DataFrame, prefix: str) -> DataFrame:
-            words = _named(chosen, lines.select(F.col(f"{prefix}id").alias("id")), work)
-            symbols = words.select("id", _symbols(F.col("words")))
-            # Few bytes can mean many comparisons, so the lanes must not be merged by their size.
-            n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            return lines.join(
-                symbols.toDF(f"{prefix}id", f"{prefix}symbols").hint("merge"), f"{prefix}id"
-            ).repartition(n_tasks, *_LANE)
-
-        allowed = self._allowed_edits(F.greatest("n_words", "stray_n_words"))
-        links = [*may_link, _within(F.col("symbols"), F.col("stray_symbols"), allowed)]
+            named = symbols.toDF(f"{prefix}id", f"{prefix}symbols")
+            return lines.join(named, f"{prefix}id").repartition(n_tasks, *_LANE).hint("merge")
+
+        members = spelled(members, "").alias("members")
+        probes = spelled(probes, "probe_").alias("probes")
+        allowed = self._allowed_edits(F.greatest("n_words", "probe_n_words"))
+        links = [*may_link, _within(F.col("symbols"), F.col("probe_symbols"), allowed)]
+        with_families = probes.where("lane.family IS NOT NULL").join(members, links, "left_semi")
+        with_others = members.where("lane.family IS NULL").join(probes, links)
         return (
-            spelled(work.keep(members), "")
-            .alias("members")
-            .join(spelled(strays, "stray_").alias("strays").hint("merge"), links)
-            .select(F.col("root").alias("a"), F.col("stray_root").alias("b"))
-            .distinct()
+            with_families.select("lane.family", "probe_root")
+            .union(with_others.select("root", "probe_root"))
+            .toDF("a", "b")
         )
 
     def _lacks_few_words(self, own: str, other: str) -> Column:
@@ -302,8 +299,14 @@ class LineDedup:
 
         ``own`` and ``other`` are what the names of the two lines' columns begin with.
         """
-        lost = (F.col(own + part).bitwiseAND(F.bitwise_not(other + part)) for part in _SKETCH)
-        return sum(map(F.bit_count, lost)) <= self._allowed_edits(F.col(f"{own}n_words"))
+
+        def n_lost(parts: tuple[str, ...]) -> Column:
+            absent = (F.bitwise_not(other + part) for part in _SKETCH)
+            lost = (F.col(own + part).bitwiseAND(bits) for part, bits in zip(parts, absent))
+            return sum(map(F.bit_count, lost))
+
+        allowed = self._allowed_edits(F.col(f"{own}n_words"))
+        return (n_lost(_HEAVY) * F.col(f"{own}weight") <= allowed) & (n_lost(_SKETCH) <= allowed)
 
     def _fits(self, prefix: str) -> Column:
         """Whether ``n_words`` is near enough to that under ``prefix`` for two similar lines."""
@@ -320,13 +323,13 @@ class LineDedup:
         left, right = F.col("left"), F.col("right")
         allowed = self._allowed_edits(F.greatest(F.size(left), F.size(right)))
         n_different = F.size(F.array_remove(F.zip_with(left, right, lambda a, b: a == b), True))
+        n_lost = F.size(F.filter(left, lambda word: F.array_contains("lost", word)))
+        is_near = (n_lost <= allowed) & _within(_symbols(left), _symbols(right), allowed)
+        pairs = pairs.join(spelled.toDF("id", "a", "left"), "id")
+        pairs = pairs.join(spelled.toDF("partner", "b", "right"), "partner")
         return (
-            pairs.join(spelled.toDF("id", "a", "left"), "id")
-            .join(spelled.toDF("partner", "b", "right"), "partner")
-            .where(
-                (F.size(F.array_except(left, right)) <= allowed)
-                & ((n_different <= allowed) | _within(_symbols(left), _symbols(right), allowed))
-            )
+            evaluated_once(pairs, lost=F.array_except(left, right))
+            .where((F.size("lost") <= allowed) & ((n_different <= allowed) | is_near))
             .select("a", "b")
         )
 
@@ -342,13 +345,13 @@ class LineDedup:
         owner = [F.min(name).alias(name) for name in ("id", "n_words")]
         return (
             crowded.join(chosen, "id")
-            .select("partner", "id", "n_words", F.explode(F.array_distinct("words")).alias("word"))
+            .select("partner", "id", "n_words", F.explode("words").alias("word"))
             .groupBy("partner", "word")
-            .agg(F.count("*").alias("n_lines"), *owner)
-            .where("n_lines = 1")
+            .agg(F.count("*").alias("times"), F.max("id").alias("last_id"), *owner)
+            .where("id = last_id")
             .groupBy("partner", "id", "n_words")
-            .count()
-            .where(F.col("count") > self._allowed_edits(F.col("n_words")))
+            .agg(F.sum("times").alias("n_own"))
+            .where(F.col("n_own") > self._allowed_edits(F.col("n_words")))
             .select("partner", "id")
         )
 
@@ -358,8 +361,6 @@ class LineDedup:
 
 def _wordings(texts: DataFrame) -> DataFrame:
     """Each wording's ``id``, hashed ``words``, ``n_words`` and ``first`` line: id and number."""
-    if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
-        texts = one_per_id(texts)
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     worded = evaluated_once(split, words=F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
     return (
@@ -372,6 +373,7 @@ def _wordings(texts: DataFrame) -> DataFrame:
         .agg(F.min("line").alias("first"))
         .select(
             F.monotonically_increasing_id().alias("id"),
+            "digest",
             "words",
             F.size("words").alias("n_words"),
             "first",
@@ -379,6 +381,34 @@ def _wordings(texts: DataFrame) -> DataFrame:
     )
 
 
+def _renumbered(wordings: DataFrame) -> DataFrame:
+    """The stored ``wordings`` without the gaps that Spark leaves between its partitions' ids."""
+    partition, row = F.shiftright("id", 33), F.col("id") % (1 << 33)
+    n_partitions = scalar(wordings, F.max(partition), default=0) + 1
+    return wordings.withColumn("id", row * n_partitions + partition)
+
+
+def _rooted(lines: DataFrame, merged: DataFrame) -> DataFrame:
+    """``lines``, with each ``root`` that is a ``node`` of ``merged`` moved to its new root."""
+    moves = merged.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+    moved = join_in_pass(moves)(lines, moves, ["root"], "left")
+    return moved.withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
+
+
+def _apart(members: DataFrame) -> DataFrame:
+    """Each crowd that has *strays*: members without its commonest root, the ``main_root``."""
+    return (
+        members.groupBy("partner", "root")
+        .count()
+        .groupBy("partner")
+        .agg(
+            F.max(F.struct("count", "root"))["root"].alias("main_root"),
+            (F.sum("count") - F.max("count")).alias("n_strays"),
+        )
+        .where("n_strays > 0")
+    )
+
+
 def _named(wordings: DataFrame, rows: DataFrame, work: Workspace) -> DataFrame:
     """The wordings whose ``id`` is in one of ``rows``."""
     ids = work.keep(rows.select("id").distinct())
@@ -386,12 +416,23 @@ def _named(wordings: DataFrame, rows: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _sketches(wordings: DataFrame) -> DataFrame:
-    """For each ``id``, a few numbers in which each of its words has set one bit."""
-    words = wordings.select("id", F.explode("words").alias("word"))
+    """For each ``id``, a few numbers in which each of its words has set one bit.
+
+    The *heavy* ones leave out the words that the line repeats far less often than its others, so
+    each of their bits stands for ``weight`` words or more.
+    """
+    usual = (F.col("n_words") / F.size(F.array_distinct("words"))).alias("usual")
+    words = wordings.select("id", usual, "words").repartition("id")
+    counts = words.withColumn("word", F.explode("words")).groupBy("id", "usual", "word").count()
+    is_heavy = 2 * F.col("count") >= F.col("usual")
     bit = F.expr("shiftleft(1L, word & 63)")
     part = F.pmod(F.shiftright("word", 6), F.lit(len(_SKETCH)))
-    parts = (F.bit_or(F.when(part == n, bit).otherwise(0)) for n in range(len(_SKETCH)))
-    return words.groupBy("id").agg(*parts).toDF("id", *_SKETCH)
+    parts = (
+        F.bit_or(F.when((part == n) & wanted, bit).otherwise(0)).alias(name)
+        for names, wanted in ((_SKETCH, F.lit(True)), (_HEAVY, is_heavy))
+        for n, name in enumerate(names)
+    )
+    return counts.groupBy("id").agg(F.min(F.when(is_heavy, F.col("count"))).alias("weight"), *parts)
 
 
 def _symbols(words: Column) -> Column:

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from feedtide.llm.corpus import one_per_id
 from feedtide.llm.line_dedup import LineDedup
@@ -163,3 +164,53 @@ def test_lines_that_are_nearly_similar_are_never_stored_in_pairs(spark, monkeypa
     found = LineDedup().dedup(frame(spark, rows)).collect()
     assert {row.doc_id: row[1:] for row in found} == brute_force(rows, LineDedup())
     assert max(n_rows) <= sum(map(len, lines))
+
+
+@pytest.fixture
+def table_sizes(monkeypatch):
+    """The number of rows of each working table that is written during the test."""
+    n_rows, keep = [], Workspace.keep
+
+    def counting(self, table):
+        kept = keep(self, table)
+        n_rows.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(Workspace, "keep", counting)
+    return n_rows
+
+
+def test_variants_that_are_unlike_their_pivot_are_not_linked_in_all_pairs(spark, table_sizes):
+    # Made-up lines: the doubled passage is the pivot, but too long to be similar to any other.
+    passage = [f"p{n}" for n in range(30)]
+    lines = [passage * 2] + [passage + [f"v{n}w{k}" for k in range(5)] for n in range(600)]
+    found = LineDedup().dedup(frame(spark, list(enumerate(map(" ".join, lines))))).collect()
+    assert sorted(row.doc_id for row in found if not row.removed_lines) == [0, 1]
+    assert max(table_sizes) <= sum(map(len, lines))
+
+
+def test_lines_that_repeat_few_words_are_told_apart_by_their_sketches(spark, monkeypatch):
+    # Made-up lines: mostly one common word, and then three words of the line's own.
+    lines = [["la"] * 40 + [f"a{n}", f"b{n}", f"c{n}"] * 10 for n in range(60)]
+    refusal = F.raise_error("an edit distance was worked out").cast("boolean")
+    monkeypatch.setattr(
+        "feedtide.llm.line_dedup._within", lambda left, right, _: F.when(left != right, refusal)
+    )
+    found = LineDedup().dedup(frame(spark, list(enumerate(map(" ".join, lines))))).collect()
+    assert [row.removed_lines for row in found] == [[]] * len(lines)
+
+
+def test_cut_passages_and_repeated_words_in_many_buckets(spark, monkeypatch):
+    # Made-up lines: stretches of one passage, which link in chains, and runs of a few words.
+    draw = random.Random(13)
+    passage = [f"p{n}" for n in range(50)]
+    stretches = [passage[draw.randrange(20) : draw.randint(25, 50)] for _ in range(200)]
+    lines = [edited(draw, stretch, 3) for stretch in stretches]
+    for _ in range(120):
+        lines.append([word for word in draw.sample("abcd", 3) for _ in range(draw.randint(1, 12))])
+    rows = list(enumerate(map(" ".join, lines)))
+    monkeypatch.setattr("feedtide.llm.line_grams._BUCKET_BITS", 6)
+    settings, session_settings = LineDedup(lane_lines=100), spark.conf.getAll
+    found = settings.dedup(frame(spark, rows)).collect()
+    assert {row.doc_id: row[1:] for row in found} == brute_force(rows, settings)
+    assert spark.conf.getAll == session_settings
